@@ -1,25 +1,44 @@
-"""One local Spark session for all tests, and the folders of sample tables."""
+"""One local Spark session for all tests, and the folders of tables they read."""
 
 import os
 
 import pytest
 
+from tests.awkward_tables import AwkwardRows, write_tables
 from tidyvault.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Tests are too short to gain from the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # A zone with daylight saving time, to show that no result depends on the zone.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_data():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def awkward_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardRows(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_data", "awkward_data", "empty_data"])
+def data_dir(request):
+    """Each of the three folders in turn."""
+    return request.getfixturevalue(request.param)

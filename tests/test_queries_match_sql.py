@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns what that statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -28,6 +30,21 @@ def check(spark, data_dir, name):
     assert_matches_sql(result, data_dir, query_sql(name), UNSTATED.get(name, ()))
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Start all selected checks at once. They are small and spend most of their time waiting."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["tables"], case["name"]): pool.submit(
+            check, spark, request.getfixturevalue(case["tables"]), case["name"]
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, medium_data, name):
-    check(spark, medium_data, name)
+@pytest.mark.parametrize("tables", ["sample_data", "awkward_data", "empty_data"])
+def test_query_matches_its_sql(checks, tables, name):
+    checks[tables, name].result()

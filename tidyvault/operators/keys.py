@@ -32,6 +32,7 @@ def flag_duplicates(df: DataFrame, key: str | Column, id_column: str) -> DataFra
     )
     return (
         df.withColumn(DUPLICATE, key.isNotNull())
+        .repartition(id_column)
         .join(alone, id_column, "left")
         .withColumn(DUPLICATE, F.col(DUPLICATE) & F.col("_alone").isNull())
         .drop("_alone")

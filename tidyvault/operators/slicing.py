@@ -41,7 +41,7 @@ class Slices:
         """
         position, found = F.struct(*self.keys, *self.order), F.col(SLICE)
         df = df.withColumn(SLICE, F.lit(0))
-        for power in reversed(range(self.cut_count.bit_length())):
+        for power in reversed(range(max(self.cut_count, 1).bit_length())):
             passed = F.get(self.cuts, found + (2**power - 1)) <= position
             df = df.withColumn(SLICE, F.when(passed, found + 2**power).otherwise(found))
         return df

@@ -80,7 +80,7 @@ def back_up(
             "message": message[:BACKUP_MESSAGE_WIDTH],
             "event_at": time,
         }
-        store.events.append_values([event])
+        store.events.record([event])
 
     report(codes.STARTED, "backup started", started_at)
     try:
@@ -163,4 +163,4 @@ def _enter_in_catalog(
         "base_log_id": backup.base_log_id,
         "tables": [asdict(copy) for copy in backup.tables.values()],
     }
-    store.catalog.append_values([entry])
+    store.catalog.record([entry])

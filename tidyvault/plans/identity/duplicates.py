@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyvault.functions.text import empty_to_null
+from tidyvault.operators.filters import where_computed
 from tidyvault.operators.ordered import nearest, row_count, scan
-from tidyvault.operators.validation import REASON, route_rows
+from tidyvault.operators.validation import REASON
 from tidyvault.plans.staging.rules import judge_fields
 from tidyvault.plans.staging.standardize import UNKNOWN_LAST_NAME
 from tidyvault.sources.scratch import materialize
@@ -16,7 +17,7 @@ from tidyvault.sources.scratch import materialize
 def email_groups(staged: DataFrame) -> DataFrame:
     """The emails on several records, and how many phones and birth dates those records give."""
     return (
-        staged.where(F.col("email").isNotNull())
+        where_computed(staged, F.col("email").isNotNull())
         .groupBy("email")
         .agg(
             F.count("*").alias("row_count"),
@@ -76,7 +77,8 @@ def contact_history(staged: DataFrame) -> DataFrame:
     """
     order = ["created_at", "raw_id"]
     contact = F.struct("phone", "city")
-    records = route_rows(judge_fields(staged), valid=True).where(F.col("created_at").isNotNull())
+    dated = judge_fields(staged.dropna(subset="created_at"))
+    records = where_computed(dated, F.col(REASON).isNull())
     compared = scan(
         materialize(records.select("email", "phone", "city", *order)),
         ["email"],

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from tidyvault.functions.text import plain_letters
 from tidyvault.operators.edit_distance import one_edit_pairs
+from tidyvault.operators.filters import where_computed
 from tidyvault.operators.joins import salted_join
 from tidyvault.plans.staging.standardize import UNKNOWN_LAST_NAME
 from tidyvault.sources.scratch import materialize
 
+# Stands for a missing email in joins. No staged email is empty.
+NO_EMAIL = ""
+
 
 def near_duplicate_pairs(staged: DataFrame) -> DataFrame:
     """Every pair of records with one birth date, names at most an edit apart and unequal emails.
@@ -20,18 +24,22 @@ def near_duplicate_pairs(staged: DataFrame) -> DataFrame:
     of the result: a common birth date, or a crowd of copies of one record, adds no comparisons.
     """
     name = plain_letters(F.concat("first_name", F.lit(" "), "last_name"))
+    is_complete = (
+        F.col("first_name").isNotNull()
+        & (F.col("last_name") != UNKNOWN_LAST_NAME)
+        & F.col("birth_date").isNotNull()
+    )
     records = materialize(
-        staged.where(F.col("last_name") != UNKNOWN_LAST_NAME)
+        where_computed(staged, is_complete)
         .select("raw_id", "birth_date", name.alias("name"), "email")
-        .dropna(subset=["birth_date", "name"])
-        .fillna({"email": ""})
+        .fillna({"email": NO_EMAIL})
     )
     side_a, side_b = _side(records, "a"), _side(records, "b")
     emails_b = materialize(side_b.drop("raw_id_b").distinct())
 
     with_a = salted_join(side_a, _matching_names(records), ["birth_date", "name_a"], ["raw_id_a"])
     with_email = salted_join(emails_b, with_a, ["birth_date", "name_b"], ["email_b"]).where(
-        (F.col("email_a") != F.col("email_b")) | (F.col("email_b") == "")
+        (F.col("email_a") != F.col("email_b")) | (F.col("email_b") == NO_EMAIL)
     )
     pairs = salted_join(side_b, with_email, ["birth_date", "name_b", "email_b"], ["raw_id_b"])
     return pairs.where((F.col("edit_count") > 0) | (F.col("raw_id_a") < F.col("raw_id_b"))).select(

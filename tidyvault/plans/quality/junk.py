@@ -33,9 +33,8 @@ SIGNALS = (
 SUSPECT_SCORE = 5.0
 MIN_DEVIATION = 0.5
 
-# Names are reduced to 26 letters, a digit, any other character and the end of the name.
-NAME_ALPHABET_SIZE = 29
-UNSEEN_LETTER_WEIGHT = 0.1
+# A run of letters that no other name has counts as if this many had it.
+UNSEEN_TRIGRAM_NAMES = 0.1
 
 
 def rank_junk(staged: DataFrame) -> DataFrame:
@@ -65,10 +64,10 @@ def rank_junk(staged: DataFrame) -> DataFrame:
 
 
 def _name_signals(records: DataFrame) -> DataFrame:
-    """How surprising each name is, in bits per letter, under a trigram model of all names.
+    """How rare, on average and in bits, each name's runs of three letters are in other names.
 
-    The model learns from distinct names, so junk does not become normal by being repeated. Its
-    size is fixed by the alphabet, which makes it safe to broadcast.
+    Rarity is learned from distinct names, so junk does not become normal by being repeated. There
+    are only 30 symbols, and so at most 27,000 runs per field, which is safe to broadcast.
     """
     fields = {
         "FIRST_NAME_UNUSUAL": F.col("first_name"),
@@ -77,14 +76,13 @@ def _name_signals(records: DataFrame) -> DataFrame:
     names = records.select(
         "raw_id", stack("signal", {signal: {"name": _reduced(c)} for signal, c in fields.items()})
     )
-    counts = _trigrams(names.drop("raw_id").distinct()).groupBy("signal", "trigram").count()
-
-    # Every scored name is also in the counts, so its own occurrence is taken out again.
-    same_opening = Window.partitionBy("signal", F.substring("trigram", 1, 2))
-    likelihood = (F.col("count") - 1 + UNSEEN_LETTER_WEIGHT) / (
-        F.sum("count").over(same_opening) - 1 + UNSEEN_LETTER_WEIGHT * NAME_ALPHABET_SIZE
+    other_names = F.count("*") - 1 + UNSEEN_TRIGRAM_NAMES
+    model = (
+        _trigrams(names.drop("raw_id").distinct())
+        .where(F.col("is_first_in_name"))
+        .groupBy("signal", "trigram")
+        .agg((-F.log2(other_names)).alias("bits"))
     )
-    model = counts.select("signal", "trigram", (-F.log2(likelihood)).alias("bits"))
     return (
         _trigrams(names)
         .join(F.broadcast(model), ["signal", "trigram"])
@@ -94,14 +92,19 @@ def _name_signals(records: DataFrame) -> DataFrame:
 
 
 def _reduced(name: Column) -> Column:
-    digits_alike = F.regexp_replace(plain_letters(name), "[0-9]", "9")
-    return F.regexp_replace(F.regexp_replace(digits_alike, r"\p{M}", ""), "[^a-z9]", "?")
+    """The name between marks for its ends, in 26 letters, 9 for a digit and ? for anything else."""
+    unaccented = F.regexp_replace(plain_letters(name), r"\p{M}", "")
+    symbols = F.regexp_replace(F.regexp_replace(unaccented, "[0-9]", "9"), "[^a-z9]", "?")
+    return F.concat(F.lit("^^"), symbols, F.lit("$"))
 
 
 def _trigrams(names: DataFrame) -> DataFrame:
-    padded = F.concat(F.lit("^^"), F.col("name"), F.lit("$"))
-    starts = names.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
-    return starts.withColumn("trigram", padded.substr(F.col("start"), F.lit(3)))
+    name, start = F.col("name"), F.col("start")
+    return (
+        names.withColumn("start", F.explode(F.sequence(F.lit(1), F.length(name) - 2)))
+        .withColumn("trigram", name.substr(start, F.lit(3)))
+        .withColumn("is_first_in_name", F.position("trigram", name) == start)
+    )
 
 
 def _with_phone_signals(records: DataFrame) -> DataFrame:

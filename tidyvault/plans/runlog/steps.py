@@ -57,6 +57,5 @@ class StepLog:
 
     def flush(self, once: Increment | None = None) -> None:
         """Store the steps noted since the last flush."""
-        if self._pending:
-            self._table.append_values(self._pending, once=once)
-            self._pending = []
+        self._table.record(self._pending, once)
+        self._pending = []

@@ -37,15 +37,19 @@ class SharedPath:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Create a small file that appears complete or not at all; never replace one."""
-        draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/.{uuid4().hex}")._path
-        stream = self._fs.create(draft, False)
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file; never replace one."""
+        stream = self._fs.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
-        if self._fs.exists(self._path) or not self._fs.rename(draft, self._path):
+
+    def publish_text(self, text: str) -> None:
+        """Create a small file that appears complete or not at all; never replace one."""
+        draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/.{uuid4().hex}")
+        draft.write_bytes(text.encode())
+        if self._fs.exists(self._path) or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(f"{self._path.toString()} was written by someone else")
 
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidyvault.sources.files import SharedPath
 from tidyvault.sources.schemas import TableSpec
 
+Rows = Iterable[Mapping[str, Any]]
+
 STORAGE_ORDER = ("_file", "_row_in_file")
 
 
@@ -42,9 +47,17 @@ def write_measured(
     return observation.get
 
 
-def local_rows(
-    spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType
-) -> DataFrame:
-    """A frame of a few rows, such as log entries, that needs no Python worker and makes one file."""
-    table = pa.Table.from_pylist(list(rows), schema=to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema).coalesce(1)
+def local_rows(spark: SparkSession, rows: Rows, schema: StructType) -> DataFrame:
+    """A frame of a few Python rows that needs no Python worker to be read."""
+    return spark.createDataFrame(_as_arrow(rows, schema), schema)
+
+
+def write_local_rows(spark: SparkSession, rows: Rows, schema: StructType, path: str) -> None:
+    """Write a few Python rows as a new Parquet folder without running a Spark job."""
+    content = io.BytesIO()
+    pq.write_table(_as_arrow(rows, schema), content)
+    SharedPath(spark, f"{path}/part-00000.parquet").write_bytes(content.getvalue())
+
+
+def _as_arrow(rows: Rows, schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), schema=to_arrow_schema(schema))

@@ -238,6 +238,8 @@ BACKUP_MANIFESTS = replace(
 
 ACCEPTED_CUSTOMERS = TableSpec("accepted_customers", {"raw_id": LONG, **FIELDS_TYPED})
 
+QUARANTINED_CUSTOMERS = replace(REJECTED_CUSTOMERS, name="quarantined_customers")
+
 BLOCKED_EMAILS = TableSpec("blocked_emails", {"email": TEXT})
 
 CUSTOMER_VERDICTS = TableSpec(

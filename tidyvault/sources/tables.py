@@ -10,7 +10,7 @@ Nothing is ever deleted or overwritten. A table expects one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -27,7 +27,7 @@ from tidyvault.operators.constraints import (
 )
 from tidyvault.operators.ordered import surrogate_keys
 from tidyvault.sources.files import SharedPath
-from tidyvault.sources.parquet import local_rows, table_path, write_measured
+from tidyvault.sources.parquet import local_rows, table_path, write_local_rows, write_measured
 from tidyvault.sources.schemas import TableSpec, struct_of
 from tidyvault.sources.scratch import scratch_folder
 
@@ -49,6 +49,30 @@ class Version:
     last_id: int | None = None
     last_increments: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
 
+    def emptied(self) -> Version:
+        """The same state without rows. Ids and increments are still remembered."""
+        return replace(self, folders=(), row_count=0)
+
+    def followed_by(
+        self, folders: Sequence[str], row_count: int, last_id: int | None, once: Increment | None
+    ) -> Version:
+        """The next state, with the rows in ``folders`` added."""
+        increments = dict(self.last_increments)
+        if once:
+            increments[once.stream_id] = {"number": once.number, "folders": folders, "rows": row_count}
+        return Version(
+            number=self.number + 1,
+            folders=[*self.folders, *folders],
+            row_count=self.row_count + row_count,
+            last_id=max((n for n in (self.last_id, last_id) if n is not None), default=None),
+            last_increments=increments,
+        )
+
+    def has_taken(self, increment: Increment | None) -> bool:
+        """Whether this increment has been written before."""
+        last = self.last_increments.get(increment.stream_id) if increment else None
+        return last is not None and increment.number <= last["number"]
+
 
 @dataclass(frozen=True, eq=False)
 class Written:
@@ -113,16 +137,19 @@ class StoredTable:
             rows = surrogate_keys(rows, self.spec.identity, id_order, self.next_id())
         return self._write(rows, keep_existing=True, measures={}, once=once)
 
-    def append_values(
-        self, rows: Iterable[Mapping[str, Any]], *, once: Increment | None = None
-    ) -> Written:
-        """Add a few rows, given as dictionaries with the same keys, numbering them in order."""
-        if identity := self.spec.identity:
-            rows = [{identity: n, **row} for n, row in enumerate(rows, start=self.next_id())]
-        rows = list(rows)
-        given = {name: self.spec.columns[name] for row in rows for name in row}
-        frame = local_rows(self.spark, rows, struct_of(given or self.spec.columns))
-        return self.append(frame, once=once)
+    def record(self, entries: Sequence[Mapping[str, Any]], once: Increment | None = None) -> None:
+        """Add a job's own few bookkeeping rows, numbering those that have no id.
+
+        They are written directly and not audited. That needs no executor, so a failure can be
+        logged even when the cluster is what failed.
+        """
+        old = self.version()
+        if not entries or old.has_taken(once):
+            return
+        identity, folder = self.spec.identity, _new_folder(old)
+        rows = [{identity: n, **entry} for n, entry in enumerate(entries, (old.last_id or 0) + 1)]
+        write_local_rows(self.spark, rows, self.spec.schema, f"{self.path}/{folder}")
+        self._publish(old.followed_by([folder], len(rows), max(r[identity] for r in rows), once))
 
     def replace(
         self,
@@ -142,7 +169,7 @@ class StoredTable:
         """Empty the table and return how many rows it had."""
         old = self.version()
         if old.folders:
-            self._publish(replace(old, number=old.number + 1, folders=(), row_count=0))
+            self._publish(old.emptied().followed_by([], 0, None, None))
         return old.row_count
 
     def compact(self) -> None:
@@ -157,33 +184,15 @@ class StoredTable:
         once: Increment | None,
     ) -> Written:
         old = self.version()
-        earlier = old.last_increments.get(once.stream_id) if once else None
-        if earlier and once.number <= earlier["number"]:
-            return Written(self._read(earlier["folders"]), earlier["row_count"])
+        if old.has_taken(once):
+            earlier = old.last_increments[once.stream_id]
+            return Written(self._read(earlier["folders"]), earlier["rows"])
 
-        folder = f"data/{old.number + 1:010d}-{uuid4().hex[:8]}"
-        kept = old if keep_existing else Version()
+        folder, kept = _new_folder(old), old if keep_existing else old.emptied()
         found = self._write_audited(self._conform(rows), folder, kept, measures)
         row_count = found["row_count"]
         added = [folder] if row_count else []
-
-        increments = dict(old.last_increments)
-        if once:
-            increments[once.stream_id] = {
-                "number": once.number,
-                "folders": added,
-                "row_count": row_count,
-            }
-        ids = [value for value in (old.last_id, found["last_id"]) if value is not None]
-        self._publish(
-            Version(
-                number=old.number + 1,
-                folders=[*kept.folders, *added],
-                row_count=kept.row_count + row_count,
-                last_id=max(ids, default=None),
-                last_increments=increments,
-            )
-        )
+        self._publish(kept.followed_by(added, row_count, found["last_id"], once))
         return Written(self._read(added), row_count, {name: found[name] for name in measures})
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -225,6 +234,10 @@ class StoredTable:
         target.publish_text(json.dumps(asdict(version), indent=1))
 
 
+def _new_folder(current: Version) -> str:
+    return f"data/{current.number + 1:010d}-{uuid4().hex[:8]}"
+
+
 def scratch_table(spark: SparkSession, spec: TableSpec, data_dir: str | None = None) -> StoredTable:
     """A new table in scratch space: empty, or starting as its namesake in ``data_dir``."""
     table = StoredTable(spark, f"{scratch_folder(spark)}/{spec.name}", spec)

@@ -34,7 +34,7 @@ def stream_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record as it ended up in the accepted table or the quarantine."""
     accepted = scratch_table(spark, schemas.ACCEPTED_CUSTOMERS)
-    rejected = scratch_table(spark, schemas.REJECTED_CUSTOMERS)
+    rejected = scratch_table(spark, schemas.QUARANTINED_CUSTOMERS)
     _replay_records(spark, data_dir, lambda s: customers.route_records(s, accepted, rejected))
 
     fields = [F.col(field).cast("string") for field in schemas.CUSTOMER_FIELDS]
