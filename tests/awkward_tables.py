@@ -35,7 +35,7 @@ LAST_NAMES = ["Er", "Erk", "Çam", "CAM", "Unknown", " Unknown ", "unknown", "E
 ODD_EMAILS = ["a@.c", "a b@@c..", "@b.c", "a@b.", "a@b.c\n", "a\n@b.c", "@@@.@", "a.b@c", "🙂@🙂.🙂"]
 ODD_PHONES = [
     "(-.)", "12345", "+905000000001", "0500000001", "15000000001", "5000000001\n", "\t5000000001",
-    "٥٠٠٠٠٠٠٠٠١", "0500/000001", "5000000001 ", "1" * 20, "00000000000",
+    "٥٠٠٠٠٠٠٠٠١", "0500/000001", "5000000001\u00a0", "1" * 20, "00000000000",
 ]
 GOOD_DATES = [
     "1990-12-31", " 1990-12-31 ", "31.12.1990", "31/12/1990", "1990/12/31", "19901231",
@@ -66,7 +66,7 @@ OFFSETS = [0, 0, 0, 1e-6, -1e-6, 5, 5.000001, 1800, 3600, 3600.000001, -3600, 86
 
 
 def write_tables(folder, rows_by_table):
-    """Write every source table, empty unless it has rows in ``rows_by_table``; return the folder."""
+    """Write every source table, empty unless rows are given for it; return the folder."""
     for spec in SOURCE_TABLES:
         write_rows(Path(folder) / f"{spec.name}.parquet", spec, rows_by_table.get(spec.name, []))
     return str(folder)
@@ -183,7 +183,13 @@ class AwkwardRows:
         raw_ids = [*raw_ids[:60], 10**15]
         queued = [datetime(2024, 4, 14), datetime(2024, 4, 15)]
         return [
-            (n, self.pick(raw_ids), self.pick(raw_ids), self.pick([True, False, None]), self.pick(queued))
+            (
+                n,
+                self.pick(raw_ids),
+                self.pick(raw_ids),
+                self.pick([True, False, None]),
+                self.pick(queued),
+            )
             for n in self.ids(120)
         ]
 
@@ -198,7 +204,13 @@ class AwkwardRows:
             steps += run + self.mostly([], [["INSERT_AUDIT"], ["ERROR"], [None]], 0.3)
         return self.shuffled(
             [
-                (n, step, self.pick([None, f"note {n}"]), self.mostly(1, [0, None]), self.mostly(self.time(), [None]))
+                (
+                    n,
+                    step,
+                    self.pick([None, f"note {n}"]),
+                    self.mostly(1, [0, None]),
+                    self.mostly(self.time(), [None]),
+                )
                 for n, step in zip(sorted(self.ids(len(steps))), steps)
             ]
         )
@@ -211,9 +223,13 @@ class AwkwardRows:
     def backup_log(self):
         rows = []
         for log_id in self.ids(260):
-            status = self.mostly(self.pick(["SUCCEEDED", "FAILED"]), ["STARTED", "STARTED", "failed"], 0.3)
+            status = self.mostly(
+                self.pick(["SUCCEEDED", "FAILED"]), ["STARTED", "STARTED", "failed"], 0.3
+            )
             start = self.time()
-            rows.append((*self.attempt(log_id, status), start, self.mostly(self.later(start), [None])))
+            rows.append(
+                (*self.attempt(log_id, status), start, self.mostly(self.later(start), [None]))
+            )
         return [*rows, (10**6, "tested", "TEST", "", "FAILED", None, datetime(2024, 5, 1), None)]
 
     def backup_events(self, log):

@@ -22,7 +22,9 @@ NOTES = TableSpec("notes", {"text": TEXT})
 @pytest.fixture
 def store(spark, tmp_path):
     minutes = count()
-    return BackupStore(spark, str(tmp_path / "store"), lambda: START + timedelta(minutes=next(minutes)))
+    return BackupStore(
+        spark, str(tmp_path / "store"), lambda: START + timedelta(minutes=next(minutes))
+    )
 
 
 @pytest.fixture
@@ -66,7 +68,9 @@ def test_differentials_are_cumulative_and_restore_exactly(spark, store, take, no
     assert stored == [{}, {"a": -1, None: 1}, {"a": -1, None: 1, "": 1, "A": 1}]
     reopened = BackupStore(spark, store.root)
     for attempt, state in zip(attempts, states):
-        tables = restore(reopened, reopened.find(attempt.log_id), f"{tmp_path}/as-of-{attempt.log_id}")
+        tables = restore(
+            reopened, reopened.find(attempt.log_id), f"{tmp_path}/as-of-{attempt.log_id}"
+        )
         assert Counter(values(tables["notes"], "text")) == Counter(state)
 
 
@@ -94,7 +98,9 @@ def test_only_a_completed_full_backup_of_the_same_database_is_a_base(store, take
 def test_a_changed_schema_or_table_set_fails_a_differential(store, take, notes, tmp_path):
     take("FULL", notes("1"))
     retyped = take("DIFFERENTIAL", notes("1").selectExpr("int(text) AS text"))
-    extended = back_up(store, "db", {"notes": notes(), "more": notes()}, str(tmp_path), "DIFFERENTIAL")
+    extended = back_up(
+        store, "db", {"notes": notes(), "more": notes()}, str(tmp_path), "DIFFERENTIAL"
+    )
     assert "schema of notes" in str(retyped.error) and "schema of more" in str(extended.error)
     assert sorted(rows(store.alerts.read(), "alert_id", "log_id")) == [(1, 2), (2, 3)]
 
@@ -130,12 +136,16 @@ def test_a_copy_that_lost_a_file_is_noticed(store, take, notes, tmp_path):
 def test_the_nightly_routine_loads_backs_up_and_publishes(spark, store, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     backlog = [raw_frame(spark, SEED[:5]), raw_frame(spark, SEED[5:])]
-    nights = run_nightly(warehouse, store, f"{tmp_path}/backups", f"{tmp_path}/reports", backlog=backlog)
+    nights = run_nightly(
+        warehouse, store, f"{tmp_path}/backups", f"{tmp_path}/reports", backlog=backlog
+    )
 
     assert [night.error for night in nights] == [None, None]
     changes = sorted(rows(store.table_changes(nights[1].attempt.backup)))
     assert changes == [("clean", 2, 5, 0), ("log", 10, 10, 0), ("raw", 5, 8, 0)]
-    published = {path.stem: rows(spark.read.parquet(str(path))) for path in tmp_path.glob("reports/*")}
+    published = {
+        path.stem: rows(spark.read.parquet(str(path))) for path in tmp_path.glob("reports/*")
+    }
     assert set(published) == set(SUMMARIES)
     assert published["layer_summary"] == [(13, 13, 7, 7)]
     assert published["backup_status_counts"] == [(2, 2, 0)]

@@ -56,13 +56,17 @@ def test_frequent_values_are_all_found_and_none_is_rare(spark, data_dir):
 
 def test_frequent_values_stand_out_among_far_more_values_than_are_tracked(spark):
     n = F.col("id")
-    value = F.when(n % 100 == 0, "common").when(n % 250 == 1, "rare").when(n % 3 > 0, n.cast("string"))
+    value = F.when(n % 100 == 0, "common").when(n % 250 == 1, "rare").when(
+        n % 3 > 0, n.cast("string")
+    )
     [(_, found, count)] = rows(frequent_values(spark.range(300_000), {"v": value}, 0.0075))
     assert found == "common" and abs(count - 3_000) <= 300
 
 
 def test_duration_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
-    groups = {(database, kind): sorted(found) for database, kind, found in run_sql(data_dir, DURATIONS)}
+    groups = {
+        (database, kind): sorted(found) for database, kind, found in run_sql(data_dir, DURATIONS)
+    }
     found = rows(approx_backup_duration_quantiles(spark, data_dir))
     assert len(found) == len(groups)
     for database, kind, count, *estimates, longest in found:

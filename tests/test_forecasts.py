@@ -58,7 +58,9 @@ def test_every_later_success_gets_a_predicted_duration(spark, data_dir):
 
 
 def test_predicted_durations_beat_the_overall_median(spark, sample_data):
-    usual = median(took for _, took in run_sql(sample_data, f"{DURATIONS} AND finished_at < '{CUT}'"))
+    usual = median(
+        took for _, took in run_sql(sample_data, f"{DURATIONS} AND finished_at < '{CUT}'")
+    )
     forecast = rows(queries.backup_duration_forecast(spark, sample_data))
     error = median(abs(took - guess) for _, took, guess, _ in forecast)
     assert error <= 0.4 * median(abs(took - usual) for _, took, *_ in forecast)

@@ -21,7 +21,9 @@ NEWER_PAIRS = f"SELECT * FROM reviewed_pairs WHERE queued_at >= '{CUT}'"
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, data_dir):
     plain = str.maketrans("çğıöşü", "cgiosu")
     by_date = defaultdict(list)
-    for raw_id, first, last, email, _, born, _ in sorted(run_sql(data_dir, query_sql("stage_customers"))):
+    for raw_id, first, last, email, _, born, _ in sorted(
+        run_sql(data_dir, query_sql("stage_customers"))
+    ):
         if first and born and last != "Unknown":
             name = f"{first} {last}".replace("İ", "i").lower().translate(plain)
             by_date[born].append((raw_id, name, email))
@@ -65,7 +67,9 @@ def test_identity_clusters_equal_merging_sets_one_link_at_a_time(spark, data_dir
 
 def test_every_newer_pair_gets_a_probability(spark, data_dir):
     scored = queries.duplicate_pair_model(spark, data_dir).collect()
-    assert sorted(row.pair_id for row in scored) == sorted(p[0] for p in run_sql(data_dir, NEWER_PAIRS))
+    assert sorted(row.pair_id for row in scored) == sorted(
+        p[0] for p in run_sql(data_dir, NEWER_PAIRS)
+    )
     assert all(0 <= p <= 1 and is_match == (p >= 0.5) for _, p, is_match in scored)
 
 
@@ -75,10 +79,14 @@ def test_pair_scores_agree_with_held_out_verdicts_and_ignore_order(spark, sample
     scored = rows(matcher.score_newer_pairs(pairs, staged, CUT))
 
     verdicts = {p[0]: p[3] for p in run_sql(sample_data, NEWER_PAIRS) if p[3] is not None}
-    right = [is_match == verdicts[pair_id] for pair_id, _, is_match in scored if pair_id in verdicts]
+    right = [
+        is_match == verdicts[pair_id] for pair_id, _, is_match in scored if pair_id in verdicts
+    ]
     assert len(right) >= 200 and sum(right) / len(right) >= 0.95
 
-    hidden = F.when(F.col("queued_at") < F.lit(str(CUT)).cast("timestamp_ntz"), F.col("same_person"))
+    hidden = F.when(
+        F.col("queued_at") < F.lit(str(CUT)).cast("timestamp_ntz"), F.col("same_person")
+    )
     mirrored = pairs.withColumns(
         {"raw_id_a": F.col("raw_id_b"), "raw_id_b": F.col("raw_id_a"), "same_person": hidden}
     )
@@ -109,15 +117,19 @@ def test_a_master_record_takes_the_majority_name_and_the_latest_contacts(spark):
         person = {"first_name": "Nazlı", "last_name": "Güneş", "email": "n@example.com"}
         return record(raw_id, **person | {"created_at": datetime(2024, 1, day)} | changes)
 
-    stranger = record(9, first_name="Okan", email="other@test.org", phone=None, birth_date="1955-11-30")
+    stranger = record(
+        9, first_name="Okan", email="other@test.org", phone=None, birth_date="1955-11-30"
+    )
     raw = [
         visit(1, 1),
         visit(2, 2, city="Van"),
         visit(3, 3, first_name="Nazlıı", phone="12", city=" "),
         stranger,
     ]
-    resolved = entities.resolve_entities(stage(raw_frame(spark, raw)), frame(spark, REVIEWED_PAIRS, []))
+    resolved = entities.resolve_entities(
+        stage(raw_frame(spark, raw)), frame(spark, REVIEWED_PAIRS, [])
+    )
     merged, alone = rows(resolved.orderBy("entity_id"))
-    assert merged[:8] == (1, "Nazlı", "Güneş", "n@example.com", "05000000002", date(1990, 1, 2), "Van", 3)
-    assert merged[8:] == (datetime(2024, 1, 1), datetime(2024, 1, 3))
+    assert merged[:6] == (1, "Nazlı", "Güneş", "n@example.com", "05000000002", date(1990, 1, 2))
+    assert merged[6:] == ("Van", 3, datetime(2024, 1, 1), datetime(2024, 1, 3))
     assert (alone[0], alone[7]) == (9, 1)

@@ -2,7 +2,6 @@ from datetime import datetime
 
 import pytest
 
-from tests.comparing import assert_same_rows
 from tests.frames import frame, raw_frame, record, rows, values
 from tidyvault.plans.loading.ingest import ingest_batches, ingest_csv_files
 from tidyvault.plans.loading.warehouse import Warehouse
@@ -57,10 +56,9 @@ def test_csv_lines_are_split_strictly(spark, tmp_path):
     text = "a,b,c\r\n\n" + "\n".join([*well_formed, "a,b,c", *malformed]) + "\ra,b"
     write_file(tmp_path / "file_id=7" / "part.csv", text)
 
-    expected = [(7, *fields, None) for fields in well_formed.values()]
-    expected += [(7, None, None, None, line) for line in [*malformed, "a,b"]]
-    found = read_csv_files(spark, str(tmp_path), ["a", "b", "c"]).drop("file_path")
-    assert_same_rows(rows(found), expected)
+    records, bad_lines = read_csv_files(spark, str(tmp_path), ["a", "b", "c"])
+    assert rows(records.drop("file_path")) == [(7, *fields) for fields in well_formed.values()]
+    assert rows(bad_lines.drop("file_path")) == [(7, line) for line in [*malformed, "a,b"]]
 
 
 def test_csv_files_reach_the_raw_table_and_the_quarantine(warehouse, tmp_path):

@@ -33,7 +33,9 @@ def test_planted_junk_is_suspect_and_few_other_records_are(spark, sample_data):
     )
 
     def planted(raw_id, **junk):
-        plausible = {"first_name": usual[0], "last_name": usual[1], "phone": f"05321476{-raw_id:03}"}
+        plausible = {
+            "first_name": usual[0], "last_name": usual[1], "phone": f"05321476{-raw_id:03}"
+        }
         return record(raw_id, **plausible | {"birth_date": f"{1955 + raw_id % 40}-07-09"} | junk)
 
     extra = [planted(-n, **junk) for n, (junk, _) in enumerate(PLANTED, start=1)]

@@ -44,15 +44,17 @@ def test_first_load_of_the_seed(warehouse):
     assert rows(customers)[0] == (1, *first, 1, NOW)
     staged = warehouse.staging.read().where("raw_id = 2")
     assert rows(staged, "last_name", "birth_date") == [("Unknown", date(1987, 4, 3))]
-    assert rows(warehouse.rejects.read().where("raw_id = 2")) == [(2, *SEED[1], "EMAIL_INVALID", NOW)]
+    assert rows(warehouse.rejects.read().where("raw_id = 2")) == [
+        (2, *SEED[1], "EMAIL_INVALID", NOW)
+    ]
 
-    stored = layers.Layers.stored(warehouse)
-    assert rows(layers.summary(stored)) == [(13, 13, 6, 7)]
-    assert rows(layers.comparison(stored)) == [("raw", 13), ("clean", 6), ("reject", 7)]
-    assert rows(layers.field_problems(stored.staged)) == [(2, 3, 1)]
-    cities = rows(layers.customers_per_city(stored.clean))
+    sizes = layers.stored_sizes(warehouse)
+    assert rows(sizes) == [(13, 13, 6, 7)]
+    assert rows(layers.comparison(sizes)) == [("raw", 13), ("clean", 6), ("reject", 7)]
+    assert rows(layers.field_problems(warehouse.staging.read())) == [(2, 3, 1)]
+    cities = rows(layers.customers_per_city(warehouse.clean.read()))
     assert cities == [("Ankara", 2), ("İstanbul", 2), ("Adana", 1), ("İzmir", 1)]
-    assert rows(layers.reject_reasons(stored.rejected)) == [
+    assert rows(layers.reject_reasons(warehouse.rejects.read())) == [
         ("EMAIL_DUPLICATE", 2),
         ("EMAIL_INVALID", 1),
         ("EMAIL_MISSING", 1),
@@ -114,7 +116,7 @@ def test_a_load_stopped_after_any_phase_is_finished_by_the_next(spark, warehouse
     run_load(Warehouse(spark, warehouse.root))
 
     assert sorted(values(warehouse.clean.read(), "customer_id")) == [1, 2, 3, 4, 5, 6]
-    assert rows(layers.summary(layers.Layers.stored(warehouse))) == [(13, 13, 6, 7)]
+    assert rows(layers.stored_sizes(warehouse)) == [(13, 13, 6, 7)]
     outcomes = values(run_history(warehouse.log.read()).orderBy("start_log_id"), "outcome")
     assert outcomes == ["INTERRUPTED", "INTERRUPTED", "INTERRUPTED", "SUCCEEDED"]
 

@@ -30,9 +30,11 @@ def skewed(spark):
     n = F.col("id")
     key = F.when(n % 3 == 0, "hot").when(n % 3 == 1, (n % 500).cast("string"))
     micros = F.when(n % 3 == 0, 7).when(n % 50 != 1, F.pmod(F.hash(n), F.lit(900)))
-    time = F.lit("2024-03-10 02:30:00").cast("timestamp_ntz") + F.expr("INTERVAL 1 MICROSECOND") * micros
+    time = F.expr("TIMESTAMP_NTZ '2024-03-10 02:30:00'") + F.expr("INTERVAL 1 MICROSECOND") * micros
     value = F.when(n % 1_000 < 3, F.pmod(F.hash(n), F.lit(1_000)))
-    return spark.range(SKEWED_ROWS).select(n, key.alias("key"), time.alias("time"), value.alias("value"))
+    return spark.range(SKEWED_ROWS).select(
+        n, key.alias("key"), time.alias("time"), value.alias("value")
+    )
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -74,7 +76,8 @@ def test_surrogate_keys_do_not_depend_on_partitioning(skewed):
 def test_as_of_join_equals_a_search_per_row(spark, forward, inclusive):
     pick = random.Random(0).choice
     probes, facts = (
-        [(n, pick(["a", "a", "b", None]), pick([*range(12), None])) for n in range(90)] for _ in "pf"
+        [(n, pick(["a", "a", "b", None]), pick([*range(12), None])) for n in range(90)]
+        for _ in "pf"
     )
 
     def expected(key, time):
@@ -100,7 +103,9 @@ def test_as_of_join_equals_a_search_per_row(spark, forward, inclusive):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
-    right = spark.createDataFrame([("hot", 1), ("hot", 2), ("4", 3), (None, 4)], "key string, n int")
+    right = spark.createDataFrame(
+        [("hot", 1), ("hot", 2), ("4", 3), (None, 4)], "key string, n int"
+    )
     assert len(joins.hot_keys(skewed, ["key"])) == 2
     salted = joins.salted_join(skewed, right, ["key"], ["id"], how)
     assert Counter(rows(salted)) == Counter(rows(skewed.join(right, "key", how)))
@@ -130,11 +135,17 @@ def test_clusters_follow_long_chains_and_survive_hubs(spark):
 
 def test_edit_distance_joins_miss_no_pair(spark):
     texts = ["".join(chars) for size in range(5) for chars in product("ab🙂", repeat=size)]
-    df = spark.createDataFrame([(1, text) for text in texts] + [(2, "a")], "block int, text string")
-    one_apart = [
-        (1, a, b) for a, b in combinations(sorted(texts), 2) if brute_force.edit_distance(a, b) == 1
-    ]
-    assert_same_rows(rows(one_edit_pairs(df, ["block"], "text")), one_apart)
+    numbered = [(n, 1, text) for n, text in enumerate(texts)] + [(-1, 2, "a")]
+    df = spark.createDataFrame(numbered, "id int, block int, text string")
+    one_apart = {pair for pair in combinations(texts, 2) if brute_force.edit_distance(*pair) == 1}
+    swapped = {
+        (a, b)
+        for a, b in combinations(texts, 2)
+        if any(a[:n] + a[n + 1] + a[n] + a[n + 2 :] == b for n in range(len(a) - 1))
+    }
+    for swaps, expected in ((False, one_apart), (True, one_apart | swapped)):
+        pairs = one_edit_pairs(df, "id", ["block"], "text", swaps=swaps)
+        assert_same_rows(rows(pairs, "text_a", "text_b"), expected)
 
     words = ["", "a", "b🙂"]
     distances = [(t, w, brute_force.edit_distance(t, w)) for t, w in product(texts, words)]
@@ -145,7 +156,9 @@ def test_edit_distance_joins_miss_no_pair(spark):
 
 def test_exact_summary_equals_the_statistics_module(spark):
     generator = random.Random(0)
-    groups = {size: [generator.randrange(40) / 4 for _ in range(size)] for size in (1, 2, 3, 4, 501)}
+    groups = {
+        size: [generator.randrange(40) / 4 for _ in range(size)] for size in (1, 2, 3, 4, 501)
+    }
     pairs = [(key, value) for key, group in groups.items() for value in [*group, None]]
     summary = exact_summary(spark.createDataFrame(pairs, "key int, value double"), ["key"], "value")
     expected = [
@@ -181,5 +194,7 @@ def test_changes_round_trip_for_any_schema(spark):
 def test_many_copies_of_a_row_are_expanded_exactly(spark):
     bundle = row_changes.COPIES_PER_BUNDLE
     counts = dict(enumerate([-1, 0, 1, bundle, bundle + 1, 3 * bundle, 5 * bundle - 7]))
-    expanded = row_changes.expand_copies(spark.createDataFrame(counts.items(), "k int, n long"), "n")
+    expanded = row_changes.expand_copies(
+        spark.createDataFrame(counts.items(), "k int, n long"), "n"
+    )
     assert dict(rows(expanded.groupBy("k").count())) == {k: n for k, n in counts.items() if n > 0}

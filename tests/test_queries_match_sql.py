@@ -33,7 +33,9 @@ def check(spark, data_dir, name):
 @pytest.fixture(scope="module")
 def checks(request, spark):
     """Start all selected checks at once. They are small and spend most of their time waiting."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["tables"], case["name"]): pool.submit(

@@ -65,7 +65,9 @@ def test_an_invalid_row_still_makes_its_twin_a_duplicate(spark):
 
 def test_standards_can_be_changed(spark):
     standards = Standards("?", ["d-M-yyyy"], date(1900, 1, 1), ["Iğdır"])
-    raw = [record(1, last_name=None, birth_date=" ", city="iğdir"), record(2, birth_date="31-12-1990")]
+    raw = [
+        record(1, last_name=None, birth_date=" ", city="iğdir"), record(2, birth_date="31-12-1990")
+    ]
     assert rows(stage(raw_frame(spark, raw), standards), "last_name", "birth_date", "city") == [
         ("?", date(1900, 1, 1), "Iğdır"),
         ("Er", NEW_YEARS_EVE, "Bursa"),

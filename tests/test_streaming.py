@@ -60,13 +60,17 @@ def crash_after_every_write(monkeypatch):
 
 
 @pytest.mark.parametrize("name", [name for name in STATED if name.startswith("stream_")])
-def test_crashes_lose_and_double_nothing(spark, awkward_data, crash_after_every_write, monkeypatch, name):
+def test_crashes_lose_and_double_nothing(
+    spark, awkward_data, crash_after_every_write, monkeypatch, name
+):
     monkeypatch.setattr(queries, "replay", partial(runner.replay, increments=2))
     check(spark, awkward_data, name)
     assert len(crash_after_every_write) >= 2
 
 
-def test_every_append_is_logged_once_with_its_size(spark, tmp_path, deliver, crash_after_every_write):
+def test_every_append_is_logged_once_with_its_size(
+    spark, tmp_path, deliver, crash_after_every_write
+):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     send = partial(deliver, schemas.RAW_CUSTOMERS, lambda s: customers.load_customers(s, warehouse))
     send([record(1), record(2), record(3, email="x@example.com", phone=None)])

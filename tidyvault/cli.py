@@ -175,7 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     warehouse.add_argument("--warehouse", required=True, help="folder of the customer tables")
     warehouse.add_argument("--no-width-check", action="store_true", help="take text of any length")
-    store.add_argument("--store", required=True, help="folder of the backup log, catalog and alerts")
+    store.add_argument(
+        "--store", required=True, help="folder of the backup log, catalog and alerts"
+    )
     target.add_argument("--to", required=True, help="folder to write to")
     which = choice.add_mutually_exclusive_group()
     which.add_argument("--log-id", type=int, help="the backup of this attempt (default: the last)")
@@ -183,7 +185,9 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="write the whole result as Parquet to this new folder")
     output.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
 
-    def add(name: str, command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(
+        name: str, command: Command, *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         about = command.__doc__
         subparser = commands.add_parser(name, help=about, description=about, parents=shared)
         subparser.set_defaults(command=command)

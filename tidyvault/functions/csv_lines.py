@@ -16,11 +16,15 @@ from tidyvault.functions.text import empty_to_null, replace
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 
 
-def split_line(line: Column, field_count: int) -> Column:
-    """The fields of a line, still quoted, or null unless it has exactly ``field_count`` of them."""
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(well_formed, fields)
+def has_fields(line: Column, count: int) -> Column:
+    """Whether a line consists of exactly ``count`` well-formed fields."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+
+
+def split_line(line: Column) -> Column:
+    """The fields of a well-formed line, still quoted."""
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
 def field_value(field: Column) -> Column:

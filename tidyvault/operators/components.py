@@ -8,6 +8,8 @@ any length takes logarithmically many, and finished components drop out of all l
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +26,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, edge_count = materialize_counted(_undirected(links.toDF("node", "neighbour")))
     passes = []
     while edge_count:
+        hubs = hot_keys(edges, ["node"], row_count=edge_count)
         leaders = materialize(_choose_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        edges, edge_count = materialize_counted(_contract(edges, leaders))
-    if not passes:
-        return edges.toDF("node", "component")
+        passes.append((leaders, hubs))
+        edges, edge_count = materialize_counted(_merge_nodes(edges, leaders, hubs))
 
-    components = passes.pop().toDF("node", "component")
-    for leaders in reversed(passes):
+    components = edges.toDF("node", "component")
+    for leaders, hubs in reversed(passes):
         above = components.toDF("leader", "component")
-        components = salted_join(leaders, above, ["leader"], ["node"], "left").select(
+        components = salted_join(leaders, above, ["leader"], ["node"], "left", hubs).select(
             "node", F.coalesce("component", "leader").alias("component")
         )
     return components
@@ -79,12 +80,12 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return best.select("node", leader.alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_nodes(edges: DataFrame, leaders: DataFrame, hubs: Sequence[int]) -> DataFrame:
     """Replace both ends of every edge by their leaders, dropping loops and repeats."""
-    hubs = hot_keys(edges, ["node"])
     for _ in range(2):
         edges = salted_join(edges, leaders, ["node"], ["neighbour"], hot=hubs).select(
             F.col("neighbour").alias("node"), F.col("leader").alias("neighbour")
         )
-        edges = edges.distinct()
-    return edges.where(F.col("node") != F.col("neighbour"))
+        # Edges from a hub to one leader would all take the same lane in the second join.
+        edges = edges.distinct() if hubs else edges
+    return edges.where(F.col("node") != F.col("neighbour")).distinct()

@@ -10,34 +10,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def one_edit_pairs(
-    texts: DataFrame, block: Sequence[str], column: str, *, moves: bool = False
+    texts: DataFrame, id_column: str, block: Sequence[str], column: str, *, swaps: bool = False
 ) -> DataFrame:
     """Pairs of texts in the same ``block`` that are exactly one edit apart.
 
-    An edit inserts, deletes or replaces a code point. With ``moves``, deleting one and inserting
-    one elsewhere, as in swapped letters, also counts as one. Texts must be distinct in a block.
+    An edit inserts, deletes or replaces a code point or, with ``swaps``, exchanges two neighbours.
+    Texts must be distinct within a block. Each pair comes once, the smaller id first, and has the
+    columns outside the block twice, with the suffixes ``_a`` and ``_b``.
 
-    Each pair comes once, the smaller text first. Columns outside the block are given for both
-    sides, with the suffixes ``_a`` and ``_b``.
+    The many shortened forms travel as a hash and an id only, and the texts are fetched again for
+    the few candidates. So ``texts`` is read several times and should be cheap to read.
     """
-    forms = _shortened_forms(texts, column, 1)
+    forms = _shortened_forms(texts, column, 1).select(F.xxhash64(*block, "_form"), id_column)
+    id_a, id_b = f"{id_column}_a", f"{id_column}_b"
+    candidates = (
+        forms.toDF("_form", id_a)
+        .join(forms.toDF("_form", id_b).hint("merge"), "_form")
+        .where(F.col(id_a) < F.col(id_b))
+        .drop("_form")
+        .distinct()
+    )
 
     def side(suffix: str) -> DataFrame:
-        return forms.withColumnsRenamed({c: c + suffix for c in texts.columns if c not in block})
+        return texts.withColumnsRenamed({c: c + suffix for c in texts.columns if c not in block})
 
     first, second = F.col(f"{column}_a"), F.col(f"{column}_b")
-    return (
-        side("_a")
-        .join(side("_b"), [*block, "_form"])
-        .where((first < second) & (F.levenshtein(first, second, 2 if moves else 1) > 0))
-        .drop("_form")
-        .distinct()
-    )
+    is_close = F.levenshtein(first, second, 1) == 1
+    if swaps:
+        is_close |= _is_swap(first, second)
+    return candidates.join(side("_a"), id_a).join(side("_b"), [id_b, *block]).where(is_close)
 
 
 def within_edits(
@@ -60,15 +66,25 @@ def within_edits(
 
 
 def _shortened_forms(df: DataFrame, column: str, deletions: int) -> DataFrame:
-    """Repeat each row with ``_form``, a hash of its text less up to ``deletions`` code points.
+    """Repeat each row with ``_form``, its text less up to ``deletions`` code points.
 
-    Each deletion lies to the left of the one before, and place 0 stands for deleting nothing.
+    Each deletion lies to the left of the one before, and place 0 stands for deleting nothing. The
+    last one spares all but the first of equal neighbours, which would only repeat a form.
     """
-    form, place = F.col("_form"), F.col("_place")
+    form, place, one = F.col("_form"), F.col("_place"), F.lit(1)
     df = df.withColumns({"_form": F.col(column), "_place": F.length(column) + 1})
-    for _ in range(deletions):
+    for remaining in reversed(range(deletions)):
         places_left = F.sequence(F.lit(0), F.greatest(place - 1, F.lit(0)))
         df = df.withColumn("_place", F.explode(places_left))
-        shortened = F.when(place > 0, F.overlay(form, F.lit(""), place, F.lit(1))).otherwise(form)
+        if not remaining:
+            df = df.where((place < 2) | (form.substr(place, one) != form.substr(place - 1, one)))
+        shortened = F.when(place > 0, F.overlay(form, F.lit(""), place, one)).otherwise(form)
         df = df.withColumn("_form", shortened)
-    return df.withColumn("_form", F.xxhash64(form)).drop("_place")
+    return df.drop("_place")
+
+
+def _is_swap(first: Column, second: Column) -> Column:
+    def swapped_at(place: Column) -> Column:
+        return F.overlay(first, F.reverse(first.substr(place, F.lit(2))), place) == second
+
+    return F.exists(F.sequence(F.lit(1), F.length(first)), swapped_at)

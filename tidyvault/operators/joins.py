@@ -15,13 +15,16 @@ MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_keys(df: DataFrame, keys: Sequence[str], row_count: int | None = None) -> list[int]:
     """Hashes of the largest keys, null included, that have more rows than a task should get.
 
     They are estimated from a sample, and only steer how work is spread. A key that is not among
-    the ``MAX_HOT_KEYS`` largest is at most that fraction of the table.
+    the ``MAX_HOT_KEYS`` largest is at most that fraction of the table. A known ``row_count`` spares
+    small tables the pass.
     """
     threshold = max(HOT_KEY_ROWS, shuffle_partitions(df.sparkSession))
+    if row_count is not None and row_count < threshold:
+        return []
     largest = (
         df.sample(HOT_KEY_SAMPLE_ROWS / threshold, seed=0)
         .groupBy(F.xxhash64(*keys).alias("key_hash"))

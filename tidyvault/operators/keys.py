@@ -46,12 +46,15 @@ def sole_rows(df: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
     result is partitioned by ``keys``, so a following join on them needs no second shuffle.
     """
     others = [column for column in df.columns if column not in keys]
+    is_wanted = F.col("_wanted")
     return (
-        df.select(*keys, F.when(wanted, F.struct(*others)).alias("_row"))
+        df.withColumn("_wanted", wanted)
         .groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), F.any_value("_row").alias("_row"))
-        .where((F.col("_rows") == 1) & F.col("_row").isNotNull())
-        .select(*keys, "_row.*")
+        .agg(
+            ((F.count("*") == 1) & F.bool_or(is_wanted)).alias("_sole"),
+            *[F.any_value(F.when(is_wanted, F.col(column))).alias(column) for column in others],
+        )
+        .where("_sole")
         .select(*df.columns)
     )
 

@@ -39,13 +39,24 @@ class Slices:
         The binary search is unrolled into one projection per step, which Spark compiles into
         the surrounding stage.
         """
-        position, found = F.struct(*self.keys, *self.order), F.col(SLICE)
+        position, found = _position(self.keys, self.order), F.col(SLICE)
         df = df.withColumn(SLICE, F.lit(0))
         for power in reversed(range(max(self.cut_count, 1).bit_length())):
             passed = F.get(self.cuts, found + (2**power - 1)) <= position
             df = df.withColumn(SLICE, F.when(passed, found + 2**power).otherwise(found))
         return df
 
+    def holds(self, number: int) -> Column:
+        """Whether a row is in this slice, as a range that can reach the scan."""
+        position = _position(self.keys, self.order)
+
+        def passed(cut: int) -> Column:
+            if not 0 <= cut < self.cut_count:
+                return F.lit(cut < 0)
+            return position.isNotNull() & (position >= F.get(self.cuts, cut))
+
+        return passed(number - 1) & ~passed(number)
+
     def may_span(self) -> Column:
         """Whether a row's key can lie in several slices: only a key that is on a cut point can."""
         return _key_hash([F.col(key) for key in self.keys]).isin(*self.cut_key_hashes)
@@ -61,7 +72,7 @@ def plan_slices(
     """
     count = min(count or SLICES_PER_TASK * shuffle_partitions(df.sparkSession), MAX_SLICES)
     fraction = min(1.0, count * SAMPLE_ROWS_PER_SLICE / max(df.count(), 1))
-    sample = df.sample(fraction, seed=0).select(F.struct(*keys, *order).alias("position"))
+    sample = df.sample(fraction, seed=0).select(_position(keys, order).alias("position"))
 
     ranked, cuts = F.col("ranked"), F.col("cuts")
     evenly_spaced = F.transform(
@@ -80,5 +91,9 @@ def plan_slices(
     return Slices(keys, order, literal, cut_count, cut_key_hashes)
 
 
+def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(*keys, *order) if keys or len(order) > 1 else F.col(order[0])
+
+
 def _key_hash(key: Sequence[Column]) -> Column:
     return F.xxhash64(F.lit(0), *key)

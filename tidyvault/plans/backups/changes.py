@@ -20,7 +20,9 @@ def changes_by_key(base: DataFrame, current: DataFrame, key: str) -> DataFrame:
     """
     fields = [column for column in base.columns if column != key]
     was, now = F.col("_was"), F.col("_now")
-    tagged = base.withColumn("_was", F.lit(True)).unionByName(current.withColumn("_was", F.lit(False)))
+    tagged = base.withColumn("_was", F.lit(True)).unionByName(
+        current.withColumn("_was", F.lit(False))
+    )
     per_key = (
         tagged.dropna(subset=key)
         .groupBy(key, *fields)
@@ -43,7 +45,9 @@ def changes_by_key(base: DataFrame, current: DataFrame, key: str) -> DataFrame:
     )
     changed = names_where({f: ~F.col("old")[f].eqNullSafe(F.col("new")[f]) for f in fields})
     return per_key.where("differs").select(
-        key, change_type.alias("change_type"), F.when(is_one_to_one, changed).alias("changed_columns")
+        key,
+        change_type.alias("change_type"),
+        F.when(is_one_to_one, changed).alias("changed_columns"),
     )
 
 
@@ -58,7 +62,10 @@ def estimate_change(base: DataFrame, current: DataFrame) -> DataFrame:
         return (
             rows.select(merge_lane(), row_fingerprint(rows.columns).alias("fingerprint"))
             .groupBy("_lane")
-            .agg(F.count("*").alias("rows"), F.theta_sketch_agg("fingerprint", SKETCH_BITS).alias("sketch"))
+            .agg(
+                F.count("*").alias("rows"),
+                F.theta_sketch_agg("fingerprint", SKETCH_BITS).alias("sketch"),
+            )
             .withColumn("is_current", F.lit(is_current))
         )
 

@@ -83,7 +83,10 @@ def verify_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     _take(store, FULL, _state_tables(spark, data_dir, 1))
     backup = store.last_full(CUSTOMER_DATABASE)
     return _by_state(
-        {n: verify(store, backup, WORKING_COPY, customer_state(spark, data_dir, n)) for n in (1, 2, 3)}
+        {
+            n: verify(store, backup, WORKING_COPY, customer_state(spark, data_dir, n))
+            for n in (1, 2, 3)
+        }
     )
 
 
@@ -145,7 +148,9 @@ def _backup_folder(store: BackupStore) -> str:
 
 def _take(store: BackupStore, backup_type: str, tables: Mapping[str, DataFrame]) -> Backup:
     folder = _backup_folder(store)
-    return back_up(store, CUSTOMER_DATABASE, tables, folder, backup_type, raise_on_error=True).backup
+    return back_up(
+        store, CUSTOMER_DATABASE, tables, folder, backup_type, raise_on_error=True
+    ).backup
 
 
 def _back_up_states(spark: SparkSession, data_dir: str) -> tuple[BackupStore, dict[int, Backup]]:

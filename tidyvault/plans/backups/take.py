@@ -108,7 +108,9 @@ def _store_copies(
 ) -> Backup:
     def store_table(name: str) -> TableCopy:
         written = write_measured(tables[name], f"{path}/{name}")
-        return TableCopy(name, f"{path}/{name}", tables[name].schema.json(), written["row_count"], 0)
+        return TableCopy(
+            name, f"{path}/{name}", tables[name].schema.json(), written["row_count"], 0
+        )
 
     copies = run_concurrently(store.spark, store_table, tables)
     return Backup(log_id, None, dict(zip(tables, copies)))

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +20,27 @@ from tidyvault.operators.components import cluster_rows
 from tidyvault.operators.edit_distance import one_edit_pairs
 from tidyvault.operators.joins import salted_join
 from tidyvault.operators.linear_models import LinearModel
-from tidyvault.operators.tallies import stack
 from tidyvault.plans.identity import matcher
 from tidyvault.plans.identity.matcher import DIFFERENT, NEAR, SAME
 from tidyvault.plans.staging.standardize import UNKNOWN_LAST_NAME
 from tidyvault.sources.schemas import CUSTOMER_FIELDS
+from tidyvault.sources.scratch import materialize
 
 UNKNOWN = "unknown"
-BLOCK_FIELDS = ("first_name", "last_name", "email", "phone", "birth_date")
 
-# A person's name and birth date are settled by majority; the other fields by the latest value.
-VOTED_FIELDS = ("first_name", "last_name", "birth_date")
+PERSONAL_FIELDS = ("first_name", "last_name", "birth_date")
+CONTACT_FIELDS = ("email", "phone", "city")
+
+# Fields that together point at one person. A phone needs a second one, as households share it.
+BLOCK_KEYS = (
+    PERSONAL_FIELDS,
+    ("first_name", "last_name"),
+    ("first_name", "birth_date"),
+    ("last_name", "birth_date"),
+    ("email",),
+    ("phone", "first_name"),
+    ("phone", "birth_date"),
+)
 
 
 def resolve_entities(staged: DataFrame, labelled_pairs: DataFrame) -> DataFrame:
@@ -48,62 +57,40 @@ def assign_entities(profiles: DataFrame, model: LinearModel) -> DataFrame:
     return clustered.withColumnsRenamed({"cluster_id": "entity_id", "cluster_size": "record_count"})
 
 
-def block_keys(model: LinearModel) -> list[tuple[str, ...]]:
-    """The combinations of fields that are worth blocking on under this model.
+def master_records(staged: DataFrame, entities: DataFrame) -> DataFrame:
+    """Merge each entity's staged records, using only values that its match profiles kept.
 
-    A combination qualifies if agreeing on it can make a match while the other fields are unknown.
-    It is left out if a part of it is always enough, since that part's blocks contain its own.
+    Name and birth date come from the most frequent way of giving them, with gaps filled from the
+    next most frequent. Contact details are the latest usable ones.
     """
-    keys, always_enough = [], []
-    for size in range(1, len(BLOCK_FIELDS) + 1):
-        for key in combinations(BLOCK_FIELDS, size):
-            agreed = dict.fromkeys(key, SAME)
-            if any(part <= set(key) for part in always_enough):
-                continue
-            if _accepts(model, agreed, otherwise=UNKNOWN):
-                keys.append(key)
-            if _accepts(model, agreed, otherwise=DIFFERENT):
-                always_enough.append(set(key))
-    return keys or [BLOCK_FIELDS]
-
-
-def master_records(staged: DataFrame, entities: DataFrame) -> DataFrame:
-    """Merge each entity's staged records, using only values that its match profiles kept."""
     informative = entities.select(
-        "raw_id",
-        "entity_id",
-        "record_count",
-        *[F.col(field).isNotNull().alias(f"has_{field}") for field in CUSTOMER_FIELDS],
+        "raw_id", "entity_id", *[F.col(f).isNotNull().alias(f"has_{f}") for f in CUSTOMER_FIELDS]
     )
     usable = {field: F.col(f"has_{field}") for field in CUSTOMER_FIELDS}
     usable["phone"] &= is_usable_phone(F.col("phone"))
-    ballots = {f: {"value": F.when(usable[f], F.col(f).cast("string"))} for f in CUSTOMER_FIELDS}
-    votes = (
-        staged.join(informative, "raw_id")
-        .select("entity_id", "record_count", "created_at", "raw_id", stack("field", ballots))
-        .groupBy("entity_id", "record_count", "field", "value")
-        .agg(
-            F.count("*").alias("votes"),
-            F.min("created_at").alias("first_at"),
-            F.max("created_at").alias("last_at"),
-            F.max("raw_id").alias("last_raw_id"),
-        )
+    members = staged.join(informative, "raw_id").withColumns(
+        {field: F.when(usable[field], F.col(field)) for field in CUSTOMER_FIELDS}
     )
 
-    def winner(field: str) -> Column:
-        merit = ["votes"] if field in VOTED_FIELDS else []
-        is_candidate = (F.col("field") == field) & F.col("value").isNotNull()
-        return F.max_by("value", F.when(is_candidate, F.struct(*merit, "last_at", "last_raw_id")))
+    def best(field: str, *merit: str) -> Column:
+        return F.max(F.when(F.col(field).isNotNull(), F.struct(*merit, field)))
 
+    spellings = members.groupBy("entity_id", *PERSONAL_FIELDS).agg(
+        F.count("*").alias("records"),
+        F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"),
+        *[best(field, "created_at", "raw_id").alias(field) for field in CONTACT_FIELDS],
+    )
+    winners = {field: best(field, "records", "last_at") for field in PERSONAL_FIELDS}
+    winners |= {field: F.max(field) for field in CONTACT_FIELDS}
     return (
-        votes.groupBy("entity_id")
+        spellings.groupBy("entity_id")
         .agg(
-            *[winner(field).alias(field) for field in CUSTOMER_FIELDS],
-            F.max("record_count").alias("record_count"),
+            *[winners[field][field].alias(field) for field in CUSTOMER_FIELDS],
+            F.sum("records").alias("record_count"),
             F.min("first_at").alias("first_seen_at"),
             F.max("last_at").alias("last_seen_at"),
         )
-        .withColumn("birth_date", F.col("birth_date").cast("date"))
         .fillna({"last_name": UNKNOWN_LAST_NAME})
     )
 
@@ -118,7 +105,7 @@ def _block_links(profiles: DataFrame, model: LinearModel) -> DataFrame:
         {f: F.when(F.col(f).isNotNull(), F.xxhash64(F.lit(f), f)) for f in CUSTOMER_FIELDS}
     )
     # The exclusive or is null as soon as one field of the key is unknown.
-    blocks = [reduce(lambda a, b: a.bitwiseXOR(b), map(F.col, key)) for key in block_keys(model)]
+    blocks = [reduce(lambda a, b: a.bitwiseXOR(b), map(F.col, key)) for key in BLOCK_KEYS]
     members = hashed.withColumn("block", F.explode_outer(F.array(*blocks))).dropna(subset="block")
 
     def worst_weight(field: str) -> Column:
@@ -144,24 +131,21 @@ def _block_links(profiles: DataFrame, model: LinearModel) -> DataFrame:
 
 def _typo_links(profiles: DataFrame, model: LinearModel) -> DataFrame:
     """Link names that are one slip apart and share a birth date, if the matcher accepts that."""
-    agreed = dict.fromkeys(VOTED_FIELDS, SAME)
-    is_enough = all(
-        _accepts(model, agreed | {name: NEAR}, otherwise=DIFFERENT)
-        for name in ("first_name", "last_name")
-    )
-    names = (
+    agreed = dict.fromkeys(PERSONAL_FIELDS, SAME)
+    is_enough = all(_accepts(model, agreed | {name: NEAR}) for name in ("first_name", "last_name"))
+    names = materialize(
         profiles.where(F.lit(is_enough))
-        .dropna(subset=VOTED_FIELDS)
+        .dropna(subset=PERSONAL_FIELDS)
         .groupBy("birth_date", F.concat_ws(" ", "first_name", "last_name").alias("name"))
         .agg(F.min("raw_id").alias("raw_id"))
     )
-    pairs = one_edit_pairs(names, ["birth_date"], "name", moves=True)
+    pairs = one_edit_pairs(names, "raw_id", ["birth_date"], "name", swaps=True)
     return pairs.select("raw_id_a", "raw_id_b")
 
 
-def _accepts(model: LinearModel, outcomes: Mapping[str, str], otherwise: str) -> bool:
-    """Whether every pair whose fields are no worse than these outcomes is a match."""
-    weights = [_least_weight(model, f, outcomes.get(f, otherwise)) for f in CUSTOMER_FIELDS]
+def _accepts(model: LinearModel, outcomes: Mapping[str, str]) -> bool:
+    """Whether every pair with these outcomes, or better, is a match whatever its other fields."""
+    weights = [_least_weight(model, f, outcomes.get(f, DIFFERENT)) for f in CUSTOMER_FIELDS]
     return model.intercept + sum(weights) >= 0
 
 

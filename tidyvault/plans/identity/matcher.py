@@ -43,6 +43,9 @@ def match_profiles(staged: DataFrame) -> DataFrame:
         return empty_to_null(F.regexp_replace(plain_letters(text), r"\P{L}+", ""))
 
     digits = F.regexp_replace("phone", "[^0-9]+", "")
+    # 05/06 may have meant either day, so the order of day and month is not compared.
+    year, month, day = F.year("birth_date"), F.month("birth_date"), F.day("birth_date")
+    birthday = year * 10_000 + F.least(month, day) * 100 + F.greatest(month, day)
     profiles = materialize(
         staged.select(
             "raw_id",
@@ -50,7 +53,7 @@ def match_profiles(staged: DataFrame) -> DataFrame:
             letters(F.nullif("last_name", F.lit(UNKNOWN_LAST_NAME))).alias("last_name"),
             F.when(is_usable_email(F.col("email")), F.col("email")).alias("email"),
             F.regexp_substr(digits, F.lit(rf"[0-9]{{{SUBSCRIBER_DIGITS}}}\z")).alias("phone"),
-            F.col("birth_date").cast("string"),
+            birthday.cast("string").alias("birth_date"),
             letters(F.col("city")).alias("city"),
         )
     )

@@ -8,54 +8,89 @@ from pyspark.sql import functions as F
 from tidyvault.functions.text import plain_letters
 from tidyvault.operators.edit_distance import one_edit_pairs
 from tidyvault.operators.filters import where_computed
-from tidyvault.operators.joins import salted_join
+from tidyvault.operators.joins import hot_keys, salted_join
 from tidyvault.plans.staging.standardize import UNKNOWN_LAST_NAME
 from tidyvault.sources.scratch import materialize
 
 # Stands for a missing email in joins. No staged email is empty.
 NO_EMAIL = ""
 
+# Records that agree in these are one variant, and pair with exactly the same other records.
+VARIANT = ("birth_date", "name", "email")
+
 
 def near_duplicate_pairs(staged: DataFrame) -> DataFrame:
     """Every pair of records with one birth date, names at most an edit apart and unequal emails.
 
-    Similarity is settled between distinct names. A matching name is then expanded to its distinct
-    emails, and only an email that differs is expanded to its records. So the work follows the size
-    of the result: a common birth date, or a crowd of copies of one record, adds no comparisons.
+    Similarity is settled between distinct names, and emails are compared between their variants.
+    Only variants that match are expanded to records. So the work follows the size of the result:
+    a common birth date, or a crowd of copies of one record, adds no comparisons.
     """
-    name = plain_letters(F.concat("first_name", F.lit(" "), "last_name"))
+    records = materialize(_comparable(staged))
+    variants = materialize(
+        records.groupBy(*VARIANT).agg(F.count("*").alias("size"), F.min("raw_id").alias("id"))
+    )
+    pairs = _matching_variants(variants)
+    crowded = hot_keys(records, VARIANT)
+    for side in ("smaller", "larger"):
+        pairs = pairs.withColumns({"name": F.col(side)["name"], "email": F.col(side)["email"]})
+        members = records.withColumnRenamed("raw_id", f"{side}_id")
+        pairs = salted_join(members, pairs, VARIANT, [f"{side}_id"], hot=crowded)
+
+    ids = (F.col("smaller_id"), F.col("larger_id"))
+    return pairs.where((F.col("smaller.id") != F.col("larger.id")) | (ids[0] < ids[1])).select(
+        F.least(*ids).alias("raw_id_a"), F.greatest(*ids).alias("raw_id_b"), "edit_count"
+    )
+
+
+def _comparable(staged: DataFrame) -> DataFrame:
     is_complete = (
         F.col("first_name").isNotNull()
         & (F.col("last_name") != UNKNOWN_LAST_NAME)
         & F.col("birth_date").isNotNull()
     )
-    records = materialize(
-        where_computed(staged, is_complete)
-        .select("raw_id", "birth_date", name.alias("name"), "email")
-        .fillna({"email": NO_EMAIL})
+    return where_computed(staged, is_complete).select(
+        "raw_id",
+        "birth_date",
+        plain_letters(F.concat("first_name", F.lit(" "), "last_name")).alias("name"),
+        F.coalesce("email", F.lit(NO_EMAIL)).alias("email"),
     )
-    side_a, side_b = _side(records, "a"), _side(records, "b")
-    emails_b = materialize(side_b.drop("raw_id_b").distinct())
 
-    with_a = salted_join(side_a, _matching_names(records), ["birth_date", "name_a"], ["raw_id_a"])
-    with_email = salted_join(emails_b, with_a, ["birth_date", "name_b"], ["email_b"]).where(
-        (F.col("email_a") != F.col("email_b")) | (F.col("email_b") == NO_EMAIL)
+
+def _matching_names(variants: DataFrame) -> DataFrame:
+    """Per birth date, the pairs of names one edit apart, and repeated names with themselves."""
+    names = materialize(
+        variants.groupBy("birth_date", "name").agg(
+            F.sum("size").alias("size"), F.min("id").alias("id")
+        )
     )
-    pairs = salted_join(side_b, with_email, ["birth_date", "name_b", "email_b"], ["raw_id_b"])
-    return pairs.where((F.col("edit_count") > 0) | (F.col("raw_id_a") < F.col("raw_id_b"))).select(
-        F.least("raw_id_a", "raw_id_b").alias("raw_id_a"),
-        F.greatest("raw_id_a", "raw_id_b").alias("raw_id_b"),
-        "edit_count",
+    repeated = names.where(F.col("size") > 1).select("birth_date", "name", "name", F.lit(0))
+    similar = one_edit_pairs(names, "id", ["birth_date"], "name").select(
+        "birth_date", "name_a", "name_b", F.lit(1).alias("edit_count")
     )
+    return similar.union(repeated)
 
 
-def _matching_names(records: DataFrame) -> DataFrame:
-    """Per birth date, the pairs of names one edit apart, and repeated names with themselves."""
-    names = records.groupBy("birth_date", "name").count()
-    repeated = names.where(F.col("count") > 1).select("birth_date", "name", "name", F.lit(0))
-    similar = one_edit_pairs(names.drop("count"), ["birth_date"], "name")
-    return similar.withColumn("edit_count", F.lit(1)).union(repeated)
+def _matching_variants(variants: DataFrame) -> DataFrame:
+    """Each pair of variants whose records all match, once, as ``smaller`` and ``larger``.
 
+    Expanding the smaller one first means that a crowd is never joined on after it is expanded.
+    """
+
+    def side(label: str) -> DataFrame:
+        described = F.struct("size", "id", "name", "email").alias(label)
+        return variants.select("birth_date", F.col("name").alias(f"name_{label}"), described)
 
-def _side(records: DataFrame, side: str) -> DataFrame:
-    return records.withColumnsRenamed({c: f"{c}_{side}" for c in ("raw_id", "name", "email")})
+    a, b = F.col("a"), F.col("b")
+    with_a = side("a").join(_matching_names(variants), ["birth_date", "name_a"])
+    return (
+        salted_join(side("b"), with_a, ["birth_date", "name_b"], ["b"])
+        .where((a["email"] != b["email"]) | (a["email"] == NO_EMAIL))
+        .where((F.col("edit_count") > 0) | (a["id"] <= b["id"]))
+        .select(
+            "birth_date",
+            F.least(a, b).alias("smaller"),
+            F.greatest(a, b).alias("larger"),
+            "edit_count",
+        )
+    )

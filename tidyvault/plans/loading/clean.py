@@ -104,7 +104,8 @@ def upsert_customers(warehouse: Warehouse, valid: DataFrame) -> DataFrame:
 
     updated = changes.where(~is_new)
     newcomers = changes.where(is_new).drop("customer_id")
-    inserted = surrogate_keys(newcomers, "customer_id", ["source_raw_id"], clean.next_id())
+    first_new_id = clean.next_id()
+    inserted = surrogate_keys(newcomers, "customer_id", ["source_raw_id"], first_new_id)
     inserted = inserted.withColumn("created_at", moment(clean.clock()))
     if update_count:
         untouched = new_keys_only(stored, updated, "customer_id")
@@ -117,7 +118,8 @@ def upsert_customers(warehouse: Warehouse, valid: DataFrame) -> DataFrame:
     def marked(rows: DataFrame, action: str) -> DataFrame:
         return rows.select("customer_id", F.lit(action).alias("merge_action"))
 
-    return marked(inserted, "INSERTED").union(marked(updated, "UPDATED"))
+    added = clean.read().where(F.col("customer_id") >= first_new_id)
+    return marked(added, "INSERTED").union(marked(updated, "UPDATED"))
 
 
 def _append_unknown(

@@ -45,10 +45,8 @@ def ingest_batches(warehouse: Warehouse, batches: DataFrame) -> tuple[Written, W
 
 def land_csv_files(warehouse: Warehouse, folder: str) -> tuple[Written, Written]:
     """Split the CSV files below ``folder`` into ``file_records`` and quarantined ``bad_lines``."""
-    lines = read_csv_files(warehouse.spark, folder, CUSTOMER_FIELDS)
-    is_bad = F.col("bad_line").isNotNull()
-    records = warehouse.file_records.append(lines.where(~is_bad))
-    return records, warehouse.bad_lines.append(lines.where(is_bad))
+    records, bad_lines = read_csv_files(warehouse.spark, folder, CUSTOMER_FIELDS)
+    return warehouse.file_records.append(records), warehouse.bad_lines.append(bad_lines)
 
 
 def ingest_csv_files(warehouse: Warehouse, folder: str) -> tuple[Written, Written]:

@@ -10,4 +10,5 @@ SELECT *, 'UPDATED' AS merge_action FROM updated
 UNION ALL
 SELECT *, 'INSERTED' FROM appended_customers
 UNION ALL
-SELECT * EXCLUDE (created_at), 'UNCHANGED' FROM clean_customers ANTI JOIN updated USING (customer_id)
+SELECT * EXCLUDE (created_at), 'UNCHANGED'
+FROM clean_customers ANTI JOIN updated USING (customer_id)

@@ -6,5 +6,6 @@ SELECT month_no, j.* EXCLUDE (reject_reason),
            AND count(*) OVER (PARTITION BY month_no, j.email) = 1 AS is_valid
 FROM judged_records j
 JOIN raw_customers r USING (raw_id)
-JOIN (VALUES (1, TIMESTAMP '2024-02-01'), (2, TIMESTAMP '2024-03-01'), (3, NULL)) AS m(month_no, cut)
+JOIN (VALUES (1, TIMESTAMP '2024-02-01'), (2, TIMESTAMP '2024-03-01'), (3, NULL))
+    AS m(month_no, cut)
   ON cut IS NULL OR r.created_at < cut

@@ -1,2 +1,3 @@
 -- uses: customer_load_rejects
-SELECT row_number() OVER (ORDER BY reject_id) AS list_no, * FROM customer_load_rejects ORDER BY list_no
+SELECT row_number() OVER (ORDER BY reject_id) AS list_no, *
+FROM customer_load_rejects ORDER BY list_no

@@ -34,7 +34,9 @@ def missing_alerts(attempts: DataFrame, existing: DataFrame) -> DataFrame:
     )
 
 
-def raise_alerts(alerts: StoredTable, attempts: DataFrame, once: Increment | None = None) -> Written:
+def raise_alerts(
+    alerts: StoredTable, attempts: DataFrame, once: Increment | None = None
+) -> Written:
     """Append one alert per failed attempt that has none.
 
     It is ACTIVE, and dated now unless ``attempts`` has a ``created_at`` column.

@@ -49,7 +49,7 @@ def latest_backups(catalog: DataFrame, database: str) -> DataFrame:
 
 
 def reconcile(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every disagreement between the backup log and the catalog, as ``log_id, catalog_id, finding``."""
+    """Every disagreement between log and catalog, as ``log_id, catalog_id, finding``."""
     first_entries = catalog.groupBy("log_id").agg(F.min("catalog_id").alias("first_catalog_id"))
     attempts = log.join(first_entries, "log_id", "left").select(
         "log_id",
@@ -160,7 +160,10 @@ def size_jumps(catalog: DataFrame, factor: int = 2) -> DataFrame:
         subset=["database_name", "finished_at", "size_bytes"]
     )
     compared = scan(
-        fulls, _DATABASE, _FINISH_ORDER, before={"previous_size_bytes": nearest(F.col("size_bytes"))}
+        fulls,
+        _DATABASE,
+        _FINISH_ORDER,
+        before={"previous_size_bytes": nearest(F.col("size_bytes"))},
     )
     size, previous = (F.col(c).cast("decimal(19,0)") for c in ("size_bytes", "previous_size_bytes"))
     direction = F.when(size * factor < previous, "SHRANK").when(size > previous * factor, "GREW")

@@ -35,7 +35,7 @@ PRIOR_SUCCESSES = 5.0
 
 
 def failure_risk(log: DataFrame, cut: datetime) -> DataFrame:
-    """Learn from the attempts started before ``cut``; give each later one a ``failure_probability``.
+    """Learn from attempts started before ``cut``; give each later one a ``failure_probability``.
 
     Failures come in bursts, from the database or from the folder written to, so the model looks
     at the record and the recent past of both.
@@ -77,7 +77,9 @@ def failure_risk(log: DataFrame, cut: datetime) -> DataFrame:
         "is full": has_type(FULL),
     }
     is_earlier = F.col("started_at") < moment(cut)
-    model = fit_logistic(described.where(is_earlier & has_status(SUCCEEDED, FAILED)), features, failed)
+    model = fit_logistic(
+        described.where(is_earlier & has_status(SUCCEEDED, FAILED)), features, failed
+    )
     return described.where(~is_earlier).select(
         "log_id", model.probability(features).alias("failure_probability")
     )
@@ -102,7 +104,9 @@ def duration_forecast(log: DataFrame, cut: datetime) -> DataFrame:
         seconds_between(F.col("started_at"), F.col("finished_at")).alias("actual_seconds"),
     )
     log_seconds = F.log("actual_seconds")
-    history = {"runs": row_count(), "log_total": total(log_seconds), "log_last": nearest(log_seconds)}
+    history = {
+        "runs": row_count(), "log_total": total(log_seconds), "log_last": nearest(log_seconds)
+    }
     described = _with_history(backups, backups, ["database_name", "backup_type"], history)
 
     is_first = F.col("runs") == 0
@@ -116,7 +120,9 @@ def duration_forecast(log: DataFrame, cut: datetime) -> DataFrame:
     model = fit_linear(described.where(F.col("finished_at") < moment(cut)), features, log_seconds)
     return (
         described.where(F.col("started_at") >= moment(cut))
-        .select("log_id", "actual_seconds", F.exp(model.margin(features)).alias("predicted_seconds"))
+        .select(
+            "log_id", "actual_seconds", F.exp(model.margin(features)).alias("predicted_seconds")
+        )
         .withColumn("is_slow", F.col("actual_seconds") > SLOW_FACTOR * F.col("predicted_seconds"))
     )
 

@@ -57,7 +57,7 @@ def failure_causes(log: DataFrame) -> DataFrame:
 
 
 def duration_quantiles(log: DataFrame) -> DataFrame:
-    """Estimated median, 95th and 99th percentile, and the exact maximum, of successful durations."""
+    """Durations of successes: the estimated median, 95th and 99th percentile, and the maximum."""
     shares = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
     seconds = seconds_between(F.col("started_at"), F.col("finished_at"))
     quantiles = F.percentile_approx(seconds, list(shares.values()), QUANTILE_ACCURACY)

@@ -38,7 +38,9 @@ def database_health(
     )
     last_backup_at = F.col("last_backup_at")
     recent_failures = (
-        salted_join(log.where(counts & has_status(FAILED)), databases, ["database_name"], ["log_id"])
+        salted_join(
+            log.where(counts & has_status(FAILED)), databases, ["database_name"], ["log_id"]
+        )
         .where(last_backup_at.isNull() | (F.col("started_at") > last_backup_at))
         .groupBy("database_name")
         .count()

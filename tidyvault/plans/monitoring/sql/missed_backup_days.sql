@@ -1,6 +1,7 @@
 WITH watched AS (
     SELECT database_name,
-           unnest(generate_series(min(started_at)::DATE, max(started_at)::DATE, INTERVAL 1 DAY))::DATE
+           unnest(generate_series(min(started_at)::DATE, max(started_at)::DATE,
+               INTERVAL 1 DAY))::DATE
                AS day
     FROM backup_log
     GROUP BY database_name

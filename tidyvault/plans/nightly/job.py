@@ -22,8 +22,8 @@ Report = Callable[[Warehouse, BackupStore], DataFrame]
 
 # Published after every night's work.
 SUMMARIES: dict[str, Report] = {
-    "layer_summary": lambda w, _: layers.summary(layers.Layers.stored(w)),
-    "layer_comparison": lambda w, _: layers.comparison(layers.Layers.stored(w)),
+    "layer_summary": lambda w, _: layers.stored_sizes(w),
+    "layer_comparison": lambda w, _: layers.comparison(layers.stored_sizes(w)),
     "reject_reason_distribution": lambda w, _: layers.reject_reasons(w.rejects.read()),
     "city_distribution": lambda w, _: layers.customers_per_city(w.clean.read()),
     "invalid_field_counts": lambda w, _: layers.field_problems(w.staging.read()),
@@ -60,7 +60,9 @@ class Night:
 
 def lasting_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The tables worth backing up. Staging and rejects are rebuilt by every load."""
-    return {"raw": warehouse.raw.read(), "clean": warehouse.clean.read(), "log": warehouse.log.read()}
+    return {
+        "raw": warehouse.raw.read(), "clean": warehouse.clean.read(), "log": warehouse.log.read()
+    }
 
 
 def run_nightly(
@@ -85,7 +87,8 @@ def run_nightly(
         load = run_load(warehouse)
         backup_type = DIFFERENTIAL if not full and _has_full_backup(store) else FULL
         tables = lasting_tables(warehouse)
-        nights.append(Night(load, back_up(store, CUSTOMER_DATABASE, tables, backup_folder, backup_type)))
+        attempt = back_up(store, CUSTOMER_DATABASE, tables, backup_folder, backup_type)
+        nights.append(Night(load, attempt))
 
     def publish(name: str) -> None:
         SUMMARIES[name](warehouse, store).write.parquet(f"{report_folder}/{name}.parquet")

@@ -28,8 +28,8 @@ SIGNALS = (
     "BIRTH_DECADE_RARE",
 )
 
-# Scores are in standard deviations. The floor keeps a signal that hardly varies from turning
-# tiny differences into large scores.
+# Signals are in bits and scores in standard deviations. The floor keeps a signal that hardly
+# varies from turning tiny differences into large scores.
 SUSPECT_SCORE = 5.0
 MIN_DEVIATION = 0.5
 
@@ -38,7 +38,7 @@ UNSEEN_TRIGRAM_NAMES = 0.1
 
 
 def rank_junk(staged: DataFrame) -> DataFrame:
-    """Rank all valid records, oddest first, with ``junk_score`` and the ``main_signal`` behind it."""
+    """Rank all valid records, oddest first, with a ``junk_score`` and its ``main_signal``."""
     records = materialize(valid_records(staged.select("raw_id", *CUSTOMER_FIELDS)))
     signals = materialize(
         _with_birth_date_signals(_with_phone_signals(records), records).join(
@@ -109,11 +109,13 @@ def _trigrams(names: DataFrame) -> DataFrame:
 
 def _with_phone_signals(records: DataFrame) -> DataFrame:
     holders = records.groupBy("phone").count().where(F.col("count") > 1)
-    digits = F.split("phone", "")
+    # The bits saved by writing the phone with only the digits that it uses.
+    digits_used = F.size(F.array_distinct(F.split("phone", "")))
+    redundancy = F.length("phone") * F.log2(10 / digits_used)
     return (
         salted_join(records, holders, ["phone"], ["raw_id"], "left")
         .withColumn("PHONE_SHARED", F.log2(F.coalesce("count", F.lit(1))))
-        .withColumn("PHONE_REPETITIVE", F.size(digits) - F.size(F.array_distinct(digits)))
+        .withColumn("PHONE_REPETITIVE", redundancy)
         .drop("count")
     )
 
@@ -130,7 +132,9 @@ def _with_birth_date_signals(rows: DataFrame, records: DataFrame) -> DataFrame:
             (-F.log2(F.sum("count").over(decade))).alias("BIRTH_DECADE_RARE"),
         )
     )
-    return salted_join(rows, dates, ["birth_date"], ["raw_id"], hot=hot_keys(records, ["birth_date"]))
+    return salted_join(
+        rows, dates, ["birth_date"], ["raw_id"], hot=hot_keys(records, ["birth_date"])
+    )
 
 
 def _standard_scores(signals: DataFrame) -> dict[str, Column]:

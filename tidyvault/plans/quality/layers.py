@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,56 +9,57 @@ from pyspark.sql import functions as F
 
 from tidyvault.operators.joins import salted_join
 from tidyvault.operators.keys import new_keys_only
-from tidyvault.operators.validation import REASON, route_rows
+from tidyvault.operators.tallies import stack, tally
+from tidyvault.operators.validation import REASON
 from tidyvault.plans.loading.warehouse import Warehouse
-from tidyvault.plans.staging.rules import judge, unusable_field_counts, valid_records
-from tidyvault.plans.staging.standardize import stage
+from tidyvault.plans.staging import rules
 from tidyvault.sources.schemas import CUSTOMER_FIELDS
 
 
-@dataclass(frozen=True, eq=False)
-class Layers:
-    """The four layers after a load."""
-
-    raw: DataFrame
-    staged: DataFrame
-    clean: DataFrame
-    rejected: DataFrame
-
-    @classmethod
-    def stored(cls, warehouse: Warehouse) -> Layers:
-        """The layers as the last load left them."""
-        tables = (warehouse.raw, warehouse.staging, warehouse.clean, warehouse.rejects)
-        return cls(*[table.read() for table in tables])
-
-    @classmethod
-    def preview(cls, raw: DataFrame, clean: DataFrame) -> Layers:
-        """The layers as loading ``raw`` into ``clean`` would leave them. Nothing is written."""
-        staged = stage(raw)
-        appended = new_keys_only(valid_records(staged), clean, "email")
-        grown = clean.select(*CUSTOMER_FIELDS).union(appended.select(*CUSTOMER_FIELDS))
-        return cls(raw, staged, grown, route_rows(judge(staged), valid=False))
-
-
-def summary(layers: Layers) -> DataFrame:
-    """One row with the size of each layer."""
-    frames = {
-        "raw": layers.raw,
-        "staged": layers.staged,
-        "clean": layers.clean,
-        "reject": layers.rejected,
+def stored_sizes(warehouse: Warehouse) -> DataFrame:
+    """One row with the size of each layer as the last load left it."""
+    tables = {
+        "raw_count": warehouse.raw,
+        "staged_count": warehouse.staging,
+        "clean_count": warehouse.clean,
+        "reject_count": warehouse.rejects,
     }
-    return _sizes(frames).agg(
-        *[
-            F.max(F.when(F.col("layer") == name, F.col("row_count"))).alias(f"{name}_count")
-            for name in frames
-        ]
+    labels = [table.read().select(F.lit(name).alias("layer")) for name, table in tables.items()]
+    counts = [F.count_if(F.col("layer") == name).alias(name) for name in tables]
+    return reduce(DataFrame.union, labels).agg(*counts)
+
+
+def sizes_after_load(staged: DataFrame, clean: DataFrame) -> DataFrame:
+    """What ``stored_sizes`` will be after a load, from one shuffle of emails and no write.
+
+    A record is valid if it passes the field rules and is alone with its email, so three counts
+    per email settle every layer.
+    """
+    records = rules.judge_fields(staged).select("email", F.col(REASON).isNull().alias("passes"))
+    per_email = (
+        records.unionByName(clean.select("email"), allowMissingColumns=True)
+        .groupBy("email")
+        .agg(
+            F.count("passes").alias("records"),
+            F.count_if("passes").alias("passing"),
+            F.count_if(F.col("passes").isNull()).alias("customers"),
+        )
     )
+    received, customers = F.col("records"), F.col("customers")
+    valid = F.when(received == 1, F.col("passing")).otherwise(0)
+    sizes = {
+        "raw_count": received,
+        "staged_count": received,
+        "clean_count": F.greatest(customers, valid),
+        "reject_count": received - valid,
+    }
+    return per_email.agg(*[F.zeroifnull(F.sum(size)).alias(name) for name, size in sizes.items()])
 
 
-def comparison(layers: Layers) -> DataFrame:
+def comparison(sizes: DataFrame) -> DataFrame:
     """The sizes before and after cleaning, one labelled row per layer."""
-    return _sizes({"raw": layers.raw, "clean": layers.clean, "reject": layers.rejected})
+    layers = {name: {"row_count": F.col(f"{name}_count")} for name in ("raw", "clean", "reject")}
+    return sizes.select(stack("layer", layers))
 
 
 def reject_reasons(rejected: DataFrame) -> DataFrame:
@@ -68,6 +67,29 @@ def reject_reasons(rejected: DataFrame) -> DataFrame:
     return _largest_first(rejected, REASON, "row_count")
 
 
+def reject_reasons_after_load(staged: DataFrame) -> DataFrame:
+    """What ``reject_reasons`` will be after a load, from one shuffle of emails and no join."""
+    codes = [rule.code for rule in rules.field_rules()]
+    reason = F.col(REASON)
+    per_email = (
+        rules.judge_fields(staged)
+        .groupBy("email")
+        .agg(
+            *[F.count_if(reason == code).alias(code) for code in codes],
+            F.when(F.count("*") > 1, F.count_if(reason.isNull())).alias(rules.EMAIL_DUPLICATE),
+        )
+    )
+    totals = {code: {"row_count": F.sum(code)} for code in [*codes, rules.EMAIL_DUPLICATE]}
+    occurring = tally(per_email, REASON, totals).where(F.col("row_count") > 0)
+    return occurring.orderBy(F.desc("row_count"), REASON)
+
+
+def clean_after_load(staged: DataFrame, clean: DataFrame) -> DataFrame:
+    """The six fields of every customer that the clean table will hold after a load."""
+    appended = new_keys_only(rules.valid_records(staged), clean, "email")
+    return clean.select(*CUSTOMER_FIELDS).union(appended.select(*CUSTOMER_FIELDS))
+
+
 def customers_per_city(clean: DataFrame) -> DataFrame:
     """Clean customers per city, largest first. Null and empty are cities of their own."""
     return _largest_first(clean, "city", "customer_count")
@@ -75,12 +97,11 @@ def customers_per_city(clean: DataFrame) -> DataFrame:
 
 def field_problems(staged: DataFrame) -> DataFrame:
     """How many rows have an unusable email, phone or birth date. A row can count for all three."""
-    return staged.agg(*unusable_field_counts())
+    return staged.agg(*rules.unusable_field_counts())
 
 
-def reconcile(raw: DataFrame, clean: DataFrame) -> DataFrame:
+def reconcile(staged: DataFrame, clean: DataFrame) -> DataFrame:
     """What a load does with each raw record: REJECTED, SKIPPED_KNOWN or LOADED."""
-    staged = stage(raw)
     known = clean.groupBy("email").agg(F.min("customer_id").alias("known_customer_id"))
     matches = salted_join(staged.select("raw_id", "email"), known, ["email"], ["raw_id"])
     outcome = (
@@ -89,19 +110,11 @@ def reconcile(raw: DataFrame, clean: DataFrame) -> DataFrame:
         .otherwise("LOADED")
     )
     return (
-        judge(staged)
+        rules.judge(staged)
         .join(matches.drop("email"), "raw_id", "left")
         .select("raw_id", outcome.alias("outcome"), REASON, "known_customer_id")
     )
 
 
-def _sizes(frames: Mapping[str, DataFrame]) -> DataFrame:
-    counts = [
-        frame.agg(F.lit(name).alias("layer"), F.count("*").alias("row_count"))
-        for name, frame in frames.items()
-    ]
-    return reduce(DataFrame.union, counts)
-
-
 def _largest_first(df: DataFrame, key: str, count_name: str) -> DataFrame:
     return df.groupBy(key).agg(F.count("*").alias(count_name)).orderBy(F.desc(count_name), key)

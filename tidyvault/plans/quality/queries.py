@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyvault.operators.validation import route_rows
 from tidyvault.plans.quality import junk, layers, profiles, rejects, sketches
 from tidyvault.plans.staging.rules import judge
 from tidyvault.plans.staging.standardize import stage
@@ -14,27 +13,28 @@ from tidyvault.sources.schemas import CLEAN_CUSTOMERS, CUSTOMER_FIELDS, RAW_CUST
 
 def reject_reason_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why records are being rejected, most frequent reason first."""
-    return layers.reject_reasons(route_rows(_judged(spark, data_dir), valid=False))
+    return layers.reject_reasons_after_load(_staged(spark, data_dir))
 
 
 def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the raw, staging, clean and reject layers after a load, as one row."""
-    return layers.summary(_after_load(spark, data_dir))
+    return layers.sizes_after_load(_staged(spark, data_dir), _clean(spark, data_dir))
 
 
 def layer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the raw, clean and reject layers after a load, one row each."""
-    return layers.comparison(_after_load(spark, data_dir))
+    return layers.comparison(layer_summary(spark, data_dir))
 
 
 def city_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean customers per city after a load, largest first."""
-    return layers.customers_per_city(_after_load(spark, data_dir).clean)
+    customers = layers.clean_after_load(_staged(spark, data_dir), _clean(spark, data_dir))
+    return layers.customers_per_city(customers)
 
 
 def invalid_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records have an unusable email, phone or birth date, regardless of rule order."""
-    return layers.field_problems(stage(_raw(spark, data_dir)))
+    return layers.field_problems(_staged(spark, data_dir))
 
 
 def invalid_email_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,22 +54,22 @@ def invalid_date_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load does with each raw record, including valid ones it skips as already known."""
-    return layers.reconcile(_raw(spark, data_dir), read_table(spark, data_dir, CLEAN_CUSTOMERS))
+    return layers.reconcile(_staged(spark, data_dir), _clean(spark, data_dir))
 
 
 def rule_failure_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records break each combination of rules."""
-    return rejects.failure_combinations(stage(_raw(spark, data_dir)))
+    return rejects.failure_combinations(_staged(spark, data_dir))
 
 
 def daily_reject_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reject reason by day of receipt, with spikes flagged."""
-    return rejects.daily_trend(_judged(spark, data_dir))
+    return rejects.daily_trend(judge(_staged(spark, data_dir)))
 
 
 def reject_rate_by_city_and_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where bad records come from: reject rates by city, by mail domain, by both and overall."""
-    return rejects.rates_by_origin(_judged(spark, data_dir))
+    return rejects.rates_by_origin(judge(_staged(spark, data_dir)))
 
 
 def reject_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def reject_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revalidate_clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the clean table that a load would change or reject."""
-    return rejects.revalidate(read_table(spark, data_dir, CLEAN_CUSTOMERS))
+    return rejects.revalidate(_clean(spark, data_dir))
 
 
 def cleansing_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,26 +99,26 @@ def value_pattern_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of different emails and phones per day, per month and overall."""
-    return sketches.distinct_contacts(stage(_raw(spark, data_dir)))
+    return sketches.distinct_contacts(_staged(spark, data_dir))
 
 
 def frequent_contact_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in emails, phones and birth dates, found by being implausibly common."""
-    return sketches.frequent_contacts(stage(_raw(spark, data_dir)))
+    return sketches.frequent_contacts(_staged(spark, data_dir))
 
 
 def detect_junk_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that pass every rule, ranked by how made-up they look."""
-    return junk.rank_junk(stage(_raw(spark, data_dir)))
+    return junk.rank_junk(_staged(spark, data_dir))
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RAW_CUSTOMERS)
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judge(stage(_raw(spark, data_dir)))
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage(_raw(spark, data_dir))
 
 
-def _after_load(spark: SparkSession, data_dir: str) -> layers.Layers:
-    return layers.Layers.preview(_raw(spark, data_dir), read_table(spark, data_dir, CLEAN_CUSTOMERS))
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, CLEAN_CUSTOMERS)

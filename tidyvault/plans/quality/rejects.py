@@ -19,6 +19,8 @@ BASELINE_DAYS = 7
 SPIKE_MIN_REJECTS = 10
 SPIKE_FACTOR = 2
 
+MAX_BROADCAST_IDS = 100_000
+
 
 def failure_combinations(staged: DataFrame) -> DataFrame:
     """Rows per combination of broken rules, which the first-failure reason hides."""
@@ -57,12 +59,14 @@ def daily_trend(judged: DataFrame) -> DataFrame:
     )
     # One row per day and reason is left, so this window is as long as the calendar.
     days_before = (
-        Window.partitionBy(REASON).orderBy(F.unix_date("received_on")).rangeBetween(-BASELINE_DAYS, -1)
+        Window.partitionBy(REASON)
+        .orderBy(F.unix_date("received_on"))
+        .rangeBetween(-BASELINE_DAYS, -1)
     )
     rejects, rows = F.col("reject_count"), F.col("day_count")
     past_rejects, past_rows = F.sum(rejects).over(days_before), F.sum(rows).over(days_before)
     exact = "decimal(38,0)"
-    above_baseline = rejects.cast(exact) * past_rows > past_rejects.cast(exact) * rows * SPIKE_FACTOR
+    jumped = rejects.cast(exact) * past_rows > past_rejects.cast(exact) * rows * SPIKE_FACTOR
     return per_day.select(
         "received_on",
         REASON,
@@ -70,7 +74,7 @@ def daily_trend(judged: DataFrame) -> DataFrame:
         "reject_count",
         (rejects / rows).alias("reject_share"),
         (past_rejects / past_rows).alias("baseline_share"),
-        F.coalesce((rejects >= SPIKE_MIN_REJECTS) & above_baseline, F.lit(False)).alias("is_spike"),
+        F.coalesce((rejects >= SPIKE_MIN_REJECTS) & jumped, F.lit(False)).alias("is_spike"),
     )
 
 
@@ -99,6 +103,8 @@ def review_sample(raw: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """``size`` rejected records per reason, drawn at random and shown as they were received."""
     rejected = route_rows(judge(stage(raw)), valid=False).select("raw_id", REASON)
     drawn = stratified_sample(rejected, REASON, "raw_id", size, seed)
+    if size * len(all_rules()) <= MAX_BROADCAST_IDS:
+        drawn = F.broadcast(drawn)
     return reject_rows(raw, drawn, "raw_id").select("raw_id", REASON, *CUSTOMER_FIELDS)
 
 

@@ -78,7 +78,9 @@ def frequent_values(df: DataFrame, fields: Mapping[str, Column], min_share: floa
         .select("rows", "column_name", F.inline("top"))
         .where(F.col("item").isNotNull() & (F.col("count") >= min_share * F.col("rows")))
         .select(
-            "column_name", F.col("item").alias("field_value"), F.col("count").alias("count_estimate")
+            "column_name",
+            F.col("item").alias("field_value"),
+            F.col("count").alias("count_estimate"),
         )
     )
 

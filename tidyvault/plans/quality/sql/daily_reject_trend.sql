@@ -15,7 +15,8 @@ WITH days AS (
                     AND p.received_on BETWEEN d.received_on - 7 AND d.received_on - 1
     GROUP BY ALL
 )
-SELECT received_on, reject_reason, day_count, reject_count, reject_count / day_count AS reject_share,
+SELECT received_on, reject_reason, day_count, reject_count,
+       reject_count / day_count AS reject_share,
        past_rejects / past_rows AS baseline_share,
        (reject_count >= 10 AND reject_count * past_rows > 2 * past_rejects * day_count) IS TRUE
            AS is_spike

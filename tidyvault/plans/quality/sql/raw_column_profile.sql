@@ -9,7 +9,8 @@ WITH top AS (
 SELECT column_name,
        count(raw_id) - count(received) AS null_count,
        count(*) FILTER (regexp_full_match(received, ' *')) AS blank_count,
-       count(*) FILTER ((received LIKE ' %' OR received LIKE '% ') AND regexp_matches(received, '[^ ]'))
+       count(*) FILTER ((received LIKE ' %' OR received LIKE '% ')
+           AND regexp_matches(received, '[^ ]'))
            AS padded_count,
        count(DISTINCT received) AS distinct_count,
        max(length(received))::INTEGER AS max_length,

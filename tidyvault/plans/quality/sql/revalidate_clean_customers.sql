@@ -8,7 +8,8 @@ WITH staged AS (
     FROM clean_customers c
     LEFT JOIN (VALUES ('Ankara'), ('İstanbul'), ('İzmir'), ('Bursa'),
                       ('Antalya'), ('Adana'), ('Konya'), ('Mersin')) AS known(name)
-           ON lower(translate(known.name, 'İı', 'ii')) = lower(translate(trim(city, ' '), 'İı', 'ii'))
+           ON lower(translate(known.name, 'İı', 'ii'))
+               = lower(translate(trim(city, ' '), 'İı', 'ii'))
 ), judged AS (
     SELECT customer_id,
            CASE WHEN first_name IS NULL THEN 'FIRST_NAME_MISSING'

@@ -61,7 +61,9 @@ def number_steps(log: DataFrame) -> DataFrame:
 def run_history(log: DataFrame) -> DataFrame:
     """One row per run, with its outcome (SUCCEEDED, FAILED or INTERRUPTED), times and counts."""
     outcome = (
-        F.when(_has(steps.END), "SUCCEEDED").when(_has(steps.ERROR), "FAILED").otherwise("INTERRUPTED")
+        F.when(_has(steps.END), "SUCCEEDED")
+        .when(_has(steps.ERROR), "FAILED")
+        .otherwise("INTERRUPTED")
     )
     return (
         _inside_runs(assign_runs(log))

@@ -38,7 +38,7 @@ def map_cities(raw: DataFrame, spellings: DataFrame) -> DataFrame:
 
 
 def suggest_spellings(raw: DataFrame, spellings: DataFrame, max_edits: int = 2) -> DataFrame:
-    """For each spelling that the list lacks, its rows and the nearest listed city, if any is near."""
+    """For each spelling that the list lacks, its rows and the nearest city, if any is near."""
     seen = raw.groupBy(fold_case(F.col("city")).alias("spelling")).agg(
         F.count("*").alias("row_count")
     )

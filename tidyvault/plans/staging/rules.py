@@ -83,5 +83,7 @@ def unusable_fields() -> dict[str, Column]:
 
 
 def unusable_field_counts() -> list[Column]:
-    """The aggregates ``invalid_email_count``, ``invalid_phone_count`` and ``invalid_date_count``."""
-    return [F.count_if(bad).alias(f"invalid_{name}_count") for name, bad in unusable_fields().items()]
+    """An aggregate ``invalid_<field>_count`` for each of the ``unusable_fields``."""
+    return [
+        F.count_if(bad).alias(f"invalid_{name}_count") for name, bad in unusable_fields().items()
+    ]

@@ -1,5 +1,6 @@
 WITH matched AS (
-    SELECT raw_id, trim(r.city, ' ') AS typed, count(DISTINCT s.city) AS meanings, min(s.city) AS listed
+    SELECT raw_id, trim(r.city, ' ') AS typed, count(DISTINCT s.city) AS meanings,
+           min(s.city) AS listed
     FROM raw_customers r
     LEFT JOIN city_spellings s
            ON replace(upper(trim(s.spelling, ' ')), 'İ', 'I')

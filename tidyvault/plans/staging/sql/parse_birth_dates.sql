@@ -8,7 +8,8 @@ WITH forms(form_no, pattern, y, m, d) AS (VALUES
     (7, '([A-Za-z]{3}) (\d\d?) (\d{4})', 3, 1, 2)
 ), matches AS (
     SELECT raw_id, form_no, y, m, d,
-           string_split(regexp_replace(trim(birth_date, ' '), '^' || pattern || '$', '\1|\2|\3'), '|')
+           string_split(regexp_replace(trim(birth_date, ' '), '^' || pattern || '$', '\1|\2|\3'),
+               '|')
                AS part
     FROM raw_customers JOIN forms ON regexp_full_match(trim(birth_date, ' '), pattern)
 ), readings AS (

@@ -7,35 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyvault.functions.csv_lines import field_value, split_line
+from tidyvault.functions.csv_lines import field_value, has_fields, split_line
 
 
-def read_csv_files(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
-    """One row per line of the UTF-8 files below ``folder``, with every field as text.
+def read_csv_files(
+    spark: SparkSession, folder: str, fields: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The records of the UTF-8 files below ``folder``, all fields as text, and each ``bad_line``.
 
-    Empty lines and header lines, wherever they stand, are skipped. A malformed line has null
-    fields and its whole text in ``bad_line``. ``file_path`` says where a line came from, and
-    ``file_id`` is the number in a ``file_id=<n>`` part of that path, if it has one.
-
-    Records never span lines, so Spark can split a large file among many tasks.
+    Empty lines and header lines, wherever they stand, are skipped. In both frames ``file_path``
+    says where a line came from, and ``file_id`` is the number of a ``file_id=<n>`` folder in that
+    path, if there is one. Records never span lines, so a large file is split among many tasks.
     """
     line, path = F.col("value"), F.col("_metadata.file_path")
-    parts = F.col("parts")
-    return (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(folder)
-        .where(~line.isin("", ",".join(fields)))
-        .select(line, path.alias("file_path"), split_line(line, len(fields)).alias("parts"))
-        .select(
-            _file_id(F.col("file_path")).alias("file_id"),
-            "file_path",
-            *[field_value(F.get(parts, place)).alias(name) for place, name in enumerate(fields)],
-            F.when(parts.isNull(), line).alias("bad_line"),
-        )
-    )
+    origin = (_file_id(path).alias("file_id"), path.alias("file_path"))
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    lines = lines.where(~line.isin("", ",".join(fields)))
+    is_record = has_fields(line, len(fields))
+
+    values = {name: field_value(F.get("parts", place)) for place, name in enumerate(fields)}
+    split = lines.where(is_record).select(*origin, split_line(line).alias("parts"))
+    bad_lines = lines.where(~is_record).select(*origin, line.alias("bad_line"))
+    return split.withColumns(values).drop("parts"), bad_lines
 
 
 def _file_id(path: Column) -> Column:
     marker = "/file_id="
-    after_marker = F.when(path.contains(marker), F.substring_index(path, marker, -1))
-    return F.regexp_substr(after_marker, F.lit(r"\A-?[0-9]+")).try_cast("long")
+    number = F.substring_index(F.substring_index(path, marker, -1), "/", 1)
+    return F.when(path.contains(marker), number.try_cast("long"))

@@ -28,7 +28,7 @@ from tidyvault.operators.constraints import (
 from tidyvault.operators.ordered import surrogate_keys
 from tidyvault.sources.files import SharedPath
 from tidyvault.sources.parquet import local_rows, table_path, write_local_rows, write_measured
-from tidyvault.sources.schemas import TableSpec, struct_of
+from tidyvault.sources.schemas import TableSpec
 from tidyvault.sources.scratch import scratch_folder
 
 
@@ -59,7 +59,9 @@ class Version:
         """The next state, with the rows in ``folders`` added."""
         increments = dict(self.last_increments)
         if once:
-            increments[once.stream_id] = {"number": once.number, "folders": folders, "rows": row_count}
+            increments[once.stream_id] = {
+                "number": once.number, "folders": folders, "rows": row_count
+            }
         return Version(
             number=self.number + 1,
             folders=[*self.folders, *folders],

@@ -86,11 +86,12 @@ def keep_verdicts(records: DataFrame, verdicts: RevisedTable) -> DataStreamWrite
         )
         verdicts.upsert(judge_duplicates(together).where("is_open"), once=increment)
 
-    return for_each_increment(judge_fields(stage(records)).select("raw_id", "email", REASON), update)
+    field_verdicts = judge_fields(stage(records)).select("raw_id", "email", REASON)
+    return for_each_increment(field_verdicts, update)
 
 
 def count_hourly_quality(records: DataFrame, counts: StoredTable) -> DataStreamWriter:
-    """Keep the records and unusable fields per hour of receipt. Late records count in their hour."""
+    """Count records and unusable fields per hour of receipt. Late ones count in their own hour."""
     hourly = (
         stage(records.dropna(subset="created_at"))
         .groupBy(hour_start(F.col("created_at")).alias("hour_start"))

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidyvault.operators.slicing import SLICE, plan_slices
+from tidyvault.operators.slicing import plan_slices
 from tidyvault.sources.parquet import STORAGE_ORDER, with_storage_order
 from tidyvault.sources.schemas import TableSpec
 from tidyvault.sources.scratch import scratch_folder, scratch_scope
@@ -65,8 +64,8 @@ def replay(
     folder = scratch_folder(spark)
     inbox, checkpoint = f"{folder}/inbox", f"{folder}/checkpoint"
     table = with_storage_order(table)
-    sliced = plan_slices(table, [], order, increments).assign(table)
+    slices = plan_slices(table, [], order, increments)
     for number in range(increments):
-        delivery = sliced.where(F.col(SLICE) == number).select(*spec.columns)
+        delivery = table.where(slices.holds(number)).select(*spec.columns)
         delivery.write.mode("append").parquet(inbox)
         run_stream(job(read_inbox(spark, inbox, spec)), checkpoint)
