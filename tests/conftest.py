@@ -13,8 +13,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Tests are too short to gain from the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with daylight saving time, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
     }

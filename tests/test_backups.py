@@ -14,6 +14,7 @@ from tidyvault.plans.monitoring import catalog, reports
 from tidyvault.plans.nightly.job import SUMMARIES, run_nightly
 from tidyvault.plans.progress import cancelled_after
 from tidyvault.sources.schemas import TEXT, TableSpec
+from tidyvault.sources.tables import StoredTable
 
 START = datetime(2024, 4, 1, 23)
 NOTES = TableSpec("notes", {"text": TEXT})
@@ -82,6 +83,21 @@ def test_a_table_that_only_grew_restores_too(store, take, notes, tmp_path):
         restore(store, grown, str(tmp_path))
 
 
+def test_a_stored_table_gives_the_same_differential_as_its_rows(spark, take, notes, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "notes"), NOTES)
+    table.append(notes("a", "b"))
+    take("FULL", table)
+
+    def differentials():
+        backups = [take("DIFFERENTIAL", source).backup for source in (table, table.read())]
+        return [dict(rows(backup.tables["notes"].read(spark))) for backup in backups]
+
+    table.append(notes("a", None, None))
+    assert differentials() == 2 * [{"a": 1, None: 2}]
+    table.replace(notes("a", "c"))
+    assert differentials() == 2 * [{"b": -1, "c": 1}]
+
+
 def test_only_a_completed_full_backup_of_the_same_database_is_a_base(store, take, notes):
     take("FULL", notes("a"), database="other")
     take("TEST", notes("a"))

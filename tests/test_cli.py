@@ -30,6 +30,8 @@ def test_from_delivery_to_restore(spark, tmp_path, capsys):
     capsys.readouterr()
     assert run("report", "active_alerts", *warehouse, *store) == 0
     assert "DIFFERENTIAL backup failed" in capsys.readouterr().out
+    assert run("update-alerts", *store) == 0
+    assert capsys.readouterr().out == "0 raised, 0 still active\n"
 
 
 def test_a_stream_resumes_where_it_stopped(spark, tmp_path):

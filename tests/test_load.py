@@ -143,6 +143,18 @@ def test_upsert_updates_details_keeps_identity_and_is_idempotent(spark, warehous
     assert logged(warehouse, "row_count") == [4, 1, 0, 0]
 
 
+def test_an_unjudged_insert_takes_all_rows_or_none(spark, warehouse):
+    def breaches(*records):
+        batch = frame(spark, CUSTOMER_BATCHES, [(1, *row) for row in records])
+        return rows(clean.insert_unjudged(warehouse, batch).where("violation_count > 0"))
+
+    assert breaches(record(1), record(2, first_name=" ")) == [("NOT_NULL", "first_name", 1)]
+    assert warehouse.clean.count() == 0
+    assert breaches(record(1), record(2, phone="unjudged")) == []
+    assert breaches(record(3), record(2)) == [("UNIQUE", "email", 1)]
+    assert warehouse.clean.count() == 2 and logged(warehouse, "row_count") == [2]
+
+
 def test_appending_all_batches_at_once_equals_appending_one_by_one(spark, data_dir):
     batches = read_table(spark, data_dir, CUSTOMER_BATCHES)
     judged = set(judge_fields(stage(batches)).collect())

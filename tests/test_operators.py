@@ -185,9 +185,10 @@ def test_changes_round_trip_for_any_schema(spark):
 
     changes = row_changes.row_changes(base, current)
     assert sorted(values(changes, "delta_")) == [-2, -1, 1, 2]
-    restored = row_changes.apply_changes(base, changes)
-    assert restored.dtypes == current.dtypes
-    assert sorted(map(repr, restored.collect())) == sorted(map(repr, current.collect()))
+    for removals in (None, 3):
+        restored = row_changes.apply_changes(base, changes, removals)
+        assert restored.dtypes == current.dtypes
+        assert sorted(map(repr, restored.collect())) == sorted(map(repr, current.collect()))
     assert rows(row_changes.compare_rows(base, current)) == [(5, 5, 3, 3)]
 
 

@@ -88,9 +88,9 @@ def test_verdicts_are_current_after_each_increment(spark, tmp_path, deliver):
     send = partial(deliver, schemas.RAW_CUSTOMERS, lambda s: customers.keep_verdicts(s, verdicts))
 
     send([record(9, email="a@example.com"), record(8)])
-    assert dict(rows(verdicts.read(), "raw_id", "reject_reason")) == {8: None, 9: None}
+    assert dict(rows(verdicts.current(), "raw_id", "reject_reason")) == {8: None, 9: None}
     send([record(1, email="A@example.com", phone="1")])
-    assert dict(rows(verdicts.read(), "raw_id", "reject_reason")) == {
+    assert dict(rows(verdicts.current(), "raw_id", "reject_reason")) == {
         1: "PHONE_BAD_LENGTH",
         8: None,
         9: "EMAIL_DUPLICATE",

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tests.awkward_tables import write_rows
 from tests.frames import frame, rows, values
 from tidyvault.operators.constraints import Constraints, ConstraintViolation
-from tidyvault.sources import revisions
+from tidyvault.sources import revisions, tables
 from tidyvault.sources.files import SharedPath
 from tidyvault.sources.schemas import LONG, TEXT, TIME, TableSpec
 from tidyvault.sources.scratch import checkpoint_root, materialize, scratch_folder, scratch_scope
-from tidyvault.sources.tables import Increment, StoredTable, full_refresh
+from tidyvault.sources.tables import StoredTable, full_refresh
+from tidyvault.sources.versions import Increment
 
 NOW = datetime(2024, 1, 2, 3, 4, 5, 6)
 SPEC = TableSpec(
@@ -87,12 +88,30 @@ def test_a_frame_keeps_its_version_and_can_replace_its_own_table(table, things):
     assert sorted(values(table.read(), "name")) == ["A", "B"]
 
 
-def test_compacting_keeps_the_rows(table):
-    table.record([{"name": "a"}, {"name": "b"}])
-    table.record([{"name": "c"}])
-    table.compact()
-    assert len(table.version().folders) == 1
-    assert sorted(rows(table.read(), "id", "name")) == [(1, "a"), (2, "b"), (3, "c")]
+def test_small_folders_are_merged_and_large_ones_left_alone(table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    table.record([{"name": name} for name in "abcdef"])
+    [large] = table.version().folders
+    for name in "ghi":
+        table.record([{"name": name}])
+
+    assert sorted(table.version().folders.values()) == [3, 6] and large in table.version().folders
+    assert sorted(rows(table.read(), "id", "name")) == list(enumerate("abcdefghi", start=1))
+
+
+def test_a_few_keys_are_looked_up_without_reading_all_rows_out(table, things):
+    table.record([{"name": name} for name in "abcdefghi"])
+    wanted = things((None, "b"), (None, "z"))
+    assert table.read_for(wanted, ["name"]).count() == 9
+    assert values(table.read_for(materialize(wanted), ["name"]), "name") == ["b"]
+    with pytest.raises(ConstraintViolation, match="UNIQUE on name: 1"):
+        table.append(things((10, "b")))
+
+
+def test_a_table_sees_what_another_handle_wrote(spark, table):
+    assert table.count() == 0
+    StoredTable(spark, table.path, SPEC).record([{"name": "a"}])
+    assert (table.count(), table.next_id()) == (1, 2)
 
 
 def test_an_increment_is_taken_once_per_stream(table, things):
@@ -113,15 +132,15 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
 
 
 def test_revisions_resolve_to_the_latest_and_get_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(revisions, "MAX_REVISIONS", 2)
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
     spec = TableSpec("pairs", {"id": LONG, "name": TEXT})
     table = revisions.RevisedTable(spark, str(tmp_path), spec, "id")
     for update in ([(1, "a"), (2, "a")], [(2, None), (3, "b")], [(3, "c")], [(1, "d")]):
         table.upsert(frame(spark, spec, update))
 
-    assert sorted(rows(table.read())) == [(1, "d"), (2, None), (3, "c")]
-    assert rows(table.read_keys(frame(spark, spec, [(3,), (3,), (9,)]))) == [(3, "c")]
-    assert len(table.revisions.version().folders) == 2
+    assert sorted(rows(table.current())) == [(1, "d"), (2, None), (3, "c")]
+    assert rows(table.current_for(frame(spark, spec, [(3,), (3,), (9,)]))) == [(3, "c")]
+    assert len(table.version().folders) == 2 and table.count() < 6
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_frees_only_its_own(spark):

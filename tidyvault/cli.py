@@ -19,6 +19,8 @@ from tidyvault.plans.backups.take import back_up
 from tidyvault.plans.loading import ingest
 from tidyvault.plans.loading.load import run_load
 from tidyvault.plans.loading.warehouse import Warehouse
+from tidyvault.plans.monitoring.alerts import close_recovered, raise_alerts
+from tidyvault.plans.monitoring.codes import ACTIVE, has_status
 from tidyvault.plans.nightly.job import LISTINGS, SUMMARIES, lasting_tables, run_nightly
 from tidyvault.registry import all_queries
 from tidyvault.session import build_session
@@ -37,17 +39,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         return int(bool(args.command(args)))
-    except (BackupError, ConstraintViolation) as error:
+    except (BackupError, ConstraintViolation, FileExistsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
 
 
 def _init(args: Arguments) -> None:
     """Start a warehouse from existing Parquet data, which is used in place."""
-    warehouse = _warehouse(args)
-    for table, path in ((warehouse.raw, args.raw), (warehouse.clean, args.clean)):
-        if path:
-            print(f"{table.spec.name}: {table.start_from(path).count()} rows")
+    for name, table in lasting_tables(_warehouse(args)).items():
+        if path := getattr(args, name):
+            print(f"{name}: {table.start_from(path).count()} rows")
 
 
 def _ingest_csv(args: Arguments) -> None:
@@ -92,7 +93,7 @@ def _verify(args: Arguments) -> bool:
     store, live = _store(args), lasting_tables(_warehouse(args))
     backup = _chosen_backup(store, args)
     checks = [
-        verify(store, backup, name, table).select(F.lit(name).alias("table_name"), "*")
+        verify(store, backup, name, table.read()).select(F.lit(name).alias("table_name"), "*")
         for name, table in live.items()
     ]
     results = reduce(DataFrame.union, checks).collect()
@@ -101,6 +102,14 @@ def _verify(args: Arguments) -> bool:
     return not all(result.identical for result in results)
 
 
+def _update_alerts(args: Arguments) -> None:
+    """Raise any missing alerts, and close those whose backup has since succeeded."""
+    store = _store(args)
+    raised = raise_alerts(store.alerts, store.log()).row_count
+    close_recovered(store.alerts, store.log())
+    print(f"{raised} raised, {store.alerts.read().where(has_status(ACTIVE)).count()} still active")
+
+
 def _nightly(args: Arguments) -> bool:
     """Load, back up and publish the reports."""
     folder = f"{args.reports}/{utc_now():%Y-%m-%d_%H-%M-%S}"
@@ -194,8 +203,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     init = add("init", _init, warehouse)
-    init.add_argument("--raw", help="Parquet data that the raw table starts as")
-    init.add_argument("--clean", help="Parquet data that the clean table starts as")
+    for name in ("raw", "clean", "log"):
+        init.add_argument(f"--{name}", help=f"Parquet data that the {name} table starts as")
     add("ingest-csv", _ingest_csv, warehouse).add_argument("path")
     add("ingest-batches", _ingest_batches, warehouse).add_argument("path")
     add("load", _load, warehouse)
@@ -203,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     backup.add_argument("--type", choices=["full", "differential", "test"], default="full")
     add("restore", _restore, store, choice, target)
     add("verify", _verify, warehouse, store, choice)
+    add("update-alerts", _update_alerts, store)
     nightly = add("nightly", _nightly, warehouse, store, target)
     nightly.add_argument("--reports", required=True, help="folder for the dated reports")
     nightly.add_argument("--full", action="store_true", help="take a full backup in any case")

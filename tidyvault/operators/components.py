@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyvault.operators.joins import hot_keys, salted_join
-from tidyvault.sources.scratch import materialize, materialize_counted
+from tidyvault.sources.parquet import known_size
+from tidyvault.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,13 +24,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after one of its nodes. Every pass is written to the shared checkpoint
     folder, so plans stay short and a lost executor costs only its own tasks.
     """
-    edges, edge_count = materialize_counted(_undirected(links.toDF("node", "neighbour")))
+    edges = materialize(_undirected(links.toDF("node", "neighbour")))
     passes = []
-    while edge_count:
-        hubs = hot_keys(edges, ["node"], row_count=edge_count)
+    while known_size(edges):
+        hubs = hot_keys(edges, ["node"])
         leaders = materialize(_choose_leaders(edges, seed=len(passes)))
         passes.append((leaders, hubs))
-        edges, edge_count = materialize_counted(_merge_nodes(edges, leaders, hubs))
+        edges = materialize(_merge_nodes(edges, leaders, hubs))
 
     components = edges.toDF("node", "component")
     for leaders, hubs in reversed(passes):

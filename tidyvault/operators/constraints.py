@@ -23,6 +23,11 @@ class Constraints:
     unique: tuple[str, ...] = ()
     widths: Mapping[str, int] = field(default_factory=dict)
 
+    def keys(self) -> dict[ConstraintName, tuple[str, ...]]:
+        """The constraints that forbid repeats, each with its columns."""
+        declared = [("PRIMARY_KEY", self.primary_key), *[("UNIQUE", (c,)) for c in self.unique]]
+        return {(kind, ",".join(key)): key for kind, key in declared if key}
+
     def width_breaches(self) -> dict[str, Column]:
         """Per column with a width, whether a row's value exceeds it."""
         return {column: F.length(column) > width for column, width in self.widths.items()}
@@ -62,11 +67,12 @@ def count_violations(
     A row counts under every constraint it breaches, and all holders of a repeated key count.
     Keys are compared with ``existing`` where it has their columns.
     """
-    reports = []
-    if constraints.primary_key:
-        reports.append(_repeats("PRIMARY_KEY", df, constraints.primary_key, existing))
-    for column in constraints.unique:
-        reports.append(_repeats("UNIQUE", df.where(F.col(column).isNotNull()), [column], existing))
+    reports = [
+        count_repeats(df, key, existing).select(
+            F.inline(F.array(_report_row(*name, F.col("rows"))))
+        )
+        for name, key in constraints.keys().items()
+    ]
     if breaches := constraints.row_breaches():
         counts = [_report_row(*name, F.count_if(test)) for name, test in breaches.items()]
         reports.append(df.agg(F.array(*counts).alias("counts")).select(F.inline("counts")))
@@ -75,16 +81,13 @@ def count_violations(
     return reduce(DataFrame.unionByName, reports)
 
 
-def _repeats(
-    kind: str, df: DataFrame, key: Sequence[str], existing: DataFrame | None
-) -> DataFrame:
-    """Count the rows of ``df`` whose key is also on another new or existing row."""
-    holders = df.select(*key, F.lit(1).alias("_new"))
+def count_repeats(df: DataFrame, key: Sequence[str], existing: DataFrame | None) -> DataFrame:
+    """As one value, the rows of ``df`` whose non-null key is on another new or existing row."""
+    holders = df.dropna(subset=list(key)).select(*key, F.lit(1).alias("_new"))
     if existing is not None and set(key) <= set(existing.columns):
         holders = holders.unionByName(existing.select(*key, F.lit(0).alias("_new")))
     per_key = holders.groupBy(*key).agg(F.sum("_new").alias("_new"), F.count("*").alias("_all"))
-    in_breach = F.coalesce(F.sum(F.when(F.col("_all") > 1, F.col("_new"))), F.lit(0))
-    return per_key.agg(_report_row(kind, ",".join(key), in_breach).alias("row")).select("row.*")
+    return per_key.where(F.col("_all") > 1).agg(F.zeroifnull(F.sum("_new")).alias("rows"))
 
 
 def _report_row(kind: str, column: str, count: Column) -> Column:

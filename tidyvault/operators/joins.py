@@ -8,22 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyvault.session import shuffle_partitions
+from tidyvault.sources.parquet import known_size
 
 HOT_KEY_ROWS = 2_000
 HOT_KEY_SAMPLE_ROWS = 10
 MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_KEYS = 2_000_000
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], row_count: int | None = None) -> list[int]:
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the largest keys, null included, that have more rows than a task should get.
 
     They are estimated from a sample, and only steer how work is spread. A key that is not among
-    the ``MAX_HOT_KEYS`` largest is at most that fraction of the table. A known ``row_count`` spares
-    small tables the pass.
+    the ``MAX_HOT_KEYS`` largest is at most that fraction of the table.
     """
     threshold = max(HOT_KEY_ROWS, shuffle_partitions(df.sparkSession))
-    if row_count is not None and row_count < threshold:
+    if (size := known_size(df)) is not None and size < threshold:
         return []
     largest = (
         df.sample(HOT_KEY_SAMPLE_ROWS / threshold, seed=0)
@@ -75,3 +76,17 @@ def lookup_join(
     if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), "left")
     return salted_join(rows, lookup, keys, spread_by, "left")
+
+
+def split_by_keys(
+    large: DataFrame, few: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``large`` that may share their keys with a row of ``few``, and those that do not.
+
+    Only hashes of the keys are broadcast, and ``large`` is not shuffled. The caller must know that
+    ``few`` has at most ``MAX_BROADCAST_KEYS`` rows.
+    """
+    key_hash = F.xxhash64(F.lit(0), *keys)
+    wanted = F.broadcast(few.select(key_hash.alias("_wanted")))
+    is_wanted = key_hash == F.col("_wanted")
+    return large.join(wanted, is_wanted, "left_semi"), large.join(wanted, is_wanted, "left_anti")

@@ -11,7 +11,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyvault.sources.scratch import materialize_counted
+from tidyvault.sources.parquet import known_size
+from tidyvault.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -59,14 +60,14 @@ def _fit(
     weight: Column | None,
 ) -> LinearModel:
     """Without any example the model is all zeros."""
-    examples, example_count = materialize_counted(
+    examples = materialize(
         df.select(
             F.array(*[_as_number(feature) for feature in features.values()]).alias("features"),
             label.cast("double").alias("label"),
             _as_number(F.lit(1) if weight is None else weight).alias("weight"),
         )
     )
-    if not example_count:
+    if not known_size(examples):
         return LinearModel(0.0, dict.fromkeys(features, 0.0))
     fitted = learner.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
     weights = dict(zip(features, fitted.coefficients.toArray().tolist()))

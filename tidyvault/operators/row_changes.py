@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyvault.operators.joins import MAX_BROADCAST_KEYS, split_by_keys
+
 COPIES_PER_BUNDLE = 65_536
 
 
@@ -32,18 +34,27 @@ def row_changes(base: DataFrame, current: DataFrame) -> DataFrame:
     return net.where(F.col("delta") != 0).toDF(*base.columns, delta_column(base.columns))
 
 
-def apply_changes(base: DataFrame, changes: DataFrame, *, only_adds: bool = False) -> DataFrame:
+def apply_changes(base: DataFrame, changes: DataFrame, removals: int | None = None) -> DataFrame:
     """The table that ``row_changes`` compared with ``base``.
 
-    If the changes are known to be ``only_adds``, the base passes through without a shuffle.
+    Additions are simply put beside the base. Removals need the copies of a row in one place; if
+    their number is given as ``removals`` and is small, only the rows they touch are shuffled.
     """
-    fields = _positional(base)
-    changes = changes.toDF(*fields, "copies")
-    if only_adds:
-        return base.union(expand_copies(changes, "copies"))
-    counted = base.toDF(*fields).withColumn("copies", F.lit(1)).union(changes)
-    net = counted.groupBy(*fields).agg(F.sum("copies").alias("copies"))
-    return expand_copies(net, "copies").toDF(*base.columns)
+    fields, copies = _positional(base), F.col("copies")
+    rows, changes = base.toDF(*fields), changes.toDF(*fields, "copies")
+    removed = changes.where(copies < 0)
+    if removals == 0:
+        touched, untouched = rows.limit(0), rows
+    elif removals is not None and removals <= MAX_BROADCAST_KEYS:
+        hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+        touched, untouched = split_by_keys(rows, removed, hashable)
+    else:
+        touched, untouched = rows, rows.limit(0)
+
+    counted = touched.withColumn("copies", F.lit(1)).union(removed)
+    remaining = counted.groupBy(*fields).agg(F.sum(copies).alias("copies"))
+    changed = expand_copies(remaining.union(changes.where(copies > 0)), "copies")
+    return untouched.union(changed).toDF(*base.columns)
 
 
 def compare_rows(base: DataFrame, current: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tidyvault.session import shuffle_partitions
+from tidyvault.sources.parquet import known_size
 
 SLICE = "_slice"
 SLICES_PER_TASK = 4
@@ -71,7 +72,7 @@ def plan_slices(
     sample decides only how evenly work is spread, never a result.
     """
     count = min(count or SLICES_PER_TASK * shuffle_partitions(df.sparkSession), MAX_SLICES)
-    fraction = min(1.0, count * SAMPLE_ROWS_PER_SLICE / max(df.count(), 1))
+    fraction = min(1.0, count * SAMPLE_ROWS_PER_SLICE / (known_size(df) or df.count() or 1))
     sample = df.sample(fraction, seed=0).select(_position(keys, order).alias("position"))
 
     ranked, cuts = F.col("ranked"), F.col("cuts")

@@ -23,7 +23,7 @@ def read_backup(store: BackupStore, backup: Backup) -> dict[str, tuple[DataFrame
     tables = {}
     for name, (base, base_rows) in read_backup(store, store.find(backup.base_log_id)).items():
         changes = backup.tables[name]
-        rows = apply_changes(base, changes.read(spark), only_adds=changes.removed_rows == 0)
+        rows = apply_changes(base, changes.read(spark), changes.removed_rows)
         tables[name] = (rows, base_rows + changes.added_rows - changes.removed_rows)
     return tables
 

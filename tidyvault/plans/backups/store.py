@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -24,13 +24,18 @@ class BackupError(Exception):
 
 @dataclass(frozen=True)
 class TableCopy:
-    """What a backup stored for one table. A full copy adds all its rows and removes none."""
+    """What a backup stored for one table.
+
+    A full copy adds all its rows and removes none. If it was taken of a stored table,
+    ``source_folders`` are the folders that the table then consisted of.
+    """
 
     table_name: str
     path: str
     schema_json: str
     added_rows: int
     removed_rows: int
+    source_folders: Sequence[str] | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows. Those of a differential end in their change count."""

@@ -19,18 +19,21 @@ from pyspark.sql import functions as F
 from tidyvault.operators.row_changes import delta_column, row_changes
 from tidyvault.plans.backups.store import Backup, BackupError, BackupStore, TableCopy
 from tidyvault.plans.monitoring import codes
-from tidyvault.plans.monitoring.alerts import raise_alerts
+from tidyvault.plans.monitoring.alerts import raise_alert
 from tidyvault.plans.progress import PhaseListener, error_text, ignore_phase
 from tidyvault.session import run_concurrently
 from tidyvault.sources.files import SharedPath
 from tidyvault.sources.parquet import write_measured
 from tidyvault.sources.schemas import BACKUP_MESSAGE_WIDTH
+from tidyvault.sources.tables import StoredTable
 
 logger = logging.getLogger(__name__)
 
 _FOLDER_WORDS = {codes.FULL: "FULL", codes.DIFFERENTIAL: "DIFF", codes.TEST: "TEST"}
 _PATH_SAFE_NAME = re.compile(r"[^\W_][\w.-]{0,99}")
 
+Tables = Mapping[str, DataFrame | StoredTable]
+
 
 @dataclass(frozen=True)
 class Attempt:
@@ -45,7 +48,7 @@ class Attempt:
 def back_up(
     store: BackupStore,
     database: str,
-    tables: Mapping[str, DataFrame],
+    tables: Tables,
     folder: str,
     backup_type: str = codes.FULL,
     *,
@@ -69,18 +72,15 @@ def back_up(
     log_id, started_at = store.events.next_id(), store.clock()
     stamp = f"{_FOLDER_WORDS[backup_type]}_{started_at:%Y-%m-%d_%H-%M-%S}_{log_id}"
     path = f"{folder.rstrip('/')}/{database}_{stamp}"
+    attempt = {
+        "log_id": log_id, "database_name": database, "backup_type": backup_type, "path": path
+    }
 
     def report(status: str, message: str, time: datetime) -> None:
-        event = {
-            "log_id": log_id,
-            "database_name": database,
-            "backup_type": backup_type,
-            "path": path,
-            "status": status,
-            "message": message[:BACKUP_MESSAGE_WIDTH],
-            "event_at": time,
-        }
-        store.events.record([event])
+        outcome = {"status": status, "message": message[:BACKUP_MESSAGE_WIDTH], "event_at": time}
+        store.events.record([attempt | outcome])
+        if status == codes.FAILED:
+            raise_alert(store.alerts, attempt | outcome)
 
     report(codes.STARTED, "backup started", started_at)
     try:
@@ -95,7 +95,6 @@ def back_up(
     except Exception as error:
         logger.error("backup %s of %s failed: %s", log_id, database, error_text(error))
         report(codes.FAILED, error_text(error), store.clock())
-        raise_alerts(store.alerts, store.events.read())
         if raise_on_error:
             raise
         return Attempt(log_id, path, error=error)
@@ -103,45 +102,60 @@ def back_up(
     return Attempt(log_id, path, backup)
 
 
-def _store_copies(
-    store: BackupStore, log_id: int, tables: Mapping[str, DataFrame], path: str
-) -> Backup:
+def _store_copies(store: BackupStore, log_id: int, tables: Tables, path: str) -> Backup:
     def store_table(name: str) -> TableCopy:
-        written = write_measured(tables[name], f"{path}/{name}")
-        return TableCopy(
-            name, f"{path}/{name}", tables[name].schema.json(), written["row_count"], 0
-        )
+        rows, folders, target = tables[name], None, f"{path}/{name}"
+        if isinstance(rows, StoredTable):
+            version = rows.version()
+            rows, folders = rows.read_folders(version.folders), list(version.folders)
+        row_count = write_measured(rows, target)["row_count"]
+        return TableCopy(name, target, rows.schema.json(), row_count, 0, folders)
 
     copies = run_concurrently(store.spark, store_table, tables)
     return Backup(log_id, None, dict(zip(tables, copies)))
 
 
 def _store_changes(
-    store: BackupStore, log_id: int, base: Backup, tables: Mapping[str, DataFrame], path: str
+    store: BackupStore, log_id: int, base: Backup, tables: Tables, path: str
 ) -> Backup:
     """Compare every table with its stored copy in ``base`` and store what differs."""
     stored = {name: copy.read(store.spark) for name, copy in base.tables.items()}
-    if changed := sorted({name for name, _ in _layout(stored) ^ _layout(tables)}):
+    live = {name: t.read() if isinstance(t, StoredTable) else t for name, t in tables.items()}
+    if changed := sorted({name for name, _ in _layout(stored) ^ _layout(live)}):
         raise BackupError(
             f"the schema of {', '.join(changed)} changed since full backup {base.log_id}; "
             "take a new full backup"
         )
 
     def store_table(name: str) -> TableCopy:
-        changes = row_changes(stored[name], tables[name])
-        delta = F.col(delta_column(tables[name].columns))
+        before, now, target = stored[name], live[name], f"{path}/{name}"
+        if (appended := _appended_since(base.tables[name], tables[name])) is not None:
+            before, now = before.limit(0), appended
+        changes, delta = row_changes(before, now), F.col(delta_column(now.columns))
         totals = {"added": F.greatest(delta, F.lit(0)), "removed": F.greatest(-delta, F.lit(0))}
-        written = write_measured(
-            changes, f"{path}/{name}", {key: F.zeroifnull(F.sum(c)) for key, c in totals.items()}
-        )
-        return TableCopy(
-            name, f"{path}/{name}", changes.schema.json(), written["added"], written["removed"]
+        found = write_measured(
+            changes, target, {k: F.zeroifnull(F.sum(c)) for k, c in totals.items()}
         )
+        return TableCopy(name, target, changes.schema.json(), found["added"], found["removed"])
 
     copies = run_concurrently(store.spark, store_table, tables)
     return Backup(log_id, base.log_id, dict(zip(tables, copies)))
 
 
+def _appended_since(copy: TableCopy, table: DataFrame | StoredTable) -> DataFrame | None:
+    """The rows added since ``copy``, if the table is known to have done nothing but grow.
+
+    A stored table never changes a folder. While it still has all those that were copied, they
+    cancel out against the copy, and neither needs to be read.
+    """
+    if not isinstance(table, StoredTable) or copy.source_folders is None:
+        return None
+    folders, copied = table.version().folders, set(copy.source_folders)
+    if not copied <= set(folders):
+        return None
+    return table.read_folders({name: rows for name, rows in folders.items() if name not in copied})
+
+
 def _layout(tables: Mapping[str, DataFrame]) -> set[tuple[str, str]]:
     """Table names with their column names and types, ignoring nullability."""
     return {(name, table.schema.simpleString()) for name, table in tables.items()}

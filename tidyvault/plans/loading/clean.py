@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyvault.functions.times import moment
+from tidyvault.operators.constraints import count_violations
 from tidyvault.operators.keys import new_keys_only
 from tidyvault.operators.ordered import surrogate_keys
 from tidyvault.plans.loading.ingest import DELIVERY_KEY, delivered_once
@@ -18,7 +19,8 @@ from tidyvault.plans.staging.rules import valid_records
 from tidyvault.plans.staging.standardize import stage
 from tidyvault.sources.schemas import CUSTOMER_FIELDS
 from tidyvault.sources.scratch import materialize, scratch_scope
-from tidyvault.sources.tables import Increment, StoredTable, Written
+from tidyvault.sources.tables import StoredTable, Written
+from tidyvault.sources.versions import Increment
 
 # The source_raw_id of customers that did not come through the raw layer, whose ids start at 1.
 NO_RAW_ID = 0
@@ -33,7 +35,8 @@ def append_new_customers(
     """
     rows = valid.select(*CUSTOMER_FIELDS, F.col("raw_id").alias("source_raw_id"))
     with scratch_scope():
-        _, written = _append_unknown(clean, rows, ["source_raw_id"], once)
+        unknown = materialize(new_keys_only(rows, clean.read_for(valid, ["email"]), "email"))
+        written = clean.append(unknown, id_order=["source_raw_id"], once=once)
     log.add(steps.INSERT_AUDIT, written.row_count)
     return written
 
@@ -60,7 +63,10 @@ def append_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct(*valid.columns), "batch_id").alias("row"))
         .select("row.*", F.lit(NO_RAW_ID).alias("source_raw_id"))
     )
-    appended, _ = _append_unknown(warehouse.clean, earliest, DELIVERY_KEY)
+    appended = materialize(
+        new_keys_only(earliest, warehouse.clean.read_for(valid, ["email"]), "email")
+    )
+    warehouse.clean.append(appended, id_order=DELIVERY_KEY)
 
     def sizes(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("batch_id").agg(F.count("*").alias(name))
@@ -82,6 +88,23 @@ def append_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     return audit
 
 
+def insert_unjudged(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
+    """Write all delivered rows, standardized but not judged, to the clean table, or else none.
+
+    The breaches of the table's constraints and of the delivery key are counted beforehand and
+    returned. A single one refuses the whole write.
+    """
+    clean, staged = warehouse.clean, stage(batches, warehouse.standards)
+    required = tuple(c for c in clean.spec.constraints.required if c in CUSTOMER_FIELDS)
+    constraints = replace(clean.spec.constraints, primary_key=DELIVERY_KEY, required=required)
+    report = materialize(count_violations(staged, constraints, clean.read()))
+    if report.where(F.col("violation_count") > 0).isEmpty():
+        rows = staged.withColumn("source_raw_id", F.lit(NO_RAW_ID))
+        written = clean.append(rows, id_order=DELIVERY_KEY)
+        StepLog(warehouse.log).add(steps.INSERT_AUDIT, written.row_count).flush()
+    return report
+
+
 def upsert_customers(warehouse: Warehouse, valid: DataFrame) -> DataFrame:
     """Insert unknown emails and give known customers their new details.
 
@@ -120,11 +143,3 @@ def upsert_customers(warehouse: Warehouse, valid: DataFrame) -> DataFrame:
 
     added = clean.read().where(F.col("customer_id") >= first_new_id)
     return marked(added, "INSERTED").union(marked(updated, "UPDATED"))
-
-
-def _append_unknown(
-    clean: StoredTable, rows: DataFrame, order: Sequence[str], once: Increment | None = None
-) -> tuple[DataFrame, Written]:
-    """Append the rows whose email is not stored yet; return them as given and as written."""
-    unknown = materialize(new_keys_only(rows, clean.read(), "email"))
-    return unknown, clean.append(unknown, id_order=order, once=once)

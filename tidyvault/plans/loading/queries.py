@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyvault.functions.times import moment
-from tidyvault.operators.constraints import Constraints, column_defaults, count_violations
+from tidyvault.operators.constraints import column_defaults
 from tidyvault.operators.keys import new_keys_only
 from tidyvault.operators.ordered import listing, surrogate_keys
 from tidyvault.operators.periods import split_by_time
@@ -168,16 +168,9 @@ def clean_table_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The breaches that would refuse writing all delivered records straight to the clean table."""
-    table_rules = CLEAN_CUSTOMERS.constraints
-    rules = Constraints(
-        primary_key=ingest.DELIVERY_KEY,
-        required=tuple(column for column in table_rules.required if column in CUSTOMER_FIELDS),
-        unique=table_rules.unique,
-        widths=table_rules.widths,
-    )
-    staged = stage(read_table(spark, data_dir, CUSTOMER_BATCHES))
-    return count_violations(staged, rules, read_table(spark, data_dir, CLEAN_CUSTOMERS))
+    """The breaches that refuse writing all delivered records straight to the clean table."""
+    warehouse = scratch_warehouse(spark, data_dir, "clean")
+    return clean.insert_unjudged(warehouse, read_table(spark, data_dir, CUSTOMER_BATCHES))
 
 
 def unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:

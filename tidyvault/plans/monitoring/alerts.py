@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +22,33 @@ from tidyvault.plans.monitoring.codes import (
 )
 from tidyvault.sources.schemas import BACKUP_MESSAGE_WIDTH
 from tidyvault.sources.scratch import materialize, scratch_scope
-from tidyvault.sources.tables import Increment, StoredTable, Written
+from tidyvault.sources.tables import StoredTable, Written
+from tidyvault.sources.versions import Increment
+
+BACKUP_ERROR, TEST_ERROR = "BACKUP_ERROR", "TEST_ERROR"
+_FAILURE_WORDS = " backup failed: "
+
+
+def raise_alert(alerts: StoredTable, failure: Mapping[str, Any]) -> None:
+    """Store the alert for one FAILED event that has just happened. This runs no Spark job."""
+    text = failure["backup_type"] + _FAILURE_WORDS + failure["message"]
+    alert = {
+        "log_id": failure["log_id"],
+        "database_name": failure["database_name"],
+        "alert_type": TEST_ERROR if failure["backup_type"] == TEST else BACKUP_ERROR,
+        "description": text[:BACKUP_MESSAGE_WIDTH],
+        "created_at": failure["event_at"],
+    }
+    alerts.record([alert])
 
 
 def missing_alerts(attempts: DataFrame, existing: DataFrame) -> DataFrame:
     """The failed ``attempts`` that have no alert yet, with ``alert_type`` and ``description``."""
-    text = F.concat("backup_type", F.lit(" backup failed: "), F.coalesce("message", F.lit("")))
+    text = F.concat("backup_type", F.lit(_FAILURE_WORDS), F.coalesce("message", F.lit("")))
     alerted = existing.select("log_id").distinct()
     return (
         new_keys_only(attempts.where(has_status(FAILED)), alerted, "log_id")
-        .withColumn("alert_type", F.when(has_type(TEST), "TEST_ERROR").otherwise("BACKUP_ERROR"))
+        .withColumn("alert_type", F.when(has_type(TEST), TEST_ERROR).otherwise(BACKUP_ERROR))
         .withColumn("description", F.substring(text, 1, BACKUP_MESSAGE_WIDTH))
         .drop("backup_type", "path", "status", "message")
     )

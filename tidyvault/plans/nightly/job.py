@@ -17,6 +17,7 @@ from tidyvault.plans.monitoring.codes import DIFFERENTIAL, FULL
 from tidyvault.plans.quality import layers
 from tidyvault.session import run_concurrently
 from tidyvault.sources.schemas import CUSTOMER_DATABASE
+from tidyvault.sources.tables import StoredTable
 
 Report = Callable[[Warehouse, BackupStore], DataFrame]
 
@@ -58,11 +59,9 @@ class Night:
         return self.load.error or self.attempt.error
 
 
-def lasting_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+def lasting_tables(warehouse: Warehouse) -> dict[str, StoredTable]:
     """The tables worth backing up. Staging and rejects are rebuilt by every load."""
-    return {
-        "raw": warehouse.raw.read(), "clean": warehouse.clean.read(), "log": warehouse.log.read()
-    }
+    return {"raw": warehouse.raw, "clean": warehouse.clean, "log": warehouse.log}
 
 
 def run_nightly(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from typing import Any
 
 from tidyvault.sources.schemas import STEP_DESCRIPTION_WIDTH
-from tidyvault.sources.tables import Increment, StoredTable
+from tidyvault.sources.tables import StoredTable
+from tidyvault.sources.versions import Increment
 
 START = "START"
 CLEAR_STAGING = "CLEAR_STAGING"

@@ -19,6 +19,10 @@ class SharedPath:
         """The absolute form of the path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._fs.exists(self._path)
+
     def last_match(self) -> str | None:
         """Taking the path as a glob, the match that sorts last, if there is one."""
         matches = self._fs.globStatus(self._path)
@@ -49,7 +53,7 @@ class SharedPath:
         """Create a small file that appears complete or not at all; never replace one."""
         draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/.{uuid4().hex}")
         draft.write_bytes(text.encode())
-        if self._fs.exists(self._path) or not self._fs.rename(draft._path, self._path):
+        if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(f"{self._path.toString()} was written by someone else")
 
 

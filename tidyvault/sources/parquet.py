@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 from collections.abc import Iterable, Mapping
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -20,6 +21,8 @@ Rows = Iterable[Mapping[str, Any]]
 
 STORAGE_ORDER = ("_file", "_row_in_file")
 
+_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
     """Where a data folder keeps a table: ``<name>.parquet``, a file or a folder of files."""
@@ -37,6 +40,17 @@ def with_storage_order(df: DataFrame) -> DataFrame:
     return df.withColumns(dict(zip(STORAGE_ORDER, position)))
 
 
+def with_known_size(df: DataFrame, row_count: int) -> DataFrame:
+    """Note how many rows a frame over unchanging files has, and return the frame."""
+    _sizes[df] = row_count
+    return df
+
+
+def known_size(df: DataFrame) -> int | None:
+    """The rows of a frame that comes straight from a stored table or ``materialize``, else None."""
+    return _sizes.get(df)
+
+
 def write_measured(
     df: DataFrame, path: str, measures: Mapping[str, Column] | None = None
 ) -> dict[str, Any]:

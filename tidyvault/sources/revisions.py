@@ -2,7 +2,8 @@
 
 Parquet cannot be updated in place, and rewriting a large table for every increment of a stream
 would cost far more than the increment. So changed rows are appended with a revision number, and
-reading keeps the latest revision of each key.
+reading keeps the latest revision of each key. Superseded revisions are dropped whenever small
+folders are merged, so a key never has more rows than the table has folders.
 """
 
 from __future__ import annotations
@@ -13,49 +14,32 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyvault.sources.schemas import LONG, TableSpec
-from tidyvault.sources.tables import Increment, StoredTable
+from tidyvault.sources.tables import StoredTable
+from tidyvault.sources.versions import Increment
 
-# After this many updates the table is rewritten without superseded revisions. That also limits
-# how many rows one key can have.
-MAX_REVISIONS = 64
 
-
-class RevisedTable:
-    """One current row per ``key``."""
+class RevisedTable(StoredTable):
+    """The revisions of rows that are identified by ``key``."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, key: str):
+        super().__init__(spark, path, replace(spec, columns={**spec.columns, "revision": LONG}))
         self.key = key
-        self.revisions = StoredTable(
-            spark, path, replace(spec, columns={**spec.columns, "revision": LONG})
-        )
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._latest(self.revisions.read()).drop("revision")
+    def current(self) -> DataFrame:
+        """One row per key, as last written."""
+        return self._condensed(self.read()).drop("revision")
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose key is in ``wanted``."""
-        revisions = within_range_of(self.revisions.read(), wanted, self.key)
-        matching = revisions.join(wanted.select(self.key).distinct(), self.key, "left_semi")
-        return self._latest(matching).drop("revision")
+    def current_for(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose key is in ``rows``."""
+        keys = rows.select(self.key).distinct()
+        revisions = self.read_for(rows, [self.key]).join(keys, self.key, "left_semi")
+        return self._condensed(revisions).drop("revision")
 
     def upsert(self, rows: DataFrame, *, once: Increment | None = None) -> DataFrame:
         """Insert or replace ``rows``, which have distinct keys, and return them as stored."""
-        version = self.revisions.version()
-        if len(version.folders) >= MAX_REVISIONS:
-            self.revisions.replace(self._latest(self.revisions.read()))
-        revised = rows.withColumn("revision", F.lit(version.number + 1))
-        return self.revisions.append(revised, once=once).rows.drop("revision")
+        revised = rows.withColumn("revision", F.lit(self.version().number + 1))
+        return self.append(revised, once=once).rows.drop("revision")
 
-    def _latest(self, revisions: DataFrame) -> DataFrame:
+    def _condensed(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("revision")))
-        return revisions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-
-
-def within_range_of(table: DataFrame, increment: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` whose id lies in the range that ``increment`` covers.
-
-    Ids mostly rise with time, so Parquet statistics let the scan skip nearly all older files.
-    """
-    low, high = increment.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(F.lit(low), F.lit(high)))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

@@ -138,7 +138,7 @@ REFUSED_BATCHES = TableSpec(
 CUSTOMER_LINES = TableSpec("customer_lines", {"file_id": LONG, "line_no": LONG, "line_text": TEXT})
 
 FILE_RECORDS = TableSpec(
-    "file_records", {"file_id": LONG, "file_path": TEXT, **FIELDS_AS_TEXT, "created_at": TIME}
+    "raw_file_records", {"file_id": LONG, "file_path": TEXT, **FIELDS_AS_TEXT, "created_at": TIME}
 )
 
 BAD_LINES = TableSpec(
@@ -227,6 +227,7 @@ _TABLE_COPY = struct_of(
         "schema_json": TEXT,
         "added_rows": LONG,
         "removed_rows": LONG,
+        "source_folders": ArrayType(TEXT),
     }
 )
 

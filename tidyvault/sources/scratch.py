@@ -14,7 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyvault.sources.files import TemporaryFolder
-from tidyvault.sources.parquet import write_measured
+from tidyvault.sources.parquet import with_known_size, write_measured
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -50,14 +50,9 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Compute ``df`` once; return it with its lineage cut, and its number of rows."""
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and return it with its lineage cut and its size known."""
     spark = df.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     row_count = write_measured(df, path)["row_count"]
-    return spark.read.schema(df.schema).parquet(path), row_count
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return it with its lineage cut."""
-    return materialize_counted(df)[0]
+    return with_known_size(spark.read.schema(df.schema).parquet(path), row_count)

@@ -9,71 +9,33 @@ Nothing is ever deleted or overwritten. A table expects one writer at a time.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any, NamedTuple
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyvault.functions.times import Clock, moment, utc_now
-from tidyvault.operators.constraints import (
-    Constraints,
-    ConstraintViolation,
-    column_defaults,
-    count_violations,
-)
+from tidyvault.operators.constraints import ConstraintViolation, column_defaults, count_repeats
+from tidyvault.operators.joins import MAX_BROADCAST_KEYS, split_by_keys
 from tidyvault.operators.ordered import surrogate_keys
 from tidyvault.sources.files import SharedPath
-from tidyvault.sources.parquet import local_rows, table_path, write_local_rows, write_measured
+from tidyvault.sources.parquet import (
+    known_size,
+    local_rows,
+    table_path,
+    with_known_size,
+    write_local_rows,
+    write_measured,
+)
 from tidyvault.sources.schemas import TableSpec
 from tidyvault.sources.scratch import scratch_folder
+from tidyvault.sources.versions import Folders, Increment, Version, VersionFiles
 
-
-class Increment(NamedTuple):
-    """One micro-batch of one stream. A table takes each increment only once."""
-
-    stream_id: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Version:
-    """The state of a table after a write."""
-
-    number: int = 0
-    folders: Sequence[str] = ()
-    row_count: int = 0
-    last_id: int | None = None
-    last_increments: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
-
-    def emptied(self) -> Version:
-        """The same state without rows. Ids and increments are still remembered."""
-        return replace(self, folders=(), row_count=0)
-
-    def followed_by(
-        self, folders: Sequence[str], row_count: int, last_id: int | None, once: Increment | None
-    ) -> Version:
-        """The next state, with the rows in ``folders`` added."""
-        increments = dict(self.last_increments)
-        if once:
-            increments[once.stream_id] = {
-                "number": once.number, "folders": folders, "rows": row_count
-            }
-        return Version(
-            number=self.number + 1,
-            folders=[*self.folders, *folders],
-            row_count=self.row_count + row_count,
-            last_id=max((n for n in (self.last_id, last_id) if n is not None), default=None),
-            last_increments=increments,
-        )
-
-    def has_taken(self, increment: Increment | None) -> bool:
-        """Whether this increment has been written before."""
-        last = self.last_increments.get(increment.stream_id) if increment else None
-        return last is not None and increment.number <= last["number"]
+# Beyond this many folders, the smaller half is merged into one. Large folders are left alone.
+MAX_FOLDERS = 128
 
 
 @dataclass(frozen=True, eq=False)
@@ -93,17 +55,15 @@ class StoredTable:
         self.path = path.rstrip("/")
         self.spec = spec
         self.clock = clock
+        self._versions = VersionFiles(spark, f"{self.path}/versions")
 
     def version(self) -> Version:
-        """The latest published state, read from storage."""
-        latest = SharedPath(self.spark, f"{self.path}/versions/*.json").last_match()
-        if latest is None:
-            return Version()
-        return Version(**json.loads(SharedPath(self.spark, latest).read_text()))
+        """The latest published state."""
+        return self._versions.latest()
 
     def count(self) -> int:
         """The number of rows, without a scan."""
-        return self.version().row_count
+        return sum(self.version().folders.values())
 
     def next_id(self) -> int:
         """The value that the identity column takes next. Replacing rows does not reset it."""
@@ -111,23 +71,34 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the frame."""
-        return self._read(self.version().folders)
+        return self.read_folders(self.version().folders)
+
+    def read_folders(self, folders: Folders) -> DataFrame:
+        """The rows in some of the folders of a version."""
+        return with_known_size(self._scan(folders), sum(folders.values()))
+
+    def read_for(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the stored rows that share their ``keys`` with one of ``rows``.
+
+        If ``rows`` is known to be small beside the table, nearly all other rows are dropped in
+        the scan, so that adding a little to a large table does not shuffle the table.
+        """
+        stored, size = self.read(), known_size(rows)
+        if size is None or size > min(MAX_BROADCAST_KEYS, known_size(stored) // 4):
+            return stored
+        return split_by_keys(stored, rows, keys)[0]
 
     def start_from(self, parquet_path: str) -> StoredTable:
-        """Make existing Parquet data the first content of a new table, without copying it."""
+        """Begin a new table with existing Parquet data, which is not copied and must not change."""
         if self.version().number:
-            raise ValueError(f"{self.path} has already been written")
-        folders = [SharedPath(self.spark, parquet_path).qualified()]
-        row_count, last_id = self._read(folders).agg(F.count("*"), self._largest_id()).first()
-        self._publish(Version(1, folders, row_count, last_id))
+            raise FileExistsError(f"{self.path} has already been written")
+        folder = SharedPath(self.spark, parquet_path).qualified()
+        row_count, last_id = self._scan([folder]).agg(F.count("*"), self._largest_id()).first()
+        self._versions.publish(Version().followed_by({}, {folder: row_count}, last_id))
         return self
 
     def append(
-        self,
-        rows: DataFrame,
-        *,
-        id_order: Sequence[str] = (),
-        once: Increment | None = None,
+        self, rows: DataFrame, *, id_order: Sequence[str] = (), once: Increment | None = None
     ) -> Written:
         """Add all of ``rows``, or raise ``ConstraintViolation`` and add none.
 
@@ -135,24 +106,12 @@ class StoredTable:
         read several times. Repeating the increment given as ``once`` writes nothing and returns
         what it wrote the first time.
         """
-        if id_order:
+        if known_size(rows) == 0:
+            rows = self.read_folders({})
+        elif id_order:
             rows = surrogate_keys(rows, self.spec.identity, id_order, self.next_id())
         return self._write(rows, keep_existing=True, measures={}, once=once)
 
-    def record(self, entries: Sequence[Mapping[str, Any]], once: Increment | None = None) -> None:
-        """Add a job's own few bookkeeping rows, numbering those that have no id.
-
-        They are written directly and not audited. That needs no executor, so a failure can be
-        logged even when the cluster is what failed.
-        """
-        old = self.version()
-        if not entries or old.has_taken(once):
-            return
-        identity, folder = self.spec.identity, _new_folder(old)
-        rows = [{identity: n, **entry} for n, entry in enumerate(entries, (old.last_id or 0) + 1)]
-        write_local_rows(self.spark, rows, self.spec.schema, f"{self.path}/{folder}")
-        self._publish(old.followed_by([folder], len(rows), max(r[identity] for r in rows), once))
-
     def replace(
         self,
         rows: DataFrame,
@@ -167,16 +126,28 @@ class StoredTable:
         """
         return self._write(rows, keep_existing=False, measures=measures or {}, once=once)
 
-    def clear(self) -> int:
-        """Empty the table and return how many rows it had."""
+    def record(self, entries: Sequence[Mapping[str, Any]], once: Increment | None = None) -> None:
+        """Add a job's own few bookkeeping rows, filling in ids and defaults.
+
+        They are written directly and not audited. That needs no executor, so a failure can be
+        logged even when the cluster is what failed.
+        """
         old = self.version()
-        if old.folders:
-            self._publish(old.emptied().followed_by([], 0, None, None))
-        return old.row_count
+        if not entries or old.written_by(once) is not None:
+            return
+        identity, folder = self.spec.identity, _new_folder(old)
+        numbered = enumerate(entries, start=(old.last_id or 0) + 1)
+        rows = [{identity: n, **self.spec.defaults, **entry} for n, entry in numbered]
+        write_local_rows(self.spark, rows, self.spec.schema, f"{self.path}/{folder}")
+        last_id = max(row[identity] for row in rows)
+        self._publish(old.followed_by(old.folders, {folder: len(rows)}, last_id, once))
 
-    def compact(self) -> None:
-        """Rewrite the content of many small appends as one folder."""
-        self.replace(self.read())
+    def clear(self) -> int:
+        """Empty the table and return how many rows it had."""
+        row_count = self.count()
+        if row_count:
+            self._publish(self.version().followed_by({}, {}))
+        return row_count
 
     def _write(
         self,
@@ -186,59 +157,56 @@ class StoredTable:
         once: Increment | None,
     ) -> Written:
         old = self.version()
-        if old.has_taken(once):
-            earlier = old.last_increments[once.stream_id]
-            return Written(self._read(earlier["folders"]), earlier["rows"])
+        if (earlier := old.written_by(once)) is not None:
+            return Written(self.read_folders(earlier), sum(earlier.values()))
 
-        folder, kept = _new_folder(old), old if keep_existing else old.emptied()
-        found = self._write_audited(self._conform(rows), folder, kept, measures)
-        row_count = found["row_count"]
-        added = [folder] if row_count else []
-        self._publish(kept.followed_by(added, row_count, found["last_id"], once))
-        return Written(self._read(added), row_count, {name: found[name] for name in measures})
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Fill in defaults and give the rows the table's columns and types."""
-        defaults = {name: F.lit(value) for name, value in self.spec.defaults.items()}
-        rows = column_defaults(rows, defaults | {"created_at": moment(self.clock())})
-        return rows.select(*self.spec.columns).to(self.spec.schema)
-
-    def _write_audited(
-        self, rows: DataFrame, folder: str, kept: Version, measures: Mapping[str, Column]
-    ) -> dict[str, Any]:
-        """Write an unpublished folder, and raise unless it can stand beside the ``kept`` rows."""
-        constraints = self.spec.constraints
+        constraints, folder = self.spec.constraints, _new_folder(old)
         tests = constraints.row_breaches()
         audit = {" ".join(name): F.count_if(test) for name, test in tests.items()}
         audit |= {"too_wide": F.count_if(constraints.too_wide()), "last_id": self._largest_id()}
-        found = write_measured(rows, f"{self.path}/{folder}", {**audit, **measures})
+        found = write_measured(self._conform(rows), f"{self.path}/{folder}", {**audit, **measures})
+        added = {folder: found["row_count"]} if found["row_count"] else {}
+        written = self.read_folders(added)
 
         breaches = {name: found[" ".join(name)] for name in tests}
-        if found["row_count"] and (constraints.primary_key or constraints.unique):
-            keys = Constraints(primary_key=constraints.primary_key, unique=constraints.unique)
-            report = count_violations(self._read([folder]), keys, self._read(kept.folders))
-            breaches |= {(kind, column): count for kind, column, count in report.collect()}
+        for name, key in constraints.keys().items() if added else ():
+            existing = self.read_for(written, key) if keep_existing else None
+            breaches[name] = count_repeats(written, key, existing).first()[0]
         if breaches := {name: count for name, count in breaches.items() if count}:
             raise ConstraintViolation(self.spec.name, breaches, found["too_wide"])
-        return found
+
+        kept = old.folders if keep_existing else {}
+        self._publish(old.followed_by(kept, added, found["last_id"], once))
+        return Written(written, found["row_count"], {name: found[name] for name in measures})
+
+    def _publish(self, version: Version) -> None:
+        self._versions.publish(version)
+        if len(version.folders) > MAX_FOLDERS:
+            by_size = sorted(version.folders.items(), key=lambda entry: entry[1], reverse=True)
+            large, small = dict(by_size[: MAX_FOLDERS // 2]), dict(by_size[MAX_FOLDERS // 2 :])
+            folder = _new_folder(version)
+            merged = write_measured(self._condensed(self._scan(small)), f"{self.path}/{folder}")
+            self._versions.publish(version.followed_by(large, {folder: merged["row_count"]}))
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several small folders are rewritten as."""
+        return rows.hint("rebalance")
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """Fill in defaults and give the rows the table's columns and types."""
+        defaults = {name: F.lit(value) for name, value in self.spec.defaults.items()}
+        rows = column_defaults(rows, defaults | {"created_at": moment(self.clock())})
+        return rows.select(*self.spec.columns).to(self.spec.schema)
 
     def _largest_id(self) -> Column:
         return F.max(self.spec.identity or F.lit(None).cast("long"))
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return local_rows(self.spark, [], self.spec.schema)
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{name}" if name.startswith("data/") else name for name in folders]
+        if not paths:
+            return local_rows(self.spark, [], self.spec.schema)
         return self.spark.read.schema(self.spec.schema).parquet(*paths)
 
-    def _publish(self, version: Version) -> None:
-        target = SharedPath(self.spark, f"{self.path}/versions/{version.number:010d}.json")
-        target.publish_text(json.dumps(asdict(version), indent=1))
-
-
-def _new_folder(current: Version) -> str:
-    return f"data/{current.number + 1:010d}-{uuid4().hex[:8]}"
-
 
 def scratch_table(spark: SparkSession, spec: TableSpec, data_dir: str | None = None) -> StoredTable:
     """A new table in scratch space: empty, or starting as its namesake in ``data_dir``."""
@@ -250,3 +218,7 @@ def full_refresh(rows: DataFrame, table: StoredTable) -> tuple[int, int]:
     """Replace a table's content; return the number of rows removed and the number loaded."""
     removed = table.count()
     return removed, table.replace(rows).row_count
+
+
+def _new_folder(current: Version) -> str:
+    return f"data/{current.number + 1:010d}-{uuid4().hex[:16]}"

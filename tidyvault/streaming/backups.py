@@ -14,7 +14,9 @@ from tidyvault.plans.monitoring.attempts import fold_events, unfold_attempts
 from tidyvault.plans.monitoring.codes import FAILED, has_status
 from tidyvault.sources.revisions import RevisedTable
 from tidyvault.sources.schemas import BACKUP_LOG, STREAM_CLOCK, WATCHED_BACKUPS
-from tidyvault.sources.tables import Increment, StoredTable
+from tidyvault.sources.scratch import materialize
+from tidyvault.sources.tables import StoredTable
+from tidyvault.sources.versions import Increment
 from tidyvault.streaming.runner import for_each_increment
 
 
@@ -72,5 +74,6 @@ class StallWatch:
 
 def _apply_events(log: RevisedTable, events: DataFrame, increment: Increment) -> DataFrame:
     """Fold events into the attempts they concern, store those attempts and return them."""
-    earlier = unfold_attempts(log.read_keys(events))
+    events = materialize(events)
+    earlier = unfold_attempts(log.current_for(events))
     return log.upsert(fold_events(earlier.unionByName(events)), once=increment)

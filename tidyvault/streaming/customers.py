@@ -15,10 +15,11 @@ from tidyvault.plans.loading.load import as_rejects
 from tidyvault.plans.loading.warehouse import Warehouse
 from tidyvault.plans.staging.rules import judge_duplicates, judge_fields, unusable_field_counts
 from tidyvault.plans.staging.standardize import stage, with_received
-from tidyvault.sources.revisions import RevisedTable, within_range_of
+from tidyvault.sources.revisions import RevisedTable
 from tidyvault.sources.schemas import BLOCKED_EMAILS
 from tidyvault.sources.scratch import materialize
-from tidyvault.sources.tables import Increment, StoredTable
+from tidyvault.sources.tables import StoredTable
+from tidyvault.sources.versions import Increment
 from tidyvault.streaming.runner import for_each_increment
 
 
@@ -26,8 +27,12 @@ def land_deliveries(deliveries: DataFrame, landed: StoredTable) -> DataStreamWri
     """Store each delivered row once and untouched, however late or often it comes."""
 
     def land(rows: DataFrame, increment: Increment) -> None:
-        known = within_range_of(landed.read(), rows, "batch_id")
-        landed.append(new_keys_only(delivered_once(rows), known, DELIVERY_KEY), once=increment)
+        arrived = materialize(delivered_once(rows))
+        # Batch ids mostly rise with time, so their range lets the scan skip the older files.
+        low, high = arrived.agg(F.min("batch_id"), F.max("batch_id")).first()
+        in_range = F.col("batch_id").between(F.lit(low), F.lit(high))
+        known = landed.read_for(arrived, DELIVERY_KEY).where(in_range)
+        landed.append(new_keys_only(arrived, known, DELIVERY_KEY), once=increment)
 
     return for_each_increment(deliveries, land)
 
@@ -41,13 +46,15 @@ def load_customers(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     blocked = warehouse.table(BLOCKED_EMAILS)
 
     def load(judged: DataFrame, increment: Increment) -> None:
-        firsts = (
+        firsts = materialize(
             judged.dropna(subset="email")
             .groupBy("email")
             .agg(F.min_by(F.struct(*judged.drop("email").columns), "raw_id").alias("first"))
             .select("email", "first.*")
         )
-        candidates = materialize(new_keys_only(firsts, blocked.read(), "email"))
+        candidates = materialize(
+            new_keys_only(firsts, blocked.read_for(firsts, ["email"]), "email")
+        )
         clean_append(warehouse, route_rows(candidates, valid=True), once=increment)
         blocked.append(route_rows(candidates, valid=False), once=increment)
 
@@ -76,7 +83,7 @@ def keep_verdicts(records: DataFrame, verdicts: RevisedTable) -> DataStreamWrite
     def update(judged: DataFrame, increment: Increment) -> None:
         arrived = materialize(judged)
         earlier = materialize(
-            verdicts.revisions.read()
+            verdicts.read_for(arrived, ["email"])
             .groupBy("email")
             .agg(F.min("raw_id").alias("raw_id"), F.max(REASON).alias(REASON))
             .join(arrived.select("email").distinct(), "email", "left_semi")

@@ -49,7 +49,7 @@ def stream_customer_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's final verdict, after revising those whose email came again."""
     verdicts = RevisedTable(spark, scratch_folder(spark), schemas.CUSTOMER_VERDICTS, "raw_id")
     _replay_records(spark, data_dir, lambda s: customers.keep_verdicts(s, verdicts))
-    return verdicts.read()
+    return verdicts.current()
 
 
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def stream_backup_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backup log that the stream builds from start and finish events."""
     log = RevisedTable(spark, scratch_folder(spark), schemas.BACKUP_LOG, "log_id")
     _replay_events(spark, data_dir, lambda s: backups.keep_backup_log(s, log))
-    return log.read()
+    return log.current()
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
