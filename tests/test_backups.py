@@ -1,7 +1,7 @@
+import os
 from collections import Counter
 from datetime import datetime, timedelta
 from itertools import count
-from pathlib import Path
 
 import pytest
 
@@ -121,6 +121,12 @@ def test_a_changed_schema_or_table_set_fails_a_differential(store, take, notes,
     assert sorted(rows(store.alerts.read(), "alert_id", "log_id")) == [(1, 2), (2, 3)]
 
 
+def test_the_catalog_holds_absolute_paths_and_an_unknown_scheme_is_a_failure(take, notes, tmp_path):
+    relative = take("FULL", notes("a"), folder=os.path.relpath(tmp_path))
+    assert relative.backup.tables["notes"].path.startswith(f"file:{tmp_path}/db_FULL_")
+    assert take("FULL", notes("a"), folder="nowhere://at/all").error is not None
+
+
 def test_a_backup_is_chosen_by_time(store, take, notes):
     take("FULL", notes())
     take("DIFFERENTIAL", notes())
@@ -142,7 +148,7 @@ def test_a_copy_that_lost_a_file_is_noticed(store, take, notes, tmp_path):
     assert rows(verify(store, backup, "notes", notes("b", "c", "c"))) == [(2, 3, 1, 2, False)]
 
     # The backup is damaged on purpose.
-    sorted(Path(backup.tables["notes"].path).glob("*.parquet"))[-1].unlink()
+    sorted(tmp_path.glob("backups/*/notes/*.parquet"))[-1].unlink()
     with pytest.raises(Exception, match="damaged"):
         verify(store, backup, "notes", live).count()
     with pytest.raises(BackupError, match="damaged"):

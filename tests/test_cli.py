@@ -13,14 +13,15 @@ def test_from_delivery_to_restore(spark, tmp_path, capsys):
     warehouse, store = ("--warehouse", tmp_path / "w"), ("--store", tmp_path / "s")
     backups = ("--to", tmp_path / "backups")
     write_rows(tmp_path / "seed.parquet", RAW_CUSTOMERS, SEED)
-    write_rows(tmp_path / "batch.parquet", CUSTOMER_BATCHES, [(1, *record(14))])
+    write_rows(tmp_path / "in" / "batch.parquet", CUSTOMER_BATCHES, [(1, *record(14))])
 
+    assert run("backup", *warehouse, *store, *backups) == 1
     assert run("init", *warehouse, "--raw", tmp_path / "seed.parquet") == 0
     assert run("load", *warehouse) == 0
     assert run("restore", *store, "--to", tmp_path / "restored") == 1
     assert run("backup", *warehouse, *store, *backups, "--type", "differential") == 1
     assert run("backup", *warehouse, *store, *backups) == 0
-    assert run("ingest-batches", *warehouse, tmp_path / "batch.parquet") == 0
+    assert run("ingest-batches", *warehouse, tmp_path / "in") == 0
     assert run("verify", *warehouse, *store) == 1
     assert run("nightly", *warehouse, *store, *backups, "--reports", tmp_path / "reports") == 0
     assert run("verify", *warehouse, *store) == 0

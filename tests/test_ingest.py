@@ -2,11 +2,13 @@ from datetime import datetime
 
 import pytest
 
+from tests.awkward_tables import write_rows
 from tests.frames import frame, raw_frame, record, rows, values
-from tidyvault.plans.loading.ingest import ingest_batches, ingest_csv_files
+from tidyvault.plans.loading.ingest import ingest_batches
 from tidyvault.plans.loading.warehouse import Warehouse
-from tidyvault.sources.csv_files import read_csv_files
+from tidyvault.sources.csv_files import parse_lines, read_lines
 from tidyvault.sources.schemas import CUSTOMER_BATCHES
+from tidyvault.streaming.jobs import run_named_stream
 
 NOW = datetime(2024, 4, 20)
 HEADER = "first_name,last_name,email,phone,birth_date,city"
@@ -56,17 +58,27 @@ def test_csv_lines_are_split_strictly(spark, tmp_path):
     text = "a,b,c\r\n\n" + "\n".join([*well_formed, "a,b,c", *malformed]) + "\ra,b"
     write_file(tmp_path / "file_id=7" / "part.csv", text)
 
-    records, bad_lines = read_csv_files(spark, str(tmp_path), ["a", "b", "c"])
+    records, bad_lines = parse_lines(read_lines(spark.read, str(tmp_path)), ["a", "b", "c"])
     assert rows(records.drop("file_path")) == [(7, *fields) for fields in well_formed.values()]
     assert rows(bad_lines.drop("file_path")) == [(7, line) for line in [*malformed, "a,b"]]
 
 
-def test_csv_files_reach_the_raw_table_and_the_quarantine(warehouse, tmp_path):
+def test_a_batch_delivered_again_later_is_not_ingested_again(warehouse, tmp_path):
+    for day, delivered in enumerate([[(1, 1, "a"), (2, 1, "x" * 51)], [(1, 1, "a"), (3, 1, "a")]]):
+        write_rows(tmp_path / str(day) / "batches.parquet", CUSTOMER_BATCHES, delivered)
+        run_named_stream("ingest-batches", warehouse, str(tmp_path / str(day)))
+    assert sorted(rows(warehouse.raw.read(), "raw_id", "first_name")) == [(1, "a"), (2, "a")]
+    assert values(warehouse.refused_batches.read(), "batch_id") == [2]
+
+
+def test_each_csv_file_reaches_the_raw_table_and_the_quarantine_once(warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     write_file(inbox / "monday.csv", f"{HEADER}\nEce,Er,e@example.com,1,2,Van\ncut off,\n")
-    write_file(inbox / "later" / "tuesday.csv", f"{HEADER}\nEfe,,,,,\nEfe,,,,,\n")
-    ingest_csv_files(warehouse, str(inbox))
+    run_named_stream("ingest-csv", warehouse, str(inbox))
+    write_file(inbox / "later" / "tuesday.csv", f"Efe,,,,,\nEfe,,,,,\n{'x' * 51},,,,,")
+    run_named_stream("ingest-csv", warehouse, f"{inbox}/")
 
+    assert warehouse.file_records.count() == 4
     raw = warehouse.raw.read()
     assert sorted(values(raw, "raw_id")) == [1, 2, 3]
     assert sorted(values(raw, "first_name")) == ["Ece", "Efe", "Efe"]

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import argparse
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ from tidyvault.operators.constraints import ConstraintViolation
 from tidyvault.plans.backups.restore import restore, verify
 from tidyvault.plans.backups.store import Backup, BackupError, BackupStore
 from tidyvault.plans.backups.take import back_up
-from tidyvault.plans.loading import ingest
 from tidyvault.plans.loading.load import run_load
 from tidyvault.plans.loading.warehouse import Warehouse
 from tidyvault.plans.monitoring.alerts import close_recovered, raise_alerts
@@ -24,9 +25,9 @@ from tidyvault.plans.monitoring.codes import ACTIVE, has_status
 from tidyvault.plans.nightly.job import LISTINGS, SUMMARIES, lasting_tables, run_nightly
 from tidyvault.registry import all_queries
 from tidyvault.session import build_session
-from tidyvault.sources.schemas import CUSTOMER_BATCHES, CUSTOMER_DATABASE
-from tidyvault.streaming.jobs import STREAMS
-from tidyvault.streaming.runner import read_inbox, run_stream
+from tidyvault.sources.schemas import CUSTOMER_DATABASE
+from tidyvault.sources.tables import StoredTable
+from tidyvault.streaming.jobs import STREAMS, run_named_stream
 
 Arguments = argparse.Namespace
 
@@ -39,29 +40,30 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         return int(bool(args.command(args)))
-    except (BackupError, ConstraintViolation, FileExistsError) as error:
+    except (AnalysisException, BackupError, ConstraintViolation, OSError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
 
 
 def _init(args: Arguments) -> None:
     """Start a warehouse from existing Parquet data, which is used in place."""
-    for name, table in lasting_tables(_warehouse(args)).items():
+    for name, table in lasting_tables(_warehouse(args, may_be_new=True)).items():
         if path := getattr(args, name):
             print(f"{name}: {table.start_from(path).count()} rows")
 
 
 def _ingest_csv(args: Arguments) -> None:
-    """Append a folder of CSV files to the raw table, setting malformed lines aside."""
-    added, bad_lines = ingest.ingest_csv_files(_warehouse(args), args.path)
-    print(f"{added.row_count} records added, {bad_lines.row_count} lines quarantined")
+    """Append the new CSV files of a folder to the raw table, setting malformed lines aside."""
+    warehouse = _warehouse(args, may_be_new=True)
+    with _reporting_growth(warehouse.file_records, warehouse.raw, warehouse.bad_lines):
+        run_named_stream("ingest-csv", warehouse, args.folder)
 
 
 def _ingest_batches(args: Arguments) -> None:
-    """Append Parquet batches to the raw table, refusing those with a value that is too wide."""
-    batches = _spark(args).read.schema(CUSTOMER_BATCHES.schema).parquet(args.path)
-    added, refused = ingest.ingest_batches(_warehouse(args), batches)
-    print(f"{added.row_count} records added, {refused.row_count} batches refused")
+    """Append the new Parquet batches of a folder to the raw table, refusing those too wide."""
+    warehouse = _warehouse(args, may_be_new=True)
+    with _reporting_growth(warehouse.raw, warehouse.refused_batches):
+        run_named_stream("ingest-batches", warehouse, args.folder)
 
 
 def _load(args: Arguments) -> bool:
@@ -124,10 +126,8 @@ def _report(args: Arguments) -> None:
 
 
 def _stream(args: Arguments) -> None:
-    """Run a streaming job over the Parquet files that arrive in an inbox folder."""
-    warehouse, job = _warehouse(args), STREAMS[args.name]
-    writer = job.writer(read_inbox(warehouse.spark, args.inbox, job.source), warehouse)
-    run_stream(writer, f"{warehouse.root}/checkpoints/{args.name}", args.every)
+    """Run a streaming job over the files that arrive in an inbox folder."""
+    run_named_stream(args.name, _warehouse(args, may_be_new=True), args.inbox, args.every)
 
 
 def _query(args: Arguments) -> None:
@@ -145,8 +145,12 @@ def _spark(args: Arguments) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
 
 
-def _warehouse(args: Arguments) -> Warehouse:
-    return Warehouse(_spark(args), args.warehouse, check_widths=not args.no_width_check)
+def _warehouse(args: Arguments, may_be_new: bool = False) -> Warehouse:
+    """Open the warehouse. A mistyped path must not pass for an empty one and get backed up."""
+    warehouse = Warehouse(_spark(args), args.warehouse, check_widths=not args.no_width_check)
+    if not (may_be_new or any(t.version().number for t in lasting_tables(warehouse).values())):
+        raise FileNotFoundError(f"there is no warehouse in {args.warehouse}; init or ingest first")
+    return warehouse
 
 
 def _store(args: Arguments) -> BackupStore:
@@ -159,6 +163,14 @@ def _chosen_backup(store: BackupStore, args: Arguments) -> Backup:
     return store.last_by(CUSTOMER_DATABASE, args.at or utc_now())
 
 
+@contextmanager
+def _reporting_growth(*tables: StoredTable) -> Iterator[None]:
+    sizes = [table.count() for table in tables]
+    yield
+    for table, size in zip(tables, sizes):
+        print(f"{table.spec.name}: {table.count() - size} rows added")
+
+
 def _emit(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -205,8 +217,8 @@ def _parser() -> argparse.ArgumentParser:
     init = add("init", _init, warehouse)
     for name in ("raw", "clean", "log"):
         init.add_argument(f"--{name}", help=f"Parquet data that the {name} table starts as")
-    add("ingest-csv", _ingest_csv, warehouse).add_argument("path")
-    add("ingest-batches", _ingest_batches, warehouse).add_argument("path")
+    add("ingest-csv", _ingest_csv, warehouse).add_argument("folder")
+    add("ingest-batches", _ingest_batches, warehouse).add_argument("folder")
     add("load", _load, warehouse)
     backup = add("backup", _backup, warehouse, store, target)
     backup.add_argument("--type", choices=["full", "differential", "test"], default="full")

@@ -11,40 +11,50 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tidyvault.session import shuffle_partitions
 from tidyvault.sources.parquet import known_size
 
 SLICE = "_slice"
+
+# A table gets a few slices per shuffle task, unless that would make them needlessly small.
 SLICES_PER_TASK = 4
+MIN_SLICES = 32
 MAX_SLICES = 32_768
+MIN_SLICE_ROWS = 10_000
 SAMPLE_ROWS_PER_SLICE = 32
 
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_JSON_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Slices:
-    """Cut points in the order of ``keys`` and then ``order``, ascending with nulls first."""
+    """Cut points in the order of ``keys`` and then ``order``, ascending with nulls first.
+
+    The cuts are kept as JSON, so values of any type return to Spark exactly as they left it.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Column
-    cut_count: int
+    cuts: Sequence[str]
+    cut_type: StructType
     cut_key_hashes: Sequence[int]
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of cut points at or before each row.
 
-        The binary search is unrolled into one projection per step, which Spark compiles into
-        the surrounding stage.
+        A binary search settles one bit of that number per step. Each step is a projection that
+        holds only the cuts it can reach, and Spark compiles them all into the surrounding stage.
         """
-        position, found = _position(self.keys, self.order), F.col(SLICE)
-        df = df.withColumn(SLICE, F.lit(0))
-        for power in reversed(range(max(self.cut_count, 1).bit_length())):
-            passed = F.get(self.cuts, found + (2**power - 1)) <= position
-            df = df.withColumn(SLICE, F.when(passed, found + 2**power).otherwise(found))
+        position, bits = _position(self.keys, self.order), F.lit(0)
+        for level in reversed(range(max(len(self.cuts), 1).bit_length())):
+            reachable = self._literal(self.cuts[2**level - 1 :: 2 ** (level + 1)])
+            next_bit = F.when(F.get(reachable, bits) <= position, 1).otherwise(0)
+            df, bits = df.withColumn(SLICE, bits * 2 + next_bit), F.col(SLICE)
         return df
 
     def holds(self, number: int) -> Column:
@@ -52,9 +62,9 @@ class Slices:
         position = _position(self.keys, self.order)
 
         def passed(cut: int) -> Column:
-            if not 0 <= cut < self.cut_count:
+            if not 0 <= cut < len(self.cuts):
                 return F.lit(cut < 0)
-            return position.isNotNull() & (position >= F.get(self.cuts, cut))
+            return position.isNotNull() & (position >= self._literal([self.cuts[cut]])[0])
 
         return passed(number - 1) & ~passed(number)
 
@@ -62,34 +72,41 @@ class Slices:
         """Whether a row's key can lie in several slices: only a key that is on a cut point can."""
         return _key_hash([F.col(key) for key in self.keys]).isin(*self.cut_key_hashes)
 
+    def _literal(self, cuts: Sequence[str]) -> Column:
+        text = F.lit(f"[{','.join(cuts)}]")
+        return F.from_json(text, ArrayType(self.cut_type), _JSON_OPTIONS)["at"]
+
 
 def plan_slices(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None
 ) -> Slices:
-    """Choose up to ``count`` slices, by default a few per shuffle task.
+    """Choose ``count`` slices, or as many as suit the table and the session.
 
     The cut points come from a sample whose size depends on ``count`` and not on the table. The
     sample decides only how evenly work is spread, never a result.
     """
-    count = min(count or SLICES_PER_TASK * shuffle_partitions(df.sparkSession), MAX_SLICES)
-    fraction = min(1.0, count * SAMPLE_ROWS_PER_SLICE / (known_size(df) or df.count() or 1))
-    sample = df.sample(fraction, seed=0).select(_position(keys, order).alias("position"))
+    rows = known_size(df) or df.count() or 1
+    if count is None:
+        per_session = SLICES_PER_TASK * shuffle_partitions(df.sparkSession)
+        count = max(MIN_SLICES, min(per_session, rows // MIN_SLICE_ROWS, MAX_SLICES))
+    fraction = min(1.0, count * SAMPLE_ROWS_PER_SLICE / rows)
+    sample = df.sample(fraction, seed=0).select(_position(keys, order).alias("at"))
 
     ranked, cuts = F.col("ranked"), F.col("cuts")
     evenly_spaced = F.transform(
         F.sequence(F.lit(1), F.lit(count)),
         lambda n: F.get(ranked, (n / count * F.size(ranked)).cast("int")),
     )
-    key_hashes = F.transform(cuts, lambda cut: _key_hash([cut[key] for key in keys]))
-    cuts_json, cut_count, cut_key_hashes = (
-        sample.agg(F.sort_array(F.collect_list("position")).alias("ranked"))
+    cut_texts, cut_key_hashes = (
+        sample.agg(F.sort_array(F.collect_list("at")).alias("ranked"))
         .select(F.array_compact(evenly_spaced).alias("cuts"))
-        .select(F.to_json(cuts, _JSON_OPTIONS), F.size(cuts), F.array_distinct(key_hashes))
+        .select(
+            F.transform(cuts, lambda cut: F.to_json(F.struct(cut.alias("at")), _JSON_OPTIONS)),
+            F.array_distinct(F.transform(cuts, lambda cut: _key_hash([cut[k] for k in keys]))),
+        )
         .first()
     )
-    cuts_type = ArrayType(sample.schema["position"].dataType)
-    literal = F.sort_array(F.from_json(F.lit(cuts_json), cuts_type, _JSON_OPTIONS))
-    return Slices(keys, order, literal, cut_count, cut_key_hashes)
+    return Slices(keys, order, cut_texts, sample.schema, cut_key_hashes)
 
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> Column:

@@ -84,10 +84,11 @@ def back_up(
 
     report(codes.STARTED, "backup started", started_at)
     try:
+        target = SharedPath(store.spark, path).qualified()
         if backup_type == codes.DIFFERENTIAL:
-            backup = _store_changes(store, log_id, store.last_full(database), tables, path)
+            backup = _store_changes(store, log_id, store.last_full(database), tables, target)
         else:
-            backup = _store_copies(store, log_id, tables, path)
+            backup = _store_copies(store, log_id, tables, target)
         on_phase("copied")
         finished_at = store.clock()
         if backup_type != codes.TEST:

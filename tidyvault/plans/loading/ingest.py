@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tidyvault.functions.text import names_where
 from tidyvault.operators.joins import salted_join
 from tidyvault.plans.loading.warehouse import Warehouse
-from tidyvault.sources.csv_files import read_csv_files
+from tidyvault.sources.csv_files import parse_lines
 from tidyvault.sources.parquet import STORAGE_ORDER, with_storage_order
 from tidyvault.sources.schemas import CUSTOMER_FIELDS
 from tidyvault.sources.scratch import materialize, scratch_scope
 from tidyvault.sources.tables import Written
+from tidyvault.sources.versions import Increment
 
 DELIVERY_KEY = ("batch_id", "row_no")
 
@@ -22,7 +23,9 @@ def delivered_once(batches: DataFrame) -> DataFrame:
     return batches.distinct()
 
 
-def ingest_batches(warehouse: Warehouse, batches: DataFrame) -> tuple[Written, Written]:
+def ingest_batches(
+    warehouse: Warehouse, batches: DataFrame, once: Increment | None = None
+) -> tuple[Written, Written]:
     """Append delivered batches to the raw table; return the rows added and the batches refused.
 
     A batch is one insert: if any of its values is too wide, none of it is taken and it is
@@ -34,25 +37,32 @@ def ingest_batches(warehouse: Warehouse, batches: DataFrame) -> tuple[Written, W
     refused = warehouse.refused_batches.append(
         records.where(limits.too_wide())
         .groupBy("batch_id")
-        .agg(names_where(culprits).alias("too_wide_columns"))
+        .agg(names_where(culprits).alias("too_wide_columns")),
+        once=once,
     )
     if refused.row_count:
         refused_ids = refused.rows.select("batch_id")
         records = salted_join(records, refused_ids, ["batch_id"], ["row_no"], "left_anti")
     with scratch_scope():
-        added = warehouse.raw.append(materialize(delivered_once(records)), id_order=DELIVERY_KEY)
-    return added, refused
+        taken = materialize(delivered_once(records))
+        return warehouse.raw.append(taken, id_order=DELIVERY_KEY, once=once), refused
 
 
-def land_csv_files(warehouse: Warehouse, folder: str) -> tuple[Written, Written]:
-    """Split the CSV files below ``folder`` into ``file_records`` and quarantined ``bad_lines``."""
-    records, bad_lines = read_csv_files(warehouse.spark, folder, CUSTOMER_FIELDS)
-    return warehouse.file_records.append(records), warehouse.bad_lines.append(bad_lines)
+def land_csv_lines(
+    warehouse: Warehouse, lines: DataFrame, once: Increment | None = None
+) -> tuple[Written, Written]:
+    """Store the lines of CSV files as raw ``file_records`` and quarantined ``bad_lines``."""
+    records, bad_lines = parse_lines(lines, CUSTOMER_FIELDS)
+    landed = warehouse.file_records.append(records, once=once)
+    return landed, warehouse.bad_lines.append(bad_lines, once=once)
 
 
-def ingest_csv_files(warehouse: Warehouse, folder: str) -> tuple[Written, Written]:
-    """Land CSV files and append their records to the raw table; return those and the bad lines."""
-    records, bad_lines = land_csv_files(warehouse, folder)
-    if records.row_count:
-        records = warehouse.raw.append(with_storage_order(records.rows), id_order=STORAGE_ORDER)
-    return records, bad_lines
+def ingest_csv_lines(warehouse: Warehouse, lines: DataFrame, once: Increment | None = None) -> None:
+    """Land the lines of CSV files and append their records to the raw table.
+
+    A record that is too wide for the raw table goes no further than ``file_records``.
+    """
+    landed, _ = land_csv_lines(warehouse, lines, once)
+    if landed.row_count:
+        fitting = with_storage_order(landed.rows).where(~warehouse.raw.spec.constraints.too_wide())
+        warehouse.raw.append(fitting, id_order=STORAGE_ORDER, once=once)

@@ -89,13 +89,14 @@ def as_rejects(judged: DataFrame) -> DataFrame:
 
 def _refresh_staging(warehouse: Warehouse, log: StepLog) -> None:
     """Replace the staging table. If a value is too wide, it and the rejects stay as they were."""
-    left_over = warehouse.staging.count()
+    began, left_over = warehouse.clock(), warehouse.staging.count()
     written = warehouse.staging.replace(
         staging_rows(warehouse.raw.read(), warehouse.standards),
         measures={"prefixed": F.count_if("phone_prefixed")},
     )
-    log.add(steps.CLEAR_STAGING, left_over)
-    log.add(steps.CLEAR_REJECT, warehouse.rejects.clear())
+    # Clearing takes no time, so these two are dated before the write, whose time is staging's.
+    log.add(steps.CLEAR_STAGING, left_over, at=began)
+    log.add(steps.CLEAR_REJECT, warehouse.rejects.clear(), at=began)
     log.add(steps.LOAD_STAGING, written.row_count)
     log.add(steps.PREFIX_PHONE, written.measures["prefixed"])
     log.add(steps.VALIDATE, written.row_count)

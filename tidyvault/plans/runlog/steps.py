@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from typing import Any
 
 from tidyvault.sources.schemas import STEP_DESCRIPTION_WIDTH
@@ -44,14 +45,20 @@ class StepLog:
         self._table = table
         self._pending: list[dict[str, Any]] = []
 
-    def add(self, step: str, row_count: int = 0, description: str | None = None) -> StepLog:
+    def add(
+        self,
+        step: str,
+        row_count: int = 0,
+        description: str | None = None,
+        at: datetime | None = None,
+    ) -> StepLog:
         """Note a step. The description is cut to fit, so that logging an error cannot fail."""
         self._pending.append(
             {
                 "step": step,
                 "description": (description or DESCRIPTIONS[step])[:STEP_DESCRIPTION_WIDTH],
                 "row_count": row_count,
-                "created_at": self._table.clock(),
+                "created_at": at or self._table.clock(),
             }
         )
         return self

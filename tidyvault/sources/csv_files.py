@@ -4,24 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tidyvault.functions.csv_lines import field_value, has_fields, split_line
 
 
-def read_csv_files(
-    spark: SparkSession, folder: str, fields: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The records of the UTF-8 files below ``folder``, all fields as text, and each ``bad_line``.
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Every ``line`` of the UTF-8 files below ``folder``, with its ``file_path``.
 
-    Empty lines and header lines, wherever they stand, are skipped. In both frames ``file_path``
-    says where a line came from, and ``file_id`` is the number of a ``file_id=<n>`` folder in that
-    path, if there is one. Records never span lines, so a large file is split among many tasks.
+    Records never span lines, so a large file is split among many tasks.
     """
-    line, path = F.col("value"), F.col("_metadata.file_path")
-    origin = (_file_id(path).alias("file_id"), path.alias("file_path"))
-    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    text = reader.option("recursiveFileLookup", "true").text(folder)
+    return text.select(F.col("value").alias("line"), "_metadata.file_path")
+
+
+def parse_lines(lines: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The records among the lines, all fields as text, and each ``bad_line``.
+
+    Empty lines and header lines, wherever they stand, are skipped. Both frames keep the
+    ``file_path``, and as ``file_id`` the number of a ``file_id=<n>`` folder in it, if any.
+    """
+    line = F.col("line")
+    origin = (_file_id(F.col("file_path")).alias("file_id"), "file_path")
     lines = lines.where(~line.isin("", ",".join(fields)))
     is_record = has_fields(line, len(fields))
 

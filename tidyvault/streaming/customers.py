@@ -10,7 +10,6 @@ from tidyvault.functions.times import hour_start
 from tidyvault.operators.keys import new_keys_only
 from tidyvault.operators.validation import REASON, route_rows
 from tidyvault.plans.loading.clean import clean_append
-from tidyvault.plans.loading.ingest import DELIVERY_KEY, delivered_once
 from tidyvault.plans.loading.load import as_rejects
 from tidyvault.plans.loading.warehouse import Warehouse
 from tidyvault.plans.staging.rules import judge_duplicates, judge_fields, unusable_field_counts
@@ -23,20 +22,6 @@ from tidyvault.sources.versions import Increment
 from tidyvault.streaming.runner import for_each_increment
 
 
-def land_deliveries(deliveries: DataFrame, landed: StoredTable) -> DataStreamWriter:
-    """Store each delivered row once and untouched, however late or often it comes."""
-
-    def land(rows: DataFrame, increment: Increment) -> None:
-        arrived = materialize(delivered_once(rows))
-        # Batch ids mostly rise with time, so their range lets the scan skip the older files.
-        low, high = arrived.agg(F.min("batch_id"), F.max("batch_id")).first()
-        in_range = F.col("batch_id").between(F.lit(low), F.lit(high))
-        known = landed.read_for(arrived, DELIVERY_KEY).where(in_range)
-        landed.append(new_keys_only(arrived, known, DELIVERY_KEY), once=increment)
-
-    return for_each_increment(deliveries, land)
-
-
 def load_customers(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Load customers as if a load ran after every record. Records must arrive in id order.
 
@@ -52,10 +37,9 @@ def load_customers(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter
             .agg(F.min_by(F.struct(*judged.drop("email").columns), "raw_id").alias("first"))
             .select("email", "first.*")
         )
-        candidates = materialize(
-            new_keys_only(firsts, blocked.read_for(firsts, ["email"]), "email")
-        )
-        clean_append(warehouse, route_rows(candidates, valid=True), once=increment)
+        seen_invalid = blocked.read_for(firsts, ["email"])
+        candidates = materialize(new_keys_only(firsts, seen_invalid, "email"))
+        clean_append(warehouse, materialize(route_rows(candidates, valid=True)), once=increment)
         blocked.append(route_rows(candidates, valid=False), once=increment)
 
     return for_each_increment(judge_fields(stage(records, warehouse.standards)), load)

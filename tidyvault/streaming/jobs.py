@@ -3,60 +3,79 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from hashlib import sha256
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidyvault.plans.loading.warehouse import Warehouse
 from tidyvault.sources import schemas
+from tidyvault.sources.csv_files import read_lines
+from tidyvault.sources.files import SharedPath
 from tidyvault.sources.revisions import RevisedTable
-from tidyvault.streaming import backups, customers
+from tidyvault.streaming import backups, customers, intake
+from tidyvault.streaming.runner import inbox_reader, read_inbox, run_stream
 
 
 class NamedStream(NamedTuple):
-    """The rows that a job expects in its inbox, and how to start it on a warehouse."""
+    """How a job reads its inbox, and what it does with the rows in a warehouse."""
 
-    source: schemas.TableSpec
-    writer: Callable[[DataFrame, Warehouse], DataStreamWriter]
+    read: Callable[[SparkSession, str], DataFrame]
+    write: Callable[[DataFrame, Warehouse], DataStreamWriter]
 
 
 def _revised(warehouse: Warehouse, spec: schemas.TableSpec, key: str) -> RevisedTable:
     return RevisedTable(warehouse.spark, f"{warehouse.root}/{spec.name}", spec, key)
 
 
+def _csv_lines(spark: SparkSession, inbox: str) -> DataFrame:
+    return read_lines(inbox_reader(spark), inbox)
+
+
+_batches = partial(read_inbox, spec=schemas.CUSTOMER_BATCHES)
+_records = partial(read_inbox, spec=schemas.RAW_CUSTOMERS)
+_events = partial(read_inbox, spec=schemas.BACKUP_EVENTS)
+
 STREAMS = {
-    "raw-ingest": NamedStream(
-        schemas.CUSTOMER_BATCHES,
-        lambda rows, w: customers.land_deliveries(rows, w.table(schemas.CUSTOMER_BATCHES)),
-    ),
-    "customer-load": NamedStream(schemas.RAW_CUSTOMERS, customers.load_customers),
+    "ingest-csv": NamedStream(_csv_lines, intake.ingest_files),
+    "ingest-batches": NamedStream(_batches, intake.ingest_deliveries),
+    "customer-load": NamedStream(_records, customers.load_customers),
     "customer-routing": NamedStream(
-        schemas.RAW_CUSTOMERS,
+        _records,
         lambda rows, w: customers.route_records(
             rows, w.table(schemas.ACCEPTED_CUSTOMERS), w.table(schemas.QUARANTINED_CUSTOMERS)
         ),
     ),
     "customer-verdicts": NamedStream(
-        schemas.RAW_CUSTOMERS,
+        _records,
         lambda rows, w: customers.keep_verdicts(
             rows, _revised(w, schemas.CUSTOMER_VERDICTS, "raw_id")
         ),
     ),
     "hourly-quality": NamedStream(
-        schemas.RAW_CUSTOMERS,
+        _records,
         lambda rows, w: customers.count_hourly_quality(rows, w.table(schemas.HOURLY_QUALITY)),
     ),
     "backup-log": NamedStream(
-        schemas.BACKUP_EVENTS,
+        _events,
         lambda rows, w: backups.keep_backup_log(rows, _revised(w, schemas.BACKUP_LOG, "log_id")),
     ),
     "failure-alerts": NamedStream(
-        schemas.BACKUP_EVENTS,
-        lambda rows, w: backups.alert_on_failures(rows, w.table(schemas.TRACKED_ALERTS)),
+        _events, lambda rows, w: backups.alert_on_failures(rows, w.table(schemas.TRACKED_ALERTS))
     ),
     "stalled-backups": NamedStream(
-        schemas.BACKUP_EVENTS,
-        lambda rows, w: backups.StallWatch(w.spark, f"{w.root}/stall_watch").watch(rows),
+        _events, lambda rows, w: backups.StallWatch(w.spark, f"{w.root}/stall_watch").watch(rows)
     ),
 }
+
+
+def run_named_stream(name: str, warehouse: Warehouse, inbox: str, every: str | None = None) -> None:
+    """Run a job over the files in ``inbox`` that it has not taken yet.
+
+    The warehouse keeps one checkpoint per job and inbox.
+    """
+    job, inbox = STREAMS[name], SharedPath(warehouse.spark, inbox).qualified()
+    checkpoint = f"{warehouse.root}/checkpoints/{name}-{sha256(inbox.encode()).hexdigest()[:16]}"
+    run_stream(job.write(job.read(warehouse.spark, inbox), warehouse), checkpoint, every)

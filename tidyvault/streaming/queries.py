@@ -12,7 +12,7 @@ from tidyvault.sources.parquet import read_table
 from tidyvault.sources.revisions import RevisedTable
 from tidyvault.sources.scratch import scratch_folder
 from tidyvault.sources.tables import scratch_table
-from tidyvault.streaming import backups, customers
+from tidyvault.streaming import backups, customers, intake
 from tidyvault.streaming.runner import StreamJob, replay
 
 
@@ -20,7 +20,7 @@ def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered batches as landed by the stream, each row exactly once."""
     spec = schemas.CUSTOMER_BATCHES
     landed = scratch_table(spark, spec)
-    replay(read_table(spark, data_dir, spec), spec, lambda s: customers.land_deliveries(s, landed))
+    replay(read_table(spark, data_dir, spec), spec, lambda s: intake.land_deliveries(s, landed))
     return landed.read()
 
 

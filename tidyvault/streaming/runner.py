@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tidyvault.operators.slicing import plan_slices
 from tidyvault.sources.parquet import STORAGE_ORDER, with_storage_order
@@ -19,10 +19,14 @@ MAX_INCREMENT_BYTES = 64 * 1024**3
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 
+def inbox_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that takes a backlog in bounded increments."""
+    return spark.readStream.option("maxBytesPerTrigger", MAX_INCREMENT_BYTES)
+
+
 def read_inbox(spark: SparkSession, inbox: str, spec: TableSpec) -> DataFrame:
-    """The Parquet files that arrive in ``inbox``. A backlog is taken in bounded increments."""
-    reader = spark.readStream.schema(spec.schema).option("maxBytesPerTrigger", MAX_INCREMENT_BYTES)
-    return reader.parquet(inbox)
+    """The rows of the Parquet files that arrive in ``inbox``."""
+    return inbox_reader(spark).schema(spec.schema).parquet(inbox)
 
 
 def for_each_increment(
