@@ -13,10 +13,12 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # One test loses shuffle output far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
         # A zone with daylight saving time, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,4]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

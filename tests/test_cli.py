@@ -33,6 +33,8 @@ def test_from_delivery_to_restore(spark, tmp_path, capsys):
     assert "DIFFERENTIAL backup failed" in capsys.readouterr().out
     assert run("update-alerts", *store) == 0
     assert capsys.readouterr().out == "0 raised, 0 still active\n"
+    assert run("unused", *warehouse) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 2
 
 
 def test_a_stream_resumes_where_it_stopped(spark, tmp_path):

@@ -91,6 +91,7 @@ def test_changed_share_is_close_to_the_true_share(spark, data_dir):
 def test_changed_share_beyond_the_size_of_the_sketch(spark):
     base = spark.range(300_000)
     assert rows(estimate_change(base, base.union(base).repartition(3))) == [(600_000, 0.0)]
+    assert rows(estimate_change(base, spark.range(0))) == [(0, 1.0)]
     [(_, share)] = rows(estimate_change(base, spark.range(100_000, 400_000)))
     assert abs(share - 0.5) <= 0.015
 

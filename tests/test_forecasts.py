@@ -1,3 +1,4 @@
+from datetime import timedelta
 from statistics import median
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import area_under_roc
 from tests.comparing import run_sql
-from tests.frames import rows
+from tests.frames import frame, rows
 from tidyvault.plans.monitoring import forecasts, queries
 from tidyvault.sources.parquet import read_table
 from tidyvault.sources.schemas import BACKUP_LOG
@@ -64,3 +65,14 @@ def test_predicted_durations_beat_the_overall_median(spark, sample_data):
     forecast = rows(queries.backup_duration_forecast(spark, sample_data))
     error = median(abs(took - guess) for _, took, guess, _ in forecast)
     assert error <= 0.4 * median(abs(took - usual) for _, took, *_ in forecast)
+
+
+def test_a_single_earlier_backup_is_enough_to_score_a_new_database(spark):
+    def backup(log_id, database, day):
+        start = CUT + timedelta(days=day)
+        finish = start + timedelta(minutes=1)
+        return log_id, database, "FULL", "/x", "SUCCEEDED", None, start, finish
+
+    log = frame(spark, BACKUP_LOG, [backup(1, "old", -1), backup(2, "new", 1)])
+    assert rows(forecasts.duration_forecast(log, CUT)) == [(2, 60, pytest.approx(60), False)]
+    assert rows(forecasts.failure_risk(log, CUT)) == [(2, 0)]

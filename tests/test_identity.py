@@ -93,6 +93,13 @@ def test_pair_scores_agree_with_held_out_verdicts_and_ignore_order(spark, sample
     assert_same_rows(rows(matcher.score_newer_pairs(mirrored, staged, CUT)), scored)
 
 
+def test_a_value_is_a_stand_in_only_if_many_people_give_it(spark):
+    regular = [record(n, birth_date="1985-03-14") for n in range(30)]
+    crowd = [record(n, first_name="E" * n, birth_date="1900-01-01") for n in range(30, 45)]
+    profiles = matcher.match_profiles(stage(raw_frame(spark, regular + crowd)))
+    assert sorted(rows(profiles.dropna(subset="birth_date"), "raw_id")) == [(n,) for n in range(30)]
+
+
 def test_entities_agree_with_held_out_verdicts(spark, sample_data):
     profiles = matcher.match_profiles(stage(read_table(spark, sample_data, RAW_CUSTOMERS)))
     earlier = read_table(spark, sample_data, REVIEWED_PAIRS).where(f"queued_at < '{CUT}'")

@@ -40,7 +40,8 @@ def skewed(spark):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_scan_equals_plain_windows(skewed, keys):
     value = F.col("value")
-    measures = [ordered.total(value), ordered.smallest(value), ordered.nearest(value)]
+    kinds = (ordered.total, ordered.smallest, ordered.largest, ordered.nearest)
+    measures = [kind(value) for kind in kinds]
     scanned = ordered.scan(
         skewed,
         keys,
@@ -55,6 +56,7 @@ def test_scan_equals_plain_windows(skewed, keys):
         plain += [
             F.zeroifnull(F.sum(value).over(passed)),
             F.min(value).over(passed),
+            F.max(value).over(passed),
             F.last(value, ignorenulls=True).over(passed),
         ]
     assert sorted(rows(scanned)) == sorted(rows(skewed.select("*", *plain)))

@@ -88,6 +88,16 @@ def test_a_frame_keeps_its_version_and_can_replace_its_own_table(table, things):
     assert sorted(values(table.read(), "name")) == ["A", "B"]
 
 
+def test_unused_folders_are_the_replaced_and_the_refused_ones(table, things):
+    table.append(things((1, "a")))
+    with pytest.raises(ConstraintViolation):
+        table.append(things((2, "a")))
+    assert table.unused_folders() == []
+    table.replace(things((3, "b")))
+    [current] = table.version().folders
+    assert [folder.endswith(current) for folder in table.unused_folders()] == [False, False]
+
+
 def test_small_folders_are_merged_and_large_ones_left_alone(table, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
     table.record([{"name": name} for name in "abcdef"])

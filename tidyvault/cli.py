@@ -125,6 +125,14 @@ def _report(args: Arguments) -> None:
     _emit((SUMMARIES | LISTINGS)[args.name](_warehouse(args), _store(args)), args)
 
 
+def _unused(args: Arguments) -> None:
+    """List the folders that the warehouse's tables no longer use. Nothing is deleted."""
+    warehouse = _warehouse(args)
+    for table in (warehouse.staging, warehouse.rejects, *lasting_tables(warehouse).values()):
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _stream(args: Arguments) -> None:
     """Run a streaming job over the files that arrive in an inbox folder."""
     run_named_stream(args.name, _warehouse(args, may_be_new=True), args.inbox, args.every)
@@ -230,6 +238,7 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--full", action="store_true", help="take a full backup in any case")
     report = add("report", _report, warehouse, store, output)
     report.add_argument("name", choices=[*SUMMARIES, *LISTINGS])
+    add("unused", _unused, warehouse)
     stream = add("stream", _stream, warehouse)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")

@@ -48,6 +48,11 @@ def smallest(value: Column) -> Measure:
     return Measure(value, F.min, F.least)
 
 
+def largest(value: Column) -> Measure:
+    """The greatest ``value``."""
+    return Measure(value, F.max, F.greatest)
+
+
 def nearest(value: Column) -> Measure:
     """The closest ``value`` that is not null. On a struct this is ``lag`` or ``lead``."""
     return Measure(value, lambda c: F.last(c, ignorenulls=True), F.coalesce, depends_on_order=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from tidyvault.sources.schemas import (
     ETL_LOG,
     RAW_CUSTOMERS,
 )
-from tidyvault.sources.scratch import scratch_folder
+from tidyvault.sources.scratch import checkpoint_root, scratch_folder
 
 BACKUP_TIME = datetime(2024, 4, 1, 23)
 MARCH = datetime(2024, 3, 1)
@@ -41,9 +42,13 @@ def customer_state(spark: SparkSession, data_dir: str, state_no: int) -> DataFra
 
 
 def full_backup(spark: SparkSession, data_dir: str, now: datetime = BACKUP_TIME) -> DataFrame:
-    """Take a full backup of the customer database; one row per table, from the stored records."""
+    """Take a full backup of the customer database; one row per table, from the stored records.
+
+    The result says where the copies lie, so they are kept when the application ends.
+    """
     specs = (RAW_CUSTOMERS, CLEAN_CUSTOMERS, CUSTOMER_STATES, ETL_LOG)
-    store = BackupStore(spark, scratch_folder(spark), clock_starting_at(now))
+    root = f"{checkpoint_root(spark)}/tidyvault-backup-{uuid4().hex}"
+    store = BackupStore(spark, root, clock_starting_at(now))
     _take(store, FULL, {spec.name: read_table(spark, data_dir, spec) for spec in specs})
     return (
         store.copies()

@@ -29,9 +29,10 @@ OUTCOMES = (SAME, NEAR, DIFFERENT)
 # The most edits by which two values of a field are still near each other.
 NEAR_EDITS = {"first_name": 2, "last_name": 2, "email": 2, "phone": 1, "birth_date": 1, "city": 2}
 
-# An email, phone or birth date on this share of all records, and on this many, is a stand-in.
+# An email, phone or birth date is a stand-in if it is on this share of all records and comes with
+# this many first names. A customer who merely returns very often keeps their own.
 STAND_IN_SHARE = 0.005
-STAND_IN_MIN_ROWS = 10
+STAND_IN_NAMES = 10
 
 SUBSCRIBER_DIGITS = 10
 
@@ -58,12 +59,7 @@ def match_profiles(staged: DataFrame) -> DataFrame:
         )
     )
     fields = {name: F.col(name) for name in ("email", "phone", "birth_date")}
-    stand_ins = (
-        frequent_values(profiles, fields, STAND_IN_SHARE)
-        .where(F.col("count_estimate") >= STAND_IN_MIN_ROWS)
-        .agg(F.collect_list("field_value"))
-        .first()[0]
-    )
+    stand_ins = _stand_ins(profiles, fields)
     return profiles.withColumns({name: F.when(~c.isin(stand_ins), c) for name, c in fields.items()})
 
 
@@ -121,6 +117,19 @@ def score_newer_pairs(pairs: DataFrame, staged: DataFrame, cut: datetime) -> Dat
     return score_pairs(compared.where(~is_earlier), train_matcher(compared.where(is_earlier)))
 
 
+def _stand_ins(profiles: DataFrame, fields: Mapping[str, Column]) -> list[str]:
+    """There are at most ``1 / STAND_IN_SHARE`` of them per field."""
+    frequent = frequent_values(profiles, fields, STAND_IN_SHARE).select("field_value")
+    shared = (
+        profiles.select("first_name", F.explode(F.array(*fields.values())).alias("field_value"))
+        .join(F.broadcast(frequent), "field_value", "left_semi")
+        .groupBy("field_value")
+        .agg(F.count_distinct("first_name").alias("names"))
+        .where(F.col("names") >= STAND_IN_NAMES)
+    )
+    return [row.field_value for row in shared.collect()]
+
+
 def _features() -> Mapping[str, Column]:
     return {
         feature_name(field, outcome): F.col(field) == outcome

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyvault.functions.text import names_where
-from tidyvault.operators.joins import salted_join
+from tidyvault.operators.joins import hot_keys, salted_join
 from tidyvault.plans.loading.warehouse import Warehouse
 from tidyvault.sources.csv_files import parse_lines
 from tidyvault.sources.parquet import STORAGE_ORDER, with_storage_order
@@ -40,12 +40,13 @@ def ingest_batches(
         .agg(names_where(culprits).alias("too_wide_columns")),
         once=once,
     )
+    taken = delivered_once(records)
     if refused.row_count:
-        refused_ids = refused.rows.select("batch_id")
-        records = salted_join(records, refused_ids, ["batch_id"], ["row_no"], "left_anti")
+        refused_ids, large = refused.rows.select("batch_id"), hot_keys(records, ["batch_id"])
+        taken = salted_join(taken, refused_ids, ["batch_id"], ["row_no"], "left_anti", large)
     with scratch_scope():
-        taken = materialize(delivered_once(records))
-        return warehouse.raw.append(taken, id_order=DELIVERY_KEY, once=once), refused
+        added = warehouse.raw.append(materialize(taken), id_order=DELIVERY_KEY, once=once)
+    return added, refused
 
 
 def land_csv_lines(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +15,6 @@ from tidyvault.sources.parquet import table_path
 from tidyvault.sources.scratch import scratch_folder
 from tidyvault.sources.tables import StoredTable
 
-RAW_VIEW = "raw_customers_view"
-
 
 class Warehouse:
     """The customer tables under one folder.
@@ -51,8 +51,14 @@ class Warehouse:
         spec = spec if self.check_widths else spec.without_widths()
         return StoredTable(self.spark, f"{self.root}/{spec.name}", spec, self.clock)
 
-    def raw_view(self, name: str = RAW_VIEW) -> DataFrame:
-        """Offer the raw table, as it is now, to SQL under ``name``, and return that view."""
+    def raw_view(self, name: str | None = None) -> DataFrame:
+        """Offer the raw table, as it is now, to SQL under ``name``, and return that view.
+
+        The default is ``<warehouse folder>_raw_customers``, so that warehouses do not clash.
+        """
+        name = name or re.sub(
+            r"[^0-9A-Za-z]", "_", f"{PurePosixPath(self.root).name}_raw_customers"
+        )
         self.raw.read().createOrReplaceTempView(name)
         return self.spark.table(name)
 

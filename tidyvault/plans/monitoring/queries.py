@@ -117,6 +117,11 @@ def raw_backup_lag(
     return schedule.protection_lag(raw, _log(spark, data_dir), database)
 
 
+def worst_data_loss_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most work that a crash at the worst moment would have cost each database."""
+    return schedule.loss_windows(_log(spark, data_dir))
+
+
 def backup_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive failures grouped into incidents, with the backup that ended each."""
     return timeline.failure_streaks(_log(spark, data_dir))

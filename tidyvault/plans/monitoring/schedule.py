@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidyvault.functions.times import moment, seconds_between
 from tidyvault.operators.joins import salted_join
-from tidyvault.operators.ordered import as_of_join, smallest
+from tidyvault.operators.ordered import as_of_join, largest, scan, smallest
 from tidyvault.plans.monitoring.codes import (
     DIFFERENTIAL,
     FAILED,
@@ -95,15 +95,9 @@ def protection_lag(raw: DataFrame, log: DataFrame, database: str) -> DataFrame:
     A backup holds the records that arrived before it started. Backups may overlap, so what counts
     is the earliest finish among all later starts, not the finish of the next start.
     """
-    usable = log.where(
-        (F.col("database_name") == database)
-        & has_status(SUCCEEDED)
-        & has_type(FULL, DIFFERENTIAL)
-        & (F.col("finished_at") >= F.col("started_at"))
-    )
     protected = as_of_join(
         raw.select("created_at", "raw_id").dropna(subset="created_at"),
-        usable,
+        _restorable(log).where(F.col("database_name") == database),
         [],
         row_order=("created_at", "raw_id"),
         history_order=("started_at", "log_id"),
@@ -117,3 +111,31 @@ def protection_lag(raw: DataFrame, log: DataFrame, database: str) -> DataFrame:
         F.avg(lag).alias("mean_lag_seconds"),
         F.max(lag).alias("max_lag_seconds"),
     )
+
+
+def loss_windows(log: DataFrame, tolerated: timedelta = timedelta(hours=26)) -> DataFrame:
+    """Per database, the most work that a crash could have lost, and how often that was too much.
+
+    The loss peaks just before a backup finishes. It then reaches back to the latest start among
+    the backups that had finished. The default tolerance is a day plus the time to take a backup.
+    """
+    backups = scan(
+        _restorable(log),
+        ["database_name"],
+        ["finished_at", "log_id"],
+        before={"safe_until": largest(F.col("started_at"))},
+    )
+    loss = seconds_between(F.col("safe_until"), F.col("finished_at"))
+    worst_first = F.when(loss.isNotNull(), F.struct(-loss, "finished_at"))
+    return backups.groupBy("database_name").agg(
+        F.count("*").alias("backup_count"),
+        F.max(loss).alias("worst_loss_seconds"),
+        F.min_by("finished_at", worst_first).alias("worst_until"),
+        F.count_if(loss > tolerated.total_seconds()).alias("breach_count"),
+    )
+
+
+def _restorable(log: DataFrame) -> DataFrame:
+    """The successful real backups whose times make sense."""
+    is_timed = F.col("finished_at") >= F.col("started_at")
+    return log.where(has_status(SUCCEEDED) & has_type(FULL, DIFFERENTIAL) & is_timed)

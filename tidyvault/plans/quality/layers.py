@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyvault.operators.joins import salted_join
-from tidyvault.operators.keys import new_keys_only
+from tidyvault.operators.keys import DUPLICATE, new_keys_only
 from tidyvault.operators.tallies import stack, tally
-from tidyvault.operators.validation import REASON
+from tidyvault.operators.validation import REASON, first_failure
 from tidyvault.plans.loading.warehouse import Warehouse
 from tidyvault.plans.staging import rules
 from tidyvault.sources.schemas import CUSTOMER_FIELDS
@@ -102,18 +102,24 @@ def field_problems(staged: DataFrame) -> DataFrame:
 
 def reconcile(staged: DataFrame, clean: DataFrame) -> DataFrame:
     """What a load does with each raw record: REJECTED, SKIPPED_KNOWN or LOADED."""
-    known = clean.groupBy("email").agg(F.min("customer_id").alias("known_customer_id"))
-    matches = salted_join(staged.select("raw_id", "email"), known, ["email"], ["raw_id"])
+    notable_emails = (
+        staged.select("email", "raw_id")
+        .unionByName(clean.select("email", "customer_id"), allowMissingColumns=True)
+        .groupBy("email")
+        .agg(
+            (F.count("raw_id") > 1).alias(DUPLICATE),
+            F.min("customer_id").alias("known_customer_id"),
+        )
+        .where(F.col(DUPLICATE) | F.col("known_customer_id").isNotNull())
+    )
+    records = salted_join(rules.judge_fields(staged), notable_emails, ["email"], ["raw_id"], "left")
     outcome = (
         F.when(F.col(REASON).isNotNull(), "REJECTED")
         .when(F.col("known_customer_id").isNotNull(), "SKIPPED_KNOWN")
         .otherwise("LOADED")
     )
-    return (
-        rules.judge(staged)
-        .join(matches.drop("email"), "raw_id", "left")
-        .select("raw_id", outcome.alias("outcome"), REASON, "known_customer_id")
-    )
+    judged = first_failure(records, [rules.duplicate_rule()])
+    return judged.select("raw_id", outcome.alias("outcome"), REASON, "known_customer_id")
 
 
 def _largest_first(df: DataFrame, key: str, count_name: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyvault.plans.quality import junk, layers, profiles, rejects, sketches
+from tidyvault.plans.quality import junk, layers, profiles, rejects, repairs, sketches
 from tidyvault.plans.staging.rules import judge
 from tidyvault.plans.staging.standardize import stage
 from tidyvault.sources.parquet import read_table
@@ -77,6 +77,11 @@ def reject_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.review_sample(_raw(spark, data_dir))
 
 
+def repairable_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records that pass after a mechanical fix, such as dropping a country code."""
+    return repairs.propose_repairs(_raw(spark, data_dir))
+
+
 def revalidate_clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the clean table that a load would change or reject."""
     return rejects.revalidate(_clean(spark, data_dir))

@@ -149,6 +149,16 @@ class StoredTable:
             self._publish(self.version().followed_by({}, {}))
         return row_count
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced, refused or stopped writes, for the owner to reclaim.
+
+        A write that may still be running is not among them.
+        """
+        version = self.version()
+        names = SharedPath(self.spark, f"{self.path}/data").child_names()
+        settled = [f"data/{name}" for name in names if name[:10] <= f"{version.number:010d}"]
+        return [f"{self.path}/{folder}" for folder in settled if folder not in version.folders]
+
     def _write(
         self,
         rows: DataFrame,
