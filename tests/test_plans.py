@@ -33,8 +33,8 @@ def plan_of(large_cluster, sample_data, explain):
 
 
 def shuffle_keys(plan):
-    """The first column of every hash or range shuffle."""
-    return re.findall(r"Arguments: (?:hash|range)partitioning\((\w+)", plan)
+    """The first column of every shuffle that has one."""
+    return re.findall(r"Arguments: (?:(?:hash|range)partitioning|\w+passthrough\(\w+)\((\w+)", plan)
 
 
 @pytest.mark.parametrize(
@@ -47,7 +47,7 @@ def shuffle_keys(plan):
         ("layer_summary", ["email"]),
         ("merge_duplicate_customers", ["email"]),
         ("unknown_customers", ["email", "email"]),
-        ("validate_customers", ["raw_id", "email", "raw_id"]),
+        ("validate_customers", ["raw_id", "_key", "raw_id"]),
         ("backup_run_log", ["log_id"]),
     ],
 )

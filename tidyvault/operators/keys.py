@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DUPLICATE = "is_duplicate"
+NEW = "is_new"
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
@@ -16,27 +17,39 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     return counts.where(F.col("row_count") > 1)
 
 
-def flag_duplicates(df: DataFrame, key: str | Column, id_column: str) -> DataFrame:
+def flag_duplicates(
+    df: DataFrame, key: str | Column, id_column: str, known: DataFrame | None = None
+) -> DataFrame:
     """Add ``is_duplicate``: whether another row has the same non-null key.
 
     Joining counts back on the key would send all rows of a popular key, and all nulls, to one
     task. Instead the aggregate, which collapses such keys before its shuffle, names the rows
     that are alone with their key. The join is then on the unique ``id_column`` and cannot skew.
+
+    Given ``known``, a single column of keys, the same shuffle also yields ``is_new``: whether
+    a row is alone with a key that is not among them.
     """
     key = F.col(key) if isinstance(key, str) else key
+    holders = df.select(key.alias("_key"), id_column)
+    if known is not None:
+        holders = holders.unionByName(known.toDF("_key"), allowMissingColumns=True)
     alone = (
-        df.groupBy(key.alias("_key"))
-        .agg(F.count("*").alias("_rows"), F.min(id_column).alias(id_column))
+        holders.groupBy("_key")
+        .agg(
+            F.count(id_column).alias("_rows"),
+            F.min(id_column).alias(id_column),
+            (F.count("*") == 1).alias(NEW),
+        )
         .where(F.col("_rows") == 1)
-        .select(id_column, F.lit(True).alias("_alone"))
+        .select(id_column, NEW)
     )
-    return (
+    flagged = (
         df.withColumn(DUPLICATE, key.isNotNull())
         .repartition(id_column)
         .join(alone, id_column, "left")
-        .withColumn(DUPLICATE, F.col(DUPLICATE) & F.col("_alone").isNull())
-        .drop("_alone")
+        .withColumn(DUPLICATE, F.col(DUPLICATE) & F.col(NEW).isNull())
     )
+    return flagged.drop(NEW) if known is None else flagged.fillna({NEW: False})
 
 
 def sole_rows(df: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:

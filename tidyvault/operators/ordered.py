@@ -16,11 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidyvault.operators.slicing import SLICE, plan_slices
+from tidyvault.operators.slicing import SLICE, Slices, plan_slices
+from tidyvault.session import shuffle_partitions
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,53 +76,31 @@ def scan(
     there are only ``after`` measures; this takes no further shuffle.
     """
     slices = plan_slices(df, keys, order)
-    measures = [(name, measure, False) for name, measure in (before or {}).items()]
-    measures += [(name, measure, True) for name, measure in (after or {}).items()]
-    position = F.struct(*order)
-    sequence = F.struct(F.col(SLICE) >= 0, *keys)
-
-    def summarize(measure: Measure, backwards: bool) -> Column:
-        if not measure.depends_on_order:
-            return measure.fold(measure.value)
-        edge = F.min_by if backwards else F.max_by
-        return edge(measure.value, F.when(measure.value.isNotNull(), position))
-
-    summaries = (
-        slices.assign(df.where(slices.may_span()))
-        .groupBy(sequence.alias("_sequence"), F.col(SLICE).alias("_heir"))
-        .agg(*[summarize(m, backwards).alias(name) for name, m, backwards in measures])
-    )
-    inherited = summaries.select(
-        "_sequence",
-        "_heir",
-        *[
-            m.fold(F.col(name))
-            .over(_rows_passed(["_sequence"], ["_heir"], backwards))
-            .alias(f"_far_{name}")
-            for name, m, backwards in measures
-        ],
-    )
+    requests = [_Request(name, measure, False) for name, measure in (before or {}).items()]
+    requests += [_Request(name, measure, True) for name, measure in (after or {}).items()]
 
     rows = slices.assign(df)
     if sort:
         rows = rows.repartitionByRange(*_directed([SLICE], not before))
-    within_slice = rows.withColumns(
-        {
-            f"_near_{name}": m.fold(m.value).over(_rows_passed([SLICE, *keys], order, backwards))
-            for name, m, backwards in measures
-        }
-    )
-    same_slice = (F.col(SLICE) == F.col("_heir")) & (sequence == F.col("_sequence"))
-    merged = within_slice.join(F.broadcast(inherited), same_slice, "left")
+    else:
+        # Dealing slices out in turn loads all tasks alike, which hashing so few values would not.
+        tasks = min(shuffle_partitions(df.sparkSession), len(slices.cuts) + 1)
+        rows = rows.repartitionById(tasks, F.col(SLICE))
+
+    within_slice = {
+        f"_near_{name}": m.fold(m.value).over(_rows_passed([SLICE, *keys], order, backwards))
+        for name, m, backwards in requests
+    }
+    is_heir = (F.col(SLICE) == F.col("_heir")) & (_sequence(keys) == F.col("_sequence"))
+    inherited = F.broadcast(_inherited(df, slices, requests))
+    rows = rows.withColumns(within_slice).join(inherited, is_heir, "left")
     if sort:
-        merged = merged.orderBy(*_directed([SLICE, *keys, *order], not before))
-    return merged.select(
-        *df.columns,
-        *[
-            m.merge(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name)
-            for name, m, _ in measures
-        ],
-    )
+        rows = rows.orderBy(*_directed([SLICE, *keys, *order], not before))
+    results = [
+        measure.merge(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name)
+        for name, measure, _ in requests
+    ]
+    return rows.select(*df.columns, *results)
 
 
 def surrogate_keys(
@@ -183,6 +163,39 @@ def as_of_join(
     return scanned.where("_is_row").select(*rows.columns, *measures)
 
 
+class _Request(NamedTuple):
+    name: str
+    measure: Measure
+    backwards: bool
+
+
+def _inherited(df: DataFrame, slices: Slices, requests: Sequence[_Request]) -> DataFrame:
+    """For each key that crosses a cut and each of its slices, the measures of the other slices."""
+    position = F.struct(*slices.order)
+
+    def summarize(measure: Measure, backwards: bool) -> Column:
+        if not measure.depends_on_order:
+            return measure.fold(measure.value)
+        at_edge = F.min_by if backwards else F.max_by
+        return at_edge(measure.value, F.when(measure.value.isNotNull(), position))
+
+    def hand_on(name: str, measure: Measure, backwards: bool) -> Column:
+        passed = _rows_passed(["_sequence"], ["_heir"], backwards)
+        return measure.fold(F.col(name)).over(passed).alias(f"_far_{name}")
+
+    return (
+        slices.assign(df.where(slices.may_span()))
+        .groupBy(_sequence(slices.keys).alias("_sequence"), F.col(SLICE).alias("_heir"))
+        .agg(*[summarize(measure, backwards).alias(name) for name, measure, backwards in requests])
+        .select("_sequence", "_heir", *[hand_on(*request) for request in requests])
+    )
+
+
+def _sequence(keys: Sequence[str]) -> Column:
+    """The keys as one value in which nulls are equal. Its always-true field stands in for none."""
+    return F.struct(F.col(SLICE) >= 0, *keys)
+
+
 def _directed(columns: Sequence[str], backwards: bool) -> list[Column]:
     return [F.desc(column) if backwards else F.asc(column) for column in columns]
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tidyvault.session import shuffle_partitions
-from tidyvault.sources.parquet import known_size
+from tidyvault.sources.parquet import count_rows
 
 SLICE = "_slice"
 
@@ -85,7 +85,7 @@ def plan_slices(
     The cut points come from a sample whose size depends on ``count`` and not on the table. The
     sample decides only how evenly work is spread, never a result.
     """
-    rows = known_size(df) or df.count() or 1
+    rows = max(count_rows(df), 1)
     if count is None:
         per_session = SLICES_PER_TASK * shuffle_partitions(df.sparkSession)
         count = max(MIN_SLICES, min(per_session, rows // MIN_SLICE_ROWS, MAX_SLICES))

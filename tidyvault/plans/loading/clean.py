@@ -26,26 +26,26 @@ from tidyvault.sources.versions import Increment
 NO_RAW_ID = 0
 
 
-def append_new_customers(
-    clean: StoredTable, valid: DataFrame, log: StepLog, once: Increment | None = None
+def append_customers(
+    clean: StoredTable, newcomers: DataFrame, log: StepLog, once: Increment | None = None
 ) -> Written:
-    """Append the valid staged rows whose email is new, and note the size of the append in ``log``.
-
-    Known customers are neither updated nor rejected, so repeating a call adds nothing.
-    """
-    rows = valid.select(*CUSTOMER_FIELDS, F.col("raw_id").alias("source_raw_id"))
-    with scratch_scope():
-        unknown = materialize(new_keys_only(rows, clean.read_for(valid, ["email"]), "email"))
-        written = clean.append(unknown, id_order=["source_raw_id"], once=once)
+    """Append staged rows as customers, numbered in raw order, and note their number in ``log``."""
+    rows = newcomers.select(*CUSTOMER_FIELDS, F.col("raw_id").alias("source_raw_id"))
+    written = clean.append(rows, id_order=["source_raw_id"], once=once)
     log.add(steps.INSERT_AUDIT, written.row_count)
     return written
 
 
-def clean_append(warehouse: Warehouse, valid: DataFrame, once: Increment | None = None) -> Written:
-    """Append new valid customers outside a load, storing the audit row at once."""
-    log = StepLog(warehouse.log)
-    written = append_new_customers(warehouse.clean, valid, log, once)
-    log.flush(once)
+def clean_append(warehouse: Warehouse, valid: DataFrame) -> Written:
+    """Outside a load, append the valid staged rows whose email is new, and audit the append.
+
+    Known customers are neither updated nor rejected, so repeating a call adds nothing.
+    """
+    log, known = StepLog(warehouse.log), warehouse.clean.read_for(valid, ["email"])
+    with scratch_scope():
+        newcomers = materialize(new_keys_only(valid, known, "email"))
+        written = append_customers(warehouse.clean, newcomers, log)
+    log.flush()
     return written
 
 
@@ -63,9 +63,8 @@ def append_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct(*valid.columns), "batch_id").alias("row"))
         .select("row.*", F.lit(NO_RAW_ID).alias("source_raw_id"))
     )
-    appended = materialize(
-        new_keys_only(earliest, warehouse.clean.read_for(valid, ["email"]), "email")
-    )
+    known = warehouse.clean.read_for(valid, ["email"])
+    appended = materialize(new_keys_only(earliest, known, "email"))
     warehouse.clean.append(appended, id_order=DELIVERY_KEY)
 
     def sizes(rows: DataFrame, name: str) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tidyvault.functions.contacts import standard_email
 from tidyvault.operators.constraints import ConstraintViolation
-from tidyvault.operators.keys import flag_duplicates
+from tidyvault.operators.keys import NEW, flag_duplicates
 from tidyvault.operators.validation import REASON, first_failure, route_rows
-from tidyvault.plans.loading.clean import append_new_customers
+from tidyvault.plans.loading.clean import append_customers
 from tidyvault.plans.loading.warehouse import Warehouse
 from tidyvault.plans.progress import PhaseListener, error_text, ignore_phase
 from tidyvault.plans.runlog import steps
@@ -69,13 +69,14 @@ def run_load(
     return LoadResult(first_log_id, warehouse.log.next_id() - 1, failure)
 
 
-def staging_rows(raw: DataFrame, standards: Standards) -> DataFrame:
-    """The content of the staging table.
+def staging_rows(raw: DataFrame, clean: DataFrame, standards: Standards) -> DataFrame:
+    """The content of the staging table, which lets the later phases do without joins.
 
-    A failing row keeps its fields as ``received``, which spares the quarantine a join back to
-    the raw table. Duplicates are flagged first, so only one form of each row is shuffled.
+    A failing row keeps its fields as ``received``, and ``is_new`` tells whether the clean table
+    lacks a valid row's email. Rows are flagged first, so only their raw form is shuffled.
     """
-    flagged = flag_duplicates(raw.drop("created_at"), standard_email(F.col("email")), "raw_id")
+    email = standard_email(F.col("email"))
+    flagged = flag_duplicates(raw.drop("created_at"), email, "raw_id", clean.select("email"))
     judged = first_failure(stage(with_received(flagged), standards, "phone_prefixed"), all_rules())
     return judged.withColumn("received", F.when(F.col(REASON).isNotNull(), F.col("received")))
 
@@ -91,7 +92,7 @@ def _refresh_staging(warehouse: Warehouse, log: StepLog) -> None:
     """Replace the staging table. If a value is too wide, it and the rejects stay as they were."""
     began, left_over = warehouse.clock(), warehouse.staging.count()
     written = warehouse.staging.replace(
-        staging_rows(warehouse.raw.read(), warehouse.standards),
+        staging_rows(warehouse.raw.read(), warehouse.clean.read(), warehouse.standards),
         measures={"prefixed": F.count_if("phone_prefixed")},
     )
     # Clearing takes no time, so these two are dated before the write, whose time is staging's.
@@ -108,5 +109,5 @@ def _refresh_rejects(warehouse: Warehouse, log: StepLog) -> None:
 
 
 def _extend_clean(warehouse: Warehouse, log: StepLog) -> None:
-    valid = route_rows(warehouse.staging.read(), valid=True)
-    log.add(steps.LOAD_CLEAN, append_new_customers(warehouse.clean, valid, log).row_count)
+    newcomers = route_rows(warehouse.staging.read(), valid=True).where(NEW)
+    log.add(steps.LOAD_CLEAN, append_customers(warehouse.clean, newcomers, log).row_count)

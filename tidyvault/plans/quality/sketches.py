@@ -71,6 +71,7 @@ def frequent_values(df: DataFrame, fields: Mapping[str, Column], min_share: floa
         merged = F.call_function("approx_top_k_combine", F.col(name), tracked)
         return F.call_function("approx_top_k_estimate", merged, tracked).alias(name)
 
+    # One group for all lanes, unlike a global aggregate, has nothing to merge for an empty table.
     return (
         partial.groupBy(F.col("_lane") >= 0)
         .agg(F.sum("rows").alias("rows"), *[most_common(name) for name in fields])

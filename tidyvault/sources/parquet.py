@@ -47,10 +47,17 @@ def with_known_size(df: DataFrame, row_count: int) -> DataFrame:
 
 
 def known_size(df: DataFrame) -> int | None:
-    """The rows of a frame that comes straight from a stored table or ``materialize``, else None."""
+    """The size of a frame that was counted, materialized or read from a table; else None."""
     return _sizes.get(df)
 
 
+def count_rows(df: DataFrame) -> int:
+    """The size of a frame over unchanging files, counted at most once."""
+    if df not in _sizes:
+        _sizes[df] = df.count()
+    return _sizes[df]
+
+
 def write_measured(
     df: DataFrame, path: str, measures: Mapping[str, Column] | None = None
 ) -> dict[str, Any]:

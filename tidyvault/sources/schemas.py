@@ -89,6 +89,7 @@ STAGED_CUSTOMERS = TableSpec(
         **FIELDS_TYPED,
         "reject_reason": TEXT,
         "phone_prefixed": FLAG,
+        "is_new": FLAG,
         "received": struct_of(FIELDS_AS_TEXT),
         "created_at": TIME,
     },

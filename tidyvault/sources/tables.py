@@ -23,6 +23,7 @@ from tidyvault.operators.joins import MAX_BROADCAST_KEYS, split_by_keys
 from tidyvault.operators.ordered import surrogate_keys
 from tidyvault.sources.files import SharedPath
 from tidyvault.sources.parquet import (
+    count_rows,
     known_size,
     local_rows,
     table_path,
@@ -106,10 +107,10 @@ class StoredTable:
         read several times. Repeating the increment given as ``once`` writes nothing and returns
         what it wrote the first time.
         """
-        if known_size(rows) == 0:
-            rows = self.read_folders({})
-        elif id_order:
+        if id_order and count_rows(rows):
             rows = surrogate_keys(rows, self.spec.identity, id_order, self.next_id())
+        elif id_order:
+            rows = self.read_folders({})
         return self._write(rows, keep_existing=True, measures={}, once=once)
 
     def replace(

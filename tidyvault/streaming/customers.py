@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidyvault.functions.times import hour_start
 from tidyvault.operators.keys import new_keys_only
 from tidyvault.operators.validation import REASON, route_rows
-from tidyvault.plans.loading.clean import clean_append
+from tidyvault.plans.loading.clean import append_customers
 from tidyvault.plans.loading.load import as_rejects
 from tidyvault.plans.loading.warehouse import Warehouse
+from tidyvault.plans.runlog.steps import StepLog
 from tidyvault.plans.staging.rules import judge_duplicates, judge_fields, unusable_field_counts
 from tidyvault.plans.staging.standardize import stage, with_received
 from tidyvault.sources.revisions import RevisedTable
@@ -37,10 +38,13 @@ def load_customers(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter
             .agg(F.min_by(F.struct(*judged.drop("email").columns), "raw_id").alias("first"))
             .select("email", "first.*")
         )
-        seen_invalid = blocked.read_for(firsts, ["email"])
-        candidates = materialize(new_keys_only(firsts, seen_invalid, "email"))
-        clean_append(warehouse, materialize(route_rows(candidates, valid=True)), once=increment)
-        blocked.append(route_rows(candidates, valid=False), once=increment)
+        unseen = firsts
+        for table in (warehouse.clean, blocked):
+            unseen = new_keys_only(unseen, table.read_for(firsts, ["email"]), "email")
+        unseen, log = materialize(unseen), StepLog(warehouse.log)
+        append_customers(warehouse.clean, route_rows(unseen, valid=True), log, once=increment)
+        log.flush(once=increment)
+        blocked.append(route_rows(unseen, valid=False), once=increment)
 
     return for_each_increment(judge_fields(stage(records, warehouse.standards)), load)
 
