@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidyvault.functions.text import lower_case, trim_to_null
 
+# The digits of a complete phone number, and the characters that people put between them.
 PHONE_LENGTH = 11
+PHONE_PUNCTUATION = "()- ."
 
 # Text, "@", text, ".", text. Taking the first "@" and "." that fit never loses a match, so the
 # quantifiers can be possessive and the time stays linear on values of any length.

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyvault.functions.contacts import standard_email
+from tidyvault.functions.contacts import PHONE_PUNCTUATION, standard_email
 from tidyvault.functions.dates import first_date
 from tidyvault.functions.text import fold_case, look_up, replace, trim_to_null
 
@@ -32,7 +32,7 @@ def normalize_email(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, standard_email(F.col(column)))
 
 
-def strip_phone(df: DataFrame, column: str, chars: str = "()- .") -> DataFrame:
+def strip_phone(df: DataFrame, column: str, chars: str = PHONE_PUNCTUATION) -> DataFrame:
     """Remove exactly ``chars`` from a phone; null becomes empty text."""
     phone = F.coalesce(F.col(column), F.lit(""))
     for char in chars:

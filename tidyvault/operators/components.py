@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes = []
     while known_size(edges):
         hubs = hot_keys(edges, ["node"])
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
+        leaders = materialize(_choose_leaders(edges, pass_no=len(passes)))
         passes.append((leaders, hubs))
         edges = materialize(_merge_nodes(edges, leaders, hubs))
 
@@ -70,11 +70,15 @@ def _undirected(links: DataFrame) -> DataFrame:
     return links.where(node != neighbour).select(F.inline(both_ways))
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the smallest hash."""
+def _choose_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours ranks first.
+
+    The first pass ranks by id. Links usually point at the first row of a group, and every such
+    star, however large, then collapses at once.
+    """
 
     def rank(column: str) -> Column:
-        return F.xxhash64(F.lit(seed), column)
+        return F.xxhash64(F.lit(pass_no), column) if pass_no else F.col(column)
 
     best = edges.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("best"))
     leader = F.when(rank("best") < rank("node"), F.col("best")).otherwise(F.col("node"))

@@ -68,17 +68,14 @@ def count_violations(
     Keys are compared with ``existing`` where it has their columns.
     """
     reports = [
-        count_repeats(df, key, existing).select(
-            F.inline(F.array(_report_row(*name, F.col("rows"))))
-        )
+        count_repeats(df, key, existing).select(_report_rows({name: F.col("rows")}))
         for name, key in constraints.keys().items()
     ]
-    if breaches := constraints.row_breaches():
-        counts = [_report_row(*name, F.count_if(test)) for name, test in breaches.items()]
-        reports.append(df.agg(F.array(*counts).alias("counts")).select(F.inline("counts")))
+    if tests := constraints.row_breaches():
+        reports.append(df.agg(_report_rows({name: F.count_if(t) for name, t in tests.items()})))
     if not reports:
         raise ValueError("there are no constraints to check")
-    return reduce(DataFrame.unionByName, reports)
+    return reduce(DataFrame.union, reports).select(F.inline("report"))
 
 
 def count_repeats(df: DataFrame, key: Sequence[str], existing: DataFrame | None) -> DataFrame:
@@ -90,9 +87,13 @@ def count_repeats(df: DataFrame, key: Sequence[str], existing: DataFrame | None)
     return per_key.where(F.col("_all") > 1).agg(F.zeroifnull(F.sum("_new")).alias("rows"))
 
 
-def _report_row(kind: str, column: str, count: Column) -> Column:
-    return F.struct(
-        F.lit(kind).alias("constraint_type"),
-        F.lit(column).alias("column_name"),
-        count.alias("violation_count"),
-    )
+def _report_rows(counts: Mapping[ConstraintName, Column]) -> Column:
+    rows = [
+        F.struct(
+            F.lit(kind).alias("constraint_type"),
+            F.lit(column).alias("column_name"),
+            count.alias("violation_count"),
+        )
+        for (kind, column), count in counts.items()
+    ]
+    return F.array(*rows).alias("report")

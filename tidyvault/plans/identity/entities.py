@@ -53,8 +53,8 @@ def resolve_entities(staged: DataFrame, labelled_pairs: DataFrame) -> DataFrame:
 def assign_entities(profiles: DataFrame, model: LinearModel) -> DataFrame:
     """Add to each match profile its ``entity_id``, the smallest raw id of the same person."""
     links = _block_links(profiles, model).union(_typo_links(profiles, model))
-    clustered = cluster_rows(profiles, "raw_id", links)
-    return clustered.withColumnsRenamed({"cluster_id": "entity_id", "cluster_size": "record_count"})
+    clustered = cluster_rows(profiles, "raw_id", links).drop("cluster_size")
+    return clustered.withColumnRenamed("cluster_id", "entity_id")
 
 
 def master_records(staged: DataFrame, entities: DataFrame) -> DataFrame:

@@ -56,9 +56,8 @@ class Warehouse:
 
         The default is ``<warehouse folder>_raw_customers``, so that warehouses do not clash.
         """
-        name = name or re.sub(
-            r"[^0-9A-Za-z]", "_", f"{PurePosixPath(self.root).name}_raw_customers"
-        )
+        folder = re.sub("[^0-9A-Za-z]", "_", PurePosixPath(self.root).name)
+        name = name or f"{folder}_raw_customers"
         self.raw.read().createOrReplaceTempView(name)
         return self.spark.table(name)
 

@@ -64,8 +64,8 @@ def route_records(
 def keep_verdicts(records: DataFrame, verdicts: RevisedTable) -> DataStreamWriter:
     """Keep every record's verdict under all eight rules current.
 
-    An increment is judged together with one stand-in per email that it shares with earlier
-    records. The stand-in has no reason only if it is a lone valid record, which is then revised.
+    An increment is judged together with one earlier record for each email that has come before.
+    That record has no reason only if it was valid and alone until now, and is then revised.
     """
 
     def update(judged: DataFrame, increment: Increment) -> None:
