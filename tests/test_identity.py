@@ -101,10 +101,9 @@ def test_a_value_is_a_stand_in_only_if_many_people_give_it(spark):
 
 
 def test_entities_agree_with_held_out_verdicts(spark, sample_data):
-    profiles = matcher.match_profiles(stage(read_table(spark, sample_data, RAW_CUSTOMERS)))
+    staged = stage(read_table(spark, sample_data, RAW_CUSTOMERS))
     earlier = read_table(spark, sample_data, REVIEWED_PAIRS).where(f"queued_at < '{CUT}'")
-    model = matcher.train_matcher(matcher.compare_pairs(earlier, profiles))
-    entity = dict(rows(entities.assign_entities(profiles, model), "raw_id", "entity_id"))
+    entity = dict(rows(entities.link_records(staged, earlier), "raw_id", "entity_id"))
 
     for verdict in (True, False):
         held_out = run_sql(sample_data, f"{NEWER_PAIRS} AND same_person = {verdict}")
@@ -119,6 +118,15 @@ def test_master_records_account_for_every_raw_record(spark, data_dir):
     assert len({master.entity_id for master in masters} & raw_ids) == len(masters)
 
 
+def test_entity_ids_point_at_the_master_records(spark, awkward_data):
+    members = defaultdict(list)
+    for raw_id, entity_id in rows(queries.customer_entity_ids(spark, awkward_data)):
+        members[entity_id].append(raw_id)
+    masters = queries.resolve_customer_entities(spark, awkward_data)
+    expected = [(min(raw_ids), len(raw_ids)) for raw_ids in members.values()]
+    assert_same_rows(rows(masters, "entity_id", "record_count"), expected)
+
+
 def test_a_master_record_takes_the_majority_name_and_the_latest_contacts(spark):
     def visit(raw_id, day, **changes):
         person = {"first_name": "Nazlı", "last_name": "Güneş", "email": "n@example.com"}

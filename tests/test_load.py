@@ -3,6 +3,7 @@ from datetime import date, datetime
 
 import pytest
 
+from tests.awkward_tables import write_rows
 from tests.comparing import assert_same_rows, run_sql
 from tests.frames import SEED, frame, raw_frame, record, rows, values
 from tidyvault.operators.constraints import ConstraintViolation
@@ -143,6 +144,19 @@ def test_upsert_updates_details_keeps_identity_and_is_idempotent(spark, warehous
     assert logged(warehouse, "row_count") == [4, 1, 0, 0]
 
 
+def test_an_email_that_was_already_stored_twice_blocks_neither_upsert_nor_load(
+    warehouse, tmp_path
+):
+    twins = [(n, "Ece", "Er", "ece@example.com", "1", None, None, 99) for n in (1, 2)]
+    write_rows(tmp_path / "inherited.parquet", CLEAN_CUSTOMERS, twins)
+    warehouse.clean.start_from(str(tmp_path / "inherited.parquet"))
+
+    run_load(warehouse, raise_on_error=True)
+    actions = clean.upsert_customers(warehouse, valid_records(stage(warehouse.raw.read())))
+    assert sorted(rows(actions)) == [(1, "UPDATED"), (2, "UPDATED")]
+    assert warehouse.clean.count() == 7
+
+
 def test_an_unjudged_insert_takes_all_rows_or_none(spark, warehouse):
     def breaches(*records):
         batch = frame(spark, CUSTOMER_BATCHES, [(1, *row) for row in records])

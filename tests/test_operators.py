@@ -62,6 +62,14 @@ def test_scan_equals_plain_windows(skewed, keys):
     assert sorted(rows(scanned)) == sorted(rows(skewed.select("*", *plain)))
 
 
+def test_scan_takes_keys_that_are_not_valid_text(spark):
+    # The key is corrupted on purpose: its bytes are not UTF-8.
+    key = F.when(F.col("id") % 2 == 0, F.unhex(F.lit("FF")).cast("string")).otherwise("\ufffd")
+    df = spark.range(2_000).withColumn("key", key)
+    scanned = ordered.scan(df, ["key"], ["id"], before={"earlier": ordered.row_count()})
+    assert scanned.where("earlier = id div 2").count() == 2_000
+
+
 def test_slices_split_a_hot_key_evenly(skewed):
     sliced = plan_slices(skewed, ["key"], ["time", "id"], count=30).assign(skewed)
     sizes = values(sliced.groupBy(SLICE).count(), "count")

@@ -1,5 +1,6 @@
 """Streams give the same tables however they are cut, and after crashing at any write."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -10,12 +11,13 @@ from tests.awkward_tables import write_rows
 from tests.frames import record, rows
 from tests.test_queries_match_sql import STATED, check
 from tidyvault.plans.loading.warehouse import Warehouse
-from tidyvault.sources import schemas
+from tidyvault.sources import schemas, tables
 from tidyvault.sources.revisions import RevisedTable
 from tidyvault.sources.tables import StoredTable
 from tidyvault.streaming import backups, customers, queries, runner
 
 NOON = datetime(2024, 4, 1, 12)
+STREAMS = [name for name in STATED if name.startswith("stream_")]
 
 
 @pytest.fixture
@@ -59,7 +61,7 @@ def crash_after_every_write(monkeypatch):
     return crashes
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name.startswith("stream_")])
+@pytest.mark.parametrize("name", STREAMS)
 def test_crashes_lose_and_double_nothing(
     spark, awkward_data, crash_after_every_write, monkeypatch, name
 ):
@@ -68,6 +70,14 @@ def test_crashes_lose_and_double_nothing(
     assert len(crash_after_every_write) >= 2
 
 
+def test_many_small_increments_give_the_same_tables(spark, awkward_data, monkeypatch):
+    # Late increments are small beside the tables, whose folders also get merged along the way.
+    monkeypatch.setattr(queries, "replay", partial(runner.replay, increments=9))
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 4)
+    with ThreadPoolExecutor(len(STREAMS)) as pool:
+        list(pool.map(partial(check, spark, awkward_data), STREAMS))
+
+
 def test_every_append_is_logged_once_with_its_size(
     spark, tmp_path, deliver, crash_after_every_write
 ):

@@ -23,6 +23,10 @@ class Constraints:
     unique: tuple[str, ...] = ()
     widths: Mapping[str, int] = field(default_factory=dict)
 
+    def without_keys(self) -> Constraints:
+        """Only the constraints that need no comparison between rows."""
+        return Constraints(required=self.required, widths=self.widths)
+
     def keys(self) -> dict[ConstraintName, tuple[str, ...]]:
         """The constraints that forbid repeats, each with its columns."""
         declared = [("PRIMARY_KEY", self.primary_key), *[("UNIQUE", (c,)) for c in self.unique]]

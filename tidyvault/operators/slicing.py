@@ -35,7 +35,7 @@ _JSON_OPTIONS = {
 class Slices:
     """Cut points in the order of ``keys`` and then ``order``, ascending with nulls first.
 
-    The cuts are kept as JSON, so values of any type return to Spark exactly as they left it.
+    The cuts are kept as JSON, so values of any type need no conversion to Python and back.
     """
 
     keys: Sequence[str]
@@ -92,18 +92,21 @@ def plan_slices(
     fraction = min(1.0, count * SAMPLE_ROWS_PER_SLICE / rows)
     sample = df.sample(fraction, seed=0).select(_position(keys, order).alias("at"))
 
-    ranked, cuts = F.col("ranked"), F.col("cuts")
+    def as_text(cut: Column) -> Column:
+        return F.to_json(F.struct(cut.alias("at")), _JSON_OPTIONS)
+
+    def key_hash_of(text: Column) -> Column:
+        cut = F.from_json(text, sample.schema, _JSON_OPTIONS)["at"]
+        return _key_hash([cut[key] for key in keys])
+
     evenly_spaced = F.transform(
         F.sequence(F.lit(1), F.lit(count)),
-        lambda n: F.get(ranked, (n / count * F.size(ranked)).cast("int")),
+        lambda n: F.get("ranked", (n / count * F.size("ranked")).cast("int")),
     )
     cut_texts, cut_key_hashes = (
         sample.agg(F.sort_array(F.collect_list("at")).alias("ranked"))
-        .select(F.array_compact(evenly_spaced).alias("cuts"))
-        .select(
-            F.transform(cuts, lambda cut: F.to_json(F.struct(cut.alias("at")), _JSON_OPTIONS)),
-            F.array_distinct(F.transform(cuts, lambda cut: _key_hash([cut[k] for k in keys]))),
-        )
+        .select(F.transform(F.array_compact(evenly_spaced), as_text).alias("cuts"))
+        .select("cuts", F.array_distinct(F.transform("cuts", key_hash_of)))
         .first()
     )
     return Slices(keys, order, cut_texts, sample.schema, cut_key_hashes)

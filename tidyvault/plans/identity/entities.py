@@ -44,14 +44,14 @@ BLOCK_KEYS = (
 
 
 def resolve_entities(staged: DataFrame, labelled_pairs: DataFrame) -> DataFrame:
-    """Learn a matcher from the labelled pairs, group all records by person and merge each group."""
-    profiles = matcher.match_profiles(staged)
-    model = matcher.train_matcher(matcher.compare_pairs(labelled_pairs, profiles))
-    return master_records(staged, assign_entities(profiles, model))
+    """Group all records by person and merge each group into its master record."""
+    return master_records(staged, link_records(staged, labelled_pairs))
 
 
-def assign_entities(profiles: DataFrame, model: LinearModel) -> DataFrame:
-    """Add to each match profile its ``entity_id``, the smallest raw id of the same person."""
+def link_records(staged: DataFrame, labelled_pairs: DataFrame) -> DataFrame:
+    """Each record's match profile and ``entity_id``, the smallest raw id of the same person."""
+    profiles = matcher.match_profiles(staged)
+    model = matcher.train_matcher(matcher.compare_pairs(labelled_pairs, profiles))
     links = _block_links(profiles, model).union(_typo_links(profiles, model))
     clustered = cluster_rows(profiles, "raw_id", links).drop("cluster_size")
     return clustered.withColumnRenamed("cluster_id", "entity_id")

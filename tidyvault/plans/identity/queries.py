@@ -53,5 +53,11 @@ def resolve_customer_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.resolve_entities(_staged(spark, data_dir), pairs)
 
 
+def customer_entity_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which master record each raw record belongs to, for re-keying other data by person."""
+    pairs = read_table(spark, data_dir, REVIEWED_PAIRS)
+    return entities.link_records(_staged(spark, data_dir), pairs).select("raw_id", "entity_id")
+
+
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(read_table(spark, data_dir, RAW_CUSTOMERS))

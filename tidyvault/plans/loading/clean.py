@@ -131,7 +131,7 @@ def upsert_customers(warehouse: Warehouse, valid: DataFrame) -> DataFrame:
     inserted = inserted.withColumn("created_at", moment(clean.clock()))
     if update_count:
         untouched = new_keys_only(stored, updated, "customer_id")
-        clean.replace(untouched.unionByName(updated).unionByName(inserted))
+        clean.replace(untouched.unionByName(updated).unionByName(inserted), check_keys=False)
     elif insert_count:
         clean.append(inserted)
     log = StepLog(warehouse.log)

@@ -18,7 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyvault.functions.times import Clock, moment, utc_now
-from tidyvault.operators.constraints import ConstraintViolation, column_defaults, count_repeats
+from tidyvault.operators.constraints import (
+    Constraints,
+    ConstraintViolation,
+    column_defaults,
+    count_repeats,
+)
 from tidyvault.operators.joins import MAX_BROADCAST_KEYS, split_by_keys
 from tidyvault.operators.ordered import surrogate_keys
 from tidyvault.sources.files import SharedPath
@@ -31,7 +36,7 @@ from tidyvault.sources.parquet import (
     write_local_rows,
     write_measured,
 )
-from tidyvault.sources.schemas import TableSpec
+from tidyvault.sources.schemas import LONG, TableSpec
 from tidyvault.sources.scratch import scratch_folder
 from tidyvault.sources.versions import Folders, Increment, Version, VersionFiles
 
@@ -79,15 +84,19 @@ class StoredTable:
         return with_known_size(self._scan(folders), sum(folders.values()))
 
     def read_for(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """At least the stored rows that share their ``keys`` with one of ``rows``.
+        """At least the stored rows that share their non-null ``keys`` with one of ``rows``.
 
-        If ``rows`` is known to be small beside the table, nearly all other rows are dropped in
-        the scan, so that adding a little to a large table does not shuffle the table.
+        If ``rows`` is known to be small beside the table, most other rows are dropped in the
+        scan, so that adding a little to a large table does not shuffle the table. Ids mostly rise
+        with time, so for those the scan can skip the older files altogether.
         """
         stored, size = self.read(), known_size(rows)
-        if size is None or size > min(MAX_BROADCAST_KEYS, known_size(stored) // 4):
+        if size is None or size > known_size(stored) // 4:
             return stored
-        return split_by_keys(stored, rows, keys)[0]
+        if self.spec.columns[keys[0]] == LONG:
+            low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+            stored = stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
+        return split_by_keys(stored, rows, keys)[0] if size <= MAX_BROADCAST_KEYS else stored
 
     def start_from(self, parquet_path: str) -> StoredTable:
         """Begin a new table with existing Parquet data, which is not copied and must not change."""
@@ -111,21 +120,23 @@ class StoredTable:
             rows = surrogate_keys(rows, self.spec.identity, id_order, self.next_id())
         elif id_order:
             rows = self.read_folders({})
-        return self._write(rows, keep_existing=True, measures={}, once=once)
+        return self._write(rows, self.spec.constraints, {}, once, keep_existing=True)
 
     def replace(
         self,
         rows: DataFrame,
         *,
         measures: Mapping[str, Column] | None = None,
+        check_keys: bool = True,
         once: Increment | None = None,
     ) -> Written:
         """Make ``rows`` the whole content, or raise ``ConstraintViolation`` and keep the old one.
 
         ``rows`` may be computed from this table. ``measures`` are aggregates that are taken
-        during the write.
+        during the write. A caller that cannot have repeated a key may turn ``check_keys`` off.
         """
-        return self._write(rows, keep_existing=False, measures=measures or {}, once=once)
+        constraints = self.spec.constraints if check_keys else self.spec.constraints.without_keys()
+        return self._write(rows, constraints, measures or {}, once, keep_existing=False)
 
     def record(self, entries: Sequence[Mapping[str, Any]], once: Increment | None = None) -> None:
         """Add a job's own few bookkeeping rows, filling in ids and defaults.
@@ -163,16 +174,16 @@ class StoredTable:
     def _write(
         self,
         rows: DataFrame,
-        keep_existing: bool,
+        constraints: Constraints,
         measures: Mapping[str, Column],
         once: Increment | None,
+        keep_existing: bool,
     ) -> Written:
         old = self.version()
         if (earlier := old.written_by(once)) is not None:
             return Written(self.read_folders(earlier), sum(earlier.values()))
 
-        constraints, folder = self.spec.constraints, _new_folder(old)
-        tests = constraints.row_breaches()
+        folder, tests = _new_folder(old), constraints.row_breaches()
         audit = {" ".join(name): F.count_if(test) for name, test in tests.items()}
         audit |= {"too_wide": F.count_if(constraints.too_wide()), "last_id": self._largest_id()}
         found = write_measured(self._conform(rows), f"{self.path}/{folder}", {**audit, **measures})

@@ -7,7 +7,6 @@ delivery twice would thus reject all its customers for good.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidyvault.operators.keys import new_keys_only
@@ -50,8 +49,5 @@ def ingest_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def _land(landed: StoredTable, rows: DataFrame, increment: Increment) -> DataFrame:
     """Append the rows whose delivery key is new, and return them."""
     arrived = materialize(delivered_once(rows))
-    # Batch ids mostly rise with time, so their range lets the scan skip the older files.
-    low, high = arrived.agg(F.min("batch_id"), F.max("batch_id")).first()
-    in_range = F.col("batch_id").between(F.lit(low), F.lit(high))
-    known = landed.read_for(arrived, DELIVERY_KEY).where(in_range)
+    known = landed.read_for(arrived, DELIVERY_KEY)
     return landed.append(new_keys_only(arrived, known, DELIVERY_KEY), once=increment).rows
