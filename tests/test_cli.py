@@ -1,7 +1,6 @@
 from tests.awkward_tables import write_rows
 from tests.frames import SEED, record
 from tidyvault.cli import main
-from tidyvault.plans.loading.warehouse import Warehouse
 from tidyvault.sources.schemas import CUSTOMER_BATCHES, RAW_CUSTOMERS
 
 
@@ -34,7 +33,9 @@ def test_from_delivery_to_restore(spark, tmp_path, capsys):
     assert run("update-alerts", *store) == 0
     assert capsys.readouterr().out == "0 raised, 0 still active\n"
     assert run("unused", *warehouse) == 0
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    # The first load's staging and rejects were replaced, and the write of refusals was empty.
+    reclaimable = [folder.split("/")[-3] for folder in capsys.readouterr().out.splitlines()]
+    assert reclaimable == ["refused_batches", "rejected_customers", "staged_customers"]
 
 
 def test_a_stream_resumes_where_it_stopped(spark, tmp_path):
@@ -42,7 +43,9 @@ def test_a_stream_resumes_where_it_stopped(spark, tmp_path):
     for raw_id in (1, 2):
         write_rows(tmp_path / "in" / f"{raw_id}.parquet", RAW_CUSTOMERS, [record(raw_id)])
         assert run(*command) == 0
-    assert Warehouse(spark, str(tmp_path / "w")).clean.count() == 2
+    folders = ("--warehouse", tmp_path / "w", "--store", tmp_path / "s")
+    assert run("report", "customer-load", *folders, "--output", tmp_path / "out") == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2
 
 
 def test_ready_made_queries_are_listed_and_run(spark, sample_data, tmp_path, capsys):

@@ -88,14 +88,17 @@ def test_a_frame_keeps_its_version_and_can_replace_its_own_table(table, things):
     assert sorted(values(table.read(), "name")) == ["A", "B"]
 
 
-def test_unused_folders_are_the_replaced_and_the_refused_ones(table, things):
+def test_unused_folders_are_the_replaced_and_the_refused_ones(spark, table, things, tmp_path):
+    def unused():
+        return list(tables.unused_folders(spark, str(tmp_path)))
+
     table.append(things((1, "a")))
     with pytest.raises(ConstraintViolation):
         table.append(things((2, "a")))
-    assert table.unused_folders() == []
+    assert unused() == []
     table.replace(things((3, "b")))
     [current] = table.version().folders
-    assert [folder.endswith(current) for folder in table.unused_folders()] == [False, False]
+    assert [folder.endswith(current) for folder in unused()] == [False, False]
 
 
 def test_small_folders_are_merged_and_large_ones_left_alone(table, monkeypatch):

@@ -6,7 +6,7 @@ import argparse
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -26,7 +26,7 @@ from tidyvault.plans.nightly.job import LISTINGS, SUMMARIES, lasting_tables, run
 from tidyvault.registry import all_queries
 from tidyvault.session import build_session
 from tidyvault.sources.schemas import CUSTOMER_DATABASE
-from tidyvault.sources.tables import StoredTable
+from tidyvault.sources.tables import StoredTable, unused_folders
 from tidyvault.streaming.jobs import STREAMS, run_named_stream
 
 Arguments = argparse.Namespace
@@ -121,16 +121,17 @@ def _nightly(args: Arguments) -> bool:
 
 
 def _report(args: Arguments) -> None:
-    """Show a report on the stored tables."""
-    _emit((SUMMARIES | LISTINGS)[args.name](_warehouse(args), _store(args)), args)
+    """Show a report on the stored tables, or what a stream has made so far."""
+    if args.name in STREAMS:
+        _emit(STREAMS[args.name].result(_warehouse(args, may_be_new=True)), args)
+    else:
+        _emit((SUMMARIES | LISTINGS)[args.name](_warehouse(args), _store(args)), args)
 
 
 def _unused(args: Arguments) -> None:
     """List the folders that the warehouse's tables no longer use. Nothing is deleted."""
-    warehouse = _warehouse(args)
-    for table in (warehouse.staging, warehouse.rejects, *lasting_tables(warehouse).values()):
-        for folder in table.unused_folders():
-            print(folder)
+    for folder in unused_folders(_spark(args), args.warehouse):
+        print(folder)
 
 
 def _stream(args: Arguments) -> None:
@@ -186,6 +187,11 @@ def _emit(result: DataFrame, args: Arguments) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:
@@ -204,13 +210,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     warehouse.add_argument("--warehouse", required=True, help="folder of the customer tables")
     warehouse.add_argument("--no-width-check", action="store_true", help="take text of any length")
-    store.add_argument(
-        "--store", required=True, help="folder of the backup log, catalog and alerts"
-    )
+    store.add_argument("--store", required=True, help="folder of the backup records")
     target.add_argument("--to", required=True, help="folder to write to")
     which = choice.add_mutually_exclusive_group()
     which.add_argument("--log-id", type=int, help="the backup of this attempt (default: the last)")
-    which.add_argument("--at", type=datetime.fromisoformat, help="the last backup by this UTC time")
+    which.add_argument("--at", type=_utc_time, help="the last backup by this time, by default UTC")
     output.add_argument("--output", help="write the whole result as Parquet to this new folder")
     output.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
 
@@ -237,11 +241,11 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--reports", required=True, help="folder for the dated reports")
     nightly.add_argument("--full", action="store_true", help="take a full backup in any case")
     report = add("report", _report, warehouse, store, output)
-    report.add_argument("name", choices=[*SUMMARIES, *LISTINGS])
+    report.add_argument("name", choices=[*SUMMARIES, *LISTINGS, *STREAMS])
     add("unused", _unused, warehouse)
     stream = add("stream", _stream, warehouse)
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    stream.add_argument("--inbox", required=True, help="folder in which files arrive")
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
     query = add("query", _query, output)
     query.add_argument("name", choices=all_queries(), metavar="name")

@@ -87,12 +87,8 @@ def verify_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     store = BackupStore(spark, scratch_folder(spark))
     _take(store, FULL, _state_tables(spark, data_dir, 1))
     backup = store.last_full(CUSTOMER_DATABASE)
-    return _by_state(
-        {
-            n: verify(store, backup, WORKING_COPY, customer_state(spark, data_dir, n))
-            for n in (1, 2, 3)
-        }
-    )
+    states = {n: customer_state(spark, data_dir, n) for n in (1, 2, 3)}
+    return _by_state({n: verify(store, backup, WORKING_COPY, live) for n, live in states.items()})
 
 
 def backup_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,9 +149,8 @@ def _backup_folder(store: BackupStore) -> str:
 
 def _take(store: BackupStore, backup_type: str, tables: Mapping[str, DataFrame]) -> Backup:
     folder = _backup_folder(store)
-    return back_up(
-        store, CUSTOMER_DATABASE, tables, folder, backup_type, raise_on_error=True
-    ).backup
+    attempt = back_up(store, CUSTOMER_DATABASE, tables, folder, backup_type, raise_on_error=True)
+    return attempt.backup
 
 
 def _back_up_states(spark: SparkSession, data_dir: str) -> tuple[BackupStore, dict[int, Backup]]:

@@ -49,7 +49,12 @@ def latest_backups(catalog: DataFrame, database: str) -> DataFrame:
 
 
 def reconcile(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every disagreement between log and catalog, as ``log_id, catalog_id, finding``."""
+    """Every disagreement between log and catalog, as ``log_id, catalog_id, finding``.
+
+    A success without an entry is MISSING_IN_CATALOG. An entry gets the first of these that fits:
+    its attempt is NOT_IN_LOG or NOT_SUCCEEDED, it is a REPEATED entry of that attempt, or its
+    NAME_DIFFERS, TYPE_DIFFERS or, by more than clocks may, its TIME_DIFFERS.
+    """
     first_entries = catalog.groupBy("log_id").agg(F.min("catalog_id").alias("first_catalog_id"))
     attempts = log.join(first_entries, "log_id", "left").select(
         "log_id",

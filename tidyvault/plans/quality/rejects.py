@@ -42,7 +42,11 @@ def failure_combinations(staged: DataFrame) -> DataFrame:
 
 
 def daily_trend(judged: DataFrame) -> DataFrame:
-    """Each reason's share of each day's records, flagged where it jumps above the week before."""
+    """Each reason's share of each day's records, flagged where it jumps above the week before.
+
+    The baseline pools the ``BASELINE_DAYS`` calendar days before. A spike needs more than
+    ``SPIKE_FACTOR`` times that share, compared exactly, and ``SPIKE_MIN_REJECTS`` rejects.
+    """
     codes = [rule.code for rule in all_rules()]
     per_day = (
         judged.where(F.col("created_at").isNotNull())

@@ -95,7 +95,17 @@ def step_durations(log: DataFrame) -> DataFrame:
 
 
 def audit_findings(log: DataFrame) -> DataFrame:
-    """Appends made outside any load, and finished loads whose steps or counts do not add up."""
+    """Appends made outside any load, and finished loads whose steps or counts do not add up.
+
+    - OUTSIDE_INSERT: an INSERT_AUDIT row that belongs to no run.
+    - BAD_SEQUENCE: a run ended with END without logging exactly the ten steps in order.
+    - VALIDATE_MISMATCH: a run validated another number of rows than it staged.
+    - AUDIT_MISMATCH: a run's audited append differs from what it says it loaded.
+    - CARRY_MISMATCH: a run cleared other numbers of rows than the run before it left.
+
+    The last three compare only runs with a regular sequence. A finding about a run stands under
+    the id of its START row.
+    """
     rows = assign_runs(log)
     outside_insert = F.col("start_log_id").isNull() & (F.col("step") == steps.INSERT_AUDIT)
     expected = look_up(F.col("previous.step"), dict(pairwise(steps.LOAD_STEPS)))

@@ -29,10 +29,9 @@ class SharedPath:
         count = 0 if matches is None else len(matches)
         return matches[count - 1].getPath().toString() if count else None
 
-    def child_names(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
-        entries = self._fs.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+    def matches(self) -> list[str]:
+        """Taking the path as a glob, all its matches in order."""
+        return [entry.getPath().toString() for entry in self._fs.globStatus(self._path) or []]
 
     def size_bytes(self) -> int:
         """The size of all files at or below the path."""

@@ -9,7 +9,7 @@ Nothing is ever deleted or overwritten. A table expects one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -161,16 +161,6 @@ class StoredTable:
             self._publish(self.version().followed_by({}, {}))
         return row_count
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced, refused or stopped writes, for the owner to reclaim.
-
-        A write that may still be running is not among them.
-        """
-        version = self.version()
-        names = SharedPath(self.spark, f"{self.path}/data").child_names()
-        settled = [f"data/{name}" for name in names if name[:10] <= f"{version.number:010d}"]
-        return [f"{self.path}/{folder}" for folder in settled if folder not in version.folders]
-
     def _write(
         self,
         rows: DataFrame,
@@ -242,5 +232,19 @@ def full_refresh(rows: DataFrame, table: StoredTable) -> tuple[int, int]:
     return removed, table.replace(rows).row_count
 
 
+def unused_folders(spark: SparkSession, root: str) -> Iterator[str]:
+    """The replaced, refused and stopped writes of the tables below ``root``, to be reclaimed.
+
+    A write that may still be running is not among them.
+    """
+    for versions in SharedPath(spark, f"{root}/{{*,*/*}}/versions").matches():
+        table, latest = versions.removesuffix("versions"), VersionFiles(spark, versions).latest()
+        for folder in SharedPath(spark, f"{table}data/{'[0-9]' * 10}-*").matches():
+            name = folder.removeprefix(table)
+            meant_for_version = int(name.removeprefix("data/").partition("-")[0])
+            if name not in latest.folders and meant_for_version <= latest.number:
+                yield folder
+
+
 def _new_folder(current: Version) -> str:
     return f"data/{current.number + 1:010d}-{uuid4().hex[:16]}"

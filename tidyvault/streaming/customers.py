@@ -16,7 +16,7 @@ from tidyvault.plans.runlog.steps import StepLog
 from tidyvault.plans.staging.rules import judge_duplicates, judge_fields, unusable_field_counts
 from tidyvault.plans.staging.standardize import stage, with_received
 from tidyvault.sources.revisions import RevisedTable
-from tidyvault.sources.schemas import BLOCKED_EMAILS
+from tidyvault.sources.schemas import BLOCKED_EMAILS, CUSTOMER_FIELDS
 from tidyvault.sources.scratch import materialize
 from tidyvault.sources.tables import StoredTable
 from tidyvault.sources.versions import Increment
@@ -61,6 +61,16 @@ def route_records(
     return for_each_increment(judge_fields(stage(with_received(records))), route)
 
 
+def routed_records(accepted: StoredTable, rejected: StoredTable) -> DataFrame:
+    """Both tables as one, with all fields as text and the ``sink`` that each record went to."""
+    fields = [F.col(field).cast("string") for field in CUSTOMER_FIELDS]
+    return (
+        rejected.read()
+        .select("raw_id", F.lit("rejected").alias("sink"), *fields, REASON)
+        .union(accepted.read().select("raw_id", F.lit("accepted"), *fields, F.lit(None)))
+    )
+
+
 def keep_verdicts(records: DataFrame, verdicts: RevisedTable) -> DataStreamWriter:
     """Keep every record's verdict under all eight rules current.
 

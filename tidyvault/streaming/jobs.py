@@ -1,13 +1,12 @@
-"""The streaming jobs by name, each wired to tables in a warehouse folder."""
+"""The streaming jobs by name, each wired to its tables in a warehouse folder."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 from hashlib import sha256
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidyvault.plans.loading.warehouse import Warehouse
@@ -15,58 +14,75 @@ from tidyvault.sources import schemas
 from tidyvault.sources.csv_files import read_lines
 from tidyvault.sources.files import SharedPath
 from tidyvault.sources.revisions import RevisedTable
+from tidyvault.sources.tables import StoredTable
 from tidyvault.streaming import backups, customers, intake
 from tidyvault.streaming.runner import inbox_reader, read_inbox, run_stream
 
 
 class NamedStream(NamedTuple):
-    """How a job reads its inbox, and what it does with the rows in a warehouse."""
+    """The Parquet rows a job takes (None for lines of text), what it does, and what it has made."""
 
-    read: Callable[[SparkSession, str], DataFrame]
+    source: schemas.TableSpec | None
     write: Callable[[DataFrame, Warehouse], DataStreamWriter]
+    result: Callable[[Warehouse], DataFrame]
 
 
-def _revised(warehouse: Warehouse, spec: schemas.TableSpec, key: str) -> RevisedTable:
-    return RevisedTable(warehouse.spark, f"{warehouse.root}/{spec.name}", spec, key)
+def _sinks(warehouse: Warehouse) -> tuple[StoredTable, StoredTable]:
+    accepted = warehouse.table(schemas.ACCEPTED_CUSTOMERS)
+    return accepted, warehouse.table(schemas.QUARANTINED_CUSTOMERS)
 
 
-def _csv_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    return read_lines(inbox_reader(spark), inbox)
+def _verdicts(warehouse: Warehouse) -> RevisedTable:
+    spec = schemas.CUSTOMER_VERDICTS
+    return RevisedTable(warehouse.spark, f"{warehouse.root}/{spec.name}", spec, "raw_id")
 
 
-_batches = partial(read_inbox, spec=schemas.CUSTOMER_BATCHES)
-_records = partial(read_inbox, spec=schemas.RAW_CUSTOMERS)
-_events = partial(read_inbox, spec=schemas.BACKUP_EVENTS)
+def _attempts(warehouse: Warehouse) -> RevisedTable:
+    spec = schemas.BACKUP_LOG
+    return RevisedTable(warehouse.spark, f"{warehouse.root}/{spec.name}", spec, "log_id")
+
+
+def _stalls(warehouse: Warehouse) -> backups.StallWatch:
+    return backups.StallWatch(warehouse.spark, f"{warehouse.root}/stall_watch")
+
 
 STREAMS = {
-    "ingest-csv": NamedStream(_csv_lines, intake.ingest_files),
-    "ingest-batches": NamedStream(_batches, intake.ingest_deliveries),
-    "customer-load": NamedStream(_records, customers.load_customers),
+    "ingest-csv": NamedStream(None, intake.ingest_files, lambda w: w.raw.read()),
+    "ingest-batches": NamedStream(
+        schemas.CUSTOMER_BATCHES, intake.ingest_deliveries, lambda w: w.raw.read()
+    ),
+    "customer-load": NamedStream(
+        schemas.RAW_CUSTOMERS, customers.load_customers, lambda w: w.clean.read()
+    ),
     "customer-routing": NamedStream(
-        _records,
-        lambda rows, w: customers.route_records(
-            rows, w.table(schemas.ACCEPTED_CUSTOMERS), w.table(schemas.QUARANTINED_CUSTOMERS)
-        ),
+        schemas.RAW_CUSTOMERS,
+        lambda rows, w: customers.route_records(rows, *_sinks(w)),
+        lambda w: customers.routed_records(*_sinks(w)),
     ),
     "customer-verdicts": NamedStream(
-        _records,
-        lambda rows, w: customers.keep_verdicts(
-            rows, _revised(w, schemas.CUSTOMER_VERDICTS, "raw_id")
-        ),
+        schemas.RAW_CUSTOMERS,
+        lambda rows, w: customers.keep_verdicts(rows, _verdicts(w)),
+        lambda w: _verdicts(w).current(),
     ),
     "hourly-quality": NamedStream(
-        _records,
+        schemas.RAW_CUSTOMERS,
         lambda rows, w: customers.count_hourly_quality(rows, w.table(schemas.HOURLY_QUALITY)),
+        lambda w: w.table(schemas.HOURLY_QUALITY).read(),
     ),
     "backup-log": NamedStream(
-        _events,
-        lambda rows, w: backups.keep_backup_log(rows, _revised(w, schemas.BACKUP_LOG, "log_id")),
+        schemas.BACKUP_EVENTS,
+        lambda rows, w: backups.keep_backup_log(rows, _attempts(w)),
+        lambda w: _attempts(w).current(),
     ),
     "failure-alerts": NamedStream(
-        _events, lambda rows, w: backups.alert_on_failures(rows, w.table(schemas.TRACKED_ALERTS))
+        schemas.BACKUP_EVENTS,
+        lambda rows, w: backups.alert_on_failures(rows, w.table(schemas.BACKUP_ALERTS)),
+        lambda w: w.table(schemas.BACKUP_ALERTS).read(),
     ),
     "stalled-backups": NamedStream(
-        _events, lambda rows, w: backups.StallWatch(w.spark, f"{w.root}/stall_watch").watch(rows)
+        schemas.BACKUP_EVENTS,
+        lambda rows, w: _stalls(w).watch(rows),
+        lambda w: _stalls(w).findings(),
     ),
 }
 
@@ -76,6 +92,11 @@ def run_named_stream(name: str, warehouse: Warehouse, inbox: str, every: str | N
 
     The warehouse keeps one checkpoint per job and inbox.
     """
-    job, inbox = STREAMS[name], SharedPath(warehouse.spark, inbox).qualified()
+    spark, job = warehouse.spark, STREAMS[name]
+    inbox = SharedPath(spark, inbox).qualified()
     checkpoint = f"{warehouse.root}/checkpoints/{name}-{sha256(inbox.encode()).hexdigest()[:16]}"
-    run_stream(job.write(job.read(warehouse.spark, inbox), warehouse), checkpoint, every)
+    if job.source is None:
+        arriving = read_lines(inbox_reader(spark), inbox)
+    else:
+        arriving = read_inbox(spark, inbox, job.source)
+    run_stream(job.write(arriving, warehouse), checkpoint, every)

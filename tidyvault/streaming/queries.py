@@ -5,87 +5,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyvault.operators.validation import REASON
-from tidyvault.plans.loading.warehouse import scratch_warehouse
-from tidyvault.sources import schemas
-from tidyvault.sources.parquet import read_table
-from tidyvault.sources.revisions import RevisedTable
-from tidyvault.sources.scratch import scratch_folder
+from tidyvault.plans.loading.warehouse import Warehouse, scratch_warehouse
+from tidyvault.sources.parquet import STORAGE_ORDER, read_table, table_path
+from tidyvault.sources.schemas import BACKUP_ALERTS, CUSTOMER_BATCHES, RAW_CUSTOMERS
 from tidyvault.sources.tables import scratch_table
-from tidyvault.streaming import backups, customers, intake
-from tidyvault.streaming.runner import StreamJob, replay
+from tidyvault.streaming.intake import land_deliveries
+from tidyvault.streaming.jobs import STREAMS
+from tidyvault.streaming.runner import replay
 
 
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered batches as landed by the stream, each row exactly once."""
-    spec = schemas.CUSTOMER_BATCHES
-    landed = scratch_table(spark, spec)
-    replay(read_table(spark, data_dir, spec), spec, lambda s: intake.land_deliveries(s, landed))
+    batches = read_table(spark, data_dir, CUSTOMER_BATCHES)
+    landed = scratch_table(spark, CUSTOMER_BATCHES)
+    replay(batches, CUSTOMER_BATCHES, lambda arriving: land_deliveries(arriving, landed))
     return landed.read()
 
 
 def stream_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after loading the raw records as they arrive."""
     warehouse = scratch_warehouse(spark, data_dir, "clean", check_widths=False)
-    _replay_records(spark, data_dir, lambda s: customers.load_customers(s, warehouse))
-    return warehouse.clean.read()
+    return _replayed("customer-load", warehouse, data_dir)
 
 
 def stream_customer_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record as it ended up in the accepted table or the quarantine."""
-    accepted = scratch_table(spark, schemas.ACCEPTED_CUSTOMERS)
-    rejected = scratch_table(spark, schemas.QUARANTINED_CUSTOMERS)
-    _replay_records(spark, data_dir, lambda s: customers.route_records(s, accepted, rejected))
-
-    fields = [F.col(field).cast("string") for field in schemas.CUSTOMER_FIELDS]
-    return (
-        rejected.read()
-        .select("raw_id", F.lit("rejected").alias("sink"), *fields, REASON)
-        .union(accepted.read().select("raw_id", F.lit("accepted"), *fields, F.lit(None)))
-    )
+    return _replayed("customer-routing", scratch_warehouse(spark, data_dir), data_dir)
 
 
 def stream_customer_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's final verdict, after revising those whose email came again."""
-    verdicts = RevisedTable(spark, scratch_folder(spark), schemas.CUSTOMER_VERDICTS, "raw_id")
-    _replay_records(spark, data_dir, lambda s: customers.keep_verdicts(s, verdicts))
-    return verdicts.current()
+    return _replayed("customer-verdicts", scratch_warehouse(spark, data_dir), data_dir)
 
 
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and unusable emails, phones and dates per hour, as counted by the stream."""
-    counts = scratch_table(spark, schemas.HOURLY_QUALITY)
-    _replay_records(spark, data_dir, lambda s: customers.count_hourly_quality(s, counts))
-    return counts.read()
+    return _replayed("hourly-quality", scratch_warehouse(spark, data_dir), data_dir)
 
 
 def stream_backup_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backup log that the stream builds from start and finish events."""
-    log = RevisedTable(spark, scratch_folder(spark), schemas.BACKUP_LOG, "log_id")
-    _replay_events(spark, data_dir, lambda s: backups.keep_backup_log(s, log))
-    return log.current()
+    return _replayed("backup-log", scratch_warehouse(spark, data_dir), data_dir)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the stream adds to the existing ones, one per newly failed attempt."""
-    alerts = scratch_table(spark, schemas.BACKUP_ALERTS, data_dir)
-    first_new_id = alerts.next_id()
-    _replay_events(spark, data_dir, lambda s: backups.alert_on_failures(s, alerts))
-    return alerts.read().where(F.col("alert_id") >= first_new_id).drop("alert_id")
+    warehouse = scratch_warehouse(spark, data_dir)
+    existing = warehouse.table(BACKUP_ALERTS).start_from(table_path(data_dir, BACKUP_ALERTS))
+    is_new = F.col("alert_id") >= existing.next_id()
+    return _replayed("failure-alerts", warehouse, data_dir).where(is_new).drop("alert_id")
 
 
 def stream_stalled_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backups that had not finished within an hour when the last event was seen."""
-    stalls = backups.StallWatch(spark, scratch_folder(spark))
-    _replay_events(spark, data_dir, stalls.watch)
-    return stalls.findings()
-
-
-def _replay_records(spark: SparkSession, data_dir: str, job: StreamJob) -> None:
-    spec = schemas.RAW_CUSTOMERS
-    replay(read_table(spark, data_dir, spec), spec, job, order=["raw_id"])
+    return _replayed("stalled-backups", scratch_warehouse(spark, data_dir), data_dir)
 
 
-def _replay_events(spark: SparkSession, data_dir: str, job: StreamJob) -> None:
-    spec = schemas.BACKUP_EVENTS
-    replay(read_table(spark, data_dir, spec), spec, job)
+def _replayed(name: str, warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """What a job makes of its source table. Records arrive in id order, events as stored."""
+    job = STREAMS[name]
+    table = read_table(warehouse.spark, data_dir, job.source)
+    order = ["raw_id"] if job.source is RAW_CUSTOMERS else STORAGE_ORDER
+    replay(table, job.source, lambda arriving: job.write(arriving, warehouse), order)
+    return job.result(warehouse)
