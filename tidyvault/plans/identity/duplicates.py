@@ -15,16 +15,25 @@ from tidyvault.sources.scratch import materialize
 
 
 def email_groups(staged: DataFrame) -> DataFrame:
-    """The emails on several records, and how many phones and birth dates those records give."""
+    """The emails on several records, and how many phones and birth dates those records give.
+
+    Every record is counted once under its phone and once under its birth date. Two distinct
+    counts in a single aggregate would shuffle it three times.
+    """
+    records = where_computed(staged, F.col("email").isNotNull())
     return (
-        where_computed(staged, F.col("email").isNotNull())
+        records.withColumn("phone", empty_to_null(F.col("phone")))
+        .groupingSets([["email", "phone"], ["email", "birth_date"]], "email", "phone", "birth_date")
+        .agg(
+            F.count("*").alias("rows"), F.min("raw_id").alias("low"), F.max("raw_id").alias("high")
+        )
         .groupBy("email")
         .agg(
-            F.count("*").alias("row_count"),
-            F.min("raw_id").alias("first_raw_id"),
-            F.max("raw_id").alias("last_raw_id"),
-            F.count_distinct(empty_to_null(F.col("phone"))).alias("phone_count"),
-            F.count_distinct("birth_date").alias("birth_date_count"),
+            F.expr("sum(rows) div 2").alias("row_count"),
+            F.min("low").alias("first_raw_id"),
+            F.max("high").alias("last_raw_id"),
+            F.count("phone").alias("phone_count"),
+            F.count("birth_date").alias("birth_date_count"),
         )
         .where(F.col("row_count") > 1)
     )
