@@ -36,9 +36,3 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.fixture(params=["sample_data", "awkward_data", "empty_data"])
-def data_dir(request):
-    """Each of the three folders in turn."""
-    return request.getfixturevalue(request.param)

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from tests.comparing import run_sql
+from tests.folders import on_every_folder
 from tests.frames import rows
 from tidyvault.plans.backups.changes import estimate_change
 from tidyvault.plans.backups.queries import estimate_differential_size
@@ -30,6 +31,7 @@ FROM backup_log WHERE status = 'SUCCEEDED' AND finished_at >= started_at GROUP B
 """
 
 
+@on_every_folder
 def test_distinct_contacts_are_within_three_percent(spark, data_dir):
     exact = {row[:2]: row[2:] for row in run_sql(data_dir, DISTINCT_CONTACTS)}
     found = rows(quality.approx_distinct_contacts(spark, data_dir))
@@ -40,6 +42,7 @@ def test_distinct_contacts_are_within_three_percent(spark, data_dir):
             assert abs(estimate - truth) <= max(3, 0.03 * truth)
 
 
+@on_every_folder
 def test_frequent_values_are_all_found_and_none_is_rare(spark, data_dir):
     staged = run_sql(data_dir, query_sql("stage_customers"))
     counts = Counter(
@@ -63,6 +66,7 @@ def test_frequent_values_stand_out_among_far_more_values_than_are_tracked(spark)
     assert found == "common" and abs(count - 3_000) <= 300
 
 
+@on_every_folder
 def test_duration_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
     groups = {
         (database, kind): sorted(found) for database, kind, found in run_sql(data_dir, DURATIONS)
@@ -77,6 +81,7 @@ def test_duration_quantiles_are_within_one_percent_of_their_rank(spark, data_dir
             assert durations[max(low, 1) - 1] <= estimate <= durations[min(high, count) - 1]
 
 
+@on_every_folder
 def test_changed_share_is_close_to_the_true_share(spark, data_dir):
     states = defaultdict(list)
     for state_no, *row in run_sql(data_dir, "SELECT * FROM customer_states"):
@@ -96,6 +101,7 @@ def test_changed_share_beyond_the_size_of_the_sketch(spark):
     assert abs(share - 0.5) <= 0.015
 
 
+@on_every_folder
 def test_the_sample_of_rejects_is_full_size_untouched_and_fair(spark, data_dir):
     rejects = defaultdict(list)
     for raw_id, *fields, reason in sorted(run_sql(data_dir, query_sql("rejected_originals"))):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import area_under_roc
 from tests.comparing import run_sql
+from tests.folders import on_every_folder
 from tests.frames import frame, rows
 from tidyvault.plans.monitoring import forecasts, queries
 from tidyvault.sources.parquet import read_table
@@ -20,6 +21,7 @@ DURATIONS = (
 )
 
 
+@on_every_folder
 def test_every_later_attempt_gets_a_failure_probability(spark, data_dir):
     risks = rows(queries.backup_failure_risk(spark, data_dir))
     assert sorted(log_id for log_id, _ in risks) == sorted(dict(run_sql(data_dir, SCORED)))
@@ -51,6 +53,7 @@ def test_a_risk_does_not_depend_on_the_attempts_own_outcome(spark, sample_data):
     assert risks[0] == pytest.approx(risks[1], rel=1e-4)
 
 
+@on_every_folder
 def test_every_later_success_gets_a_predicted_duration(spark, data_dir):
     forecast = rows(queries.backup_duration_forecast(spark, data_dir))
     actual = run_sql(data_dir, f"{DURATIONS} AND started_at >= '{CUT}'")

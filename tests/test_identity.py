@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
+from tests.folders import on_every_folder
 from tests.frames import frame, raw_frame, record, rows
 from tidyvault.plans.identity import entities, matcher, queries
 from tidyvault.plans.identity.near_duplicates import near_duplicate_pairs
@@ -18,6 +19,7 @@ CUT = queries.SCORING_STARTS
 NEWER_PAIRS = f"SELECT * FROM reviewed_pairs WHERE queued_at >= '{CUT}'"
 
 
+@on_every_folder
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, data_dir):
     plain = str.maketrans("çğıöşü", "cgiosu")
     by_date = defaultdict(list)
@@ -48,6 +50,7 @@ def test_a_crowd_of_copies_is_not_compared_with_itself(spark):
     ]
 
 
+@on_every_folder
 def test_identity_clusters_equal_merging_sets_one_link_at_a_time(spark, data_dir):
     unusable = {raw_id: flags for raw_id, *flags in run_sql(data_dir, query_sql("unusable_fields"))}
     holders = defaultdict(dict)
@@ -65,6 +68,7 @@ def test_identity_clusters_equal_merging_sets_one_link_at_a_time(spark, data_dir
     assert_same_rows(found, brute_force.clusters(unusable, links))
 
 
+@on_every_folder
 def test_every_newer_pair_gets_a_probability(spark, data_dir):
     scored = queries.duplicate_pair_model(spark, data_dir).collect()
     assert sorted(row.pair_id for row in scored) == sorted(
@@ -111,6 +115,7 @@ def test_entities_agree_with_held_out_verdicts(spark, sample_data):
         assert sum(right) / len(right) >= 0.92
 
 
+@on_every_folder
 def test_master_records_account_for_every_raw_record(spark, data_dir):
     masters = queries.resolve_customer_entities(spark, data_dir).collect()
     raw_ids = {raw_id for (raw_id,) in run_sql(data_dir, "SELECT raw_id FROM raw_customers")}

@@ -1,4 +1,5 @@
 from tests.comparing import run_sql
+from tests.folders import on_every_folder
 from tests.frames import raw_frame, record
 from tidyvault.plans.quality.junk import rank_junk
 from tidyvault.plans.quality.queries import detect_junk_records
@@ -17,6 +18,7 @@ PLANTED = [
 ]
 
 
+@on_every_folder
 def test_all_valid_records_are_ranked_by_score(spark, data_dir):
     ranked = detect_junk_records(spark, data_dir).collect()
     valid_ids = [row[0] for row in run_sql(data_dir, query_sql("accepted_records"))]

@@ -5,6 +5,7 @@ import pytest
 
 from tests.awkward_tables import write_rows
 from tests.comparing import assert_same_rows, run_sql
+from tests.folders import on_every_folder
 from tests.frames import SEED, frame, raw_frame, record, rows, values
 from tidyvault.operators.constraints import ConstraintViolation
 from tidyvault.plans.loading import clean, queries
@@ -169,6 +170,7 @@ def test_an_unjudged_insert_takes_all_rows_or_none(spark, warehouse):
     assert warehouse.clean.count() == 2 and logged(warehouse, "row_count") == [2]
 
 
+@on_every_folder
 def test_appending_all_batches_at_once_equals_appending_one_by_one(spark, data_dir):
     batches = read_table(spark, data_dir, CUSTOMER_BATCHES)
     judged = set(judge_fields(stage(batches)).collect())
@@ -188,6 +190,7 @@ def test_appending_all_batches_at_once_equals_appending_one_by_one(spark, data_d
     assert audit_rows == [("INSERT_AUDIT", appended) for *_, appended in expected]
 
 
+@on_every_folder
 def test_the_load_after_ingest_fails_exactly_if_a_phone_is_too_wide(spark, data_dir):
     [(too_wide,)] = run_sql(
         data_dir,

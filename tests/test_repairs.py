@@ -1,6 +1,7 @@
 from datetime import date
 
 from tests.comparing import run_sql
+from tests.folders import on_every_folder
 from tests.frames import raw_frame, record, rows, values
 from tidyvault.plans.quality.queries import repairable_rejects
 from tidyvault.plans.quality.repairs import propose_repairs
@@ -38,6 +39,7 @@ def test_only_mechanical_faults_are_repaired(spark):
     }
 
 
+@on_every_folder
 def test_proposals_are_rejects_that_pass_unchanged_when_sent_in_again(spark, data_dir):
     proposals = repairable_rejects(spark, data_dir)
     verdicts = set(run_sql(data_dir, query_sql("validate_customers")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance
 from tests.comparing import assert_same_rows, run_sql
+from tests.folders import on_every_folder
 from tests.frames import raw_frame, record, rows, values
 from tidyvault.functions.contacts import has_email_shape
 from tidyvault.functions.dates import format_regex
@@ -90,6 +91,7 @@ def test_email_shape_means_text_at_text_dot_text(spark, emails):
     assert rows(df.select(has_email_shape(F.col("email")))) == [(readable(e),) for e in emails]
 
 
+@on_every_folder
 def test_suggestions_equal_a_search_through_all_cities(spark, data_dir):
     def fold(text):
         return text.strip(" ").upper().replace("İ", "I")

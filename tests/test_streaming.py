@@ -35,47 +35,46 @@ def deliver(spark, tmp_path):
 
 @pytest.fixture
 def crash_after_every_write(monkeypatch):
-    """Within each delivery, the stream dies once right after each table it writes, and restarts."""
+    """In each increment, the stream dies once right after each table it writes, and restarts."""
     publish, run_stream = StoredTable._publish, runner.run_stream
-    crashes = []
+    crashes = set()
+
+    def publish_and_crash(table, version):
+        publish(table, version)
+        place = (table.path, table.spark.sparkContext.getLocalProperty("streaming.sql.batchId"))
+        if place not in crashes:
+            crashes.add(place)
+            raise RuntimeError("staged crash")
 
     def run_until_done(writer, checkpoint):
-        crashed_at = set()
-
-        def publish_and_crash(table, version):
-            publish(table, version)
-            if table.path not in crashed_at:
-                crashed_at.add(table.path)
-                raise RuntimeError("staged crash")
-
-        with monkeypatch.context() as patch:
-            patch.setattr(StoredTable, "_publish", publish_and_crash)
-            while True:
-                try:
-                    return run_stream(writer, checkpoint)
-                except StreamingQueryException as error:
-                    assert "staged crash" in str(error)
-                    crashes.append(error)
+        while True:
+            try:
+                return run_stream(writer, checkpoint)
+            except StreamingQueryException as error:
+                assert "staged crash" in str(error)
 
+    monkeypatch.setattr(StoredTable, "_publish", publish_and_crash)
     monkeypatch.setattr(runner, "run_stream", run_until_done)
     return crashes
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_crashes_lose_and_double_nothing(
-    spark, awkward_data, crash_after_every_write, monkeypatch, name
-):
+def check_all_streams(spark, data_dir):
+    with ThreadPoolExecutor(len(STREAMS)) as pool:
+        list(pool.map(partial(check, spark, data_dir), STREAMS))
+
+
+def test_crashes_lose_and_double_nothing(spark, awkward_data, crash_after_every_write, monkeypatch):
     monkeypatch.setattr(queries, "replay", partial(runner.replay, increments=2))
-    check(spark, awkward_data, name)
-    assert len(crash_after_every_write) >= 2
+    check_all_streams(spark, awkward_data)
+    assert {increment for _, increment in crash_after_every_write} == {"0", "1"}
+    assert len(crash_after_every_write) >= 2 * len(STREAMS)
 
 
 def test_many_small_increments_give_the_same_tables(spark, awkward_data, monkeypatch):
     # Late increments are small beside the tables, whose folders also get merged along the way.
     monkeypatch.setattr(queries, "replay", partial(runner.replay, increments=9))
     monkeypatch.setattr(tables, "MAX_FOLDERS", 4)
-    with ThreadPoolExecutor(len(STREAMS)) as pool:
-        list(pool.map(partial(check, spark, awkward_data), STREAMS))
+    check_all_streams(spark, awkward_data)
 
 
 def test_every_append_is_logged_once_with_its_size(
