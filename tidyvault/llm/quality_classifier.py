@@ -12,7 +12,7 @@ from, as in an empty table, every other text scores one half.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +21,17 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidyvault.llm.weak_labels import LABELLERS, Labeller, fit_label_model
+from tidyvault.llm.weak_labels import (
+    ABSTAIN,
+    LABELLERS,
+    Labeller,
+    LabelModel,
+    fit_label_model,
+    votes,
+)
 from tidyvault.sources.parquet import write_measured
 from tidyvault.sources.scratch import scratch_folder, scratch_scope
 
@@ -66,7 +73,7 @@ def fit_quality_scorer(
         .repartition(TRAINING_TASKS)
     )
     with scratch_scope():
-        examples = _examples(sample.withColumn("posterior", label_model.posterior(text)))
+        examples = _examples(sample.withColumn("votes", votes(text, labellers)), label_model)
         if examples is None:
             return QualityScorer(0.0, np.zeros(2**FEATURE_BITS))
         learner = LogisticRegression(
@@ -94,28 +101,31 @@ def score_documents(docs: DataFrame, scorer: QualityScorer, threshold: float = 0
     return scored.withColumn("kept", F.col("score") >= threshold)
 
 
-def _examples(sample: DataFrame) -> DataFrame | None:
-    """``features, label, weight``, or None if no text has a posterior.
+def _examples(sample: DataFrame, label_model: LabelModel) -> DataFrame | None:
+    """``features, label, weight`` of the texts that got a vote, or None if none did.
 
     Arrow functions cannot return MLlib vectors, so these are stored in their SQL form and read
     back as vectors, which also cuts the lineage before the iterations.
     """
-    layout = to_arrow_type(VectorUDT.sqlType())
+    written = StructType().add("features", VectorUDT.sqlType()).add("posterior", "double")
+    layout = to_arrow_schema(written)
 
-    @F.arrow_udf(VectorUDT.sqlType())
-    def sparse_features(texts):
-        vectors = [(0, 2**FEATURE_BITS, *_features(text.as_py() or b"")) for text in texts]
-        return pa.array(vectors, layout)
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cast = batch["votes"].flatten().to_numpy().reshape(len(batch), -1)
+            vectors = [(0, 2**FEATURE_BITS, *_features(t.as_py() or b"")) for t in batch["text"]]
+            columns = [vectors, label_model.posteriors(cast)[:, 0]]
+            yield pa.record_batch(columns, schema=layout).filter((cast != ABSTAIN).any(axis=1))
 
     spark, posterior = sample.sparkSession, F.col("posterior")
     path = f"{scratch_folder(spark)}/examples"
-    rows = sample.select(sparse_features(F.col("text").cast("binary")).alias("features"), posterior)
-    if not write_measured(rows, path, {"labelled": F.count(posterior)})["labelled"]:
+    labelled = sample.select(F.col("text").cast("binary"), "votes").mapInArrow(label, written)
+    if not write_measured(labelled, path)["row_count"]:
         return None
     schema = StructType().add("features", VectorUDT()).add("posterior", "double")
     outcomes = F.posexplode(F.array(1 - posterior, posterior)).alias("label", "weight")
     stored = spark.read.schema(schema).parquet(path)
-    return stored.where(posterior.isNotNull()).select("features", outcomes).coalesce(TRAINING_TASKS)
+    return stored.select("features", outcomes).coalesce(TRAINING_TASKS)
 
 
 def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:

@@ -2,8 +2,14 @@
 
 Each labeller calls a text good or bad, or abstains. Where labellers overlap, their agreement shows
 how often each is right on good and on bad texts. Expectation-maximisation finds those accuracies
-(Dawid and Skene, 1979), and Bayes' rule then weighs the votes. The model needs only the number of
-documents per pattern of votes, which is counted over the whole corpus and has a fixed bound.
+(Dawid and Skene, 1979), and Bayes' rule then weighs the votes.
+
+Good texts are much alike, but bad ones are bad in different ways, and labellers that see the same
+defect vote together. With one bad class the fit would settle on one defect and pass the others as
+good. So the bad class is a mixture of kinds, each with accuracies of its own.
+
+The model needs only the number of documents per pattern of votes, which is counted over the whole
+corpus and has a fixed bound.
 """
 
 from __future__ import annotations
@@ -21,12 +27,12 @@ from tidyvault.llm.measures import Measures
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
 # There are three to the power of this many patterns of votes at most.
-MAX_LABELLERS = 12
+MAX_LABELLERS = 10
 MIN_WORDS = 5
 MAX_ITERATIONS = 500
 
-# Before seeing data a labeller is taken to have been right so often and wrong so often.
-PRIOR_RIGHT, PRIOR_WRONG = 2.0, 1.0
+# Imagined votes each way, so that no vote is ever taken to be impossible.
+SMOOTHING = 0.5
 
 
 @dataclass(frozen=True)
@@ -48,6 +54,12 @@ def _monotony(counts: Measures) -> Column:
     return 1 - F.try_divide(F.log(counts["n_distinct_words"]), F.log(counts["n_words"]))
 
 
+def _unfinished(counts: Measures) -> Column:
+    """1 unless the text ends like a sentence."""
+    ending = F.right(counts.text, F.lit(20))
+    return (~ending.rlike(r"[\p{L}\p{N}][.?!。][\p{Pe}\p{Pf}\"']?\s*\z")).cast("int")
+
+
 LABELLERS = (
     Labeller("symbols", _ratio("n_symbols", "n_words"), 0.02, 0.1),
     Labeller("non_letters", _ratio("n_non_letters", "n_words"), 0.3, 0.45),
@@ -55,42 +67,36 @@ LABELLERS = (
     Labeller("monotony", _monotony, 0.12, 0.2),
     Labeller("repeated_phrases", _ratio("n_repeat_words", "n_words"), 0.2, 0.5),
     Labeller("repeated_lines", _ratio("n_dup_lines", "n_lines"), 0.1, 0.4),
+    Labeller("unfinished", _unfinished, 0, 1),
 )
 
 
 @dataclass(frozen=True, eq=False)
 class LabelModel:
-    """The share of good texts, and how often each labeller is right on good and on bad ones."""
-
-    labellers: Sequence[Labeller]
-    good_share: float
-    accuracy_on_good: np.ndarray
-    accuracy_on_bad: np.ndarray
-
-    def log_odds(self) -> tuple[float, np.ndarray, np.ndarray]:
-        """The log odds of a good text, and what each labeller's good and bad vote adds to them."""
-        return (
-            float(np.log(self.good_share / (1 - self.good_share))),
-            np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad)),
-            np.log((1 - self.accuracy_on_good) / self.accuracy_on_bad),
-        )
+    """The share of each class of text, and how often each labeller calls a text of it bad.
+
+    Class 0 is the good one, and the others are kinds of bad text.
+    """
 
-    def posterior(self, text: Column) -> Column:
-        """The probability that a text is good; null if every labeller abstains."""
-        prior, if_good, if_bad = self.log_odds()
+    shares: np.ndarray
+    bad_vote_rates: np.ndarray
 
-        def weigh(vote: Column, n: Column) -> Column:
-            return (
-                F.when(vote == GOOD, F.lit(if_good.tolist())[n])
-                .when(vote == BAD, F.lit(if_bad.tolist())[n])
-                .otherwise(0.0)
-            )
+    def accuracies(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often each labeller is right when it votes on a good text, and on a bad one."""
+        on_bad = np.average(self.bad_vote_rates[1:], axis=0, weights=self.shares[1:])
+        return 1 - self.bad_vote_rates[0], on_bad
 
-        def combine(cast: Column) -> Column:
-            margin = F.aggregate(F.transform(cast, weigh), F.lit(prior), lambda a, b: a + b)
-            return F.when(F.exists(cast, lambda vote: vote != ABSTAIN), 1 / (1 + F.exp(-margin)))
+    def joint(self, patterns: np.ndarray) -> np.ndarray:
+        """For each row of votes and each class, the probability of both together."""
+        return self.shares * np.exp(
+            (patterns == BAD) @ np.log(self.bad_vote_rates.T)
+            + (patterns == GOOD) @ np.log1p(-self.bad_vote_rates.T)
+        )
 
-        return let(votes(text, self.labellers), combine)
+    def posteriors(self, patterns: np.ndarray) -> np.ndarray:
+        """For each row of votes, the probability of each class."""
+        joint = self.joint(patterns)
+        return joint / joint.sum(axis=1, keepdims=True)
 
 
 def votes(text: Column, labellers: Sequence[Labeller] = LABELLERS) -> Column:
@@ -115,30 +121,46 @@ def fit_label_model(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS)
         raise ValueError(f"at most {MAX_LABELLERS} labellers are supported")
     tally = sorted(docs.groupBy(votes(F.col("text"), labellers).alias("votes")).count().collect())
     patterns = np.array([pattern for pattern, _ in tally]).reshape(-1, len(labellers))
-    return maximise_likelihood(labellers, patterns, np.array([count for _, count in tally]))
+    return maximise_likelihood(patterns, np.array([count for _, count in tally]))
 
 
-def maximise_likelihood(
-    labellers: Sequence[Labeller], patterns: np.ndarray, counts: np.ndarray
-) -> LabelModel:
-    """Run expectation-maximisation over patterns of votes, starting from the share of good votes.
+def maximise_likelihood(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
+    """Run expectation-maximisation over patterns of votes and how often each occurs.
 
-    Without any vote the result is the prior.
+    It starts with a kind of bad text per labeller, and splits each text among the classes by vote.
+    A spare kind would take in good texts, so the one that is missed least is dropped in turn, and
+    the fit with the best Bayesian information criterion is kept.
     """
-    says_good, says_bad = patterns == GOOD, patterns == BAD
-    voted = says_good | says_bad
-    counts = counts * voted.any(axis=1)
-    is_good = says_good.sum(axis=1) / np.maximum(voted.sum(axis=1), 1)
-
-    def accuracy(weights: np.ndarray, is_right: np.ndarray) -> np.ndarray:
-        return (weights @ is_right + PRIOR_RIGHT) / (weights @ voted + PRIOR_RIGHT + PRIOR_WRONG)
-
-    for _ in range(MAX_ITERATIONS):
-        good, bad = counts * is_good, counts * (1 - is_good)
-        share = (good.sum() + 1) / (counts.sum() + 2)
-        model = LabelModel(labellers, share, accuracy(good, says_good), accuracy(bad, says_bad))
-        prior, if_good, if_bad = model.log_odds()
-        before, is_good = is_good, 1 / (1 + np.exp(-prior - says_good @ if_good - says_bad @ if_bad))
-        if np.allclose(before, is_good, rtol=0, atol=1e-9):
+    cast = (patterns != ABSTAIN).sum(axis=1)
+    counts = counts * (cast > 0)
+
+    def criterion(model: LabelModel) -> float:
+        parameters = model.shares.size + model.bad_vote_rates.size
+        log_likelihood = counts @ np.log(model.joint(patterns).sum(axis=1))
+        return parameters * np.log1p(counts.sum()) - 2 * log_likelihood
+
+    def without(model: LabelModel, kind: int) -> LabelModel:
+        rest = LabelModel(np.delete(model.shares, kind), np.delete(model.bad_vote_rates, kind, 0))
+        return _iterate(patterns, counts, rest.posteriors(patterns), steps=1)
+
+    backing = np.column_stack([(patterns == GOOD).sum(axis=1), patterns == BAD])
+    fits = [_iterate(patterns, counts, backing / np.maximum(cast, 1)[:, None])]
+    for kinds in range(patterns.shape[1], 1, -1):
+        simpler = min((without(fits[-1], kind) for kind in range(1, kinds + 1)), key=criterion)
+        fits.append(_iterate(patterns, counts, simpler.posteriors(patterns)))
+    return min(fits, key=criterion)
+
+
+def _iterate(
+    patterns: np.ndarray, counts: np.ndarray, membership: np.ndarray, steps: int = MAX_ITERATIONS
+) -> LabelModel:
+    says_bad, voted = patterns == BAD, patterns != ABSTAIN
+    for _ in range(steps):
+        texts = membership.T * counts
+        sizes = texts.sum(axis=1) + SMOOTHING
+        rates = (texts @ says_bad + SMOOTHING) / (texts @ voted + 2 * SMOOTHING)
+        model = LabelModel(sizes / sizes.sum(), rates)
+        before, membership = membership, model.posteriors(patterns)
+        if np.allclose(before, membership, rtol=0, atol=1e-6):
             break
     return model
