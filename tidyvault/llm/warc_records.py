@@ -29,11 +29,13 @@ class Record:
 
     headers: dict[str, str]
     stream: BinaryIO
+    owns_stream: bool = False
 
     def read_block(self) -> bytes:
         """The block. It can be read once, and only until the next record is asked for."""
         size = int(self.headers["content-length"])
-        block = self.stream.read(size)
+        # Reading a gzip member to its end is what verifies its checksum.
+        block = self.stream.read()[:size] if self.owns_stream else self.stream.read(size)
         if len(block) < size:
             raise EOFError("the last record is cut off")
         return block
@@ -60,7 +62,7 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
         if (head[:4], head[10:16]) != (_MEMBER_START[:4], _MEMBER_START[10:]):
             break
         member = io.BufferedReader(_Member(file), _HEADER_BUFFER_BYTES)
-        yield Record(_read_headers(member), member)
+        yield Record(_read_headers(member), member, owns_stream=True)
         _advance(file, start + int.from_bytes(head[16:20], "little"))
 
     stream = gzip.GzipFile(fileobj=file, mode="rb") if head.startswith(_GZIP_MAGIC) else file
