@@ -10,6 +10,8 @@ DOCUMENTS = pa.schema(
 )
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
+SYLLABLES = ("ka", "lo", "mi", "ren", "tus", "va", "ne", "dor", "pi", "sel")
+
 ODD_TEXTS = [
     None,
     "",
@@ -27,7 +29,7 @@ ODD_TEXTS = [
 CLASHING = ("doc", "key", "size", "rank", "copies", "digest", "fingerprint", "spans", "a.b", "kept")
 
 
-def prose(seed, n_words, syllables=("ka", "lo", "mi", "ren", "tus", "va", "ne", "dor", "pi", "sel")):
+def prose(seed, n_words, syllables=SYLLABLES):
     """Sentences of random words, a line break after every third."""
     chance = random.Random(seed)
     words = ["".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(n_words)]

@@ -11,7 +11,8 @@ def test_running_folds_match_a_loop_at_every_length(spark):
     lists = [[chance.randint(-9, 9) for _ in range(size)] for size in range(35)]
     values = F.col("values")
     df = spark.createDataFrame([(x,) for x in lists], "values array<long>")
-    for given, totals, peaks in df.select(values, running(values), running(values, F.greatest)).collect():
+    folded = df.select(values, running(values), running(values, F.greatest))
+    for given, totals, peaks in folded.collect():
         assert (totals, peaks) == (list(accumulate(given)), list(accumulate(given, max)))
 
 

@@ -45,7 +45,7 @@ def test_snapshots_branches_copies_and_a_huge_conversation_match_brute_force(spa
     chance, rows = random.Random(1), []
     for conv_id in range(300):
         numbers = sorted(chance.sample(range(99), chance.randint(1, 5)))
-        rows += [(conv_id, n, chance.choice(["user", "tool"]), chance.choice("ab")) for n in numbers]
+        rows += [(conv_id, n, *map(chance.choice, (["user", "tool"], "ab"))) for n in numbers]
     for conv_id, size in ((300, 699), (301, 700)):
         rows += [(conv_id, n, "assistant", str(n % 7)) for n in range(size)]
     rows += chance.sample(rows, 200)

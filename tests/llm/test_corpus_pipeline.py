@@ -13,7 +13,8 @@ JUNK = dict(enumerate([*ODD_TEXTS, "spam and eggs " * 50], 100))
 COPIES = {200: CLEAN[1], 201: CLEAN[1].lower(), 202: f"{CLEAN[60]} postscript"}
 LEAKS = {300: f"{prose(300, 200)} {ITEM}"}
 
-ROWS = [(n, text, "xx", ("a", "b", None)[n % 3]) for n, text in (CLEAN | JUNK | COPIES | LEAKS).items()]
+TEXTS = CLEAN | JUNK | COPIES | LEAKS
+ROWS = [(n, text, "xx", ("a", "b", None)[n % 3]) for n, text in TEXTS.items()]
 
 
 def tables(folder, rows):

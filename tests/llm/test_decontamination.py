@@ -33,8 +33,8 @@ def test_the_query_matches_its_sql_on_the_sample(spark, sample_data):
 
 
 def test_the_query_matches_its_sql_on_odd_rows(spark, tmp_path, texts):
-    tables = {"documents": corpus.table(enumerate(texts)), "benchmark": corpus.table(ITEMS, BENCHMARK)}
-    folder = corpus.data_folder(tmp_path, **tables)
+    docs, items = corpus.table(enumerate(texts)), corpus.table(ITEMS, BENCHMARK)
+    folder = corpus.data_folder(tmp_path, documents=docs, benchmark=items)
     result = benchmark_overlap(spark, folder)
     assert_matches_sql(result, folder, query_sql("benchmark_overlap"), ["spans"])
 

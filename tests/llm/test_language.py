@@ -14,7 +14,8 @@ from tidyvault.llm.queries import document_languages
 def invented(number, seed, n_words):
     """Text in one of many made-up languages that share their letters."""
     chance = random.Random(number)
-    return prose(seed, n_words, ["".join(chance.choices("aeioulmnrstkжя中", k=3)) for _ in range(12)])
+    syllables = ["".join(chance.choices("aeioulmnrstkжя中", k=3)) for _ in range(12)]
+    return prose(seed, n_words, syllables)
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,7 @@ def test_held_out_documents_of_the_sample_are_recognised(spark, sample_data):
 
 def test_nothing_is_learned_from_held_out_documents(spark, tmp_path):
     held_out = {n: zlib.crc32(str(n).encode()) % 3 == 1 for n in range(12)}
-    rows = [(n, invented(held, n, 50), "secret" if held else "open") for n, held in held_out.items()]
+    rows = [(n, invented(held, n, 50), "held" if held else "open") for n, held in held_out.items()]
     folder = corpus.data_folder(tmp_path, documents=corpus.table(rows))
     assert {row.lang_pred for row in document_languages(spark, folder).collect()} == {"open"}
 
@@ -49,7 +50,8 @@ def test_more_languages_than_a_byte_odd_texts_and_whole_long_ones(spark, eleven_
     expected = [f"l{n}" for n in range(11)] + ["l9"] + ["und"] * 3
     assert [found[n].lang_pred for n in range(len(texts))] == expected
     assert found[len(texts)].lang_pred in filters.languages and "silent" not in filters.languages
-    assert np.array_equal(fit_language_filters(eleven_languages.repartition(3)).masks, filters.masks)
+    refitted = fit_language_filters(eleven_languages.repartition(3))
+    assert np.array_equal(refitted.masks, filters.masks)
 
 
 def test_scores_are_corrected_for_the_false_positives_of_small_filters(spark, eleven_languages):

@@ -38,7 +38,8 @@ def assert_meets_targets(spark, folder):
     sizes = {source: sum(row["size"] for row in rows) for source, rows in members.items()}
     for source, target in reshared_targets(sizes).items():
         rows = members[source]
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in rows)
+        [stated] = {(r.source_size, r.target) for r in rows}
+        assert stated == (sizes[source], pytest.approx(target))
         assert abs(sum(r.taken for r in rows) - target) <= max(r["size"] for r in rows) / 2 + 1e-6
         assert max(r.copies for r in rows) - min(r.copies for r in rows) <= 1
 

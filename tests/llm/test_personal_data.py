@@ -40,7 +40,7 @@ def assert_matches_brute_force(spark, folder):
         ]
         listed = [f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda s: s[1])]
         row = result[doc["doc_id"]]
-        assert [span for span in row.spans.split(",") if span.split(":")[0] in PLAIN_KINDS] == listed
+        assert [s for s in row.spans.split(",") if s.split(":")[0] in PLAIN_KINDS] == listed
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in PLAIN_KINDS]
     assert all(sum(row[f"n_{kind}"] for row in result.values()) for kind in PLAIN_KINDS)

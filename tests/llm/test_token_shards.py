@@ -37,7 +37,8 @@ def unpacked(sequences, encoding, width):
     for doc_id, parts in segments.items():
         offsets, ids = zip(*sorted(parts))
         *tokens, last = [token for part in ids for token in part]
-        assert list(offsets) == list(range(0, len(tokens) + 1, width)) and last == encoding.eot_token
+        assert list(offsets) == list(range(0, len(tokens) + 1, width))
+        assert last == encoding.eot_token
         texts[doc_id] = encoding.decode(tokens)
     return texts
 

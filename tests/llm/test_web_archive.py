@@ -22,7 +22,8 @@ FOREIGN = (
     b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: folded\r\n\tline\r\nNote: again\r\n"
     b"Content-Length: 10\r\n\r\nWARC/1.0\r\n\r\n\r\n"
     b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: http://example.org/a\r\n"
-    b"Content-Type: application/http\r\nContent-Length: 23\r\n\r\nHTTP/1.1 200 OK\r\n\r\nbody\r\n\r\n"
+    b"Content-Type: application/http\r\nContent-Length: 23\r\n\r\n"
+    b"HTTP/1.1 200 OK\r\n\r\nbody\r\n\r\n"
 )
 
 
@@ -41,11 +42,13 @@ def test_the_inventory_matches_brute_force_with_a_hot_payload(spark, sample_data
     originals = {payloads[page_id]: page_id for page_id in sorted(payloads)}
 
     def expected(page_id, payload):
-        kind = ("response", None) if originals[payload] == page_id else ("revisit", originals[payload])
+        original = originals[payload]
+        kind = ("response", None) if original == page_id else ("revisit", original)
         return (page_id, len(payload), b32encode(sha1(payload).digest()).decode(), *kind)
 
     result = archived_pages(spark, corpus.data_folder(tmp_path, pages=corpus.table(pages, PAGES)))
-    assert sorted(row[:5] for row in result.collect()) == sorted(map(expected, *zip(*payloads.items())))
+    inventory = sorted(row[:5] for row in result.collect())
+    assert inventory == sorted(expected(*page) for page in payloads.items())
 
 
 def test_pages_come_back_exactly_and_small_payloads_are_always_stored(spark, tmp_path):
@@ -96,7 +99,8 @@ def test_unwanted_payloads_are_never_inflated(tmp_path):
     noise = bytes(random.Random(1).choices(b"abcdef", k=200_000))
     sound = encode_record({"WARC-Type": "resource"}, noise, 3)
     damaged = sound[:30_000] + bytes(len(sound) - 30_000)
-    (tmp_path / "a.warc.gz").write_bytes(damaged + encode_record({"WARC-Type": "metadata"}, b"ok", 3))
+    following = encode_record({"WARC-Type": "metadata"}, b"ok", 3)
+    (tmp_path / "a.warc.gz").write_bytes(damaged + following)
 
     is_metadata = ds.EqualTo(("record_type",), "metadata")
     assert read_directly(tmp_path, ["payload"], [is_metadata]) == [(b"ok",)]

@@ -70,16 +70,16 @@ def find_contamination(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     those windows, sorted as strings. ``spans`` are the hit passages in code points of the original
     text, from 0 and with exclusive ends.
     """
-    return _judged(docs, F.col("doc_id"), benchmark).withColumnRenamed("doc", "doc_id")
+    return _judged(docs.select("doc_id", "text"), benchmark).select("doc.doc_id", "*").drop("doc")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
-    return _judged(docs, F.struct("*"), benchmark).where(~F.col("contaminated")).select("doc.*")
+    return _judged(docs, benchmark).where(~F.col("contaminated")).select("doc.*")
 
 
-def _judged(docs: DataFrame, carried: Column, benchmark: Benchmark) -> DataFrame:
-    rows = docs.select(carried.alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+def _judged(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
+    rows = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     hit_runs = F.transform(merge_spans(F.col("word_spans")), lambda run: run["end"] - run["start"])
     counted = _findings(rows, benchmark).select(
         "doc",
@@ -118,7 +118,7 @@ def _findings(rows: DataFrame, benchmark: Benchmark) -> DataFrame:
         .groupBy("digest")
         .agg(*[F.flatten(F.collect_list(name)).alias(f"more_{name}") for name in _HIT_LISTS])
     )
-    return lookup_join(found, materialize(more), ["digest"], ["doc"]).withColumns(
+    return lookup_join(found, materialize(more), ["digest"], ["doc.doc_id"]).withColumns(
         {name: F.coalesce(F.concat(name, f"more_{name}"), name) for name in _HIT_LISTS}
     )
 

@@ -112,9 +112,8 @@ def _quotas(sized: DataFrame, recipe: Recipe) -> DataFrame:
     sources = sized.groupBy("key").agg(F.sum("size").alias("source_size"), mass.alias("mass"))
     size, weight = F.col("source_size"), F.col("weight")
     cap = size * recipe.max_repeats
-    weighted = materialize(
-        _with_weights(materialize(sources), recipe).withColumn("fills_at", F.try_divide(cap, weight))
-    )
+    weighted = _with_weights(materialize(sources), recipe)
+    weighted = materialize(weighted.withColumn("fills_at", F.try_divide(cap, weight)))
 
     all_words, all_weight = weighted.agg(F.sum(size), F.sum(weight)).first()
     capped = {"capped_words": total(cap), "capped_weight": total(weight)}

@@ -76,7 +76,7 @@ def _is_ip(match: Column) -> Column:
 
 
 def _is_card(match: Column) -> Column:
-    return let(_digits(match), lambda digits: F.length(digits).between(14, 19) & passes_luhn(digits))
+    return let(_digits(match), lambda run: F.length(run).between(14, 19) & passes_luhn(run))
 
 
 def _is_iban(match: Column) -> Column:

@@ -131,8 +131,8 @@ def _examples(sample: DataFrame, label_model: LabelModel) -> DataFrame | None:
 def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Indices and values of a unit vector: the square root of each hashed token's share."""
     words = np.fromiter(map(zlib.crc32, text.split()), np.uint32)
-    word_pairs = np.sort(words[:-1] * _SCATTER + words[1:])
-    repeats = np.full(np.count_nonzero(word_pairs[1:] == word_pairs[:-1]), _REPEATED_PAIR, np.uint32)
+    pairs = np.sort(words[:-1] * _SCATTER + words[1:])
+    repeats = np.full(np.count_nonzero(pairs[1:] == pairs[:-1]), _REPEATED_PAIR, np.uint32)
     codes = np.frombuffer(text, np.uint8).astype(np.uint32)
     tokens = np.concatenate([words, codes[:-1] << 8 | codes[1:], repeats])
     indices, counts = np.unique(tokens * _SCATTER >> 32 - FEATURE_BITS, return_counts=True)

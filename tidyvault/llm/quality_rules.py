@@ -111,7 +111,8 @@ def profile_rules(
 
     texts = docs.select("text")
     sample = texts.sample(min(1.0, sample_rows / max(texts.count(), 1)), seed=0)
-    trials = sample.select(Measures(F.col("text")).sharing("n_words", timed).alias("runs")).collect()
+    timings = Measures(F.col("text")).sharing("n_words", timed)
+    trials = sample.select(timings.alias("runs")).collect()
 
     def profile(number: int) -> RuleProfile:
         runs = [trial["runs"][number] for trial in trials]

@@ -95,7 +95,8 @@ def drop_near_duplicates(
         .agg((F.count("*") > 1).alias("shared_id"), F.bool_or(F.col("first") == own).alias("stays"))
         .where(F.col("shared_id") | ~F.col("stays"))
     )
-    rows = lookup_join(docs.select(F.struct("*").alias("doc"), key), verdicts, ["key"], ["doc"])
+    keyed = docs.select(F.struct("*").alias("doc"), key)
+    rows = lookup_join(keyed, verdicts, ["key"], ["doc.text"])
     kept = rows.where(F.col("stays").isNull()).select("doc.*")
     if verdicts.where("stays").isEmpty():
         return kept

@@ -9,7 +9,7 @@ from pyarrow import fs
 
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI (``file:``, ``hdfs:``, ``s3a:``, ...), and the path in it."""
+    """The file system of a path or of a URI such as ``hdfs:`` or ``s3a:``, and the path in it."""
     location = re.sub("^s3[an]:", "s3:", re.sub("^file:(//)?", "", location))
     if "://" in location:
         return fs.FileSystem.from_uri(location)
