@@ -104,6 +104,30 @@ def test_a_value_is_a_stand_in_only_if_many_people_give_it(spark):
     assert sorted(rows(profiles.dropna(subset="birth_date"), "raw_id")) == [(n,) for n in range(30)]
 
 
+def test_a_stand_in_on_a_thousandth_of_the_rows_is_ignored(spark):
+    crowd = [record(n, first_name="E" * n, phone="05550000000") for n in range(1, 21)]
+    raw = raw_frame(spark, crowd + [record(n) for n in range(21, 20_001)])
+    without_phone = matcher.match_profiles(stage(raw)).where("phone IS NULL")
+    assert sorted(rows(without_phone, "raw_id")) == [(n,) for n in range(1, 21)]
+
+
+def test_namesakes_stay_apart_and_further_records_split_nobody(spark, sample_data):
+    def namesake(raw_id, **details):
+        person = {"first_name": "Quirin", "last_name": "Wexford", "birth_date": "1971-02-23"}
+        return record(raw_id, **person | {"phone": f"0599{-raw_id:07}"} | details)
+
+    planted = [namesake(-1), namesake(-2), namesake(-3, birth_date=None, city="Van")]
+    further = [namesake(-4, birth_date="1999-09-19"), namesake(-5, first_name="Ulrike")]
+    raw = read_table(spark, sample_data, RAW_CUSTOMERS)
+    pairs = read_table(spark, sample_data, REVIEWED_PAIRS)
+    before, after = (
+        dict(rows(entities.link_records(stage(raw.union(extra)), pairs), "raw_id", "entity_id"))
+        for extra in (raw_frame(spark, planted), raw_frame(spark, planted + further))
+    )
+    assert [after[-n] for n in range(1, 6)] == [-2, -2, -3, -4, -5]
+    assert before.items() <= after.items()
+
+
 def test_entities_agree_with_held_out_verdicts(spark, sample_data):
     staged = stage(read_table(spark, sample_data, RAW_CUSTOMERS))
     earlier = read_table(spark, sample_data, REVIEWED_PAIRS).where(f"queued_at < '{CUT}'")

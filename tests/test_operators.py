@@ -121,6 +121,14 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
     assert Counter(rows(salted)) == Counter(rows(skewed.join(right, "key", how)))
 
 
+def test_every_key_above_a_tasks_share_gets_lanes_however_many_there_are(spark):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.shuffle.partitions", "2000")
+    keyed = cluster.range(12_000_000, numPartitions=2).select((F.col("id") % 1200).alias("key"))
+    lanes = joins.hot_keys(keyed, ["key"])
+    assert len(lanes) == 1200 and max(lanes.values()) < 10
+
+
 def test_a_lookup_table_too_large_to_broadcast_gives_the_same_rows(skewed, monkeypatch):
     lookup = skewed.groupBy("key").count()
     broadcast = rows(joins.lookup_join(skewed, lookup, ["key"], ["id"]))

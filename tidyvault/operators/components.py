@@ -8,14 +8,12 @@ any length takes logarithmically many, and finished components drop out of all l
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyvault.operators.joins import hot_keys, salted_join
+from tidyvault.operators.joins import HotKeys, hot_keys, salted_join
 from tidyvault.sources.parquet import known_size
-from tidyvault.sources.scratch import materialize
+from tidyvault.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,7 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         hubs = hot_keys(edges, ["node"])
         leaders = materialize(_choose_leaders(edges, pass_no=len(passes)))
         passes.append((leaders, hubs))
-        edges = materialize(_merge_nodes(edges, leaders, hubs))
+        merged = materialize(_merge_nodes(edges, leaders, hubs))
+        release(edges)
+        edges = merged
 
     components = edges.toDF("node", "component")
     for leaders, hubs in reversed(passes):
@@ -85,7 +85,7 @@ def _choose_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
     return best.select("node", leader.alias("leader"))
 
 
-def _merge_nodes(edges: DataFrame, leaders: DataFrame, hubs: Sequence[int]) -> DataFrame:
+def _merge_nodes(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
     """Replace both ends of every edge by their leaders, dropping loops and repeats."""
     for _ in range(2):
         edges = salted_join(edges, leaders, ["node"], ["neighbour"], hot=hubs).select(

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyvault.session import shuffle_partitions
@@ -12,29 +13,28 @@ from tidyvault.sources.parquet import known_size
 
 HOT_KEY_ROWS = 2_000
 HOT_KEY_SAMPLE_ROWS = 10
-MAX_HOT_KEYS = 1_000
+LANES_PER_TASK = 2
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_BROADCAST_KEYS = 2_000_000
 
+# The number of lanes by the hash of the key.
+HotKeys = Mapping[int, int]
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the largest keys, null included, that have more rows than a task should get.
 
-    They are estimated from a sample, and only steer how work is spread. A key that is not among
-    the ``MAX_HOT_KEYS`` largest is at most that fraction of the table.
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Every key, null included, that has more rows than a lane, with the lanes that it needs.
+
+    A lane is a fixed part of a task's fair share, so the result is bounded by the number of tasks.
+    Sizes are estimated from a sample, and only steer how work is spread.
     """
-    threshold = max(HOT_KEY_ROWS, shuffle_partitions(df.sparkSession))
-    if (size := known_size(df)) is not None and size < threshold:
-        return []
-    largest = (
-        df.sample(HOT_KEY_SAMPLE_ROWS / threshold, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .count()
-        .where(F.col("count") >= HOT_KEY_SAMPLE_ROWS)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    return largest.agg(F.collect_list("key_hash")).first()[0]
+    lanes = LANES_PER_TASK * shuffle_partitions(df.sparkSession)
+    if (size := known_size(df)) is not None and size < HOT_KEY_ROWS:
+        return {}
+    sample = df.sample(HOT_KEY_SAMPLE_ROWS / HOT_KEY_ROWS, seed=0)
+    counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    needed = F.ceil(F.try_divide(F.col("count") * lanes, counts.agg(F.sum("count")).scalar()))
+    large = counts.where(F.col("count") >= HOT_KEY_SAMPLE_ROWS).withColumn("lanes", needed)
+    return dict(large.where(F.col("lanes") > 1).select("key_hash", "lanes").collect())
 
 
 def salted_join(
@@ -43,9 +43,9 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """An equi-join in which the ``left`` rows of each hot key are spread over all tasks.
+    """An equi-join in which the ``left`` rows of each hot key are spread over several tasks.
 
     They are dealt out by a hash of ``spread_by``, so a retried task deals them the same way. The
     ``right`` rows of hot keys, and only those, are repeated for every lane. Pass ``hot`` to reuse
@@ -57,25 +57,27 @@ def salted_join(
     if not hot:
         return left.join(right, list(keys), how)
 
-    lanes = shuffle_partitions(left.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(*hot)
-    own_lane = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(lanes))).otherwise(0)
-    every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
+    lanes = _lanes_of(F.xxhash64(*keys), hot)
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     return (
-        left.withColumn("_lane", own_lane)
+        left.withColumn("_lane", F.pmod(F.hash(*spread_by), lanes))
         .join(right.withColumn("_lane", every_lane), [*keys, "_lane"], how)
         .drop("_lane")
     )
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
 ) -> DataFrame:
-    """Left-join a table that is usually small: broadcast if it measures small, else salted."""
+    """Join a table that is usually small: broadcast if it measures small, else salted."""
     row_bytes = F.octet_length(F.to_json(F.struct("*")))
     if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), list(keys), "left")
-    return salted_join(rows, lookup, keys, spread_by, "left")
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)
 
 
 def split_by_keys(
@@ -90,3 +92,11 @@ def split_by_keys(
     wanted = F.broadcast(few.select(key_hash.alias("_wanted")))
     is_wanted = key_hash == F.col("_wanted")
     return large.join(wanted, is_wanted, "left_semi"), large.join(wanted, is_wanted, "left_anti")
+
+
+def _lanes_of(key_hash: Column, hot: HotKeys) -> Column:
+    """A key's lanes, rounded up to a power of two so that a few set lookups find them."""
+    tiers = defaultdict(list)
+    for hashed, lanes in hot.items():
+        tiers[2 ** (lanes - 1).bit_length()].append(hashed)
+    return F.coalesce(*[F.when(key_hash.isin(h), lanes) for lanes, h in tiers.items()], F.lit(1))

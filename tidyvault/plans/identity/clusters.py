@@ -14,6 +14,12 @@ from tidyvault.sources.scratch import materialize
 MAX_BIRTH_DATES_PER_CONTACT = 20
 
 
+def stand_in_emails(staged: DataFrame) -> DataFrame:
+    """The emails that too many people give for them to be anybody's own."""
+    spread = staged.groupBy("email").agg(F.count_distinct("birth_date").alias("birth_dates"))
+    return spread.where(F.col("birth_dates") > MAX_BIRTH_DATES_PER_CONTACT).select("email")
+
+
 def identity_clusters(staged: DataFrame) -> DataFrame:
     """Each record's ``cluster_id`` and ``cluster_size``, following chains of any length.
 

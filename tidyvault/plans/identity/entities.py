@@ -1,17 +1,15 @@
 """One master record per person.
 
-Scoring pairs one by one is quadratic in the size of a block, so the matcher is applied to whole
-blocks instead. A block is the records that agree on some fields. One aggregate tells the worst
-outcome that any two of them can have in each other field. If the matcher accepts even that, every
-pair in the block is a match, and linking all to the first connects them. If not, the block may
-hold several people and links nobody; its records still meet in blocks on other fields.
+Two records are compared if they share an email or a phone, or have one birth date and full names
+at most a slip apart. A name alone is never enough. The matcher then decides from their names,
+birth dates and what they share, so a link does not depend on any third record.
+
+Records that are alike in all this are one variant and are scored once. An email or phone with
+many variants is a stand-in, which bounds the comparisons however many records there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,27 +19,13 @@ from tidyvault.operators.edit_distance import one_edit_pairs
 from tidyvault.operators.joins import salted_join
 from tidyvault.operators.linear_models import LinearModel
 from tidyvault.plans.identity import matcher
-from tidyvault.plans.identity.matcher import DIFFERENT, NEAR, SAME
+from tidyvault.plans.identity.matcher import PERSONAL_FIELDS, SAME
 from tidyvault.plans.staging.standardize import UNKNOWN_LAST_NAME
 from tidyvault.sources.schemas import CUSTOMER_FIELDS
 from tidyvault.sources.scratch import materialize
 
-UNKNOWN = "unknown"
-
-PERSONAL_FIELDS = ("first_name", "last_name", "birth_date")
 CONTACT_FIELDS = ("email", "phone", "city")
 
-# Fields that together point at one person. A phone needs a second one, as households share it.
-BLOCK_KEYS = (
-    PERSONAL_FIELDS,
-    ("first_name", "last_name"),
-    ("first_name", "birth_date"),
-    ("last_name", "birth_date"),
-    ("email",),
-    ("phone", "first_name"),
-    ("phone", "birth_date"),
-)
-
 
 def resolve_entities(staged: DataFrame, labelled_pairs: DataFrame) -> DataFrame:
     """Group all records by person and merge each group into its master record."""
@@ -52,8 +36,7 @@ def link_records(staged: DataFrame, labelled_pairs: DataFrame) -> DataFrame:
     """Each record's match profile and ``entity_id``, the smallest raw id of the same person."""
     profiles = matcher.match_profiles(staged)
     model = matcher.train_matcher(matcher.compare_pairs(labelled_pairs, profiles))
-    links = _block_links(profiles, model).union(_typo_links(profiles, model))
-    clustered = cluster_rows(profiles, "raw_id", links).drop("cluster_size")
+    clustered = cluster_rows(profiles, "raw_id", _links(profiles, model)).drop("cluster_size")
     return clustered.withColumnRenamed("cluster_id", "entity_id")
 
 
@@ -95,66 +78,55 @@ def master_records(staged: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
-def _block_links(profiles: DataFrame, model: LinearModel) -> DataFrame:
-    """Link the records of every block that the matcher accepts as a whole to its first record.
-
-    Values travel as 64-bit hashes. A block is judged by the fields of its members and not by its
-    key, so two blocks whose keys collide are turned down, not merged.
-    """
-    hashed = profiles.withColumns(
-        {f: F.when(F.col(f).isNotNull(), F.xxhash64(F.lit(f), f)) for f in CUSTOMER_FIELDS}
-    )
-    # The exclusive or is null as soon as one field of the key is unknown.
-    blocks = [reduce(lambda a, b: a.bitwiseXOR(b), map(F.col, key)) for key in BLOCK_KEYS]
-    members = hashed.withColumn("block", F.explode_outer(F.array(*blocks))).dropna(subset="block")
-
-    def worst_weight(field: str) -> Column:
-        return (
-            F.when(F.min(field) != F.max(field), _least_weight(model, field, DIFFERENT))
-            .when(F.count(field) < F.count("*"), _least_weight(model, field, UNKNOWN))
-            .otherwise(_least_weight(model, field, SAME))
-        )
-
-    worst_margin = sum(map(worst_weight, CUSTOMER_FIELDS), F.lit(model.intercept))
-    accepted = (
-        members.groupBy("block")
-        .agg(
-            F.min("raw_id").alias("first_raw_id"),
-            F.count("*").alias("size"),
-            worst_margin.alias("margin"),
-        )
-        .where((F.col("size") > 1) & (F.col("margin") >= 0))
+def _links(profiles: DataFrame, model: LinearModel) -> DataFrame:
+    """Connect the records of matching variants, each through the first record of its variant."""
+    members = _variant_members(profiles)
+    variants = materialize(
+        members.groupBy("variant").agg(F.min("raw_id").alias("first"), F.count("*").alias("size"))
     )
-    links = salted_join(members, accepted, ["block"], ["raw_id"])
-    return links.select("raw_id", "first_raw_id").distinct()
-
-
-def _typo_links(profiles: DataFrame, model: LinearModel) -> DataFrame:
-    """Link names that are one slip apart and share a birth date, if the matcher accepts that."""
-    agreed = dict.fromkeys(PERSONAL_FIELDS, SAME)
-    is_enough = all(_accepts(model, agreed | {name: NEAR}) for name in ("first_name", "last_name"))
-    names = materialize(
-        profiles.where(F.lit(is_enough))
-        .dropna(subset=PERSONAL_FIELDS)
-        .groupBy("birth_date", F.concat_ws(" ", "first_name", "last_name").alias("name"))
-        .agg(F.min("raw_id").alias("raw_id"))
+    one, other = F.col("variant_a"), F.col("variant_b")
+    outcomes = {f: matcher.outcome(f, one[f], other[f]) for f in PERSONAL_FIELDS}
+    outcomes |= {f: F.when(one["shared"] == f, SAME) for f in CONTACT_FIELDS}
+    matches = materialize(
+        _comparable_pairs(variants).withColumns(outcomes).where(matcher.is_match(model))
     )
-    pairs = one_edit_pairs(names, "raw_id", ["birth_date"], "name", swaps=True)
-    return pairs.select("raw_id_a", "raw_id_b")
 
+    def side(label: str) -> Column:
+        return F.struct(*[F.col(f"{name}_{label}").alias(name) for name in variants.columns])
+
+    matched = matches.select(F.inline(F.array(side("a"), side("b")))).where(F.col("size") > 1)
+    within = salted_join(members, matched.distinct(), ["variant"], ["raw_id"])
+    return matches.select("first_a", "first_b").union(within.select("raw_id", "first")).distinct()
+
+
+def _variant_members(profiles: DataFrame) -> DataFrame:
+    """``raw_id, variant`` for each way in which a record can meet others."""
 
-def _accepts(model: LinearModel, outcomes: Mapping[str, str]) -> bool:
-    """Whether every pair with these outcomes, or better, is a match whatever its other fields."""
-    weights = [_least_weight(model, f, outcomes.get(f, DIFFERENT)) for f in CUSTOMER_FIELDS]
-    return model.intercept + sum(weights) >= 0
+    def variant(shared: str, *needed: str) -> Column:
+        is_known = ~F.exists(F.array(shared, *needed), F.isnull)
+        meeting = (F.lit(shared).alias("shared"), F.col(shared).alias("value"))
+        return F.when(is_known, F.struct(*meeting, *PERSONAL_FIELDS))
 
+    ways = F.array(variant("email"), variant("phone"), variant("birth_date", *PERSONAL_FIELDS))
+    return profiles.select("raw_id", F.explode_outer(ways).alias("variant")).dropna()
 
-def _least_weight(model: LinearModel, field: str, worst: str) -> float:
-    """The least that a field adds to the margin of a pair whose outcome is ``worst`` or better."""
-    possible = {
-        SAME: [SAME],
-        NEAR: [SAME, NEAR],
-        UNKNOWN: [SAME, UNKNOWN],
-        DIFFERENT: [SAME, NEAR, UNKNOWN, DIFFERENT],
-    }[worst]
-    return min(model.weights.get(matcher.feature_name(field, outcome), 0.0) for outcome in possible)
+
+def _comparable_pairs(variants: DataFrame) -> DataFrame:
+    """Pairs of variants, with the suffixes ``_a`` and ``_b``. One with copies pairs with itself."""
+
+    def side(label: str) -> list[Column]:
+        return [F.col(name).alias(f"{name}_{label}") for name in variants.columns]
+
+    by_date = F.col("variant.shared") == "birth_date"
+    contact = F.struct("variant.shared", "variant.value").alias("contact")
+    sharing = (
+        variants.where(~by_date)
+        .select(contact, *side("a"))
+        .join(variants.where(~by_date).select(contact, *side("b")), "contact")
+        .where(F.col("first_a") < F.col("first_b"))
+    )
+    name = F.concat_ws(" ", "variant.first_name", "variant.last_name").alias("name")
+    names = variants.where(by_date).select("*", "variant.birth_date", name)
+    similar = one_edit_pairs(names, "first", ["birth_date"], "name", swaps=True)
+    copies = variants.where(F.col("size") > 1).select(*side("a"), *side("b"))
+    return copies.union(sharing.select(copies.columns)).union(similar.select(copies.columns))

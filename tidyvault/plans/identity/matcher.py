@@ -9,15 +9,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyvault.functions.contacts import is_usable_email
 from tidyvault.functions.text import empty_to_null, plain_letters
 from tidyvault.functions.times import moment
-from tidyvault.operators.joins import salted_join
+from tidyvault.operators.joins import lookup_join, salted_join
 from tidyvault.operators.linear_models import LinearModel, fit_logistic
-from tidyvault.plans.quality.sketches import frequent_values
 from tidyvault.plans.staging.standardize import UNKNOWN_LAST_NAME
 from tidyvault.sources.parquet import local_rows
 from tidyvault.sources.schemas import CUSTOMER_FIELDS
@@ -29,10 +28,13 @@ OUTCOMES = (SAME, NEAR, DIFFERENT)
 # The most edits by which two values of a field are still near each other.
 NEAR_EDITS = {"first_name": 2, "last_name": 2, "email": 2, "phone": 1, "birth_date": 1, "city": 2}
 
-# An email, phone or birth date is a stand-in if it is on this share of all records and comes with
-# this many first names. A customer who merely returns very often keeps their own.
-STAND_IN_SHARE = 0.005
-STAND_IN_NAMES = 10
+PERSONAL_FIELDS = ("first_name", "last_name", "birth_date")
+
+# An email or phone is a stand-in if it comes with more different names and birth dates than this;
+# a customer who merely returns very often keeps their own. Real birth dates have many holders too,
+# so a stand-in date must also have this share of all who are born in its year.
+MAX_HOLDERS = 12
+STAND_IN_SHARE_OF_YEAR = 0.05
 
 SUBSCRIBER_DIGITS = 10
 
@@ -58,9 +60,13 @@ def match_profiles(staged: DataFrame) -> DataFrame:
             letters(F.col("city")).alias("city"),
         )
     )
-    fields = {name: F.col(name) for name in ("email", "phone", "birth_date")}
-    stand_ins = _stand_ins(profiles, fields)
-    return profiles.withColumns({name: F.when(~c.isin(stand_ins), c) for name, c in fields.items()})
+    return materialize(_without_stand_ins(profiles))
+
+
+def outcome(field: str, one: Column, other: Column) -> Column:
+    """How two values of a field compare; null if either is unknown."""
+    edits = F.levenshtein(one, other, NEAR_EDITS[field])
+    return F.when(edits == 0, SAME).when(edits > 0, NEAR).when(edits < 0, DIFFERENT)
 
 
 def compare_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -71,23 +77,16 @@ def compare_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     kept = [column for column in pairs.columns if column not in ("raw_id_a", "raw_id_b")]
     ends = pairs.select(*kept, F.explode(F.array("raw_id_a", "raw_id_b")).alias("raw_id"))
 
-    def outcome(field: str) -> Column:
-        edits = F.levenshtein(F.min(field), F.max(field), NEAR_EDITS[field])
-        known = F.when(edits == 0, SAME).when(edits > 0, NEAR).otherwise(DIFFERENT)
-        return F.when(F.count(field) == 2, known).alias(field)
+    def compared(field: str) -> Column:
+        return F.when(F.count(field) == 2, outcome(field, F.min(field), F.max(field))).alias(field)
 
     return (
         salted_join(ends, profiles, ["raw_id"], ["pair_id"], "left")
         .groupBy(*kept)
-        .agg(*[outcome(field) for field in CUSTOMER_FIELDS])
+        .agg(*[compared(field) for field in CUSTOMER_FIELDS])
     )
 
 
-def feature_name(field: str, outcome: str) -> str:
-    """The name under which the model keeps the weight of an outcome."""
-    return f"{field} {outcome}"
-
-
 def train_matcher(compared: DataFrame) -> LinearModel:
     """Learn from the compared pairs that have a ``same_person`` verdict.
 
@@ -110,6 +109,11 @@ def score_pairs(compared: DataFrame, model: LinearModel) -> DataFrame:
     return scored.withColumn("is_match", F.col("match_probability") >= 0.5)
 
 
+def is_match(model: LinearModel) -> Column:
+    """Whether the model takes a pair with these outcomes for one person."""
+    return model.margin(_features()) >= 0
+
+
 def score_newer_pairs(pairs: DataFrame, staged: DataFrame, cut: datetime) -> DataFrame:
     """Learn from the pairs queued before ``cut`` and score those queued from then on."""
     compared = materialize(compare_pairs(pairs, match_profiles(staged)))
@@ -117,22 +121,38 @@ def score_newer_pairs(pairs: DataFrame, staged: DataFrame, cut: datetime) -> Dat
     return score_pairs(compared.where(~is_earlier), train_matcher(compared.where(is_earlier)))
 
 
-def _stand_ins(profiles: DataFrame, fields: Mapping[str, Column]) -> list[str]:
-    """There are at most ``1 / STAND_IN_SHARE`` of them per field."""
-    frequent = frequent_values(profiles, fields, STAND_IN_SHARE).select("field_value")
-    shared = (
-        profiles.select("first_name", F.explode(F.array(*fields.values())).alias("field_value"))
-        .join(F.broadcast(frequent), "field_value", "left_semi")
-        .groupBy("field_value")
-        .agg(F.count_distinct("first_name").alias("names"))
-        .where(F.col("names") >= STAND_IN_NAMES)
+def _without_stand_ins(profiles: DataFrame) -> DataFrame:
+    fields = ("email", "phone", "birth_date")
+    given = F.create_map(*[c for field in fields for c in (F.lit(field), F.col(field))])
+    holder = F.xxhash64(*PERSONAL_FIELDS).alias("holder")
+    values = (
+        profiles.select(holder, F.explode(given).alias("field", "value"))
+        .dropna(subset="value")
+        .groupBy("field", "value")
+        .agg(F.count_distinct("holder").alias("holders"))
     )
-    return [row.field_value for row in shared.collect()]
+    holders, is_date = F.col("holders"), F.col("field") == "birth_date"
+    same_year = Window.partitionBy(F.floor(F.col("value").try_cast("long") / 10_000))
+    crowded_dates = (
+        values.where(is_date)
+        .withColumn("share", holders / F.sum(holders).over(same_year))
+        .where(F.col("share") >= STAND_IN_SHARE_OF_YEAR)
+        .drop("share")
+    )
+    suspects = values.where(~is_date).union(crowded_dates)
+    stand_ins = materialize(suspects.where(holders > MAX_HOLDERS))
+
+    checked = profiles
+    for field in fields:
+        listed = stand_ins.where(F.col("field") == field).drop("field").toDF(field, "holders")
+        checked = lookup_join(checked, listed, [field], ["raw_id"])
+        checked = checked.withColumn(field, F.when(holders.isNull(), F.col(field))).drop("holders")
+    return checked.select(*profiles.columns)
 
 
 def _features() -> Mapping[str, Column]:
     return {
-        feature_name(field, outcome): F.col(field) == outcome
+        f"{field} {result}": F.col(field) == result
         for field in CUSTOMER_FIELDS
-        for outcome in OUTCOMES
+        for result in OUTCOMES
     }

@@ -30,12 +30,18 @@ def near_duplicate_pairs(staged: DataFrame) -> DataFrame:
     variants = materialize(
         records.groupBy(*VARIANT).agg(F.count("*").alias("size"), F.min("raw_id").alias("id"))
     )
-    pairs = _matching_variants(variants)
-    crowded = hot_keys(records, VARIANT)
-    for side in ("smaller", "larger"):
-        pairs = pairs.withColumns({"name": F.col(side)["name"], "email": F.col(side)["email"]})
-        members = records.withColumnRenamed("raw_id", f"{side}_id")
-        pairs = salted_join(members, pairs, VARIANT, [f"{side}_id"], hot=crowded)
+    matching, crowded = materialize(_matching_variants(variants)), hot_keys(records, VARIANT)
+
+    def expanded(pairs: DataFrame, side: str) -> DataFrame:
+        own = pairs.withColumns({"name": F.col(side)["name"], "email": F.col(side)["email"]})
+        joined = salted_join(records, own, VARIANT, ["raw_id"], hot=crowded)
+        return joined.withColumn(f"{side}_id", F.col("raw_id")).select(*pairs.columns)
+
+    # A variant of one record is that record, so most pairs need no join at all.
+    named = matching.withColumns({f"{s}_id": F.col(s)["id"] for s in ("smaller", "larger")})
+    both_many, one_many = F.col("smaller.size") > 1, F.col("larger.size") > 1
+    halves = expanded(named.where(both_many), "smaller").union(named.where(one_many & ~both_many))
+    pairs = named.where(~one_many).union(expanded(halves, "larger"))
 
     ids = (F.col("smaller_id"), F.col("larger_id"))
     return pairs.where((F.col("smaller.id") != F.col("larger.id")) | (ids[0] < ids[1])).select(
@@ -82,9 +88,11 @@ def _matching_variants(variants: DataFrame) -> DataFrame:
         return variants.select("birth_date", F.col("name").alias(f"name_{label}"), described)
 
     a, b = F.col("a"), F.col("b")
-    with_a = side("a").join(_matching_names(variants), ["birth_date", "name_a"])
+    common = hot_keys(variants, ["birth_date", "name"])
+    names = _matching_names(variants)
+    with_a = salted_join(side("a"), names, ["birth_date", "name_a"], ["a"], hot=common)
     return (
-        salted_join(side("b"), with_a, ["birth_date", "name_b"], ["b"])
+        salted_join(side("b"), with_a, ["birth_date", "name_b"], ["b"], hot=common)
         .where((a["email"] != b["email"]) | (a["email"] == NO_EMAIL))
         .where((F.col("edit_count") > 0) | (a["id"] <= b["id"]))
         .select(

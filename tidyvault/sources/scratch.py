@@ -10,6 +10,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from tidyvault.sources.files import TemporaryFolder
 from tidyvault.sources.parquet import with_known_size, write_measured
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,10 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new shared folder that lasts to the end of the scratch scope or the application."""
-    folder = TemporaryFolder(spark, checkpoint_root(spark))
-    if scope := _scope.get():
-        scope.callback(folder.discard)
-    return folder.location
+    return _new_folder(spark).location
 
 
 @contextmanager
@@ -50,9 +49,27 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return it with its lineage cut and its size known."""
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once and return it with its lineage cut and its size known.
+
+    The result belongs to the session ``spark``, by default that of ``df``.
+    """
+    spark = spark or df.sparkSession
+    folder = _new_folder(spark)
+    path = f"{folder.location}/rows"
     row_count = write_measured(df, path)["row_count"]
-    return with_known_size(spark.read.schema(df.schema).parquet(path), row_count)
+    stored = with_known_size(spark.read.schema(df.schema).parquet(path), row_count)
+    _folders[stored] = folder
+    return stored
+
+
+def release(materialized: DataFrame) -> None:
+    """Free a result of ``materialize`` that nothing will read again."""
+    _folders.pop(materialized).discard()
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, checkpoint_root(spark))
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    return folder
