@@ -2,6 +2,7 @@ import os
 from collections import Counter
 from datetime import datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,9 @@ from tidyvault.plans.backups.store import BackupError, BackupStore
 from tidyvault.plans.backups.take import back_up
 from tidyvault.plans.loading.warehouse import Warehouse
 from tidyvault.plans.monitoring import catalog, reports
-from tidyvault.plans.nightly.job import SUMMARIES, run_nightly
+from tidyvault.plans.nightly.erasure import erase_emails
+from tidyvault.plans.nightly.job import SUMMARIES, load_and_protect, run_nightly
+from tidyvault.plans.nightly.recovery import recover
 from tidyvault.plans.progress import cancelled_after
 from tidyvault.sources.schemas import TEXT, TableSpec
 from tidyvault.sources.tables import StoredTable
@@ -155,6 +158,20 @@ def test_a_copy_that_lost_a_file_is_noticed(store, take, notes, tmp_path):
         restore(store, backup, str(tmp_path / "restored"))
 
 
+@pytest.mark.parametrize("damage", [Path.unlink, lambda path: path.write_text("garbage")])
+def test_a_differential_on_a_damaged_base_fails_and_alerts(store, take, notes, tmp_path, damage):
+    table = StoredTable(store.spark, str(tmp_path / "notes"), NOTES)
+    table.append(notes("a", "b"))
+    take("FULL", table)
+    table.append(notes("c"))
+
+    # The full backup is damaged on purpose.
+    damage(sorted(tmp_path.glob("backups/*/notes/*.parquet"))[-1])
+    assert take("DIFFERENTIAL", table).error is not None
+    outcomes = rows(store.history().orderBy("log_id"), "status", "alert_type")
+    assert outcomes == [("SUCCEEDED", None), ("FAILED", "BACKUP_ERROR")]
+
+
 def test_the_nightly_routine_loads_backs_up_and_publishes(spark, store, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     backlog = [raw_frame(spark, SEED[:5]), raw_frame(spark, SEED[5:])]
@@ -171,3 +188,25 @@ def test_the_nightly_routine_loads_backs_up_and_publishes(spark, store, tmp_path
     assert set(published) == set(SUMMARIES)
     assert published["layer_summary"] == [(13, 13, 7, 7)]
     assert published["backup_status_counts"] == [(2, 2, 0)]
+
+    run_nightly(warehouse, store, f"{tmp_path}/backups", f"{tmp_path}/again", backlog=backlog[1:])
+    assert (warehouse.raw.count(), warehouse.rejects.count(), warehouse.clean.count()) == (13, 7, 7)
+
+
+def test_erased_customers_stay_out_of_a_recovered_warehouse(spark, store, tmp_path):
+    warehouse, recovered = (Warehouse(spark, str(tmp_path / name)) for name in ("old", "new"))
+    warehouse.raw.append(raw_frame(spark, SEED))
+    load_and_protect(warehouse, store, f"{tmp_path}/backups")
+    unwanted = [" EMRE@example.com", "cem@example.com", "cem@example.com", None]
+    emails = spark.createDataFrame(zip(unwanted), "email string")
+
+    erased = erase_emails(warehouse, store, emails)
+    assert erased == {"raw": 3, "staging": 3, "reject": 2, "clean": 1, "file_records": 0}
+    version = warehouse.raw.version()
+    assert not any(erase_emails(warehouse, store, emails).values())
+    assert warehouse.raw.version() == version and store.erasures.count() == 2
+
+    recover(recovered, store)
+    assert (recovered.raw.count(), recovered.clean.count(), recovered.log.next_id()) == (10, 5, 11)
+    with pytest.raises(FileExistsError):
+        recover(recovered, store)

@@ -38,6 +38,23 @@ def test_from_delivery_to_restore(spark, tmp_path, capsys):
     assert reclaimable == ["refused_batches", "rejected_customers", "staged_customers"]
 
 
+def test_two_databases_share_a_store(spark, tmp_path):
+    store = ("--store", tmp_path / "s")
+    for name, records in (("north", SEED[:2]), ("south", SEED[2:])):
+        warehouse, seed = ("--warehouse", tmp_path / name), tmp_path / f"{name}.parquet"
+        write_rows(seed, RAW_CUSTOMERS, records)
+        assert run("init", *warehouse, "--raw", seed) == 0
+        assert run("backup", *warehouse, *store, "--database", name, "--to", tmp_path / "b") == 0
+
+    north = (*store, "--database", "north")
+    assert run("restore", *store, "--to", tmp_path / "out") == 1
+    assert run("restore", *north, "--log-id", 2, "--to", tmp_path / "out") == 1
+    assert run("restore", *north, "--to", tmp_path / "out") == 0
+    assert spark.read.parquet(str(tmp_path / "out" / "raw.parquet")).count() == 2
+    recovered = ("--warehouse", tmp_path / "new", *store, "--database", "south")
+    assert run("recover", *recovered) == run("verify", *recovered) == 0
+
+
 def test_a_stream_resumes_where_it_stopped(spark, tmp_path):
     command = ("stream", "customer-load", "--warehouse", tmp_path / "w", "--inbox", tmp_path / "in")
     for raw_id in (1, 2):

@@ -6,8 +6,11 @@ from tests.awkward_tables import write_rows
 from tests.frames import frame, raw_frame, record, rows, values
 from tidyvault.plans.loading.ingest import ingest_batches
 from tidyvault.plans.loading.warehouse import Warehouse
+from tidyvault.plans.nightly.job import load_delivered_files
+from tidyvault.plans.progress import cancelled_after
 from tidyvault.sources.csv_files import parse_lines, read_lines
 from tidyvault.sources.schemas import CUSTOMER_BATCHES
+from tidyvault.streaming import runner
 from tidyvault.streaming.jobs import run_named_stream
 
 NOW = datetime(2024, 4, 20)
@@ -25,6 +28,7 @@ def write_file(path, text):
 
 
 def test_batches_are_taken_once_in_order_or_refused_whole(spark, warehouse):
+    warehouse.raw_view("ingested")
     warehouse.raw.append(raw_frame(spark, [record(40)]))
     delivered = [
         (2, 1, " c "),
@@ -39,7 +43,6 @@ def test_batches_are_taken_once_in_order_or_refused_whole(spark, warehouse):
     stored = rows(added.rows.orderBy("raw_id"), "raw_id", "first_name", "created_at")
     assert stored == [(41, None, NOW), (42, "", NOW), (43, " c ", NOW)]
     assert rows(refused.rows) == [(3, "first_name,phone", NOW)]
-    warehouse.raw_view("ingested")
     assert rows(spark.sql("SELECT count(*), count(created_at) FROM ingested")) == [(4, 3)]
 
 
@@ -59,7 +62,7 @@ def test_csv_lines_are_split_strictly(spark, tmp_path):
     write_file(tmp_path / "file_id=7" / "part.csv", text)
 
     records, bad_lines = parse_lines(read_lines(spark.read, str(tmp_path)), ["a", "b", "c"])
-    assert rows(records.drop("file_path")) == [(7, *fields) for fields in well_formed.values()]
+    assert rows(records.drop("file_path")) == [(7, k, *v) for k, v in well_formed.items()]
     assert rows(bad_lines.drop("file_path")) == [(7, line) for line in [*malformed, "a,b"]]
 
 
@@ -78,9 +81,36 @@ def test_each_csv_file_reaches_the_raw_table_and_the_quarantine_once(warehouse,
     write_file(inbox / "later" / "tuesday.csv", f"Efe,,,,,\nEfe,,,,,\n{'x' * 51},,,,,")
     run_named_stream("ingest-csv", warehouse, f"{inbox}/")
 
-    assert warehouse.file_records.count() == 4
+    assert warehouse.file_records.count() == 3
     raw = warehouse.raw.read()
     assert sorted(values(raw, "raw_id")) == [1, 2, 3]
     assert sorted(values(raw, "first_name")) == ["Ece", "Efe", "Efe"]
-    [(path, line)] = rows(warehouse.bad_lines.read(), "file_path", "bad_line")
-    assert path.endswith("monday.csv") and line == "cut off,"
+    quarantine = sorted(rows(warehouse.bad_lines.read(), "reason", "bad_line", "file_path"))
+    assert [(reason, line, path.rpartition("/")[2]) for reason, line, path in quarantine] == [
+        ("MALFORMED", "cut off,", "monday.csv"),
+        ("TOO_WIDE", f"{'x' * 51},,,,,", "tuesday.csv"),
+    ]
+
+
+def test_a_batch_over_several_files_is_refused_whole(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_INCREMENT_BYTES", 1)
+    files = [(1, 1, "fits"), (1, 2, "x" * 51), (2, 1, "other"), (1, 3, "late")]
+    for delivery in (files[:3], files[3:]):
+        for row in delivery:
+            write_rows(tmp_path / "in" / f"{row[0]}-{row[1]}.parquet", CUSTOMER_BATCHES, [row])
+        run_named_stream("ingest-batches", warehouse, str(tmp_path / "in"))
+    assert values(warehouse.raw.read(), "first_name") == ["other"]
+
+
+def test_a_file_load_survives_a_stop_and_a_second_delivery(spark, warehouse, tmp_path):
+    inbox, text = tmp_path / "inbox", "Ece,Er,e@example.com,05000000001,1990-01-02,Van\ncut off"
+    write_file(inbox / "first" / "file_id=4" / "part.csv", text)
+    with cancelled_after("clean") as listener:
+        load_delivered_files(warehouse, str(inbox), listener)
+    write_file(inbox / "again" / "file_id=4" / "part.csv", text)
+    load_delivered_files(Warehouse(spark, warehouse.root), str(inbox))
+
+    assert [table.count() for table in (warehouse.raw, warehouse.bad_lines)] == [1, 1]
+    assert values(warehouse.staging.read(), "staging_id") == [2]
+    audits = warehouse.log.read().where("step = 'INSERT_AUDIT'").orderBy("log_id")
+    assert values(audits, "row_count") == [warehouse.clean.count(), 0] == [1, 0]

@@ -13,6 +13,7 @@ PLANTED = [
     ({"first_name": "asdfghjkl"}, {"FIRST_NAME_UNUSUAL"}),
     ({"first_name": "zzzzzz"}, {"FIRST_NAME_UNUSUAL"}),
     ({"last_name": "wqxkjh"}, {"LAST_NAME_UNUSUAL"}),
+    ({"first_name": "NULL"}, {"NAME_PLACEHOLDER"}),
     ({"phone": "11111111111"}, {"PHONE_REPETITIVE"}),
     ({"birth_date": "1111-11-11"}, {"BIRTH_DECADE_RARE"}),
 ]

@@ -121,6 +121,9 @@ def test_a_load_stopped_after_any_phase_is_finished_by_the_next(spark, warehouse
     assert rows(layers.stored_sizes(warehouse)) == [(13, 13, 6, 7)]
     outcomes = values(run_history(warehouse.log.read()).orderBy("start_log_id"), "outcome")
     assert outcomes == ["INTERRUPTED", "INTERRUPTED", "INTERRUPTED", "SUCCEEDED"]
+    audits = warehouse.log.read().where("step = 'INSERT_AUDIT'").orderBy("log_id")
+    assert values(audits, "row_count") == [6, 0]
+    assert sorted(values(warehouse.staging.read(), "staging_id")) == list(range(40, 53))
 
 
 def test_upsert_updates_details_keeps_identity_and_is_idempotent(spark, warehouse):

@@ -20,11 +20,6 @@ def test_merging_the_same_events_again_changes_nothing(spark, awkward_data):
     assert_same_rows(rows(log.read()), merged)
 
 
-def test_unfolded_attempts_fold_back_into_themselves(spark, awkward_data):
-    folded = attempts.fold_events(read_table(spark, awkward_data, BACKUP_EVENTS))
-    assert_same_rows(rows(attempts.fold_events(attempts.unfold_attempts(folded))), rows(folded))
-
-
 def test_alerts_are_raised_once_now_and_beside_the_existing_ones(spark, awkward_data):
     table = scratch_table(spark, BACKUP_ALERTS, awkward_data)
     existing, log = rows(table.read()), read_table(spark, awkward_data, BACKUP_LOG)

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from tidyvault import operators
+from tidyvault.operators.ordered import number_stored_rows
 from tidyvault.operators.row_changes import apply_changes, row_changes
 from tidyvault.plans.backups.queries import customer_state
 from tidyvault.plans.staging.standardize import BIRTH_DATE_FORMATS
 from tidyvault.registry import all_queries
+from tidyvault.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +45,8 @@ def shuffle_keys(plan):
     [
         ("stage_customers", []),
         ("invalid_field_counts", []),
-        ("repairable_rejects", []),
+        ("repairable_rejects", ["raw_id", "email", "raw_id"]),
+        ("accepted_records", ["email"]),
         ("reject_reason_distribution", ["email"]),
         ("layer_summary", ["email"]),
         ("merge_duplicate_customers", ["email"]),
@@ -89,3 +93,22 @@ def test_a_restore_without_removals_reads_its_base_once(large_cluster, sample_da
     base, later = (customer_state(large_cluster, sample_data, n) for n in (1, 2))
     changes = row_changes(later.limit(0), later)
     assert explain(apply_changes(base, changes, removals=0)).count("EqualTo(state_no,1)") == 1
+
+
+def test_a_large_differential_shuffles_only_changed_rows(large_cluster, sample_data, monkeypatch):
+    base, later = (materialize(customer_state(large_cluster, sample_data, n)) for n in (1, 3))
+    plain = sorted(row_changes(base, later).collect(), key=repr)
+    monkeypatch.setattr(operators.row_changes, "MIN_ROWS_TO_NARROW", 1)
+    narrowed = row_changes(base, later)
+    assert narrowed._jdf.queryExecution().simpleString().count("LeftSemi, BuildRight") == 2
+    assert sorted(narrowed.collect(), key=repr) == plain
+
+
+def test_stored_rows_are_numbered_without_shuffling_them(large_cluster, explain):
+    numbered = number_stored_rows(materialize(large_cluster.range(0, 1000, 1, 7)), "n", start=5)
+    assert shuffle_keys(explain(numbered)) == ["_file"]
+    assert sorted(row.n for row in numbered.collect()) == list(range(5, 1005))
+
+
+def test_only_variants_with_copies_are_joined_to_their_records(plan_of):
+    assert len(shuffle_keys(plan_of("near_duplicate_customers"))) == 4

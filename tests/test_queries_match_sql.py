@@ -19,6 +19,7 @@ UNSTATED = {
     "appended_customers": ["created_at"],
     "customer_upsert": ["created_at"],
     "stream_customer_load": ["created_at"],
+    "disaster_recovery": ["created_at"],
     "failure_alerts": ["created_at"],
     "customer_load_log": ["description"],
     "full_backup": ["path"],

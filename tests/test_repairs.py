@@ -39,6 +39,13 @@ def test_only_mechanical_faults_are_repaired(spark):
     }
 
 
+def test_a_repair_is_marked_if_another_record_has_or_would_have_its_email(spark):
+    emails = [form.format("@example.com") for form in ("a{}", "A{}", "\tb{}", "b{}\t", "c{}")]
+    raw = [record(n, email=email, phone=f"+90{PHONE[n > 0:]}") for n, email in enumerate(emails)]
+    marks = dict(rows(propose_repairs(raw_frame(spark, raw)), "raw_id", "has_repeated_email"))
+    assert marks == {1: True, 2: True, 3: True, 4: False}
+
+
 @on_every_folder
 def test_proposals_are_rejects_that_pass_unchanged_when_sent_in_again(spark, data_dir):
     proposals = repairable_rejects(spark, data_dir)

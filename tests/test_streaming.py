@@ -8,13 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import write_rows
-from tests.frames import record, rows
+from tests.frames import raw_frame, record, rows, values
 from tests.test_queries_match_sql import STATED, check
+from tidyvault.plans.loading.clean import clean_append
 from tidyvault.plans.loading.warehouse import Warehouse
+from tidyvault.plans.staging.standardize import stage
 from tidyvault.sources import schemas, tables
 from tidyvault.sources.revisions import RevisedTable
 from tidyvault.sources.tables import StoredTable
 from tidyvault.streaming import backups, customers, queries, runner
+from tidyvault.streaming.jobs import run_named_stream
 
 NOON = datetime(2024, 4, 1, 12)
 STREAMS = [name for name in STATED if name.startswith("stream_")]
@@ -92,6 +95,52 @@ def test_every_append_is_logged_once_with_its_size(
     assert logged == [("INSERT_AUDIT", 2), ("INSERT_AUDIT", 0), ("INSERT_AUDIT", 1)]
 
 
+def test_a_delivery_of_unsorted_files_is_loaded_in_id_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_INCREMENT_BYTES", 1)
+    warehouse, inbox = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "inbox"
+
+    def send(*records):
+        for one in records:
+            write_rows(inbox / f"{99 - one[0]}.parquet", schemas.RAW_CUSTOMERS, [one])
+        run_named_stream("customer-load", warehouse, str(inbox))
+
+    x, y = {"email": "x@example.com"}, {"email": "y@example.com"}
+    send(record(9, **x), record(8, **y), record(3, **x), record(2, phone=None, **y))
+    assert values(warehouse.clean.read(), "source_raw_id") == [3]
+    with pytest.raises(StreamingQueryException, match="record 5 arrived out of order"):
+        send(record(5), record(10))
+    assert warehouse.clean.count() == 1
+
+
+def test_a_stream_respects_other_writers_and_refuses_a_lost_memory(spark, tmp_path, deliver):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    send = partial(deliver, schemas.RAW_CUSTOMERS, lambda s: customers.load_customers(s, warehouse))
+    send([record(1)])
+    clean_append(warehouse, stage(raw_frame(spark, [record(0, email="user3@example.com")])))
+    send([record(2)])
+    send([record(3), record(4)])
+    assert sorted(values(warehouse.clean.read(), "source_raw_id")) == [0, 1, 2, 4]
+    with pytest.raises(StreamingQueryException, match="another inbox or checkpoint"):
+        run_named_stream("customer-load", warehouse, str(tmp_path / "inbox"))
+
+
+def test_no_increment_reads_or_rewrites_a_growing_table(spark, awkward_data, monkeypatch):
+    touched = set()
+
+    def noting(method):
+        def noted(table, *arguments, **options):
+            if table.spark.sparkContext.getLocalProperty("streaming.sql.batchId"):
+                touched.add(table.spec.name)
+            return method(table, *arguments, **options)
+
+        return noted
+
+    monkeypatch.setattr(StoredTable, "read", noting(StoredTable.read))
+    monkeypatch.setattr(StoredTable, "replace", noting(StoredTable.replace))
+    check_all_streams(spark, awkward_data)
+    assert touched == {"hourly_quality", "running_backups", "stream_clock"}
+
+
 def test_verdicts_are_current_after_each_increment(spark, tmp_path, deliver):
     verdicts = RevisedTable(spark, str(tmp_path / "verdicts"), schemas.CUSTOMER_VERDICTS, "raw_id")
     send = partial(deliver, schemas.RAW_CUSTOMERS, lambda s: customers.keep_verdicts(s, verdicts))

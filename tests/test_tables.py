@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.awkward_tables import write_rows
 from tests.frames import frame, rows, values
 from tidyvault.operators.constraints import Constraints, ConstraintViolation
-from tidyvault.sources import revisions, tables
+from tidyvault.sources import revisions, schemas, tables
 from tidyvault.sources.files import SharedPath
 from tidyvault.sources.schemas import LONG, TEXT, TIME, TableSpec
 from tidyvault.sources.scratch import checkpoint_root, materialize, scratch_folder, scratch_scope
@@ -24,6 +24,15 @@ SPEC = TableSpec(
     constraints=Constraints(("id",), required=("name",), unique=("name",), widths={"name": 3}),
     defaults={"state": "NEW"},
 )
+KEYED_TABLES = [
+    schemas.RAW_CUSTOMERS,
+    schemas.STAGED_CUSTOMERS,
+    schemas.REJECTED_CUSTOMERS,
+    schemas.CLEAN_CUSTOMERS,
+    schemas.ETL_LOG,
+    schemas.BACKUP_LOG,
+    schemas.BACKUP_ALERTS,
+]
 
 
 @pytest.fixture
@@ -107,11 +116,44 @@ def test_small_folders_are_merged_and_large_ones_left_alone(table, monkeypatch):
     [large] = table.version().folders
     for name in "ghi":
         table.record([{"name": name}])
+    table.compact()
 
     assert sorted(table.version().folders.values()) == [3, 6] and large in table.version().folders
     assert sorted(rows(table.read(), "id", "name")) == list(enumerate("abcdefghi", start=1))
 
 
+def test_recording_runs_no_job_however_many_folders_there_are(spark, table):
+    tracker = spark.sparkContext.statusTracker()
+    jobs_before = set(tracker.getJobIdsForGroup())
+    for number in range(tables.MAX_FOLDERS + 1):
+        table.record([{"name": str(number)}])
+    assert set(tracker.getJobIdsForGroup()) <= jobs_before
+    assert len(table.version().folders) == tables.MAX_FOLDERS + 1
+
+
+def test_recorded_and_adopted_rows_are_checked_too(table, tmp_path):
+    with pytest.raises(ConstraintViolation, match="things refused.*WIDTH on name: 1"):
+        table.record([{"name": "a"}, {"name": "wide"}])
+    write_rows(tmp_path / "existing.parquet", SPEC, [(1, "a"), (1, "b")])
+    with pytest.raises(ConstraintViolation, match="PRIMARY_KEY on id: 2"):
+        table.start_from(str(tmp_path / "existing.parquet"))
+    assert table.version().number == 0
+
+
+@pytest.mark.parametrize("spec", KEYED_TABLES, ids=lambda spec: spec.name)
+def test_a_null_repeated_or_stored_id_refuses_the_write(spark, tmp_path, spec):
+    def with_ids(*ids):
+        def row(place, own_id):
+            values = {LONG: place, TEXT: f"{ids}{place}"[-9:], TIME: NOW}
+            return (own_id, *[values.get(kind) for kind in list(spec.columns.values())[1:]])
+
+        return frame(spark, spec, [row(*entry) for entry in enumerate(ids)])
+
+    table = StoredTable(spark, str(tmp_path), spec)
+    assert tables.try_append(table, with_ids(1, 2)) == (2, 0, 0, True, 2)
+    assert tables.try_append(table, with_ids(2, 3, 3, None, 4)) == (5, 4, 0, False, 2)
+
+
 def test_a_few_keys_are_looked_up_without_reading_all_rows_out(table, things):
     table.record([{"name": name} for name in "abcdefghi"])
     wanted = things((None, "b"), (None, "z"))
@@ -152,7 +194,8 @@ def test_revisions_resolve_to_the_latest_and_get_compacted(spark, tmp_path, monk
         table.upsert(frame(spark, spec, update))
 
     assert sorted(rows(table.current())) == [(1, "d"), (2, None), (3, "c")]
-    assert rows(table.current_for(frame(spark, spec, [(3,), (3,), (9,)]))) == [(3, "c")]
+    table.compact()
+    assert sorted(rows(table.current())) == [(1, "d"), (2, None), (3, "c")]
     assert len(table.version().folders) == 2 and table.count() < 6
 
 

@@ -9,20 +9,28 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyvault.functions.times import utc_now
 from tidyvault.operators.constraints import ConstraintViolation
 from tidyvault.plans.backups.restore import restore, verify
-from tidyvault.plans.backups.store import Backup, BackupError, BackupStore
+from tidyvault.plans.backups.store import BackupError, BackupStore
 from tidyvault.plans.backups.take import back_up
 from tidyvault.plans.loading.load import run_load
 from tidyvault.plans.loading.warehouse import Warehouse
 from tidyvault.plans.monitoring.alerts import close_recovered, raise_alerts
 from tidyvault.plans.monitoring.codes import ACTIVE, has_status
-from tidyvault.plans.nightly.job import LISTINGS, SUMMARIES, lasting_tables, run_nightly
+from tidyvault.plans.nightly.erasure import erase_emails
+from tidyvault.plans.nightly.job import (
+    LISTINGS,
+    SUMMARIES,
+    lasting_tables,
+    load_delivered_files,
+    run_nightly,
+)
+from tidyvault.plans.nightly.recovery import recover
 from tidyvault.registry import all_queries
 from tidyvault.session import build_session
 from tidyvault.sources.schemas import CUSTOMER_DATABASE
@@ -34,13 +42,15 @@ Arguments = argparse.Namespace
 # A command does its work and returns whether it went wrong.
 Command = Callable[[Arguments], bool | None]
 
+_FAILURES = (AnalysisException, BackupError, ConstraintViolation, OSError, StreamingQueryException)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
     try:
         return int(bool(args.command(args)))
-    except (AnalysisException, BackupError, ConstraintViolation, OSError) as error:
+    except _FAILURES as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
 
@@ -53,7 +63,7 @@ def _init(args: Arguments) -> None:
 
 
 def _ingest_csv(args: Arguments) -> None:
-    """Append the new CSV files of a folder to the raw table, setting malformed lines aside."""
+    """Append the new CSV files of a folder to the raw table, setting unusable lines aside."""
     warehouse = _warehouse(args, may_be_new=True)
     with _reporting_growth(warehouse.file_records, warehouse.raw, warehouse.bad_lines):
         run_named_stream("ingest-csv", warehouse, args.folder)
@@ -69,7 +79,7 @@ def _ingest_batches(args: Arguments) -> None:
 def _load(args: Arguments) -> bool:
     """Standardize and judge all raw records, and add new valid customers to the clean table."""
     warehouse = _warehouse(args)
-    result = run_load(warehouse)
+    result = load_delivered_files(warehouse, args.files) if args.files else run_load(warehouse)
     logged = warehouse.log.read().where(F.col("log_id") >= result.first_log_id)
     logged.orderBy("log_id").show(truncate=False)
     return result.error is not None
@@ -78,7 +88,7 @@ def _load(args: Arguments) -> bool:
 def _backup(args: Arguments) -> bool:
     """Back up the raw, clean and log tables."""
     tables = lasting_tables(_warehouse(args))
-    attempt = back_up(_store(args), CUSTOMER_DATABASE, tables, args.to, args.type.upper())
+    attempt = back_up(_store(args), args.database, tables, args.to, args.type.upper())
     print(f"attempt {attempt.log_id} {'failed' if attempt.error else 'stored'}: {attempt.path}")
     return attempt.error is not None
 
@@ -86,14 +96,27 @@ def _backup(args: Arguments) -> bool:
 def _restore(args: Arguments) -> None:
     """Write the tables of a backup to a new folder."""
     store = _store(args)
-    backup = _chosen_backup(store, args)
+    backup = store.choose(args.database, args.log_id, args.at)
     print(f"restored {', '.join(restore(store, backup, args.to))} from backup {backup.log_id}")
 
 
+def _recover(args: Arguments) -> None:
+    """Start a new warehouse from a backup, ready for further loads."""
+    backup = recover(_warehouse(args, may_be_new=True), _store(args), args.log_id, args.at)
+    print(f"recovered {backup.database} from backup {backup.log_id}")
+
+
+def _erase(args: Arguments) -> None:
+    """Erase the customers with the given emails, and keep restores from bringing them back."""
+    emails = _spark(args).read.parquet(args.emails)
+    for name, row_count in erase_emails(_warehouse(args), _store(args), emails).items():
+        print(f"{name}: {row_count} rows erased")
+
+
 def _verify(args: Arguments) -> bool:
     """Read a backup in full and compare it with the live tables."""
     store, live = _store(args), lasting_tables(_warehouse(args))
-    backup = _chosen_backup(store, args)
+    backup = store.choose(args.database, args.log_id, args.at)
     checks = [
         verify(store, backup, name, table.read()).select(F.lit(name).alias("table_name"), "*")
         for name, table in live.items()
@@ -156,7 +179,9 @@ def _spark(args: Arguments) -> SparkSession:
 
 def _warehouse(args: Arguments, may_be_new: bool = False) -> Warehouse:
     """Open the warehouse. A mistyped path must not pass for an empty one and get backed up."""
-    warehouse = Warehouse(_spark(args), args.warehouse, check_widths=not args.no_width_check)
+    warehouse = Warehouse(
+        _spark(args), args.warehouse, database=args.database, check_widths=not args.no_width_check
+    )
     if not (may_be_new or any(t.version().number for t in lasting_tables(warehouse).values())):
         raise FileNotFoundError(f"there is no warehouse in {args.warehouse}; init or ingest first")
     return warehouse
@@ -166,12 +191,6 @@ def _store(args: Arguments) -> BackupStore:
     return BackupStore(_spark(args), args.store)
 
 
-def _chosen_backup(store: BackupStore, args: Arguments) -> Backup:
-    if args.log_id is not None:
-        return store.find(args.log_id)
-    return store.last_by(CUSTOMER_DATABASE, args.at or utc_now())
-
-
 @contextmanager
 def _reporting_growth(*tables: StoredTable) -> Iterator[None]:
     sizes = [table.count() for table in tables]
@@ -204,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    parser.set_defaults(database=CUSTOMER_DATABASE)
 
     warehouse, store, target, choice, output = (
         argparse.ArgumentParser(add_help=False) for _ in range(5)
@@ -211,6 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--warehouse", required=True, help="folder of the customer tables")
     warehouse.add_argument("--no-width-check", action="store_true", help="take text of any length")
     store.add_argument("--store", required=True, help="folder of the backup records")
+    store.add_argument("--database", default=CUSTOMER_DATABASE, help="name in the backup records")
     target.add_argument("--to", required=True, help="folder to write to")
     which = choice.add_mutually_exclusive_group()
     which.add_argument("--log-id", type=int, help="the backup of this attempt (default: the last)")
@@ -231,10 +252,12 @@ def _parser() -> argparse.ArgumentParser:
         init.add_argument(f"--{name}", help=f"Parquet data that the {name} table starts as")
     add("ingest-csv", _ingest_csv, warehouse).add_argument("folder")
     add("ingest-batches", _ingest_batches, warehouse).add_argument("folder")
-    add("load", _load, warehouse)
+    add("load", _load, warehouse).add_argument("--files", help="CSV folder to ingest first")
     backup = add("backup", _backup, warehouse, store, target)
     backup.add_argument("--type", choices=["full", "differential", "test"], default="full")
     add("restore", _restore, store, choice, target)
+    add("recover", _recover, warehouse, store, choice)
+    add("erase", _erase, warehouse, store).add_argument("emails", help="Parquet with column email")
     add("verify", _verify, warehouse, store, choice)
     add("update-alerts", _update_alerts, store)
     nightly = add("nightly", _nightly, warehouse, store, target)

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,12 +46,25 @@ class Constraints:
         missing = {("NOT_NULL", column): F.col(column).isNull() for column in self.required}
         return missing | {("WIDTH", column): test for column, test in self.width_breaches().items()}
 
+    def breached_by(self, row: Mapping[str, Any]) -> list[ConstraintName]:
+        """The same constraints, tested on one row held in Python."""
+        missing = [("NOT_NULL", column) for column in self.required if row.get(column) is None]
+        too_wide = [c for c, width in self.widths.items() if len(row.get(c) or "") > width]
+        return missing + [("WIDTH", column) for column in too_wide]
+
 
 class ConstraintViolation(Exception):
     """A write was refused whole because some of its rows breach the table's constraints."""
 
-    def __init__(self, table: str, breaches: Mapping[ConstraintName, int], too_wide_rows: int = 0):
+    def __init__(
+        self,
+        table: str,
+        breaches: Mapping[ConstraintName, int],
+        offered_rows: int,
+        too_wide_rows: int = 0,
+    ):
         self.breaches = dict(breaches)
+        self.offered_rows = offered_rows
         self.too_wide_rows = too_wide_rows
         details = ", ".join(f"{kind} on {name}: {n}" for (kind, name), n in breaches.items())
         super().__init__(f"write to {table} refused; rows in breach of {details}")

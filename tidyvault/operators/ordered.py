@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidyvault.operators.slicing import SLICE, Slices, plan_slices
 from tidyvault.session import shuffle_partitions
+from tidyvault.sources.parquet import STORAGE_ORDER, with_storage_order
 
 
 @dataclass(frozen=True, eq=False)
@@ -111,6 +112,22 @@ def surrogate_keys(
     return numbered.select((F.col(id_column) + start).alias(id_column), *df.columns)
 
 
+def number_stored_rows(df: DataFrame, id_column: str, start: int = 1) -> DataFrame:
+    """Add ``id_column``, rising by 1 from ``start``, to a plain Parquet scan without shuffling it.
+
+    A row's id follows from its place in its file and the sizes of the files before. Those make one
+    row per file, which is no more than the list of files that planning the scan already holds.
+    """
+    if not df.inputFiles():
+        return df.select(F.lit(None).cast("long").alias(id_column), "*")
+    file, row_in_file = STORAGE_ORDER
+    placed = with_storage_order(df)
+    rows_before = F.zeroifnull(F.sum("count").over(_rows_passed([], [file], False)))
+    offsets = placed.groupBy(file).count().select(file, rows_before.alias("_offset"))
+    number = F.col("_offset") + F.col(row_in_file) + start
+    return placed.join(F.broadcast(offsets), file).select(number.alias(id_column), *df.columns)
+
+
 def listing(df: DataFrame, id_column: str, *, descending: bool = False) -> DataFrame:
     """Sort by a unique id and put each row's place, from 1, in front as ``list_no``."""
     side = "after" if descending else "before"

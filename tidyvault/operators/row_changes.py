@@ -1,21 +1,27 @@
 """Differences between two states of a table that has no key.
 
 A table is taken as a bag of whole rows. Rows are equal as in ``GROUP BY``: null equals null, NaN
-equals NaN, and lists are equal element by element. Columns are compared themselves, never through
-a hash, so no change can hide behind a collision. Copies of one row collapse before the shuffle.
+equals NaN, and lists are equal element by element. Copies of one row collapse before the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyvault.operators.joins import MAX_BROADCAST_KEYS, split_by_keys
+from tidyvault.operators.slicing import EXACT_JSON
+from tidyvault.sources.parquet import known_size
+from tidyvault.sources.scratch import materialize
 
 COPIES_PER_BUNDLE = 65_536
 
+# From this size on, reading a table twice costs less than shuffling all of it.
+MIN_ROWS_TO_NARROW = 10_000_000
+DIGEST_BYTES = 16
+
 
 def delta_column(columns: Sequence[str]) -> str:
     """The name of the change count: ``delta``, with underscores added if the table has one."""
@@ -26,12 +32,19 @@ def delta_column(columns: Sequence[str]) -> str:
 
 
 def row_changes(base: DataFrame, current: DataFrame) -> DataFrame:
-    """One row per distinct row whose number of copies changed, with that change as last column."""
+    """One row per distinct row whose number of copies changed, with that change as last column.
+
+    If ``base`` is known to be large, digests of the rows are compared first. Unless very many of
+    them changed, only the rows behind those digests are then shuffled.
+    """
     fields = _positional(base)
-    signed = current.toDF(*fields).withColumn("delta", F.lit(1))
-    signed = signed.union(base.toDF(*fields).withColumn("delta", F.lit(-1)))
-    net = signed.groupBy(*fields).agg(F.sum("delta").alias("delta"))
-    return net.where(F.col("delta") != 0).toDF(*base.columns, delta_column(base.columns))
+    sides = [side.toDF(*fields) for side in (base, current)]
+    if (known_size(base) or 0) >= MIN_ROWS_TO_NARROW:
+        digested = [side.withColumn("digest", _digest(fields)) for side in sides]
+        changed = materialize(_net_copies(*[side.select("digest") for side in digested]))
+        if known_size(changed) <= MAX_BROADCAST_KEYS:
+            sides = [split_by_keys(s, changed, ["digest"])[0].drop("digest") for s in digested]
+    return _net_copies(*sides).toDF(*base.columns, delta_column(base.columns))
 
 
 def apply_changes(base: DataFrame, changes: DataFrame, removals: int | None = None) -> DataFrame:
@@ -94,6 +107,18 @@ def expand_copies(df: DataFrame, count_column: str) -> DataFrame:
     return few.union(bundles).withColumn("_copy", each_copy).drop("_copy", count_column)
 
 
+def _net_copies(base: DataFrame, current: DataFrame) -> DataFrame:
+    signed = current.withColumn("delta", F.lit(1)).union(base.withColumn("delta", F.lit(-1)))
+    net = signed.groupBy(*base.columns).agg(F.sum("delta").alias("delta"))
+    return net.where(F.col("delta") != 0)
+
+
+def _digest(fields: Sequence[str]) -> Column:
+    """From SHA-256 of the row as JSON, which keeps null, empty and moved values apart."""
+    in_hex = F.sha2(F.to_json(F.struct(*fields), EXACT_JSON), 256)
+    return F.unhex(F.substring(in_hex, 1, 2 * DIGEST_BYTES))
+
+
 def _positional(df: DataFrame) -> list[str]:
     """Working names, so that dots, spaces or reserved words in real names do not matter."""
     return [f"c{place}" for place in range(len(df.columns))]

@@ -25,7 +25,7 @@ MAX_SLICES = 32_768
 MIN_SLICE_ROWS = 10_000
 SAMPLE_ROWS_PER_SLICE = 32
 
-_JSON_OPTIONS = {
+EXACT_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
@@ -74,7 +74,7 @@ class Slices:
 
     def _literal(self, cuts: Sequence[str]) -> Column:
         text = F.lit(f"[{','.join(cuts)}]")
-        return F.from_json(text, ArrayType(self.cut_type), _JSON_OPTIONS)["at"]
+        return F.from_json(text, ArrayType(self.cut_type), EXACT_JSON)["at"]
 
 
 def plan_slices(
@@ -93,10 +93,10 @@ def plan_slices(
     sample = df.sample(fraction, seed=0).select(_position(keys, order).alias("at"))
 
     def as_text(cut: Column) -> Column:
-        return F.to_json(F.struct(cut.alias("at")), _JSON_OPTIONS)
+        return F.to_json(F.struct(cut.alias("at")), EXACT_JSON)
 
     def key_hash_of(text: Column) -> Column:
-        cut = F.from_json(text, sample.schema, _JSON_OPTIONS)["at"]
+        cut = F.from_json(text, sample.schema, EXACT_JSON)["at"]
         return _key_hash([cut[key] for key in keys])
 
     evenly_spaced = F.transform(

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tidyvault.functions.times import clock_starting_at
 from tidyvault.operators.periods import split_by_time
 from tidyvault.plans.backups import changes
-from tidyvault.plans.backups.restore import restore, verify
+from tidyvault.plans.backups.restore import restore, restore_database, verify
 from tidyvault.plans.backups.store import Backup, BackupStore
-from tidyvault.plans.backups.take import back_up
+from tidyvault.plans.backups.take import back_up, back_up_database
 from tidyvault.plans.monitoring.codes import DIFFERENTIAL, FULL
 from tidyvault.plans.progress import cancelled_after
+from tidyvault.session import run_concurrently
 from tidyvault.sources.parquet import read_table
 from tidyvault.sources.schemas import (
     CLEAN_CUSTOMERS,
@@ -108,6 +109,46 @@ def backup_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def multi_database_backup(spark: SparkSession, data_dir: str, cut: datetime = MARCH) -> DataFrame:
+    """Six attempts for several databases in one store, and the rows that each backup restores."""
+    raw = read_table(spark, data_dir, RAW_CUSTOMERS)
+    earlier, later = (
+        {CUSTOMER_DATABASE: {WORKING_COPY: hub}, "branch": _state_tables(spark, data_dir, state_no)}
+        for hub, state_no in ((split_by_time(raw, "created_at", [cut])[0], 1), (raw, 3))
+    )
+    store = BackupStore(spark, scratch_folder(spark))
+    folder = _backup_folder(store)
+    attempts = [
+        back_up_database(store, earlier, folder),
+        back_up_database(store, earlier, folder, DIFFERENTIAL, "branch"),
+        back_up_database(store, earlier, folder, FULL, "branch"),
+        back_up_database(store, earlier, folder, FULL, "archive"),
+        back_up_database(store, later, folder, DIFFERENTIAL, CUSTOMER_DATABASE),
+        back_up_database(store, later, folder, DIFFERENTIAL, "branch"),
+    ]
+
+    def restored_size(backup: Backup) -> DataFrame:
+        tables = restore_database(store, scratch_folder(spark), backup.database, backup.log_id)
+        size = tables[WORKING_COPY].agg(F.count("*").alias("restored_rows"))
+        return size.withColumn("log_id", F.lit(backup.log_id))
+
+    sizes = run_concurrently(spark, restored_size, [a.backup for a in attempts if a.backup])
+    return (
+        store.history()
+        .join(reduce(DataFrame.union, sizes), "log_id", "left")
+        .select(
+            "log_id",
+            "database_name",
+            "backup_type",
+            "status",
+            "base_log_id",
+            (F.col("added_rows") + F.col("removed_rows")).alias("row_count"),
+            "alert_type",
+            "restored_rows",
+        )
+    )
+
+
 def raw_table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table as read back from a full backup of it."""
     store = BackupStore(spark, scratch_folder(spark))

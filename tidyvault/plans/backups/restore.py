@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyvault.operators.row_changes import apply_changes, compare_rows
-from tidyvault.plans.backups.store import Backup, BackupError, BackupStore
+from tidyvault.plans.backups.erasures import without_erased
+from tidyvault.plans.backups.store import Backup, BackupError, BackupStore, damage_report
 from tidyvault.session import run_concurrently
 from tidyvault.sources.parquet import write_measured
+from tidyvault.sources.schemas import CUSTOMER_DATABASE
 
 
 def read_backup(store: BackupStore, backup: Backup) -> dict[str, tuple[DataFrame, int]]:
@@ -31,20 +33,29 @@ def read_backup(store: BackupStore, backup: Backup) -> dict[str, tuple[DataFrame
 def restore(store: BackupStore, backup: Backup, folder: str) -> dict[str, DataFrame]:
     """Write every table of ``backup`` to ``<folder>/<table>.parquet`` and return them read back.
 
-    Existing data is never overwritten. A table that does not come out at its cataloged size
-    raises ``BackupError``.
+    Rows erased since are left out, and existing data is never overwritten. A table that does not
+    come out of the backup at its cataloged size raises ``BackupError``.
     """
     tables = read_backup(store, backup)
 
     def restore_table(name: str) -> DataFrame:
         (rows, expected), path = tables[name], f"{folder}/{name}.parquet"
-        if write_measured(rows, path)["row_count"] != expected:
-            raise BackupError(_damaged(backup, name, expected))
+        allowed = without_erased(store, backup.database, rows)
+        written = write_measured(allowed, path)["row_count"]
+        if (written if allowed is rows else rows.count()) != expected:
+            raise BackupError(damage_report(backup, name, expected))
         return store.spark.read.schema(rows.schema).parquet(path)
 
     return dict(zip(tables, run_concurrently(store.spark, restore_table, tables)))
 
 
+def restore_database(
+    store: BackupStore, folder: str, database: str = CUSTOMER_DATABASE, log_id: int | None = None
+) -> dict[str, DataFrame]:
+    """Restore a database by name, as of one of its own backups or else its last."""
+    return restore(store, store.choose(database, log_id), folder)
+
+
 def verify(store: BackupStore, backup: Backup, table_name: str, live: DataFrame) -> DataFrame:
     """Read one table of a backup in full and say, in one row, how far ``live`` differs from it.
 
@@ -54,10 +65,7 @@ def verify(store: BackupStore, backup: Backup, table_name: str, live: DataFrame)
     sizes = compare_rows(stored, live).toDF(
         "backup_rows", "live_rows", "only_in_backup", "only_in_live"
     )
-    intact = F.assert_true(F.col("backup_rows") == expected, _damaged(backup, table_name, expected))
+    complaint = damage_report(backup, table_name, expected)
+    intact = F.assert_true(F.col("backup_rows") == expected, complaint)
     identical = (F.col("only_in_backup") == 0) & (F.col("only_in_live") == 0)
     return sizes.where(intact.isNull()).withColumn("identical", identical)
-
-
-def _damaged(backup: Backup, table_name: str, expected: int) -> str:
-    return f"backup {backup.log_id} is damaged: {table_name} does not have its {expected} rows"

@@ -1,9 +1,9 @@
-"""The records kept about backups: attempts, completed backups and alerts."""
+"""The records kept about backups: attempts, completed backups, alerts and erasures."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,7 +14,13 @@ from pyspark.sql.types import StructType
 from tidyvault.functions.times import Clock, moment, utc_now
 from tidyvault.plans.monitoring.attempts import fold_events
 from tidyvault.plans.monitoring.codes import FULL_CODE, has_code
-from tidyvault.sources.schemas import BACKUP_EVENTS, BACKUP_MANIFESTS, TRACKED_ALERTS, TableSpec
+from tidyvault.sources.schemas import (
+    BACKUP_EVENTS,
+    BACKUP_MANIFESTS,
+    ERASED_EMAILS,
+    TRACKED_ALERTS,
+    TableSpec,
+)
 from tidyvault.sources.tables import StoredTable
 
 
@@ -24,18 +30,13 @@ class BackupError(Exception):
 
 @dataclass(frozen=True)
 class TableCopy:
-    """What a backup stored for one table.
-
-    A full copy adds all its rows and removes none. If it was taken of a stored table,
-    ``source_folders`` are the folders that the table then consisted of.
-    """
+    """What a backup stored for one table. A full copy adds all its rows and removes none."""
 
     table_name: str
     path: str
     schema_json: str
     added_rows: int
     removed_rows: int
-    source_folders: Sequence[str] | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows. Those of a differential end in their change count."""
@@ -48,10 +49,16 @@ class Backup:
     """A completed backup. A differential names its full backup as ``base_log_id``."""
 
     log_id: int
+    database: str
     base_log_id: int | None
     tables: Mapping[str, TableCopy]
 
 
+def damage_report(backup: Backup, table_name: str, expected: int) -> str:
+    """What to say of a table that does not come out of a backup at its cataloged size."""
+    return f"backup {backup.log_id} is damaged: {table_name} does not have its {expected} rows"
+
+
 class BackupStore:
     """The backup records under one folder.
 
@@ -69,6 +76,7 @@ class BackupStore:
         self.events = table(BACKUP_EVENTS)
         self.catalog = table(BACKUP_MANIFESTS)
         self.alerts = table(TRACKED_ALERTS)
+        self.erasures = table(ERASED_EMAILS)
 
     def log(self) -> DataFrame:
         """One row per attempt. An attempt that was cut off stays STARTED."""
@@ -118,10 +126,21 @@ class BackupStore:
         wanted = (F.col("database_name") == database) & (F.col("finished_at") <= moment(time))
         return self._last(wanted, f"backup of {database} completed by {time}")
 
+    def choose(
+        self, database: str, log_id: int | None = None, at: datetime | None = None
+    ) -> Backup:
+        """A backup of ``database``: that of an attempt, the last by a time, or the very last."""
+        if at is not None:
+            return self.last_by(database, at)
+        wanted, described = F.col("database_name") == database, f"completed backup of {database}"
+        if log_id is None:
+            return self._last(wanted, described)
+        return self._last(wanted & (F.col("log_id") == log_id), f"{described} with log id {log_id}")
+
     def _last(self, wanted: Column, description: str) -> Backup:
-        entries = self.catalog.read().where(wanted).select("log_id", "base_log_id", "tables")
+        entries = self.catalog.read().where(wanted).drop("started_at", "finished_at")
         entry = entries.orderBy(F.desc("log_id")).first()
         if entry is None:
             raise BackupError(f"there is no {description}")
         copies = {copy.table_name: TableCopy(**copy.asDict()) for copy in entry.tables}
-        return Backup(entry.log_id, entry.base_log_id, copies)
+        return Backup(entry.log_id, entry.database_name, entry.base_log_id, copies)

@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyvault.operators.row_changes import delta_column, row_changes
-from tidyvault.plans.backups.store import Backup, BackupError, BackupStore, TableCopy
+from tidyvault.plans.backups.store import Backup, BackupError, BackupStore, TableCopy, damage_report
 from tidyvault.plans.monitoring import codes
 from tidyvault.plans.monitoring.alerts import raise_alert
 from tidyvault.plans.progress import PhaseListener, error_text, ignore_phase
 from tidyvault.session import run_concurrently
 from tidyvault.sources.files import SharedPath
-from tidyvault.sources.parquet import write_measured
-from tidyvault.sources.schemas import BACKUP_MESSAGE_WIDTH
+from tidyvault.sources.parquet import count_rows, write_measured
+from tidyvault.sources.schemas import BACKUP_MESSAGE_WIDTH, CUSTOMER_DATABASE
+from tidyvault.sources.scratch import scratch_scope
 from tidyvault.sources.tables import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -48,7 +49,7 @@ class Attempt:
 def back_up(
     store: BackupStore,
     database: str,
-    tables: Tables,
+    tables: Tables | None,
     folder: str,
     backup_type: str = codes.FULL,
     *,
@@ -61,11 +62,11 @@ def back_up(
     backup. TEST copies like FULL but is never cataloged; it tries out a folder and the alerting.
 
     A failure is logged, raises an alert and is returned, not raised, unless ``raise_on_error``
-    is set. The one phase is "copied".
+    is set. That includes ``tables`` being None for an unknown database. The one phase is "copied".
     """
     if backup_type not in _FOLDER_WORDS:
         raise ValueError(f"unknown backup type {backup_type!r}")
-    for name in (database, *tables):
+    for name in (database, *(tables or ())):
         if not _PATH_SAFE_NAME.fullmatch(name):
             raise ValueError(f"{name!r} cannot be part of a backup path")
 
@@ -84,15 +85,18 @@ def back_up(
 
     report(codes.STARTED, "backup started", started_at)
     try:
+        if tables is None:
+            raise BackupError(f"there is no database named {database}")
+        live = {name: t.read() if isinstance(t, StoredTable) else t for name, t in tables.items()}
         target = SharedPath(store.spark, path).qualified()
         if backup_type == codes.DIFFERENTIAL:
-            backup = _store_changes(store, log_id, store.last_full(database), tables, target)
+            backup = _store_changes(store, log_id, store.last_full(database), live, target)
         else:
-            backup = _store_copies(store, log_id, tables, target)
+            backup = _store_copies(store, log_id, database, live, target)
         on_phase("copied")
         finished_at = store.clock()
         if backup_type != codes.TEST:
-            _enter_in_catalog(store, backup, database, path, started_at, finished_at)
+            _enter_in_catalog(store, backup, path, started_at, finished_at)
     except Exception as error:
         logger.error("backup %s of %s failed: %s", log_id, database, error_text(error))
         report(codes.FAILED, error_text(error), store.clock())
@@ -103,25 +107,37 @@ def back_up(
     return Attempt(log_id, path, backup)
 
 
-def _store_copies(store: BackupStore, log_id: int, tables: Tables, path: str) -> Backup:
+def back_up_database(
+    store: BackupStore,
+    databases: Mapping[str, Tables],
+    folder: str,
+    backup_type: str = codes.FULL,
+    database: str = CUSTOMER_DATABASE,
+) -> Attempt:
+    """Back up one of several ``databases`` by name. An unknown name is a failed attempt."""
+    return back_up(store, database, databases.get(database), folder, backup_type)
+
+
+def _store_copies(
+    store: BackupStore, log_id: int, database: str, live: Mapping[str, DataFrame], path: str
+) -> Backup:
     def store_table(name: str) -> TableCopy:
-        rows, folders, target = tables[name], None, f"{path}/{name}"
-        if isinstance(rows, StoredTable):
-            version = rows.version()
-            rows, folders = rows.read_folders(version.folders), list(version.folders)
+        rows, target = live[name], f"{path}/{name}"
         row_count = write_measured(rows, target)["row_count"]
-        return TableCopy(name, target, rows.schema.json(), row_count, 0, folders)
+        return TableCopy(name, target, rows.schema.json(), row_count, 0)
 
-    copies = run_concurrently(store.spark, store_table, tables)
-    return Backup(log_id, None, dict(zip(tables, copies)))
+    copies = run_concurrently(store.spark, store_table, live)
+    return Backup(log_id, database, None, dict(zip(live, copies)))
 
 
 def _store_changes(
-    store: BackupStore, log_id: int, base: Backup, tables: Tables, path: str
+    store: BackupStore, log_id: int, base: Backup, live: Mapping[str, DataFrame], path: str
 ) -> Backup:
-    """Compare every table with its stored copy in ``base`` and store what differs."""
+    """Compare every table with its stored copy in ``base`` and store what differs.
+
+    The copy is read in full, so a differential that could not be restored fails here.
+    """
     stored = {name: copy.read(store.spark) for name, copy in base.tables.items()}
-    live = {name: t.read() if isinstance(t, StoredTable) else t for name, t in tables.items()}
     if changed := sorted({name for name, _ in _layout(stored) ^ _layout(live)}):
         raise BackupError(
             f"the schema of {', '.join(changed)} changed since full backup {base.log_id}; "
@@ -130,31 +146,19 @@ def _store_changes(
 
     def store_table(name: str) -> TableCopy:
         before, now, target = stored[name], live[name], f"{path}/{name}"
-        if (appended := _appended_since(base.tables[name], tables[name])) is not None:
-            before, now = before.limit(0), appended
-        changes, delta = row_changes(before, now), F.col(delta_column(now.columns))
+        if count_rows(before) != base.tables[name].added_rows:
+            raise BackupError(damage_report(base, name, base.tables[name].added_rows))
+        delta = F.col(delta_column(now.columns))
         totals = {"added": F.greatest(delta, F.lit(0)), "removed": F.greatest(-delta, F.lit(0))}
-        found = write_measured(
-            changes, target, {k: F.zeroifnull(F.sum(c)) for k, c in totals.items()}
-        )
+        with scratch_scope():
+            changes = row_changes(before, now)
+            found = write_measured(
+                changes, target, {k: F.zeroifnull(F.sum(c)) for k, c in totals.items()}
+            )
         return TableCopy(name, target, changes.schema.json(), found["added"], found["removed"])
 
-    copies = run_concurrently(store.spark, store_table, tables)
-    return Backup(log_id, base.log_id, dict(zip(tables, copies)))
-
-
-def _appended_since(copy: TableCopy, table: DataFrame | StoredTable) -> DataFrame | None:
-    """The rows added since ``copy``, if the table is known to have done nothing but grow.
-
-    A stored table never changes a folder. While it still has all those that were copied, they
-    cancel out against the copy, and neither needs to be read.
-    """
-    if not isinstance(table, StoredTable) or copy.source_folders is None:
-        return None
-    folders, copied = table.version().folders, set(copy.source_folders)
-    if not copied <= set(folders):
-        return None
-    return table.read_folders({name: rows for name, rows in folders.items() if name not in copied})
+    copies = run_concurrently(store.spark, store_table, live)
+    return Backup(log_id, base.database, base.log_id, dict(zip(live, copies)))
 
 
 def _layout(tables: Mapping[str, DataFrame]) -> set[tuple[str, str]]:
@@ -163,15 +167,10 @@ def _layout(tables: Mapping[str, DataFrame]) -> set[tuple[str, str]]:
 
 
 def _enter_in_catalog(
-    store: BackupStore,
-    backup: Backup,
-    database: str,
-    path: str,
-    started_at: datetime,
-    finished_at: datetime,
+    store: BackupStore, backup: Backup, path: str, started_at: datetime, finished_at: datetime
 ) -> None:
     entry = {
-        "database_name": database,
+        "database_name": backup.database,
         "type_code": codes.FULL_CODE if backup.base_log_id is None else codes.DIFFERENTIAL_CODE,
         "started_at": started_at,
         "finished_at": finished_at,

@@ -1,4 +1,8 @@
-"""The ways rows get into the clean table. Each one is audited in the step log."""
+"""The ways rows get into the clean table. Each one is audited in the step log.
+
+An append and its audit row are two writes under one name. If a job stops between them, the clean
+table knows a name that the log does not, and the next job writes the missing row first.
+"""
 
 from __future__ import annotations
 
@@ -25,17 +29,39 @@ from tidyvault.sources.versions import Increment
 # The source_raw_id of customers that did not come through the raw layer, whose ids start at 1.
 NO_RAW_ID = 0
 
+# Appends outside streams are named by this and by the version of the clean table they start from.
+_BATCH_APPENDS = "batch-appends"
+
+
+def next_append(warehouse: Warehouse) -> Increment:
+    """Audit any append that a stop left unaudited, and return the name for the next one."""
+    audit_stopped_append(warehouse)
+    return Increment(_BATCH_APPENDS, warehouse.clean.version().number)
+
+
+def audit_stopped_append(warehouse: Warehouse) -> None:
+    """Log the last append of a batch job if the job stopped before it could."""
+    if last := warehouse.clean.version().last_increments.get(_BATCH_APPENDS):
+        append = Increment(_BATCH_APPENDS, last[0])
+        if warehouse.log.version().written_by(append) is None:
+            size = warehouse.clean.growth_since(append.number)
+            StepLog(warehouse.log).add_audit(size, append).flush()
+
 
 def append_customers(
-    clean: StoredTable, newcomers: DataFrame, log: StepLog, once: Increment | None = None
+    clean: StoredTable, newcomers: DataFrame, log: StepLog, once: Increment
 ) -> Written:
     """Append staged rows as customers, numbered in raw order, and note their number in ``log``."""
-    rows = newcomers.select(*CUSTOMER_FIELDS, F.col("raw_id").alias("source_raw_id"))
-    written = clean.append(rows, id_order=["source_raw_id"], once=once)
-    log.add(steps.INSERT_AUDIT, written.row_count)
+    written = clean.append(as_customers(newcomers), id_order=["source_raw_id"], once=once)
+    log.add_audit(written.row_count, once)
     return written
 
 
+def as_customers(staged: DataFrame) -> DataFrame:
+    """Staged rows in the columns of the clean table, still without id and time."""
+    return staged.select(*CUSTOMER_FIELDS, F.col("raw_id").alias("source_raw_id"))
+
+
 def clean_append(warehouse: Warehouse, valid: DataFrame) -> Written:
     """Outside a load, append the valid staged rows whose email is new, and audit the append.
 
@@ -44,7 +70,7 @@ def clean_append(warehouse: Warehouse, valid: DataFrame) -> Written:
     log, known = StepLog(warehouse.log), warehouse.clean.read_for(valid, ["email"])
     with scratch_scope():
         newcomers = materialize(new_keys_only(valid, known, "email"))
-        written = append_customers(warehouse.clean, newcomers, log)
+        written = append_customers(warehouse.clean, newcomers, log, next_append(warehouse))
     log.flush()
     return written
 
@@ -65,7 +91,8 @@ def append_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     )
     known = warehouse.clean.read_for(valid, ["email"])
     appended = materialize(new_keys_only(earliest, known, "email"))
-    warehouse.clean.append(appended, id_order=DELIVERY_KEY)
+    once = next_append(warehouse)
+    warehouse.clean.append(appended, id_order=DELIVERY_KEY, once=once)
 
     def sizes(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("batch_id").agg(F.count("*").alias(name))
@@ -83,7 +110,7 @@ def append_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
         F.concat(F.lit(description), "batch_id").alias("description"),
         F.col("appended_count").alias("row_count"),
     )
-    warehouse.log.append(log_rows, id_order=["batch_id"])
+    warehouse.log.append(log_rows, id_order=["batch_id"], once=once)
     return audit
 
 
@@ -98,9 +125,9 @@ def insert_unjudged(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     constraints = replace(clean.spec.constraints, primary_key=DELIVERY_KEY, required=required)
     report = materialize(count_violations(staged, constraints, clean.read()))
     if report.where(F.col("violation_count") > 0).isEmpty():
-        rows = staged.withColumn("source_raw_id", F.lit(NO_RAW_ID))
-        written = clean.append(rows, id_order=DELIVERY_KEY)
-        StepLog(warehouse.log).add(steps.INSERT_AUDIT, written.row_count).flush()
+        rows, once = staged.withColumn("source_raw_id", F.lit(NO_RAW_ID)), next_append(warehouse)
+        written = clean.append(rows, id_order=DELIVERY_KEY, once=once)
+        StepLog(warehouse.log).add_audit(written.row_count, once).flush()
     return report
 
 
@@ -129,13 +156,17 @@ def upsert_customers(warehouse: Warehouse, valid: DataFrame) -> DataFrame:
     first_new_id = clean.next_id()
     inserted = surrogate_keys(newcomers, "customer_id", ["source_raw_id"], first_new_id)
     inserted = inserted.withColumn("created_at", moment(clean.clock()))
+    once, log = next_append(warehouse), StepLog(warehouse.log)
     if update_count:
-        untouched = new_keys_only(stored, updated, "customer_id")
-        clean.replace(untouched.unionByName(updated).unionByName(inserted), check_keys=False)
+        merged = new_keys_only(stored, updated, "customer_id").unionByName(updated)
+        clean.replace(merged.unionByName(inserted), check_keys=False, once=once)
     elif insert_count:
-        clean.append(inserted)
-    log = StepLog(warehouse.log)
-    log.add(steps.INSERT_AUDIT, insert_count).add(steps.UPDATE_AUDIT, update_count).flush()
+        clean.append(inserted, check_keys=False, once=once)
+    if update_count or insert_count:
+        log.add_audit(insert_count, once)
+    else:
+        log.add(steps.INSERT_AUDIT)
+    log.add(steps.UPDATE_AUDIT, update_count).flush()
 
     def marked(rows: DataFrame, action: str) -> DataFrame:
         return rows.select("customer_id", F.lit(action).alias("merge_action"))

@@ -6,30 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyvault.functions.text import names_where
-from tidyvault.operators.joins import hot_keys, salted_join
+from tidyvault.operators.constraints import Constraints
+from tidyvault.operators.joins import lookup_join
+from tidyvault.operators.keys import new_keys_only
+from tidyvault.operators.ordered import number_stored_rows, surrogate_keys
 from tidyvault.plans.loading.warehouse import Warehouse
-from tidyvault.sources.csv_files import parse_lines
-from tidyvault.sources.parquet import STORAGE_ORDER, with_storage_order
-from tidyvault.sources.schemas import CUSTOMER_FIELDS
+from tidyvault.sources.csv_files import file_key, parse_lines
+from tidyvault.sources.schemas import CUSTOMER_FIELDS, RAW_CUSTOMERS
 from tidyvault.sources.scratch import materialize, scratch_scope
 from tidyvault.sources.tables import Written
 from tidyvault.sources.versions import Increment
 
 DELIVERY_KEY = ("batch_id", "row_no")
 
+# Why a line of a file is in quarantine.
+MALFORMED, TOO_WIDE = "MALFORMED", "TOO_WIDE"
+
 
 def delivered_once(batches: DataFrame) -> DataFrame:
     """Drop redeliveries. Rows that agree in batch and row number are identical."""
     return batches.distinct()
 
 
+def ingest_unseen(warehouse: Warehouse, records: DataFrame) -> Written:
+    """Append those raw records, ids and times included, whose id is not stored yet."""
+    stored = warehouse.raw.read_for(records, ["raw_id"])
+    return warehouse.raw.append(new_keys_only(records, stored, "raw_id"))
+
+
 def ingest_batches(
     warehouse: Warehouse, batches: DataFrame, once: Increment | None = None
 ) -> tuple[Written, Written]:
     """Append delivered batches to the raw table; return the rows added and the batches refused.
 
     A batch is one insert: if any of its values is too wide, none of it is taken and it is
-    reported in ``refused_batches``. The other rows get ids in delivery order and the load time.
+    reported in ``refused_batches``, which also bars rows of it that come later. The other rows get
+    ids in delivery order and the load time. Only their keys are numbered, so whole rows are
+    shuffled once.
     """
     records = batches.select(*DELIVERY_KEY, *CUSTOMER_FIELDS)
     limits = warehouse.raw.spec.constraints
@@ -40,30 +53,46 @@ def ingest_batches(
         .agg(names_where(culprits).alias("too_wide_columns")),
         once=once,
     )
-    taken = delivered_once(records)
-    if refused.row_count:
-        refused_ids, large = refused.rows.select("batch_id"), hot_keys(records, ["batch_id"])
-        taken = salted_join(taken, refused_ids, ["batch_id"], ["row_no"], "left_anti", large)
+    keys = delivered_once(records.select(*DELIVERY_KEY))
+    if warehouse.refused_batches.count():
+        barred = warehouse.refused_batches.read().select("batch_id")
+        keys = lookup_join(keys, barred, ["batch_id"], ["row_no"], "left_anti")
     with scratch_scope():
-        added = warehouse.raw.append(materialize(taken), id_order=DELIVERY_KEY, once=once)
-    return added, refused
+        ids = surrogate_keys(materialize(keys), "raw_id", DELIVERY_KEY, warehouse.raw.next_id())
+        taken = records.dropDuplicates(list(DELIVERY_KEY)).join(ids, list(DELIVERY_KEY))
+        return warehouse.raw.append(taken, check_keys=False, once=once), refused
 
 
 def land_csv_lines(
-    warehouse: Warehouse, lines: DataFrame, once: Increment | None = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    once: Increment | None = None,
+    limits: Constraints = Constraints(),
 ) -> tuple[Written, Written]:
-    """Store the lines of CSV files as raw ``file_records`` and quarantined ``bad_lines``."""
-    records, bad_lines = parse_lines(lines, CUSTOMER_FIELDS)
-    landed = warehouse.file_records.append(records, once=once)
+    """Store each line of CSV files in ``file_records``, or with its reason in ``bad_lines``.
+
+    A line is bad if it is malformed or if one of its values exceeds the widths of ``limits``.
+    """
+    records, malformed = parse_lines(lines, CUSTOMER_FIELDS)
+    too_wide = records.where(limits.too_wide()).select("file_id", "file_path", "line")
+    bad_lines = malformed.withColumn("reason", F.lit(MALFORMED)).union(
+        too_wide.withColumn("reason", F.lit(TOO_WIDE))
+    )
+    landed = warehouse.file_records.append(records.where(~limits.too_wide()), once=once)
     return landed, warehouse.bad_lines.append(bad_lines, once=once)
 
 
 def ingest_csv_lines(warehouse: Warehouse, lines: DataFrame, once: Increment | None = None) -> None:
-    """Land the lines of CSV files and append their records to the raw table.
+    """Put every record of CSV files into the raw table or into quarantine.
 
-    A record that is too wide for the raw table goes no further than ``file_records``.
+    A file that was taken before is skipped. It is known by its id, or by its path if it has none.
     """
-    landed, _ = land_csv_lines(warehouse, lines, once)
+    new_lines = lines.withColumn("file_key", file_key(F.col("file_path")))
+    if warehouse.taken_files.count():
+        taken = warehouse.taken_files.read().select("file_key")
+        new_lines = lookup_join(new_lines, taken, ["file_key"], ["line"], "left_anti")
+    landed, _ = land_csv_lines(warehouse, new_lines, once, RAW_CUSTOMERS.constraints)
     if landed.row_count:
-        fitting = with_storage_order(landed.rows).where(~warehouse.raw.spec.constraints.too_wide())
-        warehouse.raw.append(fitting, id_order=STORAGE_ORDER, once=once)
+        numbered = number_stored_rows(landed.rows, "raw_id", warehouse.raw.next_id())
+        warehouse.raw.append(numbered, check_keys=False, once=once)
+    warehouse.taken_files.append(new_lines.select("file_key").distinct(), once=once)

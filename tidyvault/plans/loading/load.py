@@ -1,7 +1,7 @@
 """The customer load: standardize and judge all raw records, quarantine failures, add the rest.
 
-A load can be stopped anywhere and simply run again. Staging and rejects are replaced whole, and
-the clean table only takes emails that it does not have.
+A load can be stopped anywhere and simply run again. Staging and rejects are replaced whole, the
+clean table only takes emails that it does not have, and an append that was not logged is made up.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tidyvault.functions.contacts import standard_email
 from tidyvault.operators.constraints import ConstraintViolation
 from tidyvault.operators.keys import NEW, flag_duplicates
+from tidyvault.operators.ordered import number_stored_rows
 from tidyvault.operators.validation import REASON, first_failure, route_rows
-from tidyvault.plans.loading.clean import append_customers
+from tidyvault.plans.loading.clean import append_customers, audit_stopped_append, next_append
 from tidyvault.plans.loading.warehouse import Warehouse
 from tidyvault.plans.progress import PhaseListener, error_text, ignore_phase
 from tidyvault.plans.runlog import steps
@@ -49,6 +50,7 @@ def run_load(
     An error ends the run with an ERROR row in the log and is returned, not raised, unless
     ``raise_on_error`` is set. The phases are "staging", "rejects" and "clean".
     """
+    audit_stopped_append(warehouse)
     first_log_id = warehouse.log.next_id()
     log = StepLog(warehouse.log).add(steps.START)
     phases = {"staging": _refresh_staging, "rejects": _refresh_rejects, "clean": _extend_clean}
@@ -91,9 +93,11 @@ def as_rejects(judged: DataFrame) -> DataFrame:
 def _refresh_staging(warehouse: Warehouse, log: StepLog) -> None:
     """Replace the staging table. If a value is too wide, it and the rejects stay as they were."""
     began, left_over = warehouse.clock(), warehouse.staging.count()
+    raw = number_stored_rows(warehouse.raw.read(), "staging_id", warehouse.staging.next_id())
     written = warehouse.staging.replace(
-        staging_rows(warehouse.raw.read(), warehouse.clean.read(), warehouse.standards),
+        staging_rows(raw, warehouse.clean.read(), warehouse.standards),
         measures={"prefixed": F.count_if("phone_prefixed")},
+        check_keys=False,
     )
     # Clearing takes no time, so these two are dated before the write, whose time is staging's.
     log.add(steps.CLEAR_STAGING, left_over, at=began)
@@ -105,9 +109,10 @@ def _refresh_staging(warehouse: Warehouse, log: StepLog) -> None:
 
 def _refresh_rejects(warehouse: Warehouse, log: StepLog) -> None:
     rejects = as_rejects(warehouse.staging.read())
-    log.add(steps.LOAD_REJECT, warehouse.rejects.replace(rejects).row_count)
+    log.add(steps.LOAD_REJECT, warehouse.rejects.replace(rejects, check_keys=False).row_count)
 
 
 def _extend_clean(warehouse: Warehouse, log: StepLog) -> None:
     newcomers = route_rows(warehouse.staging.read(), valid=True).where(NEW)
-    log.add(steps.LOAD_CLEAN, append_customers(warehouse.clean, newcomers, log).row_count)
+    written = append_customers(warehouse.clean, newcomers, log, next_append(warehouse))
+    log.add(steps.LOAD_CLEAN, written.row_count)

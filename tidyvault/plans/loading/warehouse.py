@@ -12,6 +12,7 @@ from tidyvault.functions.times import Clock, utc_now
 from tidyvault.plans.staging.standardize import DEFAULT_STANDARDS, Standards
 from tidyvault.sources import schemas
 from tidyvault.sources.parquet import table_path
+from tidyvault.sources.revisions import RevisedTable
 from tidyvault.sources.scratch import scratch_folder
 from tidyvault.sources.tables import StoredTable
 
@@ -20,7 +21,8 @@ class Warehouse:
     """The customer tables under one folder.
 
     The object holds no state of its own: opening the same ``root`` again continues where the
-    last process stopped. With ``check_widths`` off, text of any length is stored.
+    last process stopped. ``database`` is its name in backups. With ``check_widths`` off, text of
+    any length is stored.
     """
 
     def __init__(
@@ -28,12 +30,14 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         *,
+        database: str = schemas.CUSTOMER_DATABASE,
         check_widths: bool = True,
         standards: Standards = DEFAULT_STANDARDS,
         clock: Clock = utc_now,
     ):
         self.spark = spark
         self.root = root
+        self.database = database
         self.check_widths = check_widths
         self.standards = standards
         self.clock = clock
@@ -45,21 +49,25 @@ class Warehouse:
         self.refused_batches = self.table(schemas.REFUSED_BATCHES)
         self.file_records = self.table(schemas.FILE_RECORDS)
         self.bad_lines = self.table(schemas.BAD_LINES)
+        self.taken_files = self.table(schemas.TAKEN_FILES)
 
     def table(self, spec: schemas.TableSpec) -> StoredTable:
         """The table of this definition in the warehouse."""
         spec = spec if self.check_widths else spec.without_widths()
         return StoredTable(self.spark, f"{self.root}/{spec.name}", spec, self.clock)
 
+    def revised_table(self, spec: schemas.TableSpec, key: str) -> RevisedTable:
+        """The table of this definition, for rows that are updated by ``key``."""
+        plain = self.table(spec)
+        return RevisedTable(self.spark, plain.path, plain.spec, key)
+
     def raw_view(self, name: str | None = None) -> DataFrame:
-        """Offer the raw table, as it is now, to SQL under ``name``, and return that view.
+        """Offer the raw table, later ingests included, to SQL under ``name``; return that view.
 
         The default is ``<warehouse folder>_raw_customers``, so that warehouses do not clash.
         """
         folder = re.sub("[^0-9A-Za-z]", "_", PurePosixPath(self.root).name)
-        name = name or f"{folder}_raw_customers"
-        self.raw.read().createOrReplaceTempView(name)
-        return self.spark.table(name)
+        return self.raw.view(name or f"{folder}_raw_customers")
 
 
 def scratch_warehouse(
@@ -73,5 +81,5 @@ def scratch_warehouse(
     warehouse = Warehouse(spark, scratch_folder(spark), **options)
     for name in existing:
         table = getattr(warehouse, name)
-        table.start_from(table_path(data_dir, table.spec))
+        table.start_from(table_path(data_dir, table.spec), check=False)
     return warehouse

@@ -23,7 +23,6 @@ from tidyvault.plans.monitoring.codes import (
 from tidyvault.sources.schemas import BACKUP_MESSAGE_WIDTH
 from tidyvault.sources.scratch import materialize, scratch_scope
 from tidyvault.sources.tables import StoredTable, Written
-from tidyvault.sources.versions import Increment
 
 BACKUP_ERROR, TEST_ERROR = "BACKUP_ERROR", "TEST_ERROR"
 _FAILURE_WORDS = " backup failed: "
@@ -42,28 +41,30 @@ def raise_alert(alerts: StoredTable, failure: Mapping[str, Any]) -> None:
     alerts.record([alert])
 
 
-def missing_alerts(attempts: DataFrame, existing: DataFrame) -> DataFrame:
-    """The failed ``attempts`` that have no alert yet, with ``alert_type`` and ``description``."""
+def describe_failures(attempts: DataFrame, width: int | None = BACKUP_MESSAGE_WIDTH) -> DataFrame:
+    """The failed ``attempts``, with an ``alert_type`` and a ``description`` cut to ``width``."""
     text = F.concat("backup_type", F.lit(_FAILURE_WORDS), F.coalesce("message", F.lit("")))
-    alerted = existing.select("log_id").distinct()
     return (
-        new_keys_only(attempts.where(has_status(FAILED)), alerted, "log_id")
+        attempts.where(has_status(FAILED))
         .withColumn("alert_type", F.when(has_type(TEST), TEST_ERROR).otherwise(BACKUP_ERROR))
-        .withColumn("description", F.substring(text, 1, BACKUP_MESSAGE_WIDTH))
+        .withColumn("description", F.substring(text, 1, width) if width else text)
         .drop("backup_type", "path", "status", "message")
     )
 
 
-def raise_alerts(
-    alerts: StoredTable, attempts: DataFrame, once: Increment | None = None
-) -> Written:
+def missing_alerts(failures: DataFrame, existing: DataFrame) -> DataFrame:
+    """The described ``failures`` that have no alert yet."""
+    return new_keys_only(failures, existing.select("log_id").distinct(), "log_id")
+
+
+def raise_alerts(alerts: StoredTable, attempts: DataFrame) -> Written:
     """Append one alert per failed attempt that has none.
 
     It is ACTIVE, and dated now unless ``attempts`` has a ``created_at`` column.
     """
     with scratch_scope():
-        missing = materialize(missing_alerts(attempts, alerts.read()))
-        return alerts.append(missing, id_order=["log_id"], once=once)
+        missing = materialize(missing_alerts(describe_failures(attempts), alerts.read()))
+        return alerts.append(missing, id_order=["log_id"])
 
 
 def recoveries(log: DataFrame) -> DataFrame:
@@ -93,4 +94,4 @@ def close_recovered(alerts: StoredTable, log: DataFrame) -> None:
             "closed_by_log_id": closer,
         }
     )
-    alerts.replace(updated)
+    alerts.replace(updated, check_keys=False)

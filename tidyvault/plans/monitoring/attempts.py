@@ -35,15 +35,6 @@ def fold_events(events: DataFrame) -> DataFrame:
     )
 
 
-def unfold_attempts(attempts: DataFrame) -> DataFrame:
-    """Events that fold back into these attempts, so that later events can be folded in."""
-    start = F.struct(F.lit(STARTED).alias("status"), F.col("started_at").alias("event_at"))
-    finish = F.struct("status", F.col("finished_at").alias("event_at"))
-    unchanged = [column for column in _REPORTED if column != "status"]
-    events = attempts.select("log_id", *unchanged, F.inline(F.array(start, finish)))
-    return events.where(F.col("event_at").isNotNull())
-
-
 def merged_log(log: DataFrame, events: DataFrame) -> DataFrame:
     """The log with new attempts inserted and open ones completed. Finished ones never change."""
     columns = [column for column in log.columns if column != "log_id"]
@@ -68,4 +59,4 @@ def merged_log(log: DataFrame, events: DataFrame) -> DataFrame:
 
 def merge_events(log: StoredTable, events: DataFrame) -> None:
     """Apply events to a stored log in one step. Applying them again changes nothing."""
-    log.replace(merged_log(log.read(), events))
+    log.replace(merged_log(log.read(), events), check_keys=False)

@@ -41,20 +41,20 @@ def backup_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backup_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored backup log after applying the pending events to it."""
-    log = scratch_table(spark, BACKUP_LOG, data_dir)
+    log = scratch_table(spark, BACKUP_LOG.without_widths(), data_dir)
     attempts.merge_events(log, read_table(spark, data_dir, BACKUP_EVENTS))
     return log.read()
 
 
 def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that get stored for failed backups that had none."""
-    table = scratch_table(spark, BACKUP_ALERTS, data_dir)
+    table = scratch_table(spark, BACKUP_ALERTS.without_widths(), data_dir)
     return alerts.raise_alerts(table, _log(spark, data_dir)).rows
 
 
 def close_recovered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every alert after closing those whose backup has since succeeded."""
-    table = scratch_table(spark, TRACKED_ALERTS, data_dir)
+    table = scratch_table(spark, TRACKED_ALERTS.without_widths(), data_dir)
     alerts.close_recovered(table, _log(spark, data_dir))
     return table.read().select("alert_id", "log_id", "status", "closed_by_log_id")
 
@@ -117,9 +117,11 @@ def raw_backup_lag(
     return schedule.protection_lag(raw, _log(spark, data_dir), database)
 
 
-def worst_data_loss_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_data_loss_windows(
+    spark: SparkSession, data_dir: str, at: datetime = REPORT_TIME
+) -> DataFrame:
     """The most work that a crash at the worst moment would have cost each database."""
-    return schedule.loss_windows(_log(spark, data_dir))
+    return schedule.loss_windows(_log(spark, data_dir), at)
 
 
 def backup_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyvault.functions.times import moment, seconds_between
@@ -19,6 +19,7 @@ from tidyvault.plans.monitoring.codes import (
     has_status,
     has_type,
 )
+from tidyvault.sources.scratch import materialize
 
 
 def database_health(
@@ -113,25 +114,43 @@ def protection_lag(raw: DataFrame, log: DataFrame, database: str) -> DataFrame:
     )
 
 
-def loss_windows(log: DataFrame, tolerated: timedelta = timedelta(hours=26)) -> DataFrame:
-    """Per database, the most work that a crash could have lost, and how often that was too much.
+def loss_windows(
+    log: DataFrame, at: datetime, tolerated: timedelta = timedelta(hours=26)
+) -> DataFrame:
+    """Every database's worst possible loss of work up to ``at``, and how often it was too much.
 
-    The loss peaks just before a backup finishes. It then reaches back to the latest start among
-    the backups that had finished. The default tolerance is a day plus the time to take a backup.
+    The loss peaks just before a backup finishes, and at ``at``. It then reaches back to the latest
+    start among the backups that had finished. Before the first one everything would be lost, which
+    is measured from the database's first attempt; one that still has no backup ``is_unprotected``.
+    The default tolerance is a day plus the time to take a backup.
     """
-    backups = scan(
-        _restorable(log),
+    backups = _restorable(log).where(F.col("finished_at") <= moment(at))
+    first_seen = F.least(F.min("started_at"), moment(at))
+
+    def edge(turn: int, time: Column) -> Column:
+        times = (time.alias("started_at"), time.alias("finished_at"))
+        return F.struct(F.lit(turn).alias("turn"), *times)
+
+    edges = (
+        log.groupBy("database_name")
+        .agg(F.array(edge(-1, first_seen), edge(1, moment(at))).alias("edges"))
+        .select("database_name", F.inline("edges"))
+    )
+    timeline = backups.withColumn("turn", F.lit(0)).select(*edges.columns, "log_id")
+    windows = scan(
+        timeline.unionByName(materialize(edges), allowMissingColumns=True),
         ["database_name"],
-        ["finished_at", "log_id"],
+        ["finished_at", "turn", "log_id"],
         before={"safe_until": largest(F.col("started_at"))},
     )
     loss = seconds_between(F.col("safe_until"), F.col("finished_at"))
     worst_first = F.when(loss.isNotNull(), F.struct(-loss, "finished_at"))
-    return backups.groupBy("database_name").agg(
-        F.count("*").alias("backup_count"),
+    return windows.groupBy("database_name").agg(
+        F.count("log_id").alias("backup_count"),
         F.max(loss).alias("worst_loss_seconds"),
         F.min_by("finished_at", worst_first).alias("worst_until"),
         F.count_if(loss > tolerated.total_seconds()).alias("breach_count"),
+        (F.count("log_id") == 0).alias("is_unprotected"),
     )
 
 

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from tidyvault.operators.ordered import listing
 from tidyvault.plans.backups.store import BackupError, BackupStore
 from tidyvault.plans.backups.take import Attempt, back_up
+from tidyvault.plans.loading.ingest import ingest_unseen
 from tidyvault.plans.loading.load import LoadResult, run_load
 from tidyvault.plans.loading.warehouse import Warehouse
 from tidyvault.plans.monitoring import catalog, reports
 from tidyvault.plans.monitoring.codes import DIFFERENTIAL, FULL
+from tidyvault.plans.progress import PhaseListener, ignore_phase
 from tidyvault.plans.quality import layers
 from tidyvault.session import run_concurrently
-from tidyvault.sources.schemas import CUSTOMER_DATABASE
 from tidyvault.sources.tables import StoredTable
+from tidyvault.streaming.jobs import run_named_stream
 
 Report = Callable[[Warehouse, BackupStore], DataFrame]
 
@@ -32,9 +34,7 @@ SUMMARIES: dict[str, Report] = {
     "last_successful_backup": lambda _, s: reports.last_successes(s.log()),
     "backup_status_counts": lambda _, s: reports.status_counts(s.log()),
     "active_alerts": lambda _, s: reports.open_alerts(s.alerts.read()),
-    "catalog_latest_backups": lambda _, s: catalog.latest_backups(
-        s.catalog.read(), CUSTOMER_DATABASE
-    ),
+    "catalog_latest_backups": lambda w, s: catalog.latest_backups(s.catalog.read(), w.database),
 }
 
 # As large as the tables they list, and therefore only made on request.
@@ -64,6 +64,26 @@ def lasting_tables(warehouse: Warehouse) -> dict[str, StoredTable]:
     return {"raw": warehouse.raw, "clean": warehouse.clean, "log": warehouse.log}
 
 
+def load_delivered_files(
+    warehouse: Warehouse, folder: str, on_phase: PhaseListener = ignore_phase
+) -> LoadResult:
+    """Take the new CSV files below ``folder`` through to the clean table.
+
+    After a stop at any point, or a second delivery of the same files, just call it again.
+    """
+    run_named_stream("ingest-csv", warehouse, folder)
+    return run_load(warehouse, on_phase=on_phase)
+
+
+def load_and_protect(
+    warehouse: Warehouse, store: BackupStore, backup_folder: str, full: bool = False
+) -> Night:
+    """Load, then back up: differentially unless ``full`` is set or there is no full backup yet."""
+    load, database = run_load(warehouse), warehouse.database
+    kind = DIFFERENTIAL if not full and _has_full_backup(store, database) else FULL
+    return Night(load, back_up(store, database, lasting_tables(warehouse), backup_folder, kind))
+
+
 def run_nightly(
     warehouse: Warehouse,
     store: BackupStore,
@@ -75,19 +95,17 @@ def run_nightly(
 ) -> list[Night]:
     """Load, back up the lasting tables, and publish the reports to a new ``report_folder``.
 
-    Each part of a ``backlog`` of raw rows is appended, loaded and backed up in turn. A backup is
-    differential unless ``full`` is set or there is no full one yet. A failed load or backup is
+    Each part of a ``backlog`` of raw rows is appended, loaded and backed up in turn. Rows whose id
+    is stored already are skipped, so the routine can be repeated. A failed load or backup is
     logged and does not hold up the rest, so the reports show it.
     """
     nights = []
     for delivery in backlog or [None]:
         if delivery is not None:
-            warehouse.raw.append(delivery)
-        load = run_load(warehouse)
-        backup_type = DIFFERENTIAL if not full and _has_full_backup(store) else FULL
-        tables = lasting_tables(warehouse)
-        attempt = back_up(store, CUSTOMER_DATABASE, tables, backup_folder, backup_type)
-        nights.append(Night(load, attempt))
+            ingest_unseen(warehouse, delivery)
+        nights.append(load_and_protect(warehouse, store, backup_folder, full))
+    for log in (warehouse.log, store.events, store.catalog, store.alerts):
+        log.compact()
 
     def publish(name: str) -> None:
         SUMMARIES[name](warehouse, store).write.parquet(f"{report_folder}/{name}.parquet")
@@ -96,9 +114,9 @@ def run_nightly(
     return nights
 
 
-def _has_full_backup(store: BackupStore) -> bool:
+def _has_full_backup(store: BackupStore, database: str) -> bool:
     try:
-        store.last_full(CUSTOMER_DATABASE)
+        store.last_full(database)
     except BackupError:
         return False
     return True

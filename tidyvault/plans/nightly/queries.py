@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidyvault.operators.periods import split_by_time
+from tidyvault.plans.backups.queries import customer_state
+from tidyvault.plans.backups.restore import restore_database
 from tidyvault.plans.backups.store import BackupStore
+from tidyvault.plans.backups.take import back_up
+from tidyvault.plans.loading.ingest import ingest_unseen
+from tidyvault.plans.loading.load import run_load
 from tidyvault.plans.loading.warehouse import scratch_warehouse
-from tidyvault.plans.nightly.job import run_nightly
+from tidyvault.plans.monitoring.codes import DIFFERENTIAL, FULL
+from tidyvault.plans.nightly.erasure import customer_layers, deleted_emails, erase_emails
+from tidyvault.plans.nightly.job import Night, load_and_protect, run_nightly
+from tidyvault.plans.nightly.recovery import recover
 from tidyvault.sources.parquet import read_table
 from tidyvault.sources.schemas import RAW_CUSTOMERS
+from tidyvault.sources.scratch import scratch_folder
 
+FEBRUARY = datetime(2024, 2, 1)
 MARCH = datetime(2024, 3, 1)
 
 
@@ -23,7 +36,62 @@ def load_and_backup(spark: SparkSession, data_dir: str, cut: datetime = MARCH) -
     store = BackupStore(spark, root)
     backlog = split_by_time(read_table(spark, data_dir, RAW_CUSTOMERS), "created_at", [cut])
     nights = run_nightly(warehouse, store, f"{root}/backups", f"{root}/reports", backlog=backlog)
+    _raise_errors(nights)
+    return store.table_changes(nights[-1].attempt.backup)
+
+
+def disaster_recovery(
+    spark: SparkSession, data_dir: str, cuts: tuple[datetime, datetime] = (FEBRUARY, MARCH)
+) -> DataFrame:
+    """The clean table after recovering from backups and catching up, with each row's origin."""
+    raw = read_table(spark, data_dir, RAW_CUSTOMERS)
+    lost = scratch_warehouse(spark, data_dir, "clean", check_widths=False)
+    store, nights = BackupStore(spark, scratch_folder(spark)), []
+    for delivery in split_by_time(raw, "created_at", cuts)[:-1]:
+        ingest_unseen(lost, delivery)
+        nights.append(load_and_protect(lost, store, f"{store.root}/backups"))
+    _raise_errors(nights)
+
+    warehouse = scratch_warehouse(spark, data_dir, check_widths=False)
+    differential = recover(warehouse, store)
+    ingest_unseen(warehouse, raw)
+    run_load(warehouse, raise_on_error=True)
+
+    customers, full = warehouse.clean.read(), store.find(differential.base_log_id)
+    for kind, backup in ((FULL, full), (DIFFERENTIAL, differential)):
+        held = backup.tables["clean"].read(spark).select("customer_id", F.lit(kind).alias(kind))
+        customers = customers.join(held, "customer_id", "left")
+    origin = F.coalesce(FULL, DIFFERENTIAL, F.lit("REPLAY"))
+    return customers.withColumn("recovered_from", origin).drop(FULL, DIFFERENTIAL)
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase deleted customers; count each layer's rows then, after a restore and after a load."""
+    warehouse = scratch_warehouse(spark, data_dir, "raw", "clean", check_widths=False)
+    store, layers = BackupStore(spark, scratch_folder(spark)), customer_layers(warehouse)
+    run_load(warehouse, raise_on_error=True)
+    back_up(store, warehouse.database, layers, f"{store.root}/backups", raise_on_error=True)
+
+    before, after = (customer_state(spark, data_dir, state_no) for state_no in (1, 3))
+    erased = erase_emails(warehouse, store, deleted_emails(before, after, warehouse.staging.read()))
+    kept = {name: table.count() for name, table in layers.items()}
+    restored = restore_database(store, scratch_folder(spark), warehouse.database)
+    run_load(warehouse, raise_on_error=True)
+
+    counts = [
+        restored[name].agg(
+            F.lit(name).alias("table_name"),
+            F.lit(erased[name]).cast("long").alias("erased_count"),
+            F.lit(kept[name]).cast("long").alias("kept_count"),
+            F.count("*").alias("restored_count"),
+            F.lit(table.count()).cast("long").alias("reloaded_count"),
+        )
+        for name, table in layers.items()
+    ]
+    return reduce(DataFrame.union, counts)
+
+
+def _raise_errors(nights: Iterable[Night]) -> None:
     for night in nights:
         if night.error:
             raise night.error
-    return store.table_changes(nights[-1].attempt.backup)

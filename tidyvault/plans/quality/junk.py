@@ -1,8 +1,9 @@
 """Finding records that pass every rule but look made up.
 
-Nothing here lists what junk looks like. The table itself teaches what is normal: which letters
-follow each other in names, how many people share a phone, how birth dates are spread. A record is
-scored by the signal on which it lies furthest from normal.
+The table itself teaches what is normal: which letters follow each other in names, how many people
+share a phone, how birth dates are spread. A record is scored by the signal on which it lies
+furthest from normal. Only the words that software writes for a missing value are listed, as they
+can be spelled like any name.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ SIGNALS = (
 SUSPECT_SCORE = 5.0
 MIN_DEVIATION = 0.5
 
+PLACEHOLDER_NAMES = ("null", "none", "n/a", "undefined", "unknown")
+PLACEHOLDER_SCORE = 10.0
+
 # A run of letters that no other name has counts as if this many had it.
 UNSEEN_TRIGRAM_NAMES = 0.1
 
@@ -45,10 +49,11 @@ def rank_junk(staged: DataFrame) -> DataFrame:
             _name_signals(records), "raw_id", "left"
         )
     )
+    scores = {**_standard_scores(signals), "NAME_PLACEHOLDER": _placeholder_score()}
     oddest = F.greatest(
         *[
             F.struct(score.alias("junk_score"), F.lit(signal).alias("main_signal"))
-            for signal, score in _standard_scores(signals).items()
+            for signal, score in scores.items()
         ]
     )
     scored = signals.select("raw_id", *CUSTOMER_FIELDS, oddest.alias("oddest"))
@@ -63,6 +68,11 @@ def rank_junk(staged: DataFrame) -> DataFrame:
     )
 
 
+def _placeholder_score() -> Column:
+    first, last = F.lower("first_name"), F.lower(F.nullif("last_name", F.lit(UNKNOWN_LAST_NAME)))
+    return F.when(first.isin(*PLACEHOLDER_NAMES) | last.isin(*PLACEHOLDER_NAMES), PLACEHOLDER_SCORE)
+
+
 def _name_signals(records: DataFrame) -> DataFrame:
     """How rare, on average and in bits, each name's runs of three letters are in other names.
 

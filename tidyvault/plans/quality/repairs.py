@@ -15,6 +15,7 @@ from tidyvault.operators.validation import REASON
 from tidyvault.plans.staging.rules import judge_fields
 from tidyvault.plans.staging.standardize import stage, with_received
 from tidyvault.sources.schemas import CUSTOMER_FIELDS
+from tidyvault.sources.scratch import materialize
 
 COUNTRY_CODE = "90"
 
@@ -26,8 +27,23 @@ def propose_repairs(raw: DataFrame) -> DataFrame:
     """The records that break a field rule as received, and none once they are corrected.
 
     Each has its present reason, the ``repaired_columns`` and its staged fields after the repair.
-    Duplicates are not sought.
+    If it ``has_repeated_email``, a load would still reject it as a duplicate.
     """
+    repaired = materialize(_repaired(raw))
+    sole_holders = (
+        stage(raw)
+        .select("raw_id", "email")
+        .union(repaired.select("raw_id", "email"))
+        .groupBy("email")
+        .agg(F.min("raw_id").alias("raw_id"), (F.min("raw_id") == F.max("raw_id")).alias("is_sole"))
+        .where("is_sole")
+    )
+    return repaired.join(sole_holders, ["raw_id", "email"], "left").select(
+        *repaired.columns, F.col("is_sole").isNull().alias("has_repeated_email")
+    )
+
+
+def _repaired(raw: DataFrame) -> DataFrame:
     failing = where_computed(judge_fields(stage(with_received(raw))), F.col(REASON).isNotNull())
     received = {field: F.col("received")[field] for field in CUSTOMER_FIELDS}
     corrected = {field: _without_padding(value) for field, value in received.items()}

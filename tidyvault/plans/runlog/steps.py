@@ -44,6 +44,7 @@ class StepLog:
     def __init__(self, table: StoredTable):
         self._table = table
         self._pending: list[dict[str, Any]] = []
+        self._audited: Increment | None = None
 
     def add(
         self,
@@ -63,7 +64,12 @@ class StepLog:
         )
         return self
 
-    def flush(self, once: Increment | None = None) -> None:
+    def add_audit(self, row_count: int, append: Increment) -> StepLog:
+        """Note the size of an append to the clean table. The log takes each append only once."""
+        self._audited = append
+        return self.add(INSERT_AUDIT, row_count)
+
+    def flush(self) -> None:
         """Store the steps noted since the last flush."""
-        self._table.record(self._pending, once)
-        self._pending = []
+        self._table.record(self._pending, self._audited)
+        self._pending, self._audited = [], None

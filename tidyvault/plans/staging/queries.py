@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyvault.operators import cleansing
 from tidyvault.operators.keys import DUPLICATE, duplicate_keys, flag_duplicates
-from tidyvault.operators.validation import REASON, flag_failures, reject_rows, route_rows
+from tidyvault.operators.validation import REASON, flag_failures, reject_rows
 from tidyvault.plans.staging import cities
-from tidyvault.plans.staging.rules import field_rules, judge
+from tidyvault.plans.staging.rules import field_rules, judge, valid_records
 from tidyvault.plans.staging.standardize import birth_date_forms, stage
 from tidyvault.sources.parquet import read_table
 from tidyvault.sources.schemas import CITY_SPELLINGS, CUSTOMER_FIELDS, RAW_CUSTOMERS
@@ -118,7 +118,7 @@ def judged_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged records that break no rule."""
-    return route_rows(judged_records(spark, data_dir), valid=True).drop(REASON)
+    return valid_records(stage_customers(spark, data_dir))
 
 
 def rejected_originals(spark: SparkSession, data_dir: str) -> DataFrame:

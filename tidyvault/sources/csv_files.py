@@ -21,7 +21,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The records among the lines, all fields as text, and each ``bad_line``.
+    """The records, each with its ``line`` and its fields as text, and each ``bad_line``.
 
     Empty lines and header lines, wherever they stand, are skipped. Both frames keep the
     ``file_path``, and as ``file_id`` the number of a ``file_id=<n>`` folder in it, if any.
@@ -32,11 +32,16 @@ def parse_lines(lines: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, Dat
     is_record = has_fields(line, len(fields))
 
     values = {name: field_value(F.get("parts", place)) for place, name in enumerate(fields)}
-    split = lines.where(is_record).select(*origin, split_line(line).alias("parts"))
+    split = lines.where(is_record).select(*origin, line, split_line(line).alias("parts"))
     bad_lines = lines.where(~is_record).select(*origin, line.alias("bad_line"))
     return split.withColumns(values).drop("parts"), bad_lines
 
 
+def file_key(path: Column) -> Column:
+    """What tells delivered files apart: their id, or else their path."""
+    return F.coalesce(_file_id(path).cast("string"), path)
+
+
 def _file_id(path: Column) -> Column:
     marker = "/file_id="
     number = F.substring_index(F.substring_index(path, marker, -1), "/", 1)

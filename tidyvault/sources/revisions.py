@@ -22,19 +22,14 @@ class RevisedTable(StoredTable):
     """The revisions of rows that are identified by ``key``."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, key: str):
-        super().__init__(spark, path, replace(spec, columns={**spec.columns, "revision": LONG}))
+        columns, constraints = {**spec.columns, "revision": LONG}, spec.constraints.without_keys()
+        super().__init__(spark, path, replace(spec, columns=columns, constraints=constraints))
         self.key = key
 
     def current(self) -> DataFrame:
         """One row per key, as last written."""
         return self._condensed(self.read()).drop("revision")
 
-    def current_for(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose key is in ``rows``."""
-        keys = rows.select(self.key).distinct()
-        revisions = self.read_for(rows, [self.key]).join(keys, self.key, "left_semi")
-        return self._condensed(revisions).drop("revision")
-
     def upsert(self, rows: DataFrame, *, once: Increment | None = None) -> DataFrame:
         """Insert or replace ``rows``, which have distinct keys, and return them as stored."""
         revised = rows.withColumn("revision", F.lit(self.version().number + 1))

@@ -55,7 +55,7 @@ class TableSpec:
         return replace(self, constraints=replace(self.constraints, widths={}))
 
 
-# The name under which the customer tables are backed up.
+# The name under which the customer tables are backed up, unless another is given.
 CUSTOMER_DATABASE = "customer_hub"
 
 CUSTOMER_FIELDS = ("first_name", "last_name", "email", "phone", "birth_date", "city")
@@ -79,12 +79,13 @@ RAW_CUSTOMERS = TableSpec(
     "raw_customers",
     {"raw_id": LONG, **FIELDS_AS_TEXT, "created_at": TIME},
     identity="raw_id",
-    constraints=Constraints(required=("raw_id",), widths=RAW_WIDTHS),
+    constraints=Constraints(primary_key=("raw_id",), required=("raw_id",), widths=RAW_WIDTHS),
 )
 
 STAGED_CUSTOMERS = TableSpec(
     "staged_customers",
     {
+        "staging_id": LONG,
         "raw_id": LONG,
         **FIELDS_TYPED,
         "reject_reason": TEXT,
@@ -93,7 +94,10 @@ STAGED_CUSTOMERS = TableSpec(
         "received": struct_of(FIELDS_AS_TEXT),
         "created_at": TIME,
     },
-    constraints=Constraints(required=("raw_id",), widths=STAGED_WIDTHS),
+    identity="staging_id",
+    constraints=Constraints(
+        primary_key=("staging_id",), required=("staging_id", "raw_id"), widths=STAGED_WIDTHS
+    ),
 )
 
 REJECTED_CUSTOMERS = TableSpec(
@@ -105,7 +109,9 @@ REJECTED_CUSTOMERS = TableSpec(
         "reject_reason": TEXT,
         "created_at": TIME,
     },
-    constraints=Constraints(required=("reject_id", "raw_id", "reject_reason")),
+    constraints=Constraints(
+        primary_key=("reject_id",), required=("reject_id", "raw_id", "reject_reason")
+    ),
 )
 
 CLEAN_CUSTOMERS = TableSpec(
@@ -113,7 +119,8 @@ CLEAN_CUSTOMERS = TableSpec(
     {"customer_id": LONG, **FIELDS_TYPED, "source_raw_id": LONG, "created_at": TIME},
     identity="customer_id",
     constraints=Constraints(
-        required=("first_name", "last_name", "email", "phone", "source_raw_id"),
+        primary_key=("customer_id",),
+        required=("customer_id", "first_name", "last_name", "email", "phone", "source_raw_id"),
         unique=("email",),
         widths=STAGED_WIDTHS,
     ),
@@ -123,7 +130,11 @@ ETL_LOG = TableSpec(
     "etl_log",
     {"log_id": LONG, "step": TEXT, "description": TEXT, "row_count": LONG, "created_at": TIME},
     identity="log_id",
-    constraints=Constraints(widths={"step": 100, "description": STEP_DESCRIPTION_WIDTH}),
+    constraints=Constraints(
+        primary_key=("log_id",),
+        required=("log_id",),
+        widths={"step": 100, "description": STEP_DESCRIPTION_WIDTH},
+    ),
 )
 
 CUSTOMER_BATCHES = TableSpec(
@@ -143,9 +154,12 @@ FILE_RECORDS = TableSpec(
 )
 
 BAD_LINES = TableSpec(
-    "bad_lines", {"file_id": LONG, "file_path": TEXT, "bad_line": TEXT, "created_at": TIME}
+    "bad_lines",
+    {"file_id": LONG, "file_path": TEXT, "bad_line": TEXT, "reason": TEXT, "created_at": TIME},
 )
 
+TAKEN_FILES = TableSpec("taken_files", {"file_key": TEXT, "created_at": TIME})
+
 CUSTOMER_STATES = TableSpec(
     "customer_states", {"state_no": IntegerType(), "customer_id": LONG, **FIELDS_TYPED}
 )
@@ -165,21 +179,28 @@ _ATTEMPT = {
     "status": TEXT,
     "message": TEXT,
 }
-_ATTEMPT_REQUIRED = Constraints(
-    required=("log_id", "database_name", "backup_type", "path", "status")
+_ATTEMPT_CONSTRAINTS = Constraints(
+    required=("log_id", "database_name", "backup_type", "path", "status"),
+    widths={
+        "database_name": 100,
+        "backup_type": 50,
+        "path": 500,
+        "status": 50,
+        "message": BACKUP_MESSAGE_WIDTH,
+    },
 )
 
 BACKUP_LOG = TableSpec(
     "backup_log",
     {**_ATTEMPT, "started_at": TIME, "finished_at": TIME},
-    constraints=_ATTEMPT_REQUIRED,
+    constraints=replace(_ATTEMPT_CONSTRAINTS, primary_key=("log_id",)),
 )
 
 BACKUP_EVENTS = TableSpec(
     "backup_events",
     {**_ATTEMPT, "event_at": TIME},
     identity="log_id",
-    constraints=_ATTEMPT_REQUIRED,
+    constraints=_ATTEMPT_CONSTRAINTS,
 )
 
 BACKUP_ALERTS = TableSpec(
@@ -195,7 +216,14 @@ BACKUP_ALERTS = TableSpec(
     },
     identity="alert_id",
     constraints=Constraints(
-        required=("database_name", "alert_type", "description", "created_at", "status")
+        primary_key=("alert_id",),
+        required=("alert_id", "database_name", "alert_type", "description", "created_at", "status"),
+        widths={
+            "database_name": 100,
+            "alert_type": 50,
+            "description": BACKUP_MESSAGE_WIDTH,
+            "status": 50,
+        },
     ),
     defaults={"status": "ACTIVE"},
 )
@@ -228,7 +256,6 @@ _TABLE_COPY = struct_of(
         "schema_json": TEXT,
         "added_rows": LONG,
         "removed_rows": LONG,
-        "source_folders": ArrayType(TEXT),
     }
 )
 
@@ -238,11 +265,16 @@ BACKUP_MANIFESTS = replace(
     columns={**BACKUP_CATALOG.columns, "base_log_id": LONG, "tables": ArrayType(_TABLE_COPY)},
 )
 
+ERASED_EMAILS = TableSpec(
+    "erased_emails", {"database_name": TEXT, "email_digest": TEXT, "created_at": TIME}
+)
+
 ACCEPTED_CUSTOMERS = TableSpec("accepted_customers", {"raw_id": LONG, **FIELDS_TYPED})
 
 QUARANTINED_CUSTOMERS = replace(REJECTED_CUSTOMERS, name="quarantined_customers")
 
-BLOCKED_EMAILS = TableSpec("blocked_emails", {"email": TEXT})
+# Holds no rows: its last id is the largest raw id that the streaming load has seen.
+LOAD_POSITION = TableSpec("load_position", {"raw_id": LONG}, identity="raw_id")
 
 CUSTOMER_VERDICTS = TableSpec(
     "customer_verdicts", {"raw_id": LONG, "email": TEXT, "reject_reason": TEXT}
@@ -259,15 +291,10 @@ HOURLY_QUALITY = TableSpec(
     },
 )
 
-WATCHED_BACKUPS = TableSpec(
-    "watched_backups",
-    {
-        "log_id": LONG,
-        "database_name": TEXT,
-        "started_at": TIME,
-        "finished_at": TIME,
-        "stall_type": TEXT,
-    },
-)
+_WATCHED = {"log_id": LONG, "database_name": TEXT, "started_at": TIME, "finished_at": TIME}
+
+RUNNING_BACKUPS = TableSpec("running_backups", _WATCHED)
+
+STALLED_BACKUPS = TableSpec("stalled_backups", {**_WATCHED, "stall_type": TEXT})
 
 STREAM_CLOCK = TableSpec("stream_clock", {"event_at": TIME})

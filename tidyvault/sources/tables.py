@@ -9,10 +9,12 @@ Nothing is ever deleted or overwritten. A table expects one writer at a time.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import Any
+from dataclasses import dataclass, field, replace
+from typing import Any, NamedTuple
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +42,12 @@ from tidyvault.sources.schemas import LONG, TableSpec
 from tidyvault.sources.scratch import scratch_folder
 from tidyvault.sources.versions import Folders, Increment, Version, VersionFiles
 
-# Beyond this many folders, the smaller half is merged into one. Large folders are left alone.
+# Beyond this many folders, ``compact`` merges the smaller half. Large folders are left alone.
 MAX_FOLDERS = 128
 
+# For each session, the path of the table behind each view name.
+_views: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True, eq=False)
 class Written:
@@ -53,6 +58,16 @@ class Written:
     measures: Mapping[str, Any] = field(default_factory=dict)
 
 
+class AppendOutcome(NamedTuple):
+    """How an append went. A key is in breach if it is null, already stored or offered twice."""
+
+    offered_count: int
+    key_breaches: int
+    width_breaches: int
+    accepted: bool
+    stored_count: int
+
+
 class StoredTable:
     """The table defined by ``spec`` and kept under ``path``. It is empty until first written."""
 
@@ -71,6 +86,10 @@ class StoredTable:
         """The number of rows, without a scan."""
         return sum(self.version().folders.values())
 
+    def growth_since(self, version_number: int) -> int:
+        """How many more rows the table has than in an earlier version."""
+        return self.count() - sum(self._versions.numbered(version_number).folders.values())
+
     def next_id(self) -> int:
         """The value that the identity column takes next. Replacing rows does not reset it."""
         return (self.version().last_id or 0) + 1
@@ -79,6 +98,12 @@ class StoredTable:
         """The table as it is now. Later writes do not change the frame."""
         return self.read_folders(self.version().folders)
 
+    def view(self, name: str) -> DataFrame:
+        """Offer the table to SQL under ``name``. The view follows every write of this session."""
+        _views.setdefault(self.spark, {})[name] = self.path
+        self.read().createOrReplaceTempView(name)
+        return self.spark.table(name)
+
     def read_folders(self, folders: Folders) -> DataFrame:
         """The rows in some of the folders of a version."""
         return with_known_size(self._scan(folders), sum(folders.values()))
@@ -98,29 +123,46 @@ class StoredTable:
             stored = stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
         return split_by_keys(stored, rows, keys)[0] if size <= MAX_BROADCAST_KEYS else stored
 
-    def start_from(self, parquet_path: str) -> StoredTable:
-        """Begin a new table with existing Parquet data, which is not copied and must not change."""
+    def start_from(self, parquet_path: str, *, check: bool = True) -> StoredTable:
+        """Begin a new table with existing Parquet data, which is not copied and must not change.
+
+        Inherited rows are taken as they are, except that the jobs rely on the primary key. Data
+        that is known to keep it can do without the ``check``.
+        """
         if self.version().number:
             raise FileExistsError(f"{self.path} has already been written")
         folder = SharedPath(self.spark, parquet_path).qualified()
-        row_count, last_id = self._scan([folder]).agg(F.count("*"), self._largest_id()).first()
-        self._versions.publish(Version().followed_by({}, {folder: row_count}, last_id))
+        key = self.spec.constraints.primary_key if check else ()
+        constraints = Constraints(primary_key=key, required=key)
+        rows, audit = self._scan([folder]), {"row_count": F.count("*"), **self._audit(constraints)}
+        found = rows.agg(*[c.alias(name) for name, c in audit.items()]).first().asDict()
+        self._refuse_breaches(rows, constraints, found, keep_existing=False)
+        self._publish(Version().followed_by({}, {folder: found["row_count"]}, found["last_id"]))
         return self
 
     def append(
-        self, rows: DataFrame, *, id_order: Sequence[str] = (), once: Increment | None = None
+        self,
+        rows: DataFrame,
+        *,
+        id_order: Sequence[str] = (),
+        check_keys: bool = True,
+        once: Increment | None = None,
     ) -> Written:
         """Add all of ``rows``, or raise ``ConstraintViolation`` and add none.
 
         With ``id_order``, the identity column is numbered in that unique order; ``rows`` is then
-        read several times. Repeating the increment given as ``once`` writes nothing and returns
-        what it wrote the first time.
+        read several times. A caller that cannot have repeated a key may turn ``check_keys`` off.
+        Repeating the increment given as ``once`` writes nothing and returns what it wrote before.
         """
+        constraints = self.spec.constraints if check_keys else self.spec.constraints.without_keys()
+        if id_order and constraints.primary_key == (self.spec.identity,):
+            constraints = replace(constraints, primary_key=())
         if id_order and count_rows(rows):
             rows = surrogate_keys(rows, self.spec.identity, id_order, self.next_id())
         elif id_order:
             rows = self.read_folders({})
-        return self._write(rows, self.spec.constraints, {}, once, keep_existing=True)
+        self.compact()
+        return self._write(rows, constraints, {}, once, keep_existing=True)
 
     def replace(
         self,
@@ -141,8 +183,8 @@ class StoredTable:
     def record(self, entries: Sequence[Mapping[str, Any]], once: Increment | None = None) -> None:
         """Add a job's own few bookkeeping rows, filling in ids and defaults.
 
-        They are written directly and not audited. That needs no executor, so a failure can be
-        logged even when the cluster is what failed.
+        They are checked row by row and written directly. That needs no executor, so a failure can
+        be logged even when the cluster is what failed.
         """
         old = self.version()
         if not entries or old.written_by(once) is not None:
@@ -150,6 +192,8 @@ class StoredTable:
         identity, folder = self.spec.identity, _new_folder(old)
         numbered = enumerate(entries, start=(old.last_id or 0) + 1)
         rows = [{identity: n, **self.spec.defaults, **entry} for n, entry in numbered]
+        if breaches := Counter(n for row in rows for n in self.spec.constraints.breached_by(row)):
+            raise ConstraintViolation(self.spec.name, breaches, len(rows))
         write_local_rows(self.spark, rows, self.spec.schema, f"{self.path}/{folder}")
         last_id = max(row[identity] for row in rows)
         self._publish(old.followed_by(old.folders, {folder: len(rows)}, last_id, once))
@@ -161,6 +205,21 @@ class StoredTable:
             self._publish(self.version().followed_by({}, {}))
         return row_count
 
+    def skip_ids(self, through: int | None, once: Increment | None = None) -> None:
+        """Treat all ids up to ``through`` as taken, without changing any row."""
+        old = self.version()
+        self._publish(old.followed_by(old.folders, {}, through, once))
+
+    def compact(self) -> None:
+        """Merge the smaller folders if there are too many. Appends start with this job."""
+        old = self.version()
+        if len(old.folders) > MAX_FOLDERS:
+            by_size = sorted(old.folders.items(), key=lambda entry: entry[1], reverse=True)
+            large, small = dict(by_size[: MAX_FOLDERS // 2]), dict(by_size[MAX_FOLDERS // 2 :])
+            folder = _new_folder(old)
+            merged = write_measured(self._condensed(self._scan(small)), f"{self.path}/{folder}")
+            self._publish(old.followed_by(large, {folder: merged["row_count"]}))
+
     def _write(
         self,
         rows: DataFrame,
@@ -173,32 +232,41 @@ class StoredTable:
         if (earlier := old.written_by(once)) is not None:
             return Written(self.read_folders(earlier), sum(earlier.values()))
 
-        folder, tests = _new_folder(old), constraints.row_breaches()
-        audit = {" ".join(name): F.count_if(test) for name, test in tests.items()}
-        audit |= {"too_wide": F.count_if(constraints.too_wide()), "last_id": self._largest_id()}
+        folder, audit = _new_folder(old), self._audit(constraints)
         found = write_measured(self._conform(rows), f"{self.path}/{folder}", {**audit, **measures})
         added = {folder: found["row_count"]} if found["row_count"] else {}
         written = self.read_folders(added)
-
-        breaches = {name: found[" ".join(name)] for name in tests}
-        for name, key in constraints.keys().items() if added else ():
-            existing = self.read_for(written, key) if keep_existing else None
-            breaches[name] = count_repeats(written, key, existing).first()[0]
-        if breaches := {name: count for name, count in breaches.items() if count}:
-            raise ConstraintViolation(self.spec.name, breaches, found["too_wide"])
+        self._refuse_breaches(written, constraints, found, keep_existing)
 
         kept = old.folders if keep_existing else {}
         self._publish(old.followed_by(kept, added, found["last_id"], once))
         return Written(written, found["row_count"], {name: found[name] for name in measures})
 
+    def _audit(self, constraints: Constraints) -> dict[str, Column]:
+        """The aggregates by which new rows are judged."""
+        audit = {" ".join(name): F.count_if(t) for name, t in constraints.row_breaches().items()}
+        too_wide = F.count_if(constraints.too_wide())
+        return {**audit, "too_wide": too_wide, "last_id": self._largest_id()}
+
+    def _refuse_breaches(
+        self,
+        rows: DataFrame,
+        constraints: Constraints,
+        found: Mapping[str, Any],
+        keep_existing: bool,
+    ) -> None:
+        breaches = {name: found[" ".join(name)] for name in constraints.row_breaches()}
+        for name, key in constraints.keys().items() if found["row_count"] else ():
+            existing = self.read_for(rows, key) if keep_existing else None
+            breaches[name] = count_repeats(rows, key, existing).first()[0]
+        if broken := {name: count for name, count in breaches.items() if count}:
+            raise ConstraintViolation(self.spec.name, broken, found["row_count"], found["too_wide"])
+
     def _publish(self, version: Version) -> None:
         self._versions.publish(version)
-        if len(version.folders) > MAX_FOLDERS:
-            by_size = sorted(version.folders.items(), key=lambda entry: entry[1], reverse=True)
-            large, small = dict(by_size[: MAX_FOLDERS // 2]), dict(by_size[MAX_FOLDERS // 2 :])
-            folder = _new_folder(version)
-            merged = write_measured(self._condensed(self._scan(small)), f"{self.path}/{folder}")
-            self._versions.publish(version.followed_by(large, {folder: merged["row_count"]}))
+        for name, path in list(_views.get(self.spark, {}).items()):
+            if path == self.path:
+                self.view(name)
 
     def _condensed(self, rows: DataFrame) -> DataFrame:
         """What the rows of several small folders are rewritten as."""
@@ -223,7 +291,7 @@ class StoredTable:
 def scratch_table(spark: SparkSession, spec: TableSpec, data_dir: str | None = None) -> StoredTable:
     """A new table in scratch space: empty, or starting as its namesake in ``data_dir``."""
     table = StoredTable(spark, f"{scratch_folder(spark)}/{spec.name}", spec)
-    return table.start_from(table_path(data_dir, spec)) if data_dir else table
+    return table.start_from(table_path(data_dir, spec), check=False) if data_dir else table
 
 
 def full_refresh(rows: DataFrame, table: StoredTable) -> tuple[int, int]:
@@ -232,6 +300,18 @@ def full_refresh(rows: DataFrame, table: StoredTable) -> tuple[int, int]:
     return removed, table.replace(rows).row_count
 
 
+def try_append(table: StoredTable, rows: DataFrame, **options: Any) -> AppendOutcome:
+    """Append ``rows`` if the table's constraints allow it, and report instead of raising."""
+    try:
+        return AppendOutcome(table.append(rows, **options).row_count, 0, 0, True, table.count())
+    except ConstraintViolation as refusal:
+        key = ",".join(table.spec.constraints.primary_key)
+        bad_keys = sum(count for (_, column), count in refusal.breaches.items() if column == key)
+        return AppendOutcome(
+            refusal.offered_rows, bad_keys, refusal.too_wide_rows, False, table.count()
+        )
+
+
 def unused_folders(spark: SparkSession, root: str) -> Iterator[str]:
     """The replaced, refused and stopped writes of the tables below ``root``, to be reclaimed.
 

@@ -71,6 +71,10 @@ class VersionFiles:
             self._seen = Version(**fields)
         return self._seen
 
+    def numbered(self, number: int) -> Version:
+        """An earlier version. Number 0 is the table before its first write."""
+        return Version(**json.loads(self._file(number).read_text())) if number else Version()
+
     def publish(self, version: Version) -> None:
         """Add a version, or raise ``FileExistsError`` if another writer has taken its number."""
         self._file(version.number).publish_text(json.dumps(asdict(version), indent=1))

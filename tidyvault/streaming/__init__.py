@@ -1,8 +1,8 @@
 """The customer and backup jobs as Structured Streaming queries.
 
-No record is ever too late for these jobs, so a watermark could never expire their state. They
-therefore remember through the tables they write, which grow on shared storage, and not in a state
-store that would grow on the executors. Only the hourly counts, one row per hour, live in one.
+No record is ever too late for these jobs, so they use no watermark. What they must remember about
+a key is a few numbers in Spark's state store, and an increment costs only its own size however
+large the stored tables have grown.
 
 Each write names its increment, and a table takes an increment once. Together with Spark's offset
 log this makes every job exactly-once across stops, crashes and replays.

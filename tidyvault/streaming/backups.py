@@ -9,71 +9,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidyvault.operators.keys import new_keys_only
-from tidyvault.plans.monitoring.alerts import raise_alerts
-from tidyvault.plans.monitoring.attempts import fold_events, unfold_attempts
-from tidyvault.plans.monitoring.codes import FAILED, has_status
+from tidyvault.plans.monitoring.alerts import describe_failures
+from tidyvault.plans.monitoring.attempts import fold_events
 from tidyvault.sources.revisions import RevisedTable
-from tidyvault.sources.schemas import BACKUP_LOG, STREAM_CLOCK, WATCHED_BACKUPS
-from tidyvault.sources.scratch import materialize
+from tidyvault.sources.schemas import RUNNING_BACKUPS, STALLED_BACKUPS, STREAM_CLOCK
 from tidyvault.sources.tables import StoredTable
 from tidyvault.sources.versions import Increment
-from tidyvault.streaming.runner import for_each_increment
+from tidyvault.streaming.memory import SharedKeys, first_arrivals, for_each_tally, for_each_update
 
 
 def keep_backup_log(events: DataFrame, log: RevisedTable) -> DataStreamWriter:
     """Keep one current row per attempt, in whatever order its events arrive."""
-    return for_each_increment(events, lambda rows, increment: _apply_events(log, rows, increment))
+    return for_each_update(
+        fold_events(events), log, lambda touched, increment: log.upsert(touched, once=increment)
+    )
 
 
 def alert_on_failures(events: DataFrame, alerts: StoredTable) -> DataStreamWriter:
     """Raise an alert, dated like the event, when an attempt that has none reports a failure."""
-    failures = events.where(has_status(FAILED)).withColumnRenamed("event_at", "created_at")
-    return for_each_increment(
-        failures, lambda rows, increment: raise_alerts(alerts, rows.distinct(), once=increment)
-    )
+    alerted = SharedKeys(alerts, "log_id")
+
+    def alert(arrived: DataFrame, totals: DataFrame, increment: Increment) -> None:
+        alerted.append(first_arrivals(arrived, totals, ["log_id"]), ["log_id"], increment)
+
+    failures = describe_failures(events).withColumnRenamed("event_at", "created_at")
+    return for_each_tally(failures, ["log_id"], alerts, alert, also=alerted.initial())
 
 
 class StallWatch:
     """Finds the backups that take longer than ``limit``, keeping its tables under ``root``.
 
-    Time is the latest event time seen. Only attempts that are open or slow stay on the watch
-    list, so moving the clock on never rereads the whole log.
+    Time is the latest event time seen. Only attempts that are still within their limit can change
+    without an event of their own, so only they are looked at again when the clock moves on.
     """
 
     def __init__(self, spark: SparkSession, root: str, limit: timedelta = timedelta(hours=1)):
         self.limit = limit
-        self.attempts = RevisedTable(spark, f"{root}/{BACKUP_LOG.name}", BACKUP_LOG, "log_id")
-        self.watched = StoredTable(spark, f"{root}/{WATCHED_BACKUPS.name}", WATCHED_BACKUPS)
-        self.clock = StoredTable(spark, f"{root}/{STREAM_CLOCK.name}", STREAM_CLOCK)
+        self.settled = RevisedTable(spark, f"{root}/settled", STALLED_BACKUPS, "log_id")
+        self.running = StoredTable(spark, f"{root}/running", RUNNING_BACKUPS)
+        self.clock = StoredTable(spark, f"{root}/clock", STREAM_CLOCK)
 
     def findings(self) -> DataFrame:
         """The stalled attempts: SLOW if they finished late, UNFINISHED if they are overdue."""
-        return self.watched.read().dropna(subset="stall_type")
+        return self.settled.current().dropna(subset="stall_type")
 
     def watch(self, events: DataFrame) -> DataStreamWriter:
         """Keep the findings current. A late event corrects or withdraws one."""
-        return for_each_increment(events, self._update)
+        attempts = fold_events(events).select(*RUNNING_BACKUPS.columns)
+        return for_each_update(attempts, self.settled, self._update)
 
-    def _update(self, events: DataFrame, increment: Increment) -> None:
-        touched = _apply_events(self.attempts, events, increment)
-        times = self.clock.read().union(events.select("event_at"))
+    def _update(self, touched: DataFrame, increment: Increment) -> None:
+        times = self.clock.read().union(touched.select(F.greatest("started_at", "finished_at")))
         now = self.clock.replace(times.agg(F.max("event_at").alias("event_at"))).rows.scalar()
 
-        columns = ("log_id", "database_name", "started_at", "finished_at")
-        others = new_keys_only(self.watched.read(), touched, "log_id")
         deadline, finish = F.col("started_at") + F.lit(self.limit), F.col("finished_at")
-        stall_type = F.when(finish.isNotNull(), "SLOW").when(now > deadline, "UNFINISHED")
-        self.watched.replace(
-            others.select(*columns)
-            .union(touched.select(*columns))
-            .where(deadline.isNotNull() & (finish.isNull() | (finish > deadline)))
-            .withColumn("stall_type", stall_type),
-            once=increment,
-        )
-
-
-def _apply_events(log: RevisedTable, events: DataFrame, increment: Increment) -> DataFrame:
-    """Fold events into the attempts they concern, store those attempts and return them."""
-    events = materialize(events)
-    earlier = unfold_attempts(log.current_for(events))
-    return log.upsert(fold_events(earlier.unionByName(events)), once=increment)
+        others = new_keys_only(self.running.read(), touched, "log_id")
+        watched = others.union(touched).where(deadline.isNotNull())
+        is_running = finish.isNull() & (now <= deadline)
+        stall_type = F.when(finish.isNull(), "UNFINISHED").when(finish > deadline, "SLOW")
+        settled = watched.where(~is_running).withColumn("stall_type", stall_type)
+        self.settled.upsert(settled, once=increment)
+        self.running.replace(watched.where(is_running), once=increment)

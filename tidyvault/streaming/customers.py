@@ -7,46 +7,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidyvault.functions.times import hour_start
-from tidyvault.operators.keys import new_keys_only
 from tidyvault.operators.validation import REASON, route_rows
-from tidyvault.plans.loading.clean import append_customers
+from tidyvault.plans.loading.clean import as_customers, audit_stopped_append
 from tidyvault.plans.loading.load import as_rejects
 from tidyvault.plans.loading.warehouse import Warehouse
 from tidyvault.plans.runlog.steps import StepLog
-from tidyvault.plans.staging.rules import judge_duplicates, judge_fields, unusable_field_counts
+from tidyvault.plans.staging.rules import EMAIL_DUPLICATE, judge_fields, unusable_field_counts
 from tidyvault.plans.staging.standardize import stage, with_received
 from tidyvault.sources.revisions import RevisedTable
-from tidyvault.sources.schemas import BLOCKED_EMAILS, CUSTOMER_FIELDS
-from tidyvault.sources.scratch import materialize
+from tidyvault.sources.schemas import CUSTOMER_FIELDS, LOAD_POSITION
 from tidyvault.sources.tables import StoredTable
 from tidyvault.sources.versions import Increment
+from tidyvault.streaming.memory import SharedKeys, first_arrivals, for_each_tally, tally
 from tidyvault.streaming.runner import for_each_increment
 
 
 def load_customers(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Load customers as if a load ran after every record. Records must arrive in id order.
+    """Load customers as if a load ran after every record.
 
-    Only the first record of an email can ever be loaded, since all later ones are duplicates.
-    If that first record is invalid, its email is remembered as blocked.
+    Only the first record of an email can ever be loaded, since all later ones are duplicates. An
+    increment may be in any order, but one that goes back behind an earlier one stops the stream.
     """
-    blocked = warehouse.table(BLOCKED_EMAILS)
-
-    def load(judged: DataFrame, increment: Increment) -> None:
-        firsts = materialize(
-            judged.dropna(subset="email")
-            .groupBy("email")
-            .agg(F.min_by(F.struct(*judged.drop("email").columns), "raw_id").alias("first"))
-            .select("email", "first.*")
-        )
-        unseen = firsts
-        for table in (warehouse.clean, blocked):
-            unseen = new_keys_only(unseen, table.read_for(firsts, ["email"]), "email")
-        unseen, log = materialize(unseen), StepLog(warehouse.log)
-        append_customers(warehouse.clean, route_rows(unseen, valid=True), log, once=increment)
-        log.flush(once=increment)
-        blocked.append(route_rows(unseen, valid=False), once=increment)
+    emails, position = SharedKeys(warehouse.clean, "email"), warehouse.table(LOAD_POSITION)
+
+    def load(arrived: DataFrame, totals: DataFrame, increment: Increment) -> None:
+        _advance(position, arrived, increment)
+        audit_stopped_append(warehouse)
+        firsts = route_rows(first_arrivals(arrived, totals, ["email"], "raw_id"), valid=True)
+        written = emails.append(as_customers(firsts), ["source_raw_id"], increment)
+        StepLog(warehouse.log).add_audit(written.row_count, increment).flush()
+
+    judged = judge_fields(stage(records.drop("created_at"), warehouse.standards))
+    return for_each_tally(judged, ["email"], warehouse.clean, load, also=emails.initial())
 
-    return for_each_increment(judge_fields(stage(records, warehouse.standards)), load)
+
+def _advance(position: StoredTable, arrived: DataFrame, increment: Increment) -> None:
+    """Store the largest raw id so far, refusing an increment that does not lie beyond the last."""
+    reached = position.version()
+    if reached.written_by(increment) is None:
+        low, high = arrived.agg(F.min("raw_id"), F.max("raw_id")).first()
+        if None not in (low, reached.last_id) and low <= reached.last_id:
+            raise ValueError(f"record {low} arrived out of order, after record {reached.last_id}")
+        position.skip_ids(high, increment)
 
 
 def route_records(
@@ -74,25 +76,31 @@ def routed_records(accepted: StoredTable, rejected: StoredTable) -> DataFrame:
 def keep_verdicts(records: DataFrame, verdicts: RevisedTable) -> DataStreamWriter:
     """Keep every record's verdict under all eight rules current.
 
-    An increment is judged together with one earlier record for each email that has come before.
-    That record has no reason only if it was valid and alone until now, and is then revised.
+    The stream remembers for each email how many records it has, how many of those pass the field
+    rules, and the XOR of their ids. Taking an increment's own share off tells whether an earlier
+    record was valid and alone until now, and which one it is.
     """
-
-    def update(judged: DataFrame, increment: Increment) -> None:
-        arrived = materialize(judged)
-        earlier = materialize(
-            verdicts.read_for(arrived, ["email"])
-            .groupBy("email")
-            .agg(F.min("raw_id").alias("raw_id"), F.max(REASON).alias(REASON))
-            .join(arrived.select("email").distinct(), "email", "left_semi")
-        )
-        together = arrived.withColumn("is_open", F.lit(True)).unionByName(
-            earlier.withColumn("is_open", F.col(REASON).isNull())
+    passes = F.col(REASON).isNull()
+    measures = [
+        F.count_if(passes).alias("passing"),
+        F.bit_xor(F.when(passes, F.col("raw_id")).otherwise(0)).alias("ids"),
+    ]
+
+    def update(arrived: DataFrame, totals: DataFrame, increment: Increment) -> None:
+        total, own = F.col("total"), F.col("own")
+        alone = totals.where((total["rows"] == 1) & (total["passing"] == 1))
+        judged = arrived.join(alone.select(total["ids"].alias("raw_id"), total), "raw_id", "left")
+        reason = F.coalesce(REASON, F.when(total.isNull(), EMAIL_DUPLICATE))
+        revised = (
+            totals.join(tally(arrived, ["email"], measures).toDF("email", "own"), "email")
+            .where((total["rows"] - own["rows"] == 1) & (total["passing"] > own["passing"]))
+            .select(total["ids"].bitwiseXOR(own["ids"]), "email", F.lit(EMAIL_DUPLICATE))
         )
-        verdicts.upsert(judge_duplicates(together).where("is_open"), once=increment)
+        changes = judged.select("raw_id", "email", reason.alias(REASON)).union(revised)
+        verdicts.upsert(changes, once=increment)
 
     field_verdicts = judge_fields(stage(records)).select("raw_id", "email", REASON)
-    return for_each_increment(field_verdicts, update)
+    return for_each_tally(field_verdicts, ["email"], verdicts, update, measures)
 
 
 def count_hourly_quality(records: DataFrame, counts: StoredTable) -> DataStreamWriter:

@@ -21,20 +21,30 @@ from tidyvault.sources.schemas import CUSTOMER_BATCHES
 from tidyvault.sources.scratch import materialize
 from tidyvault.sources.tables import StoredTable
 from tidyvault.sources.versions import Increment
+from tidyvault.streaming.memory import first_arrivals, for_each_tally
 from tidyvault.streaming.runner import for_each_increment
 
 
 def land_deliveries(deliveries: DataFrame, landed: StoredTable) -> DataStreamWriter:
     """Store each delivered row once and untouched, however late or often it comes."""
-    return for_each_increment(deliveries, lambda rows, increment: _land(landed, rows, increment))
+
+    def land(arrived: DataFrame, totals: DataFrame, increment: Increment) -> None:
+        landed.append(first_arrivals(arrived, totals, DELIVERY_KEY), once=increment)
+
+    return for_each_tally(deliveries, DELIVERY_KEY, landed, land)
 
 
 def ingest_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Land delivered batches, and append the rows not seen before to the raw table."""
+    """Land delivered batches, and append the rows not seen before to the raw table.
+
+    Deliveries may come from any folder, so each is checked against the landed keys themselves.
+    """
     landed = warehouse.table(CUSTOMER_BATCHES)
 
     def ingest(rows: DataFrame, increment: Increment) -> None:
-        ingest_batches(warehouse, _land(landed, rows, increment), once=increment)
+        arrived = materialize(delivered_once(rows))
+        unseen = new_keys_only(arrived, landed.read_for(arrived, DELIVERY_KEY), DELIVERY_KEY)
+        ingest_batches(warehouse, landed.append(unseen, once=increment).rows, once=increment)
 
     return for_each_increment(deliveries, ingest)
 
@@ -44,10 +54,3 @@ def ingest_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return for_each_increment(
         lines, lambda rows, increment: ingest_csv_lines(warehouse, rows, once=increment)
     )
-
-
-def _land(landed: StoredTable, rows: DataFrame, increment: Increment) -> DataFrame:
-    """Append the rows whose delivery key is new, and return them."""
-    arrived = materialize(delivered_once(rows))
-    known = landed.read_for(arrived, DELIVERY_KEY)
-    return landed.append(new_keys_only(arrived, known, DELIVERY_KEY), once=increment).rows

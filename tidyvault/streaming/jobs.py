@@ -20,11 +20,15 @@ from tidyvault.streaming.runner import inbox_reader, read_inbox, run_stream
 
 
 class NamedStream(NamedTuple):
-    """The Parquet rows a job takes (None for lines of text), what it does, and what it has made."""
+    """The Parquet rows a job takes (None for lines of text), what it does, and what it has made.
+
+    A job that judges rows of several files together takes each delivery ``whole``.
+    """
 
     source: schemas.TableSpec | None
     write: Callable[[DataFrame, Warehouse], DataStreamWriter]
     result: Callable[[Warehouse], DataFrame]
+    whole: bool = False
 
 
 def _sinks(warehouse: Warehouse) -> tuple[StoredTable, StoredTable]:
@@ -33,13 +37,11 @@ def _sinks(warehouse: Warehouse) -> tuple[StoredTable, StoredTable]:
 
 
 def _verdicts(warehouse: Warehouse) -> RevisedTable:
-    spec = schemas.CUSTOMER_VERDICTS
-    return RevisedTable(warehouse.spark, f"{warehouse.root}/{spec.name}", spec, "raw_id")
+    return warehouse.revised_table(schemas.CUSTOMER_VERDICTS, "raw_id")
 
 
 def _attempts(warehouse: Warehouse) -> RevisedTable:
-    spec = schemas.BACKUP_LOG
-    return RevisedTable(warehouse.spark, f"{warehouse.root}/{spec.name}", spec, "log_id")
+    return warehouse.revised_table(schemas.BACKUP_LOG, "log_id")
 
 
 def _stalls(warehouse: Warehouse) -> backups.StallWatch:
@@ -47,12 +49,12 @@ def _stalls(warehouse: Warehouse) -> backups.StallWatch:
 
 
 STREAMS = {
-    "ingest-csv": NamedStream(None, intake.ingest_files, lambda w: w.raw.read()),
+    "ingest-csv": NamedStream(None, intake.ingest_files, lambda w: w.raw.read(), whole=True),
     "ingest-batches": NamedStream(
-        schemas.CUSTOMER_BATCHES, intake.ingest_deliveries, lambda w: w.raw.read()
+        schemas.CUSTOMER_BATCHES, intake.ingest_deliveries, lambda w: w.raw.read(), whole=True
     ),
     "customer-load": NamedStream(
-        schemas.RAW_CUSTOMERS, customers.load_customers, lambda w: w.clean.read()
+        schemas.RAW_CUSTOMERS, customers.load_customers, lambda w: w.clean.read(), whole=True
     ),
     "customer-routing": NamedStream(
         schemas.RAW_CUSTOMERS,
@@ -90,13 +92,14 @@ STREAMS = {
 def run_named_stream(name: str, warehouse: Warehouse, inbox: str, every: str | None = None) -> None:
     """Run a job over the files in ``inbox`` that it has not taken yet.
 
-    The warehouse keeps one checkpoint per job and inbox.
+    The warehouse keeps one checkpoint per job and inbox. A job that remembers keys has them in
+    that checkpoint, and therefore refuses a second inbox.
     """
     spark, job = warehouse.spark, STREAMS[name]
     inbox = SharedPath(spark, inbox).qualified()
     checkpoint = f"{warehouse.root}/checkpoints/{name}-{sha256(inbox.encode()).hexdigest()[:16]}"
     if job.source is None:
-        arriving = read_lines(inbox_reader(spark), inbox)
+        arriving = read_lines(inbox_reader(spark, job.whole), inbox)
     else:
-        arriving = read_inbox(spark, inbox, job.source)
+        arriving = read_inbox(spark, inbox, job.source, job.whole)
     run_stream(job.write(arriving, warehouse), checkpoint, every)

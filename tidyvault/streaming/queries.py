@@ -45,13 +45,14 @@ def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_backup_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backup log that the stream builds from start and finish events."""
-    return _replayed("backup-log", scratch_warehouse(spark, data_dir), data_dir)
+    return _replayed("backup-log", scratch_warehouse(spark, data_dir, check_widths=False), data_dir)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the stream adds to the existing ones, one per newly failed attempt."""
-    warehouse = scratch_warehouse(spark, data_dir)
-    existing = warehouse.table(BACKUP_ALERTS).start_from(table_path(data_dir, BACKUP_ALERTS))
+    warehouse = scratch_warehouse(spark, data_dir, check_widths=False)
+    existing = warehouse.table(BACKUP_ALERTS)
+    existing.start_from(table_path(data_dir, BACKUP_ALERTS), check=False)
     is_new = F.col("alert_id") >= existing.next_id()
     return _replayed("failure-alerts", warehouse, data_dir).where(is_new).drop("alert_id")
 
@@ -66,5 +67,5 @@ def _replayed(name: str, warehouse: Warehouse, data_dir: str) -> DataFrame:
     job = STREAMS[name]
     table = read_table(warehouse.spark, data_dir, job.source)
     order = ["raw_id"] if job.source is RAW_CUSTOMERS else STORAGE_ORDER
-    replay(table, job.source, lambda arriving: job.write(arriving, warehouse), order)
+    replay(table, job.source, lambda arriving: job.write(arriving, warehouse), order, job.whole)
     return job.result(warehouse)

@@ -19,14 +19,19 @@ MAX_INCREMENT_BYTES = 64 * 1024**3
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 
-def inbox_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader of arriving files that takes a backlog in bounded increments."""
-    return spark.readStream.option("maxBytesPerTrigger", MAX_INCREMENT_BYTES)
+def inbox_reader(spark: SparkSession, whole: bool = False) -> DataStreamReader:
+    """A reader of arriving files that takes a backlog in bounded increments, or else ``whole``.
+
+    Increments are cut between files, in no particular order. A job whose result would depend on
+    that must take all that has arrived at once.
+    """
+    reader = spark.readStream
+    return reader if whole else reader.option("maxBytesPerTrigger", MAX_INCREMENT_BYTES)
 
 
-def read_inbox(spark: SparkSession, inbox: str, spec: TableSpec) -> DataFrame:
+def read_inbox(spark: SparkSession, inbox: str, spec: TableSpec, whole: bool = False) -> DataFrame:
     """The rows of the Parquet files that arrive in ``inbox``."""
-    return inbox_reader(spark).schema(spec.schema).parquet(inbox)
+    return inbox_reader(spark, whole).schema(spec.schema).parquet(inbox)
 
 
 def for_each_increment(
@@ -57,6 +62,7 @@ def replay(
     spec: TableSpec,
     job: StreamJob,
     order: Sequence[str] = STORAGE_ORDER,
+    whole: bool = False,
     increments: int = 3,
 ) -> None:
     """Backfill a streaming job from a Parquet table, delivered in ``order`` in equal increments.
@@ -72,4 +78,4 @@ def replay(
     for number in range(increments):
         delivery = table.where(slices.holds(number)).select(*spec.columns)
         delivery.write.mode("append").parquet(inbox)
-        run_stream(job(read_inbox(spark, inbox, spec)), checkpoint)
+        run_stream(job(read_inbox(spark, inbox, spec, whole)), checkpoint)
