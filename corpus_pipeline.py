@@ -2,11 +2,17 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
 works on everything that the stage before it kept. All but the last return the columns they got.
+
+To keep the token shards, run ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidyvault.llm.decontamination import Benchmark, drop_contaminated
 from tidyvault.llm.mixing import mix
@@ -15,7 +21,8 @@ from tidyvault.llm.queries import TRAINING_MIX, corpus_table
 from tidyvault.llm.simhash import drop_near_duplicates
 from tidyvault.llm.token_shards import read_token_shards, write_token_shards
 from tidyvault.llm.tokens import load_encoding
-from tidyvault.sources.scratch import materialize, scratch_folder
+from tidyvault.session import build_session
+from tidyvault.sources.scratch import materialize, release, scratch_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +61,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each reading its predecessor's result from Parquet."""
-    (_, first_stage), *later_stages = STAGES
-    docs = first_stage(spark, corpus_table(spark, sf_dir, "documents"), sf_dir)
+def select_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that are packed. A stage's stored result is freed once the next is stored."""
+    (_, first_stage), *later_stages, _ = STAGES
+    docs = materialize(first_stage(spark, corpus_table(spark, sf_dir, "documents"), sf_dir))
     for _, stage in later_stages:
-        docs = stage(spark, materialize(docs), sf_dir)
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``, each reading its predecessor's result from Parquet."""
+    _, last_stage = STAGES[-1]
+    return last_stage(spark, select_documents(spark, sf_dir), sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline into a folder of token shards and print their totals."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="new folder that every executor can write to")
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.getActiveSession() or build_session()
+    encoding = load_encoding(spark)
+    shards = write_token_shards(select_documents(spark, args.data_dir), args.output_dir, encoding)
+    totals = [F.sum(name).alias(name) for name in ("n_documents", "n_sequences", "n_tokens")]
+    shards.agg(F.count("*").alias("n_shards"), *totals).show()
+
+
+if __name__ == "__main__":
+    main()
