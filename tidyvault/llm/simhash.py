@@ -101,8 +101,9 @@ def drop_near_duplicates(
     if verdicts.where("stays").isEmpty():
         return kept
 
-    again = F.struct("doc.doc_id", fingerprint(F.col("doc.text"), shingle_words).alias("fingerprint"))
-    told_apart = rows.where("stays").select("doc", again.alias("first")).dropDuplicates(["first"])
+    again = fingerprint(F.col("doc.text"), shingle_words).alias("fingerprint")
+    identity = F.struct("doc.doc_id", again).alias("first")
+    told_apart = rows.where("stays").select("doc", identity).dropDuplicates(["first"])
     firsts = grouped.select("first").distinct()
     return kept.union(told_apart.join(firsts, "first", "left_semi").select("doc.*"))
 
