@@ -45,7 +45,7 @@ def crash_after_every_write(monkeypatch):
     def publish_and_crash(table, version):
         publish(table, version)
         place = (table.path, table.spark.sparkContext.getLocalProperty("streaming.sql.batchId"))
-        if place not in crashes:
+        if place[1] is not None and place not in crashes:
             crashes.add(place)
             raise RuntimeError("staged crash")
 

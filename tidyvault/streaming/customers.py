@@ -58,7 +58,7 @@ def route_records(
 
     def route(judged: DataFrame, increment: Increment) -> None:
         accepted.append(route_rows(judged, valid=True), once=increment)
-        rejected.append(as_rejects(judged), once=increment)
+        rejected.append(as_rejects(judged), check_keys=False, once=increment)
 
     return for_each_increment(judge_fields(stage(with_received(records))), route)
 
