@@ -1,6 +1,7 @@
 """One local Spark session for all tests, and the folders of tables they read."""
 
 import os
+import threading
 
 import pytest
 
@@ -38,3 +39,25 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def losses(spark):
+    """Do what losing an executor does, over and over: end its tasks and forget its output."""
+    context = spark.sparkContext._jsc.sc()
+    executor_id = context.env().executorId()
+    done, killed = threading.Event(), []
+
+    def disturb():
+        while not done.wait(0.7):
+            newest_task = context.taskScheduler().newTaskId()
+            for task in range(newest_task - 8, newest_task):
+                if context.killTaskAttempt(task, False, "lost on purpose"):
+                    killed.append(task)
+            context.env().mapOutputTracker().removeOutputsOnExecutor(executor_id)
+
+    thread = threading.Thread(target=disturb)
+    thread.start()
+    yield killed
+    done.set()
+    thread.join()

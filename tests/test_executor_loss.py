@@ -1,10 +1,7 @@
 """Results, ids and logged counts stay exact while tasks and shuffle output keep getting lost."""
 
-import threading
 from concurrent.futures import ThreadPoolExecutor
 
-import pytest
-
 from tests.test_queries_match_sql import check
 
 JOBS = (
@@ -17,28 +14,6 @@ JOBS = (
 )
 
 
-@pytest.fixture
-def losses(spark):
-    """Do what losing an executor does, over and over: end its tasks and forget its output."""
-    context = spark.sparkContext._jsc.sc()
-    executor_id = context.env().executorId()
-    done, killed = threading.Event(), []
-
-    def disturb():
-        while not done.wait(0.7):
-            newest_task = context.taskScheduler().newTaskId()
-            for task in range(newest_task - 8, newest_task):
-                if context.killTaskAttempt(task, False, "lost on purpose"):
-                    killed.append(task)
-            context.env().mapOutputTracker().removeOutputsOnExecutor(executor_id)
-
-    thread = threading.Thread(target=disturb)
-    thread.start()
-    yield killed
-    done.set()
-    thread.join()
-
-
 def test_jobs_survive_repeated_losses(spark, awkward_data, losses):
     with ThreadPoolExecutor(len(JOBS)) as pool:
         list(pool.map(lambda name: check(spark, awkward_data, name), JOBS))

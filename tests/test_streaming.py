@@ -73,13 +73,6 @@ def test_crashes_lose_and_double_nothing(spark, awkward_data, crash_after_every_
     assert len(crash_after_every_write) >= 2 * len(STREAMS)
 
 
-def test_many_small_increments_give_the_same_tables(spark, awkward_data, monkeypatch):
-    # Late increments are small beside the tables, whose folders also get merged along the way.
-    monkeypatch.setattr(queries, "replay", partial(runner.replay, increments=9))
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 4)
-    check_all_streams(spark, awkward_data)
-
-
 def test_every_append_is_logged_once_with_its_size(
     spark, tmp_path, deliver, crash_after_every_write
 ):
@@ -124,7 +117,10 @@ def test_a_stream_respects_other_writers_and_refuses_a_lost_memory(spark, tmp_pa
         run_named_stream("customer-load", warehouse, str(tmp_path / "inbox"))
 
 
-def test_no_increment_reads_or_rewrites_a_growing_table(spark, awkward_data, monkeypatch):
+def test_many_increments_give_the_same_and_read_no_growing_table(spark, awkward_data, monkeypatch):
+    # Late increments are small beside the tables, whose folders also get merged along the way.
+    monkeypatch.setattr(queries, "replay", partial(runner.replay, increments=9))
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 4)
     touched = set()
 
     def noting(method):
