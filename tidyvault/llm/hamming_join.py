@@ -30,6 +30,7 @@ SEGMENTS = 32
 BLOCK_POINTS = 4096
 SAMPLED_POINTS_PER_BLOCK = 32
 
+_STRETCH_POINTS = 2**14
 _LOW_BITS = 0x5555_5555_5555_5555
 
 
@@ -117,29 +118,33 @@ def _tiles(points: DataFrame, max_distance: int, block_points: int) -> DataFrame
     return (
         dealt.repartition("cell", "low", "high")
         .groupBy("cell", "low", "high")
-        .agg(F.collect_list("fingerprint").alias("members"))
+        .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
         .where(F.size("members") > 1)
         .select(F.transform("members", embedded).alias("tile"))
     )
 
 
 def _forest(tiles: pa.ListArray, max_distance: int) -> list[np.ndarray]:
-    """Compare the points of each tile, all tiles at once, and tie linked points to one root."""
-    bits, counts = (field.to_numpy().view(np.uint64) for field in tiles.flatten().flatten())
+    """Compare the points of each tile and tie linked points to one root.
+
+    Tiles of like size are laid end to end in stretches that fit the processor's cache, and each
+    point meets the one ``gap`` places on. Meeting a point of the next tile does no harm.
+    """
     sizes = tiles.value_lengths().to_numpy()
-    tile_end = np.repeat(np.cumsum(sizes), sizes)
-    fingerprints, node = np.unique(bits.view(np.int64), return_inverse=True)
-    root = np.arange(len(fingerprints))
-
-    at = np.arange(len(bits))
-    for gap in range(1, sizes.max(initial=0)):
-        at = at[at + gap < tile_end[at]]
-        near = at[np.bitwise_count(counts[at] ^ counts[at + gap]) <= max_distance]
-        linked = near[np.bitwise_count(bits[near] ^ bits[near + gap]) <= max_distance]
-        root = _unite(root, node[linked], node[linked + gap])
-
-    moved = np.flatnonzero(root != np.arange(len(root)))
-    return [fingerprints[moved], fingerprints[root[moved]]]
+    order = np.argsort(sizes)
+    stretch = np.cumsum(sizes[order]) // _STRETCH_POINTS + np.log2(sizes[order]).astype(int)
+    links = []
+    for members in np.split(order, np.flatnonzero(np.diff(stretch)) + 1):
+        points = tiles.take(members).flatten()
+        bits, counts = (field.to_numpy().view(np.uint64) for field in points.flatten())
+        root = np.arange(len(bits))
+        for gap in range(1, sizes[members].max(initial=0)):
+            near = np.flatnonzero(np.bitwise_count(counts[:-gap] ^ counts[gap:]) <= max_distance)
+            if len(near):
+                linked = near[np.bitwise_count(bits[near] ^ bits[near + gap]) <= max_distance]
+                root = _unite(root, linked, linked + gap)
+        links.append(np.stack([bits, bits[root]])[:, bits != bits[root]])
+    return list(np.hstack(links).astype(np.int64))
 
 
 def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
