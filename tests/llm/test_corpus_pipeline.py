@@ -1,8 +1,11 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm import corpus
 from tests.llm.corpus import BENCHMARK, ODD_TEXTS, frame, prose
+from tidyvault.llm.token_shards import read_manifest
 from tidyvault.sources.scratch import materialize
 
 ITEM = prose(-1, 40)
@@ -22,22 +25,34 @@ def tables(folder, rows):
     return corpus.data_folder(folder, documents=corpus.table(rows), benchmark=benchmark)
 
 
-def test_each_stage_removes_its_own_cases_and_the_run_packs_the_mix(spark, tmp_path):
-    folder, docs = tables(tmp_path, ROWS), frame(spark, ROWS)
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory):
+    return tables(tmp_path_factory.mktemp("corpus"), ROWS)
+
+
+@pytest.fixture(scope="module")
+def ids_by_stage(spark, folder):
+    docs = frame(spark, ROWS)
     columns, ids_after = docs.columns, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, folder))
         assert docs.columns == columns
         ids_after.append(Counter(row.doc_id for row in docs.collect()))
+    return ids_after
 
-    *filtered, mixed = ids_after
+
+def test_each_stage_removes_its_own_cases(ids_by_stage):
+    *filtered, mixed = ids_by_stage
     assert filtered == [Counter([*CLEAN, *rest]) for rest in (COPIES | LEAKS, LEAKS, ())]
     assert set(mixed) < set(CLEAN) and set(mixed.values()) == {1, 2}
 
+
+def test_a_run_packs_the_same_mix_while_work_gets_lost(spark, folder, ids_by_stage, losses):
     sequences = corpus_pipeline.run(spark, folder).collect()
     starts = [n for row in sequences for n, at in zip(row.doc_ids, row.doc_offsets) if at == 0]
-    assert Counter(starts) == mixed
+    assert Counter(starts) == ids_by_stage[-1]
 
 
-def test_a_corpus_of_nothing_but_junk_gives_no_sequence(spark, tmp_path):
-    assert corpus_pipeline.run(spark, tables(tmp_path, JUNK.items())).isEmpty()
+def test_a_corpus_of_nothing_but_junk_gives_no_shard(spark, tmp_path):
+    corpus_pipeline.main([tables(tmp_path, JUNK.items()), str(tmp_path / "out")])
+    assert read_manifest(spark, str(tmp_path / "out")).isEmpty()

@@ -114,10 +114,9 @@ def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
     common = ["record_id", "record_type", "target_uri"]
     responses = _records(spark, folder, "response", [*common, "payload"])
     revisits = materialize(_records(spark, folder, "revisit", [*common, "refers_to"]))
-    stored = responses.select(F.col("record_id").alias("refers_to"), "payload")
-    resolved = salted_join(
-        revisits, stored.dropDuplicates(["refers_to"]), ["refers_to"], ["record_id"], "left"
-    )
+    stored, key = responses.select(F.col("record_id").alias("refers_to"), "payload"), ["refers_to"]
+    revisited = lookup_join(stored, revisits.select(key).distinct(), key, ["payload"], "left_semi")
+    resolved = salted_join(revisits, revisited.dropDuplicates(key), key, ["record_id"], "left")
     return responses.union(resolved.select(*responses.columns)).select(
         _page_id("record_id").alias("page_id"),
         F.col("target_uri").alias("url"),
