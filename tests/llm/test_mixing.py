@@ -40,7 +40,8 @@ def assert_meets_targets(spark, folder):
         rows = members[source]
         [stated] = {(r.source_size, r.target) for r in rows}
         assert stated == (sizes[source], pytest.approx(target))
-        assert abs(sum(r.taken for r in rows) - target) <= max(r["size"] for r in rows) / 2 + 1e-6
+        miss = abs(sum(r.taken for r in rows) - target)
+        assert miss <= max(r["size"] for r in rows) / 2 and miss <= 0.02 * target
         assert max(r.copies for r in rows) - min(r.copies for r in rows) <= 1
 
 

@@ -3,11 +3,13 @@
 Sizes are in words. Each source gets a target, and the whole passes over the source that fit into
 it are certain. The rest is a sample without replacement (Rosén, "On sampling with probability
 proportional to size", 1997): a document is ranked by its random odds divided by its inclusion
-odds, and the smallest ranks are taken. The sample's size is fixed in words, so a source misses its
-target by at most half a document.
+odds, and the smallest ranks are taken. The sample's size is fixed in words. The first document
+that does not fit is taken or passed over for the next ones that do, whichever ends nearer, so a
+source misses its target by at most half a document and usually by a few words.
 
-Only ids and sizes are shuffled, and a large source is ranked in slices. The outcome is one cut-off
-rank per source, which each document is then held against where it lies.
+Only ranks and sizes are shuffled, and a large source is ranked in slices. The outcome is a cut-off
+rank per source and the few ranks taken beyond it, which each document is held against where it
+lies.
 
 Draws are hashes of ``doc_id`` and ``text``, so reruns and retried tasks agree, and rows equal in
 both are taken or left together. A null ``source`` is a source of its own. A null or blank text has
@@ -28,6 +30,9 @@ from tidyvault.operators.joins import lookup_join
 from tidyvault.operators.ordered import scan, surrogate_keys, total
 from tidyvault.sources.scratch import materialize
 
+# How far beyond a sample's size, in words, documents are considered for filling its last gap.
+FILL_REACH = 50_000
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -84,7 +89,7 @@ def _sized(docs: DataFrame, carried: Column, recipe: Recipe) -> DataFrame:
 
 
 def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per source, with its quota and ``cut_off``, the largest rank that is taken."""
+    """Each source with its quota, its ``cut_off`` rank and the ranks of its ``fillers``."""
     quotas = materialize(_quotas(sized, recipe))
     ranked = (
         _with_rank(sized, quotas)
@@ -92,15 +97,36 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
         .groupBy("key", "rank", "rest")
         .agg(F.sum("size").alias("size"))
     )
+    rest, passed, rank = F.col("rest"), F.col("passed"), F.col("rank")
+    fits = passed + F.col("size") <= rest
     cut_offs = (
         scan(materialize(ranked), ["key"], ["rank"], before={"passed": total(F.col("size"))})
-        .where(F.col("passed") + F.col("size") / 2 <= F.col("rest"))
+        .where(passed <= rest + FILL_REACH)
         .groupBy("key")
-        .agg(F.max("rank").alias("cut_off"))
+        .agg(
+            F.max(F.when(fits, rank)).alias("cut_off"),
+            F.max(F.when(~fits, rest - passed)).alias("gap"),
+            F.sort_array(F.collect_list(F.when(~fits, F.struct(rank, "size")))).alias("next"),
+        )
+        .select("key", "cut_off", _fillers(F.col("gap"), F.col("next")).alias("fillers"))
     )
     return materialize(quotas.join(cut_offs, "key", "left"))
 
 
+def _fillers(gap: Column, candidates: Column) -> Column:
+    """The ranks that close a gap best: the first candidate's, or those of all that fit in turn."""
+
+    def take_if_fitting(state: Column, doc: Column) -> Column:
+        taken = state.withField("gap", state["gap"] - doc["size"])
+        taken = taken.withField("ranks", F.array_append(state["ranks"], doc["rank"]))
+        return F.when(doc["size"] <= state["gap"], taken).otherwise(state)
+
+    unfilled = F.struct(gap.alias("gap"), F.array().cast("array<double>").alias("ranks"))
+    filled, first = F.aggregate(candidates, unfilled, take_if_fitting), F.get(candidates, 0)
+    overshoots_less = first["size"] - gap < filled["gap"]
+    return F.when(overshoots_less, F.array(first["rank"])).otherwise(filled["ranks"])
+
+
 def _quotas(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's ``target``, as whole ``passes`` and a ``rest`` of words.
 
@@ -155,5 +181,6 @@ def _with_rank(sized: DataFrame, quotas: DataFrame) -> DataFrame:
 
 
 def _with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    is_sampled = F.coalesce(F.col("rank") <= F.col("cut_off"), F.lit(False))
+    rank = F.col("rank")
+    is_sampled = ((rank <= F.col("cut_off")) | F.array_contains("fillers", rank)).eqNullSafe(True)
     return _with_rank(sized, plan).withColumn("copies", F.col("passes") + is_sampled.cast("long"))
