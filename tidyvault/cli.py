@@ -229,7 +229,7 @@ def _parser() -> argparse.ArgumentParser:
         argparse.ArgumentParser(add_help=False) for _ in range(5)
     )
     warehouse.add_argument("--warehouse", required=True, help="folder of the customer tables")
-    warehouse.add_argument("--no-width-check", action="store_true", help="take text of any length")
+    warehouse.add_argument("--no-width-check", action="store_true", help="let no width fail a job")
     store.add_argument("--store", required=True, help="folder of the backup records")
     store.add_argument("--database", default=CUSTOMER_DATABASE, help="name in the backup records")
     target.add_argument("--to", required=True, help="folder to write to")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidyvault.operators.slicing import SLICE, Slices, plan_slices
 from tidyvault.session import shuffle_partitions
-from tidyvault.sources.parquet import STORAGE_ORDER, with_storage_order
+from tidyvault.sources.parquet import STORAGE_ORDER, count_rows, with_storage_order
 
 
 @dataclass(frozen=True, eq=False)
@@ -118,12 +118,13 @@ def number_stored_rows(df: DataFrame, id_column: str, start: int = 1) -> DataFra
     A row's id follows from its place in its file and the sizes of the files before. Those make one
     row per file, which is no more than the list of files that planning the scan already holds.
     """
-    if not df.inputFiles():
+    if not count_rows(df):
         return df.select(F.lit(None).cast("long").alias(id_column), "*")
     file, row_in_file = STORAGE_ORDER
     placed = with_storage_order(df)
-    rows_before = F.zeroifnull(F.sum("count").over(_rows_passed([], [file], False)))
-    offsets = placed.groupBy(file).count().select(file, rows_before.alias("_offset"))
+    sizes = placed.groupBy(file).count().withColumn("_all_files", F.col("count") > 0)
+    rows_before = F.zeroifnull(F.sum("count").over(_rows_passed(["_all_files"], [file], False)))
+    offsets = sizes.select(file, rows_before.alias("_offset"))
     number = F.col("_offset") + F.col(row_in_file) + start
     return placed.join(F.broadcast(offsets), file).select(number.alias(id_column), *df.columns)
 

@@ -86,6 +86,7 @@ def ingest_csv_lines(warehouse: Warehouse, lines: DataFrame, once: Increment | N
     """Put every record of CSV files into the raw table or into quarantine.
 
     A file that was taken before is skipped. It is known by its id, or by its path if it has none.
+    The raw widths apply even if the warehouse does not check widths.
     """
     new_lines = lines.withColumn("file_key", file_key(F.col("file_path")))
     if warehouse.taken_files.count():
