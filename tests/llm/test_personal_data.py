@@ -99,7 +99,9 @@ def test_checksums_confirm_and_context_scores(spark):
     ids=["letters", "digits", "spaced digits", "labels", "many matches"],
 )
 def test_very_long_runs_take_neither_quadratic_time_nor_stack(spark, text, count):
-    assert len(find_personal_data(frame(spark, [(1, text)])).first().spans) == count
+    docs = frame(spark, [(1, text)])
+    assert len(find_personal_data(docs).first().spans) == count
+    assert redact(docs).first().text.count("[REDACTED]") == count
 
 
 def test_redaction_masks_overlapping_spans_once_and_changes_nothing_else(spark):

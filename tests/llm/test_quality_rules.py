@@ -40,9 +40,10 @@ def test_counts_match_their_sql_on_odd_and_repetitive_texts(spark, tmp_path):
     assert_matches_sql(rule_verdicts(spark, folder), folder, query_sql("text_counts"), ["kept"])
 
 
-def test_hash_collisions_are_no_repeats_in_a_very_long_text(spark):
-    text = F.array_join(F.sequence(F.lit(1), F.col("id") + 400_000).cast("array<string>"), " ")
-    assert spark.range(1).select(Measures(text)["n_repeat_words"]).first()[0] == 0
+@pytest.mark.parametrize("vocabulary, repeated", [(400_000, 0), (7, 400_000)])
+def test_repeats_in_a_very_long_text_are_exact_despite_hashing(spark, vocabulary, repeated):
+    docs = frame(spark, [(1, " ".join(str(n % vocabulary) for n in range(400_000)))])
+    assert docs.select(Measures(F.col("text"))["n_repeat_words"]).first()[0] == repeated
 
 
 @pytest.mark.parametrize("rule", RULES, ids=lambda rule: rule.name)

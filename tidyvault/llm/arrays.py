@@ -18,6 +18,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def stretch(items: Column, start: Column, length: Column | int) -> Column:
+    """``length`` items from place ``start`` on, counted from 0, with nulls past the end.
+
+    Inside a lambda, ``slice`` would copy the whole array on every call.
+    """
+    return F.transform(F.array_repeat(F.lit(0), length), lambda _, n: F.get(items, start + n))
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array of whole numbers; 0 if it is empty."""
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidyvault.llm.arrays import array_sum, let, recurring
+from tidyvault.llm.arrays import array_sum, let, recurring, stretch
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 PHRASE_WORDS = 3
@@ -41,7 +41,7 @@ def repeated_words(text: Column) -> Column:
 
         def spelled_out(packed: Column) -> Column:
             at = packed.bitwiseAND(2**32 - 1).cast("int")
-            phrase = F.array_join(F.slice(sequence, at + 1, PHRASE_WORDS), " ")
+            phrase = F.array_join(stretch(sequence, at, PHRASE_WORDS), " ")
             return F.struct(phrase.alias("phrase"), at.alias("at"))
 
         def newly_covered(starts: Column) -> Column:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyvault.llm.arrays import array_sum, let, merge_spans, running
+from tidyvault.llm.arrays import array_sum, let, merge_spans, running, stretch
 
 # Scores are in percent.
 MIN_SCORE = 50
@@ -175,7 +175,7 @@ def masked(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
         def before(at: Column) -> Column:
             start = F.coalesce(F.get(hidden, at - 1)["end"], F.lit(0)).cast("int")
             end = F.coalesce(F.get(hidden, at)["start"], F.size(characters)).cast("int")
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            return F.array_join(stretch(characters, start, end - start), "")
 
         return F.array_join(F.transform(F.sequence(F.lit(0), F.size(hidden)), before), mask)
 
