@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tidyvault.llm.arrays import array_sum, let, merge_spans
+from tidyvault.llm.batches import in_small_batches
 from tidyvault.operators.joins import lookup_join
 from tidyvault.sources.scratch import materialize
 
@@ -81,7 +82,7 @@ def drop_contaminated(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
 def _judged(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     hit_runs = F.transform(merge_spans(F.col("word_spans")), lambda run: run["end"] - run["start"])
-    counted = _findings(rows, benchmark).select(
+    counted = _findings(in_small_batches(rows), benchmark).select(
         "doc",
         "n_words",
         array_sum(hit_runs).alias("n_hit"),

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tidyvault.llm.batches import in_small_batches
 from tidyvault.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -65,7 +66,8 @@ def fit_language_filters(docs: DataFrame, slot_bits: int = SLOT_BITS) -> Languag
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", _letters(F.col("text")))
     with scratch_scope():
         counts = materialize(
-            labelled.mapInArrow(_count_grams, "lang string, gram long, n long")
+            in_small_batches(labelled)
+            .mapInArrow(_count_grams, "lang string, gram long, n long")
             .groupBy("lang", "gram")
             .agg(F.sum("n").alias("n"))
         )
@@ -100,8 +102,8 @@ def predict_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     def identify_language(texts):
         return pa.array([_identify(filters, text.as_py()) for text in texts], _PREDICTION)
 
-    prediction = identify_language(_letters(F.col("text")))
-    return docs.select("doc_id", prediction.alias("found")).select("doc_id", "found.*")
+    prediction = identify_language(_letters(F.col("text"))).alias("found")
+    return in_small_batches(docs).select("doc_id", prediction).select("doc_id", "found.*")
 
 
 def _letters(text: Column) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidyvault.llm.batches import in_small_batches
 from tidyvault.llm.weak_labels import (
     ABSTAIN,
     LABELLERS,
@@ -98,7 +99,7 @@ def score_documents(docs: DataFrame, scorer: QualityScorer, threshold: float = 0
 
     probability = 1 / (1 + F.exp(-quality_margin(F.col("text").cast("binary"))))
     scored = docs.select("doc_id", F.coalesce(probability, F.lit(0.0)).alias("score"))
-    return scored.withColumn("kept", F.col("score") >= threshold)
+    return in_small_batches(scored).withColumn("kept", F.col("score") >= threshold)
 
 
 def _examples(sample: DataFrame, label_model: LabelModel) -> DataFrame | None:

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyvault.llm.batches import in_small_batches
 from tidyvault.llm.hamming_join import BLOCK_POINTS, spanning_links
 from tidyvault.operators.components import connected_components
 from tidyvault.operators.joins import lookup_join
@@ -110,7 +111,7 @@ def drop_near_duplicates(
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     prints = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
-    return group_fingerprints(materialize(prints), max_distance)
+    return group_fingerprints(materialize(in_small_batches(prints)), max_distance)
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

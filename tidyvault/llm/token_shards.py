@@ -21,6 +21,7 @@ A null or empty text is a lone end-of-text token. Repeated rows are packed each
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from uuid import uuid4
 
 import numpy as np
@@ -32,6 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyvault.llm.batches import BATCH_BYTES, in_small_batches
 from tidyvault.llm.bin_packing import best_fit_decreasing
 from tidyvault.llm.task_files import locate
 from tidyvault.llm.tokens import encode_texts
@@ -47,8 +49,10 @@ SEQUENCE_SCHEMA = (
     "cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>"
 )
 
-_ENCODED_BYTES = 2**24
-_BLOCK_TOKENS = 2**20
+_BLOCK_TOKENS = 2**19
+
+# The ids of some documents, their token ids back to back, and how many each has.
+_Documents = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
 def write_token_shards(
@@ -66,18 +70,22 @@ def write_token_shards(
     folder = SharedPath(spark, folder).qualified()
     vocabulary = spark.sparkContext.broadcast(encoding)
 
+    def store(number: int, documents: _Documents) -> pa.RecordBatch:
+        doc_ids, ids, lengths = documents
+        shard = f"{TaskContext.get().partitionId():06d}-{number:04d}"
+        file = f"shards/{shard}-{uuid4().hex}"
+        rows = _layout(doc_ids, lengths, sequence_length)
+        _write_shard(f"{folder}/{file}", rows, ids, sequence_length, vocabulary.value.eot_token)
+        counts = {"n_documents": len(doc_ids), "n_sequences": len(rows), "n_tokens": len(ids)}
+        return pa.RecordBatch.from_pylist([{"shard": shard, "file": file, **counts}])
+
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = _encoded_shards(batches, vocabulary.value, shard_tokens)
-        for number, (doc_ids, ids, lengths) in enumerate(shards):
-            shard = f"{TaskContext.get().partitionId():06d}-{number:04d}"
-            file = f"shards/{shard}-{uuid4().hex}"
-            rows = _layout(doc_ids, lengths, sequence_length)
-            _write_shard(f"{folder}/{file}", rows, ids, sequence_length, vocabulary.value.eot_token)
-            counts = {"n_documents": len(doc_ids), "n_sequences": len(rows), "n_tokens": len(ids)}
-            yield pa.RecordBatch.from_pylist([{"shard": shard, "file": file, **counts}])
+        yield from map(store, count(), _encoded_shards(batches, vocabulary.value, shard_tokens))
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    texts.mapInArrow(pack_partition, MANIFEST_SCHEMA).write.parquet(f"{folder}/manifest")
+    shards = in_small_batches(texts).mapInArrow(pack_partition, MANIFEST_SCHEMA)
+    shards.write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
@@ -101,17 +109,17 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def _encoded_shards(
     batches: Iterator[pa.RecordBatch], encoding: tiktoken.Encoding, shard_tokens: int
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """The document ids, token ids and document lengths of one shard after the other."""
+) -> Iterator[_Documents]:
+    """The documents of one shard after the other."""
     pending = []
 
-    def close_shard() -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    def close_shard() -> _Documents:
         doc_ids, ids, lengths = zip(*pending)
         pending.clear()
         return pa.array(sum(doc_ids, []), pa.int64()), np.concatenate(ids), np.concatenate(lengths)
 
     for batch in batches:
-        for part in _even_parts(batch, min(_ENCODED_BYTES, shard_tokens)):
+        for part in _even_parts(batch, min(BATCH_BYTES, shard_tokens)):
             pending.append((part["doc_id"].to_pylist(), *encode_texts(encoding, part["text"])))
             if sum(len(ids) for _, ids, _ in pending) >= shard_tokens:
                 yield close_shard()
@@ -197,16 +205,16 @@ def _read_shard(location: str, shard: str) -> Iterator[pa.RecordBatch]:
         first = 0
         for block in range(segment_file.num_row_groups):
             segments = segment_file.read_row_group(block, use_threads=False)
-            count = len(segments)
-            ids = np.frombuffer(matrix_file.read(count * width * id_type.itemsize), id_type)
+            numbers = np.arange(first, first + len(segments))
+            ids = np.frombuffer(matrix_file.read(len(numbers) * width * id_type.itemsize), id_type)
             columns = {
-                "shard": pa.repeat(shard, count),
-                "sequence_no": np.arange(first, first + count),
-                "input_ids": _as_lists(ids.astype(np.int32).reshape(count, width)),
+                "shard": pa.repeat(shard, len(numbers)),
+                "sequence_no": numbers,
+                "input_ids": _as_lists(ids.astype(np.int32).reshape(-1, width)),
                 **dict(zip(segments.column_names, segments.columns)),
             }
             yield from pa.table(columns).to_batches()
-            first += count
+            first += len(numbers)
 
 
 def _count_up(sizes: np.ndarray) -> np.ndarray:

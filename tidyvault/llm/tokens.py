@@ -46,7 +46,7 @@ def encode_texts(encoding: tiktoken.Encoding, texts: pa.Array) -> tuple[np.ndarr
     """The ids of all texts back to back, each closed by end-of-text, and their number per text.
 
     No token spans a space that follows a visible ASCII character. The batch is cut there and each
-    different piece is encoded once, which gives the same ids at a third of the cost. The
+    different piece is encoded once, which gives the same ids at under half the cost. The
     end-of-text string inside a text is ordinary text.
     """
     texts = texts.fill_null("").cast(pa.large_string())
