@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tidyvault.llm.arrays import array_sum, let, merge_spans
+from tidyvault.llm.arrays import array_sum, let, merge_spans, stretch
 from tidyvault.llm.batches import in_small_batches
 from tidyvault.operators.joins import lookup_join
 from tidyvault.sources.scratch import materialize
@@ -128,10 +128,10 @@ def _patterns(benchmark: Benchmark) -> DataFrame:
     """``item_id, pattern``: each window with a space on either side, so that words match whole."""
 
     def windows(words: Column) -> Column:
-        last = F.greatest(F.lit(1), F.size(words) - benchmark.window_words + 1)
+        last = F.greatest(F.lit(0), F.size(words) - benchmark.window_words)
         spelled = F.transform(
-            F.sequence(F.lit(1), last),
-            lambda at: F.array_join(F.slice(words, at, benchmark.window_words), " "),
+            F.sequence(F.lit(0), last),
+            lambda at: F.array_join(stretch(words, at, benchmark.window_words), " "),
         )
         return F.when(F.size(words) > 0, spelled)
 
