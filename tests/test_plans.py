@@ -106,7 +106,8 @@ def test_a_large_differential_shuffles_only_changed_rows(large_cluster, sample_d
 
 def test_stored_rows_are_numbered_without_shuffling_them(large_cluster, explain):
     numbered = number_stored_rows(materialize(large_cluster.range(0, 1000, 1, 7)), "n", start=5)
-    assert shuffle_keys(explain(numbered)) == ["_file"]
+    # Both shuffles move one count per file.
+    assert shuffle_keys(explain(numbered)) == ["_file", "_all_files"]
     assert sorted(row.n for row in numbered.collect()) == list(range(5, 1005))
 
 
