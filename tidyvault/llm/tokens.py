@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -49,14 +48,9 @@ def encode_texts(encoding: tiktoken.Encoding, texts: pa.Array) -> tuple[np.ndarr
     different piece is encoded once, which gives the same ids at under half the cost. The
     end-of-text string inside a text is ordinary text.
     """
-    texts = texts.fill_null("").cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    starts = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
-    codes = np.frombuffer(content or b"", np.uint8)[starts[0] : starts[-1]]
-    starts = starts - starts[0]
-
+    starts, codes = _layout(texts.fill_null("").cast(pa.large_string()))
     is_cut = np.zeros(len(codes) + 1, bool)
-    is_cut[1:-1] = (codes[1:] == ord(" ")) & (codes[:-1] > ord(" ")) & (codes[:-1] < 0x7F)
+    is_cut[1:-1] = (codes[1:] == ord(" ")) & _is_visible(codes[:-1])
     is_cut[starts] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(
@@ -70,9 +64,36 @@ def encode_texts(encoding: tiktoken.Encoding, texts: pa.Array) -> tuple[np.ndarr
 
 
 def _encode_pieces(encoding: tiktoken.Encoding, pieces: pa.Array) -> pa.LargeListArray:
-    ids, ends = array("H" if encoding.n_vocab <= 2**16 else "I"), array("q", [0])
-    for piece in pieces.to_numpy(zero_copy_only=False):
-        for start in range(0, len(piece), MAX_PIECE_CHARS):
-            ids.fromlist(encoding.encode_ordinary(piece[start : start + MAX_PIECE_CHARS]))
-        ends.append(len(ids))
-    return pa.LargeListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+    """The ids of each piece. Those that lay between two cuts can be strung into a single text."""
+    starts, codes = _layout(pieces)
+    is_inner = (codes[starts[:-1]] == ord(" ")) & _is_visible(codes[starts[1:] - 1])
+    is_inner &= np.diff(starts) <= MAX_PIECE_CHARS
+
+    starts, codes = _layout(pieces.filter(is_inner))
+    ids = encoding.encode_to_numpy(codes.tobytes().decode(), disallowed_special=())
+    token_bytes = np.bincount(ids)
+    used = np.flatnonzero(token_bytes)
+    token_bytes[used] = [len(token) for token in encoding.decode_tokens_bytes(used.tolist())]
+    inner = pa.LargeListArray.from_arrays(
+        np.searchsorted(np.cumsum(token_bytes[ids]), starts, side="right"),
+        ids.astype(np.uint16 if encoding.n_vocab <= 2**16 else np.uint32),
+    )
+
+    def encode_alone(piece: str) -> list[int]:
+        parts = (piece[at : at + MAX_PIECE_CHARS] for at in range(0, len(piece), MAX_PIECE_CHARS))
+        return [token for part in parts for token in encoding.encode_ordinary(part)]
+
+    others = pa.array(map(encode_alone, pieces.filter(~is_inner).to_pylist()), inner.type)
+    places = np.where(is_inner, np.cumsum(is_inner), len(inner) + np.cumsum(~is_inner)) - 1
+    return pa.concat_arrays([inner, others]).take(places)
+
+
+def _is_visible(codes: np.ndarray) -> np.ndarray:
+    return (codes > ord(" ")) & (codes < 0x7F)
+
+
+def _layout(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets, from 0, and the bytes of some texts, without a copy."""
+    _, offsets, content = texts.buffers()
+    starts = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
+    return starts - starts[0], np.frombuffer(content or b"", np.uint8)[starts[0] : starts[-1]]
