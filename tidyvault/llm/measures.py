@@ -22,6 +22,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(_replacing(text, WHITE_SPACE[1:], " "), " "), "")
 
 
+def letter_runs(text: Column) -> Column:
+    """The runs of letters of a text, in lower case and in order: its words without punctuation."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}]+"), "")
+
+
 def lines(text: Column) -> Column:
     """The lines of a text that hold a word, in order."""
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))

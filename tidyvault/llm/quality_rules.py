@@ -11,7 +11,6 @@ of any length is judged whole, repeated rows get the same verdict, and an empty
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from statistics import fmean
@@ -20,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyvault.llm.arrays import let
-from tidyvault.llm.measures import Measures
+from tidyvault.llm.measures import Measures, letter_runs
 
 SAMPLE_ROWS = 500
 
-# Common English insults. Pass other lists to ``blocked_words`` for other languages.
+# Common English insults. ``blocklists`` learns those of other languages from labels.
 INSULTS = (
     "clown",
     "cretin",
@@ -67,15 +66,19 @@ def share_above(name: str, part: str, whole: str, percent: int) -> Rule:
 def blocked_words(name: str, listed: Sequence[str], at_least: int = 2, one_in: int = 200) -> Rule:
     """Reject a text with ``at_least`` different listed words, over one in ``one_in`` of its words.
 
-    One word alone, however frequent, is more likely the subject of the text than abuse.
+    Case and a plural s are ignored. One word alone, however frequent, is more likely the subject of
+    the text than abuse. Words are looked up in a set, so a long list costs what a short one does.
     """
-    pattern = rf"(?iu)(?<!\p{{L}})({'|'.join(map(re.escape, listed))})s?(?!\p{{L}})"
+    forms = sorted({word.lower() + ending for word in listed for ending in ("", "s")})
+
+    def singular(word: Column) -> Column:
+        return F.rtrim(word, F.lit("s"))
 
     def rejects(counts: Measures) -> Column:
         return let(
-            F.regexp_extract_all(counts.text, F.lit(pattern), 1),
+            F.filter(letter_runs(counts.text), lambda word: word.isin(forms)),
             lambda found: (one_in * F.size(found).cast("long") > counts["n_words"])
-            & (F.size(F.array_distinct(F.transform(found, F.lower))) >= at_least),
+            & (F.size(F.array_distinct(F.transform(found, singular))) >= at_least),
         )
 
     return Rule(name, rejects)
@@ -85,15 +88,22 @@ BASE_RULES = (
     Rule("too_short", lambda counts: counts["n_words"] < 50),
     share_above("repeated_phrases", "n_repeat_words", "n_words", 50),
 )
-RULES = (
-    *BASE_RULES,
-    share_above("repeated_lines", "n_dup_lines", "n_lines", 50),
-    share_above("symbols", "n_symbols", "n_words", 10),
-    share_above("shouting", "n_capitals", "n_words", 250),
-    share_above("few_letters", "n_non_letters", "word_chars", 50),
-    Rule("overlong_words", lambda counts: counts["word_chars"] > 20 * counts["n_words"]),
-    blocked_words("insults", INSULTS),
-)
+
+
+def standard_rules(more_insults: Sequence[str] = ()) -> tuple[Rule, ...]:
+    """The base rules, those against other junk, and one against ``INSULTS`` and more of them."""
+    return (
+        *BASE_RULES,
+        share_above("repeated_lines", "n_dup_lines", "n_lines", 50),
+        share_above("symbols", "n_symbols", "n_words", 10),
+        share_above("shouting", "n_capitals", "n_words", 250),
+        share_above("few_letters", "n_non_letters", "word_chars", 50),
+        Rule("overlong_words", lambda counts: counts["word_chars"] > 20 * counts["n_words"]),
+        blocked_words("insults", [*INSULTS, *more_insults]),
+    )
+
+
+RULES = standard_rules()
 
 
 def profile_rules(

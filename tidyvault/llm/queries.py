@@ -1,7 +1,8 @@
 """Ready-made corpus queries over a folder of ``<table>.parquet`` files.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text), ``pages``
-(page_id, url, html) and ``conversations`` (conv_id, turn, role, text).
+(page_id, url, html), ``conversations`` (conv_id, turn, role, text) and, optionally, ``labels``
+(doc_id, toxic).
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyvault.llm.blocklists import learn_insults
 from tidyvault.llm.chat import format_conversations
 from tidyvault.llm.decontamination import Benchmark, find_contamination
 from tidyvault.llm.language import fit_language_filters, predict_language
@@ -16,11 +18,18 @@ from tidyvault.llm.measures import Measures
 from tidyvault.llm.mixing import Recipe, allocate
 from tidyvault.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
 from tidyvault.llm.quality_classifier import fit_quality_scorer, score_documents
-from tidyvault.llm.quality_rules import BASE_RULES, first_rejection, judge_documents
+from tidyvault.llm.quality_rules import (
+    BASE_RULES,
+    Rule,
+    first_rejection,
+    judge_documents,
+    standard_rules,
+)
 from tidyvault.llm.simhash import near_duplicate_groups
 from tidyvault.llm.token_shards import read_token_shards, write_token_shards
 from tidyvault.llm.tokens import load_encoding
 from tidyvault.llm.web_archive import archive_inventory, archive_pages
+from tidyvault.sources.files import SharedPath
 from tidyvault.sources.scratch import scratch_folder
 
 TRAINING_MIX = Recipe(weights=(3, 1, 2), budget=1.5, max_repeats=2)
@@ -32,6 +41,14 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def corpus_rules(docs: DataFrame, data_dir: str) -> tuple[Rule, ...]:
+    """The quality rules, with the insults that the folder's labels of ``docs`` teach, if any."""
+    spark = docs.sparkSession
+    if not SharedPath(spark, f"{data_dir}/labels.parquet").exists():
+        return standard_rules()
+    return standard_rules(learn_insults(docs, corpus_table(spark, data_dir, "labels")))
+
+
 def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation that is not an earlier snapshot of another, with its loss spans."""
     return format_conversations(corpus_table(spark, data_dir, "conversations"))
@@ -55,7 +72,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document and say whether the quality rules keep it."""
     docs = corpus_table(spark, data_dir, "documents")
     reported = Measures(F.lit(None), **{name: F.col(name) for name in REPORTED_COUNTS})
-    return judge_documents(docs, report=REPORTED_COUNTS).select(
+    return judge_documents(docs, corpus_rules(docs, data_dir), report=REPORTED_COUNTS).select(
         "doc_id",
         *REPORTED_COUNTS,
         first_rejection(reported, BASE_RULES).isNotNull().alias("base_failed"),
