@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidyvault.llm.decontamination import Benchmark, drop_contaminated
 from tidyvault.llm.mixing import mix
 from tidyvault.llm.quality_rules import drop_rejected
-from tidyvault.llm.queries import TRAINING_MIX, corpus_table
+from tidyvault.llm.queries import TRAINING_MIX, corpus_rules, corpus_table
 from tidyvault.llm.simhash import drop_near_duplicates
 from tidyvault.llm.token_shards import read_token_shards, write_token_shards
 from tidyvault.llm.tokens import load_encoding
@@ -27,7 +27,7 @@ from tidyvault.sources.scratch import materialize, release, scratch_folder
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects."""
-    return drop_rejected(docs)
+    return drop_rejected(docs, corpus_rules(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
