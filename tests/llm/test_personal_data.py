@@ -65,6 +65,9 @@ def test_base_spans_match_brute_force_on_jumbled_fragments(spark, tmp_path):
 CASES = {
     "pay GB82 WEST 1234 5698 7654 32 now": [("iban", "GB82 WEST 1234 5698 7654 32", 0.85)],
     "IBAN: DE89370400440532013000.": [("iban", "DE89370400440532013000", 1.0)],
+    "BE68 5390 0754 7034 BIC GKCCBEBB": [("iban", "BE68 5390 0754 7034", 0.85)],
+    "AT611904300234573201 EUR 20": [("iban", "AT611904300234573201", 0.85)],
+    "ES91 2100 0418 4502 0005 1332 2024": [("iban", "ES91 2100 0418 4502 0005 1332", 0.85)],
     "pay GB83 WEST 1234 5698 7654 32 now": [],
     "4111-1111-1111-1112": [],
     "at 10.1.2.3": [("ip", "10.1.2.3", 0.7)],

@@ -29,6 +29,16 @@ CONTEXT_CHARS = 40
 # Words that suggest a number or code is not about a person.
 DOUBTS = ("build", "checksum", "commit", "example", "invoice", "isbn", "order", "serial", "version")
 
+# Countries whose IBANs end in a full group of four, by their length (ISO 13616). Only the length
+# tells the end of such a number from a word that follows it, such as BIC or EUR.
+IBAN_LENGTHS = {
+    16: "BE",
+    20: "AT BA EE KZ LT LU MN XK",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    32: "LC",
+}
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -79,6 +89,16 @@ def _is_card(match: Column) -> Column:
     return let(_digits(match), lambda run: F.length(run).between(14, 19) & passes_luhn(run))
 
 
+def _iban_pattern() -> str:
+    group = "(?: ?[A-Z0-9]{4})"
+    of_known_length = [
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}{group}{{{length // 4 - 1}}}"
+        for length, countries in IBAN_LENGTHS.items()
+    ]
+    of_any_length = f"[A-Z]{{2}}[0-9]{{2}}{group}{{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+    return rf"(?=[A-Z][A-Z][0-9])(?<!\w)(?:{'|'.join(of_known_length)}|{of_any_length})(?!\w)"
+
+
 def _is_iban(match: Column) -> Column:
     account = F.replace(match, F.lit(" "))
     return F.length(account).between(15, 34) & passes_mod_97(account)
@@ -121,13 +141,7 @@ BASE_RECOGNIZERS = (
 )
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
-    Recognizer(
-        "iban",
-        r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-        _is_iban,
-        85,
-        ("account", "bank", "iban", "transfer"),
-    ),
+    Recognizer("iban", _iban_pattern(), _is_iban, 85, ("account", "bank", "iban", "transfer")),
     Recognizer(
         "ssn",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
