@@ -30,6 +30,7 @@ def test_counts_match_their_sql_on_the_sample(spark, sample_data):
     assert_matches_sql(result, sample_data, query_sql("text_counts"), ["kept"])
     corpus.assert_native(result)
     assert "Exchange" not in corpus.plan_of(result)
+    assert corpus.plan_of(result).count("array_remove(split(") == 1
 
 
 def test_counts_match_their_sql_on_odd_and_repetitive_texts(spark, tmp_path):

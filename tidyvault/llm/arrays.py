@@ -52,7 +52,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
 
 
 def recurring(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items whose ``key`` another item shares. Sorting must bring equal keys together."""
+    """The items whose ``key`` another item shares. Items with equal keys must stand together."""
 
     def beside_their_like(ranked: Column) -> Column:
         return F.filter(
@@ -60,7 +60,7 @@ def recurring(items: Column, key: Callable[[Column], Column]) -> Column:
             lambda item, at: key(item).isin(key(F.get(ranked, at - 1)), key(F.get(ranked, at + 1))),
         )
 
-    return let(F.sort_array(items), beside_their_like)
+    return let(items, beside_their_like)
 
 
 def merge_spans(spans: Column) -> Column:

@@ -6,7 +6,7 @@ feeds, if it holds a word. Characters are code points. A null text counts as an
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def words(text: Column) -> Column:
 
 def letter_runs(text: Column) -> Column:
     """The runs of letters of a text, in lower case and in order: its words without punctuation."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}]+"), "")
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
 
 
 def lines(text: Column) -> Column:
@@ -32,35 +32,40 @@ def lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
 
-def repeated_words(text: Column) -> Column:
+def _hashed_phrases(sequence: Column) -> Column:
+    """The phrase that each word opens, as one number: a short hash above the position."""
+
+    def hashed(word: Column, at: Column) -> Column:
+        following = [F.get(sequence, at + step) for step in range(1, PHRASE_WORDS)]
+        return F.shiftleft(F.xxhash64(word, *following), 32).bitwiseOR(at)
+
+    return F.transform(sequence, hashed)
+
+
+def _repeated_words(sequence: Column) -> Column:
     """How many words lie in a three-word phrase that occurs more than once, the first included.
 
-    Phrases are sorted as single numbers, a short hash above the position. Only those whose hash
-    recurs are then compared as text, so the count is exact and ordinary prose stays cheap.
+    Only phrases whose hash recurs are compared as text, so the count is exact and ordinary prose
+    stays cheap. They are in order but for collisions, so sorting them again is a single pass.
     """
 
-    def count(sequence: Column) -> Column:
-        def hashed(at: Column) -> Column:
-            phrase = [F.get(sequence, at + step) for step in range(PHRASE_WORDS)]
-            return F.shiftleft(F.xxhash64(*phrase), 32).bitwiseOR(at)
-
-        def spelled_out(packed: Column) -> Column:
-            at = packed.bitwiseAND(2**32 - 1).cast("int")
-            phrase = F.array_join(stretch(sequence, at, PHRASE_WORDS), " ")
-            return F.struct(phrase.alias("phrase"), at.alias("at"))
+    def short_hash(packed: Column) -> Column:
+        return F.shiftright(packed, 32)
 
-        def newly_covered(starts: Column) -> Column:
-            return F.transform(
-                starts, lambda start, n: F.least(F.lit(PHRASE_WORDS), start - F.get(starts, n - 1))
-            )
+    def spelled_out(packed: Column) -> Column:
+        at = packed.bitwiseAND(2**32 - 1).cast("int")
+        phrase = F.array_join(stretch(sequence, at, PHRASE_WORDS), " ")
+        return F.struct(short_hash(packed).alias("hash"), phrase.alias("phrase"), at.alias("at"))
 
-        positions = F.sequence(F.lit(0), F.size(sequence) - PHRASE_WORDS)
-        suspects = recurring(F.transform(positions, hashed), lambda item: F.shiftright(item, 32))
-        repeats = recurring(F.transform(suspects, spelled_out), lambda item: item["phrase"])
-        covered = array_sum(let(F.sort_array(repeats["at"]), newly_covered))
-        return F.when(F.size(sequence) > PHRASE_WORDS, covered).otherwise(0)
+    def newly_covered(starts: Column) -> Column:
+        return F.transform(
+            starts, lambda start, n: F.least(F.lit(PHRASE_WORDS), start - F.get(starts, n - 1))
+        )
 
-    return let(words(text), count)
+    ranked = F.sort_array(_hashed_phrases(sequence))
+    suspects = F.transform(recurring(ranked, short_hash), spelled_out)
+    repeats = recurring(F.sort_array(suspects), lambda item: item["phrase"])
+    return array_sum(let(F.sort_array(repeats["at"]), newly_covered))
 
 
 def _replacing(text: Column, characters: str, replacement: str) -> Column:
@@ -70,29 +75,29 @@ def _replacing(text: Column, characters: str, replacement: str) -> Column:
     return text
 
 
-def _matches(pattern: str) -> Callable[[Column], Column]:
-    return lambda text: F.regexp_count(text, F.lit(pattern))
+def _matches(pattern: str) -> Callable[[Measures], Column]:
+    return lambda measures: F.regexp_count(measures.text, F.lit(pattern))
 
 
 def _repeats(items: Column) -> Column:
     return let(items, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
 
-COUNTS: dict[str, Callable[[Column], Column]] = {
-    "n_words": lambda text: F.size(words(text)),
-    "n_distinct_words": lambda text: F.size(F.array_distinct(words(text))),
-    "n_repeat_words": repeated_words,
-    "word_chars": lambda text: F.length(_replacing(text, WHITE_SPACE, "")),
+COUNTS: dict[str, Callable[[Measures], Column]] = {
+    "n_words": lambda measures: F.size(measures["words"]),
+    "n_distinct_words": lambda measures: F.size(F.array_distinct(measures["words"])),
+    "n_repeat_words": lambda measures: let(measures["words"], _repeated_words),
+    "word_chars": lambda measures: F.length(F.array_join(measures["words"], "")),
     "n_symbols": _matches("[#*$%&|<>]"),
     "n_capitals": _matches(r"\p{Lu}"),
     "n_non_letters": _matches(r"[^\p{L}\p{M}\s]"),
-    "n_lines": lambda text: F.size(lines(text)),
-    "n_dup_lines": lambda text: _repeats(lines(text)),
+    "n_lines": lambda measures: F.size(lines(measures.text)),
+    "n_dup_lines": lambda measures: _repeats(lines(measures.text)),
 }
 
 
 class Measures:
-    """The ``COUNTS`` of one text by name. Those in ``known`` are read instead of computed."""
+    """The ``words`` and the ``COUNTS`` of one text by name. Those in ``known`` are only read."""
 
     def __init__(self, text: Column, **known: Column):
         self.text = F.coalesce(text, F.lit(""))
@@ -101,10 +106,18 @@ class Measures:
     def __getitem__(self, name: str) -> Column:
         if name in self._known:
             return self._known[name]
-        return COUNTS[name](self.text).cast("long")
+        return words(self.text) if name == "words" else COUNTS[name](self).cast("long")
 
-    def sharing(self, name: str, body: Callable[[Measures], Column]) -> Column:
-        """Evaluate ``body`` with the count ``name`` computed once, however often it is used."""
-        return let(
-            self[name], lambda value: body(Measures(self.text, **{**self._known, name: value}))
-        )
+    def sharing(self, names: Sequence[str], body: Callable[[Measures], Column]) -> Column:
+        """Evaluate ``body`` with the measures ``names`` computed once, however often they are used.
+
+        Each may build on those before it.
+        """
+        if not names:
+            return body(self)
+        name, *later = names
+
+        def with_value(value: Column) -> Column:
+            return Measures(self.text, **{**self._known, name: value}).sharing(later, body)
+
+        return let(self[name], with_value)

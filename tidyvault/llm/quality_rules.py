@@ -121,7 +121,7 @@ def profile_rules(
 
     texts = docs.select("text")
     sample = texts.sample(min(1.0, sample_rows / max(texts.count(), 1)), seed=0)
-    timings = Measures(F.col("text")).sharing("n_words", timed)
+    timings = Measures(F.col("text")).sharing(["words"], timed)
     trials = sample.select(timings.alias("runs")).collect()
 
     def profile(number: int) -> RuleProfile:
@@ -154,7 +154,7 @@ def first_rejection(counts: Measures, rules: Sequence[Rule]) -> Column:
         verdicts = [F.when(rule.rejects(shared), rule.name) for rule in rules]
         return F.coalesce(*verdicts, F.lit(None).cast("string"))
 
-    return counts.sharing("n_words", cascade)
+    return counts.sharing(["words"], cascade)
 
 
 def judge_documents(
@@ -169,11 +169,14 @@ def judge_documents(
     would reject, ``rejected_by`` depends on the measured order; ``kept`` never does.
     """
     ordered = order_rules(profile_rules(docs, rules, sample_rows))
-    text = F.col("text")
-    counted = docs.select("doc_id", text, *[Measures(text)[name].alias(name) for name in report])
-    reason = first_rejection(Measures(text, **{name: F.col(name) for name in report}), ordered)
-    return counted.select("doc_id", *report, reason.alias("rejected_by")).withColumn(
-        "kept", F.col("rejected_by").isNull()
+
+    def verdict(counts: Measures) -> Column:
+        reason = first_rejection(counts, ordered).alias("rejected_by")
+        return F.struct(*[counts[name].alias(name) for name in report], reason)
+
+    judged = Measures(F.col("text")).sharing(["words", *report], verdict)
+    return docs.select("doc_id", judged.alias("verdict")).select(
+        "doc_id", "verdict.*", F.col("verdict.rejected_by").isNull().alias("kept")
     )
 
 

@@ -111,7 +111,7 @@ def votes(text: Column, labellers: Sequence[Labeller] = LABELLERS) -> Column:
         )
 
     return Measures(text).sharing(
-        "n_words", lambda counts: F.array(*[vote(labeller, counts) for labeller in labellers])
+        ["words"], lambda counts: F.array(*[vote(labeller, counts) for labeller in labellers])
     )
 
 
