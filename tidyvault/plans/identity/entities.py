@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tidyvault.functions.contacts import is_usable_phone
 from tidyvault.operators.components import cluster_rows
 from tidyvault.operators.edit_distance import one_edit_pairs
-from tidyvault.operators.joins import salted_join
+from tidyvault.operators.filters import where_computed
+from tidyvault.operators.id_sets import mark_ids
+from tidyvault.operators.joins import HOT_KEY_ROWS, hot_keys, salted_join
 from tidyvault.operators.linear_models import LinearModel
 from tidyvault.plans.identity import matcher
 from tidyvault.plans.identity.matcher import PERSONAL_FIELDS, SAME
@@ -25,6 +27,10 @@ from tidyvault.sources.schemas import CUSTOMER_FIELDS
 from tidyvault.sources.scratch import materialize
 
 CONTACT_FIELDS = ("email", "phone", "city")
+WAYS_TO_MEET = ("email", "phone", "birth_date")
+
+# The way in which records meet, the value that they share, and who they say they are.
+VARIANT = ("shared", "value", *PERSONAL_FIELDS)
 
 
 def resolve_entities(staged: DataFrame, labelled_pairs: DataFrame) -> DataFrame:
@@ -81,34 +87,58 @@ def master_records(staged: DataFrame, entities: DataFrame) -> DataFrame:
 def _links(profiles: DataFrame, model: LinearModel) -> DataFrame:
     """Connect the records of matching variants, each through the first record of its variant."""
     members = _variant_members(profiles)
-    variants = materialize(
-        members.groupBy("variant").agg(F.min("raw_id").alias("first"), F.count("*").alias("size"))
-    )
-    one, other = F.col("variant_a"), F.col("variant_b")
-    outcomes = {f: matcher.outcome(f, one[f], other[f]) for f in PERSONAL_FIELDS}
-    outcomes |= {f: F.when(one["shared"] == f, SAME) for f in CONTACT_FIELDS}
+    variants = materialize(_groups(members, *VARIANT))
+    outcomes = {f: matcher.outcome(f, F.col(f"{f}_a"), F.col(f"{f}_b")) for f in PERSONAL_FIELDS}
+    outcomes |= {f: F.when(F.col("shared_a") == f, SAME) for f in CONTACT_FIELDS}
     matches = materialize(
-        _comparable_pairs(variants).withColumns(outcomes).where(matcher.is_match(model))
+        where_computed(
+            _comparable_pairs(variants).withColumns(outcomes), matcher.is_match(model)
+        ).select(F.col("shared_a").alias("shared"), "first_a", "first_b")
     )
 
-    def side(label: str) -> Column:
-        return F.struct(*[F.col(f"{name}_{label}").alias(name) for name in variants.columns])
-
-    matched = matches.select(F.inline(F.array(side("a"), side("b")))).where(F.col("size") > 1)
-    within = salted_join(members, matched.distinct(), ["variant"], ["raw_id"])
-    return matches.select("first_a", "first_b").union(within.select("raw_id", "first")).distinct()
+    ends = matches.select(F.explode(F.array("first_a", "first_b")).alias("first"), "shared")
+    matched = variants.where(F.col("size") > 1).join(ends, ["first", "shared"], "left_semi")
+    # With a number as its first key, the join's sort rarely has to compare the structs.
+    keys = {"variant_hash": F.xxhash64(*VARIANT), "variant": F.struct(*VARIANT)}
+    crowds = variants.where(F.col("size") >= HOT_KEY_ROWS)
+    within = salted_join(
+        _in_company(members, variants).withColumns(keys),
+        matched.withColumns(keys),
+        list(keys),
+        ["raw_id"],
+        hot={} if crowds.isEmpty() else hot_keys(members.withColumns(keys), list(keys)),
+    )
+    links = matches.select("first_a", "first_b").union(within.select("first", "raw_id"))
+    return links.where(F.col("first_a") != F.col("first_b")).distinct()
 
 
 def _variant_members(profiles: DataFrame) -> DataFrame:
-    """``raw_id, variant`` for each way in which a record can meet others."""
+    """``raw_id`` and the ``VARIANT`` for each way in which a record can meet others.
+
+    An email or phone that is on a single record meets nobody. Most are, and counting their hashes
+    rules them out before any text is shuffled.
+    """
+    contacts = profiles.unpivot(
+        ["raw_id", *PERSONAL_FIELDS], ["email", "phone"], "shared", "value"
+    ).where(F.col("value").isNotNull())
+    repeated = materialize(_in_company(contacts, _groups(contacts, "shared", F.xxhash64("value"))))
+    dated = profiles.dropna(subset=list(PERSONAL_FIELDS)).withColumns(
+        {"shared": F.lit("birth_date"), "value": F.col("birth_date")}
+    )
+    return repeated.union(dated.select(repeated.columns))
+
+
+def _groups(members: DataFrame, *keys: str | Column) -> DataFrame:
+    """The ``first`` record and the ``size`` of each group."""
+    return members.groupBy(*keys).agg(F.min("raw_id").alias("first"), F.count("*").alias("size"))
 
-    def variant(shared: str, *needed: str) -> Column:
-        is_known = ~F.exists(F.array(shared, *needed), F.isnull)
-        meeting = (F.lit(shared).alias("shared"), F.col(shared).alias("value"))
-        return F.when(is_known, F.struct(*meeting, *PERSONAL_FIELDS))
 
-    ways = F.array(variant("email"), variant("phone"), variant("birth_date", *PERSONAL_FIELDS))
-    return profiles.select("raw_id", F.explode_outer(ways).alias("variant")).dropna()
+def _in_company(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``members`` that are not alone in their group."""
+    alone = groups.where(F.col("size") == 1).select(F.col("first").alias("raw_id"), "shared")
+    ways = {f"alone_by_{way}": F.col("shared") == way for way in WAYS_TO_MEET}
+    is_alone = F.coalesce(*[F.when(is_way, F.col(flag)) for flag, is_way in ways.items()])
+    return mark_ids(members, "raw_id", alone, ways).where(~is_alone).drop(*ways)
 
 
 def _comparable_pairs(variants: DataFrame) -> DataFrame:
@@ -117,16 +147,16 @@ def _comparable_pairs(variants: DataFrame) -> DataFrame:
     def side(label: str) -> list[Column]:
         return [F.col(name).alias(f"{name}_{label}") for name in variants.columns]
 
-    by_date = F.col("variant.shared") == "birth_date"
-    contact = F.struct("variant.shared", "variant.value").alias("contact")
+    by_date = F.col("shared") == "birth_date"
+    contact = ["value_hash", "shared", "value"]
+    by_contact = variants.where(~by_date).withColumn("value_hash", F.xxhash64("value"))
     sharing = (
-        variants.where(~by_date)
-        .select(contact, *side("a"))
-        .join(variants.where(~by_date).select(contact, *side("b")), "contact")
+        by_contact.select(*contact, *side("a"))
+        .join(by_contact.select(*contact, *side("b")), contact)
         .where(F.col("first_a") < F.col("first_b"))
     )
-    name = F.concat_ws(" ", "variant.first_name", "variant.last_name").alias("name")
-    names = variants.where(by_date).select("*", "variant.birth_date", name)
-    similar = one_edit_pairs(names, "first", ["birth_date"], "name", swaps=True)
+    names = variants.where(by_date).withColumn("name", F.concat_ws(" ", "first_name", "last_name"))
+    similar = one_edit_pairs(names, "first", ["value"], "name", swaps=True)
     copies = variants.where(F.col("size") > 1).select(*side("a"), *side("b"))
+    copies = copies.drop("value_a", "value_b")
     return copies.union(sharing.select(copies.columns)).union(similar.select(copies.columns))
