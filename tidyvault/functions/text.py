@@ -38,8 +38,13 @@ def fold_case(text: Column) -> Column:
 
 
 def plain_letters(text: Column) -> Column:
-    """Lower case, with Turkish letters written as on a keyboard that lacks them."""
-    return F.translate(lower_case(text), "çğıöşü", "cgiosu")
+    """Lower case, with Turkish letters written as on a keyboard that lacks them.
+
+    They are replaced first, because Spark lowers ASCII text much faster than any other.
+    """
+    for letter, plain in zip("çğıöşüÇĞÖŞÜ", "cgiosucgosu"):
+        text = replace(text, letter, plain)
+    return lower_case(text)
 
 
 def shape(text: Column) -> Column:

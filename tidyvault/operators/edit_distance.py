@@ -12,6 +12,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from tidyvault.operators.id_sets import mark_ids
+from tidyvault.operators.joins import lookup_join
+from tidyvault.sources.scratch import materialize
+
+OUTLINE_PARTS = 4
 
 
 def one_edit_pairs(
@@ -23,9 +30,10 @@ def one_edit_pairs(
     Texts must be distinct within a block. Each pair comes once, the smaller id first, and has the
     columns outside the block twice, with the suffixes ``_a`` and ``_b``.
 
-    The many shortened forms travel as a hash and an id only, and the texts are fetched again for
-    the few candidates. So ``texts`` is read several times and should be cheap to read.
+    The many shortened forms are made only of texts that may have a partner, and travel as a hash
+    and an id. ``texts`` is read several times and should be cheap to read.
     """
+    texts = materialize(_may_have_partner(texts, id_column, block, column))
     forms = _shortened_forms(texts, column, 1).select(F.xxhash64(*block, "_form"), id_column)
     id_a, id_b = f"{id_column}_a", f"{id_column}_b"
     candidates = (
@@ -65,6 +73,47 @@ def within_edits(
     )
 
 
+def _may_have_partner(
+    texts: DataFrame, id_column: str, block: Sequence[str], column: str
+) -> DataFrame:
+    """The texts that share an outline with another. Counting names both holders of most of them."""
+    outlines = _outlines(texts, id_column, block, column)
+    ends = F.array(F.min(id_column), F.max(id_column)).alias("_ends")
+    counted = outlines.groupBy("_outline").agg(F.count("*").alias("_texts"), ends)
+    shared = materialize(counted.where(F.col("_texts") > 1))
+    common = shared.where(F.col("_texts") > 2).select("_outline")
+    ids = shared.select(F.explode("_ends").alias(id_column)).union(
+        lookup_join(outlines, common, ["_outline"], [id_column], "left_semi").select(id_column)
+    )
+    if not isinstance(texts.schema[id_column].dataType, IntegralType):
+        return texts.join(ids, id_column, "left_semi")
+    marked = mark_ids(texts, id_column, ids, {"_shares": F.lit(True)})
+    return marked.where("_shares").drop("_shares")
+
+
+def _outlines(texts: DataFrame, id_column: str, block: Sequence[str], column: str) -> DataFrame:
+    """A few ``_outline`` hashes per text, of which texts one edit or swap apart share at least one.
+
+    If the shorter text has n code points, their common start and common end cover n - 2 or more.
+    With parts of (n - 1) // ``OUTLINE_PARTS`` code points, that is all parts but one, some counted
+    from the start and the rest from the end. A text may be the shorter or the longer of its pair.
+    """
+    text, width = F.col(column), F.col("_width")
+
+    def width_for(length: Column) -> Column:
+        return (F.greatest(length - 1, F.lit(0)) / OUTLINE_PARTS).cast("int")
+
+    def outline(leading: int) -> Column:
+        start = F.left(text, width * leading)
+        end = F.right(text, width * (OUTLINE_PARTS - 1 - leading))
+        return F.xxhash64(*block, F.lit(leading), start, end)
+
+    widths = F.sequence(width_for(F.length(text) - 1), width_for(F.length(text)))
+    each_outline = F.explode(F.array(*map(outline, range(OUTLINE_PARTS))))
+    sized = texts.withColumn("_width", F.explode(widths))
+    return sized.select(id_column, each_outline.alias("_outline"))
+
+
 def _shortened_forms(df: DataFrame, column: str, deletions: int) -> DataFrame:
     """Repeat each row with ``_form``, its text less up to ``deletions`` code points.
 

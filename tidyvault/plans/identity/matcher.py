@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidyvault.functions.contacts import is_usable_email
 from tidyvault.functions.text import empty_to_null, plain_letters
 from tidyvault.functions.times import moment
+from tidyvault.operators.id_sets import mark_ids
 from tidyvault.operators.joins import lookup_join, salted_join
 from tidyvault.operators.linear_models import LinearModel, fit_logistic
 from tidyvault.plans.staging.standardize import UNKNOWN_LAST_NAME
@@ -72,16 +73,17 @@ def outcome(field: str, one: Column, other: Column) -> Column:
 def compare_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Replace the two raw ids of each pair by the outcome of each field, null if unknown.
 
-    Both ends are looked up in one join, so the profiles are shuffled once.
+    Both ends are looked up in one join, and only the profiles that are in a pair are shuffled.
     """
     kept = [column for column in pairs.columns if column not in ("raw_id_a", "raw_id_b")]
     ends = pairs.select(*kept, F.explode(F.array("raw_id_a", "raw_id_b")).alias("raw_id"))
+    marked = mark_ids(profiles, "raw_id", ends, {"_paired": F.lit(True)})
 
     def compared(field: str) -> Column:
         return F.when(F.count(field) == 2, outcome(field, F.min(field), F.max(field))).alias(field)
 
     return (
-        salted_join(ends, profiles, ["raw_id"], ["pair_id"], "left")
+        salted_join(ends, marked.where("_paired"), ["raw_id"], ["pair_id"], "left")
         .groupBy(*kept)
         .agg(*[compared(field) for field in CUSTOMER_FIELDS])
     )
@@ -123,23 +125,29 @@ def score_newer_pairs(pairs: DataFrame, staged: DataFrame, cut: datetime) -> Dat
 
 def _without_stand_ins(profiles: DataFrame) -> DataFrame:
     fields = ("email", "phone", "birth_date")
-    given = F.create_map(*[c for field in fields for c in (F.lit(field), F.col(field))])
-    holder = F.xxhash64(*PERSONAL_FIELDS).alias("holder")
-    values = (
-        profiles.select(holder, F.explode(given).alias("field", "value"))
-        .dropna(subset="value")
-        .groupBy("field", "value")
-        .agg(F.count_distinct("holder").alias("holders"))
-    )
-    holders, is_date = F.col("holders"), F.col("field") == "birth_date"
+    held = profiles.withColumn("holder", F.xxhash64(*PERSONAL_FIELDS))
+
+    def given(*names: str) -> DataFrame:
+        values = held.unpivot(["raw_id", "holder"], list(names), "field", "value")
+        return values.where(F.col("value").isNotNull())
+
+    def with_holders(values: DataFrame) -> DataFrame:
+        return values.groupBy("field", "value").agg(F.count_distinct("holder").alias("holders"))
+
+    # Many holders take many records, so a count of hashes rules out nearly every contact.
+    contacts = given("email", "phone").withColumn("value_hash", F.xxhash64("value"))
+    counted = contacts.groupBy("value_hash").count()
+    frequent = materialize(counted.where(F.col("count") > MAX_HOLDERS).drop("count"))
+    common_contacts = lookup_join(contacts, frequent, ["value_hash"], ["raw_id"], "left_semi")
+    holders = F.col("holders")
     same_year = Window.partitionBy(F.floor(F.col("value").try_cast("long") / 10_000))
     crowded_dates = (
-        values.where(is_date)
+        with_holders(given("birth_date"))
         .withColumn("share", holders / F.sum(holders).over(same_year))
         .where(F.col("share") >= STAND_IN_SHARE_OF_YEAR)
         .drop("share")
     )
-    suspects = values.where(~is_date).union(crowded_dates)
+    suspects = with_holders(common_contacts).union(crowded_dates)
     stand_ins = materialize(suspects.where(holders > MAX_HOLDERS))
 
     checked = profiles
