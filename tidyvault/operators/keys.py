@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyvault.operators.id_sets import mark_ids
+
 DUPLICATE = "is_duplicate"
 NEW = "is_new"
 
@@ -18,7 +20,12 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def flag_duplicates(
-    df: DataFrame, key: str | Column, id_column: str, known: DataFrame | None = None
+    df: DataFrame,
+    key: str | Column,
+    id_column: str,
+    known: DataFrame | None = None,
+    *,
+    in_place: bool = False,
 ) -> DataFrame:
     """Add ``is_duplicate``: whether another row has the same non-null key.
 
@@ -28,6 +35,8 @@ def flag_duplicates(
 
     Given ``known``, a single column of keys, the same shuffle also yields ``is_new``: whether
     a row is alone with a key that is not among them.
+
+    With ``in_place``, for whole-number ids, the flags are brought to the rows by ``mark_ids``.
     """
     key = F.col(key) if isinstance(key, str) else key
     holders = df.select(key.alias("_key"), id_column)
@@ -43,6 +52,10 @@ def flag_duplicates(
         .where(F.col("_rows") == 1)
         .select(id_column, NEW)
     )
+    if in_place:
+        flagged = mark_ids(df, id_column, alone, {"_alone": F.lit(True), NEW: F.col(NEW)})
+        flagged = flagged.withColumn(DUPLICATE, key.isNotNull() & ~F.col("_alone")).drop("_alone")
+        return flagged.drop(NEW) if known is None else flagged
     flagged = (
         df.withColumn(DUPLICATE, key.isNotNull())
         .repartition(id_column)
@@ -72,7 +85,16 @@ def sole_rows(df: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
     )
 
 
-def new_keys_only(df: DataFrame, target: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose keys are in no row of ``target``."""
+def new_keys_only(
+    df: DataFrame, target: DataFrame, keys: str | Sequence[str], *, in_place: bool = False
+) -> DataFrame:
+    """The rows of ``df`` whose keys are in no row of ``target``.
+
+    With ``in_place``, a single whole-number key is looked up by ``mark_ids``.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    if in_place:
+        (key,) = keys
+        marked = mark_ids(df, key, target, {"_known": F.lit(True)})
+        return marked.where(~F.col("_known")).drop("_known")
     return df.join(target.select(*keys), keys, "left_anti").select(*df.columns)

@@ -35,11 +35,14 @@ def row_changes(base: DataFrame, current: DataFrame) -> DataFrame:
     """One row per distinct row whose number of copies changed, with that change as last column.
 
     If ``base`` is known to be large, digests of the rows are compared first. Unless very many of
-    them changed, only the rows behind those digests are then shuffled.
+    them changed, only the rows behind those digests are then shuffled. That pass is spared where
+    the sizes alone tell of too many changes.
     """
     fields = _positional(base)
     sides = [side.toDF(*fields) for side in (base, current)]
-    if (known_size(base) or 0) >= MIN_ROWS_TO_NARROW:
+    size = known_size(base) or 0
+    growth = abs((known_size(current) or size) - size)
+    if size >= MIN_ROWS_TO_NARROW and growth <= MAX_BROADCAST_KEYS:
         digested = [side.withColumn("digest", _digest(fields)) for side in sides]
         changed = materialize(_net_copies(*[side.select("digest") for side in digested]))
         if known_size(changed) <= MAX_BROADCAST_KEYS:

@@ -31,7 +31,7 @@ def delivered_once(batches: DataFrame) -> DataFrame:
 def ingest_unseen(warehouse: Warehouse, records: DataFrame) -> Written:
     """Append those raw records, ids and times included, whose id is not stored yet."""
     stored = warehouse.raw.read_for(records, ["raw_id"])
-    return warehouse.raw.append(new_keys_only(records, stored, "raw_id"))
+    return warehouse.raw.append(new_keys_only(records, stored, "raw_id", in_place=True))
 
 
 def ingest_batches(

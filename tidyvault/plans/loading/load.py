@@ -75,10 +75,10 @@ def staging_rows(raw: DataFrame, clean: DataFrame, standards: Standards) -> Data
     """The content of the staging table, which lets the later phases do without joins.
 
     A failing row keeps its fields as ``received``, and ``is_new`` tells whether the clean table
-    lacks a valid row's email. Rows are flagged first, so only their raw form is shuffled.
+    lacks a valid row's email. Only emails are shuffled, with the ``staging_id`` of their row.
     """
-    email = standard_email(F.col("email"))
-    flagged = flag_duplicates(raw.drop("created_at"), email, "raw_id", clean.select("email"))
+    email, known = standard_email(F.col("email")), clean.select("email")
+    flagged = flag_duplicates(raw.drop("created_at"), email, "staging_id", known, in_place=True)
     judged = first_failure(stage(with_received(flagged), standards, "phone_prefixed"), all_rules())
     return judged.withColumn("received", F.when(F.col(REASON).isNotNull(), F.col("received")))
 

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyvault.operators.id_sets import mark_ids
 from tidyvault.operators.periods import split_by_time
 from tidyvault.plans.backups.queries import customer_state
 from tidyvault.plans.backups.restore import restore_database
@@ -57,12 +58,15 @@ def disaster_recovery(
     ingest_unseen(warehouse, raw)
     run_load(warehouse, raise_on_error=True)
 
-    customers, full = warehouse.clean.read(), store.find(differential.base_log_id)
-    for kind, backup in ((FULL, full), (DIFFERENTIAL, differential)):
-        held = backup.tables["clean"].read(spark).select("customer_id", F.lit(kind).alias(kind))
-        customers = customers.join(held, "customer_id", "left")
-    origin = F.coalesce(FULL, DIFFERENTIAL, F.lit("REPLAY"))
-    return customers.withColumn("recovered_from", origin).drop(FULL, DIFFERENTIAL)
+    backups = {FULL: store.find(differential.base_log_id), DIFFERENTIAL: differential}
+    held = [
+        backup.tables["clean"].read(spark).select("customer_id", F.lit(kind).alias("kind"))
+        for kind, backup in backups.items()
+    ]
+    kinds = {kind: F.col("kind") == kind for kind in backups}
+    marked = mark_ids(warehouse.clean.read(), "customer_id", reduce(DataFrame.union, held), kinds)
+    origin = F.coalesce(*[F.when(F.col(kind), kind) for kind in backups], F.lit("REPLAY"))
+    return marked.withColumn("recovered_from", origin).drop(*backups)
 
 
 def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
