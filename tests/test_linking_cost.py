@@ -16,7 +16,7 @@ def test_lone_contacts_make_no_variants_and_joins_sort_by_numbers(spark, monkeyp
     linked = link_records(staged, frame(session, REVIEWED_PAIRS, []))
 
     assert dict(rows(linked, "raw_id", "entity_id")) == {n: n if n > 3 else 1 for n in range(1, 50)}
-    (variants,) = [df for df in written if "size" in df.columns]
+    (variants,) = [df for df in written if df.columns[-2:] == ["first", "size"]]
     assert rows(variants, "first", "size") == [(1, 3)]
     joins = [join for df in written for join in steps(df, "SortMergeJoin")]
     assert {join.leftKeys().head().dataType().typeName() for join in joins} == {"long"}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyvault.functions.contacts import standard_email
-from tidyvault.operators.joins import salted_join
+from tidyvault.operators.joins import lookup_join, salted_join
 from tidyvault.operators.keys import new_keys_only
 from tidyvault.plans.backups.erasures import note_erased, without_erased
 from tidyvault.plans.backups.store import BackupStore
@@ -18,6 +18,7 @@ from tidyvault.plans.identity.clusters import stand_in_emails
 from tidyvault.plans.loading.clean import audit_stopped_append
 from tidyvault.plans.loading.warehouse import Warehouse
 from tidyvault.session import run_concurrently
+from tidyvault.sources.scratch import materialize
 from tidyvault.sources.tables import StoredTable
 
 
@@ -35,11 +36,14 @@ def deleted_emails(before: DataFrame, after: DataFrame, staged: DataFrame) -> Da
     """The emails of the customers that a working copy had ``before`` and lacks ``after``.
 
     Emails that are stand-ins among the ``staged`` records are spared, as they are other people's.
+    Only the records that have a deleted email are examined for that.
     """
     held = before.select("customer_id", standard_email(F.col("email")).alias("email")).dropna()
     remaining = after.select("customer_id").distinct()
     gone = salted_join(held.distinct(), remaining, ["customer_id"], ["email"], "left_anti")
-    return new_keys_only(gone.select("email").distinct(), stand_in_emails(staged), "email")
+    emails = materialize(gone.select("email").distinct())
+    holders = lookup_join(staged, emails, ["email"], ["raw_id"], "left_semi")
+    return new_keys_only(emails, stand_in_emails(holders), "email")
 
 
 def erase_emails(warehouse: Warehouse, store: BackupStore, emails: DataFrame) -> dict[str, int]:

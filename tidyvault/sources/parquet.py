@@ -21,6 +21,9 @@ Rows = Iterable[Mapping[str, Any]]
 
 STORAGE_ORDER = ("_file", "_row_in_file")
 
+# Every layer, backup and restore is another copy of the same text, so its size on disk matters.
+COMPRESSION = "zstd"
+
 _sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
@@ -59,12 +62,19 @@ def count_rows(df: DataFrame) -> int:
 
 
 def write_measured(
-    df: DataFrame, path: str, measures: Mapping[str, Column] | None = None
+    df: DataFrame,
+    path: str,
+    measures: Mapping[str, Column] | None = None,
+    compression: str | None = COMPRESSION,
 ) -> dict[str, Any]:
-    """Write a new Parquet folder; return ``row_count`` and ``measures``, taken along the way."""
+    """Write a new Parquet folder; return ``row_count`` and ``measures``, taken along the way.
+
+    Without a ``compression``, that of the session applies.
+    """
     observation = Observation()
     named = {"row_count": F.count(F.lit(1)), **(measures or {})}
-    df.observe(observation, *[c.alias(name) for name, c in named.items()]).write.parquet(path)
+    observed = df.observe(observation, *[c.alias(name) for name, c in named.items()])
+    observed.write.parquet(path, compression=compression)
     return observation.get
 
 

@@ -57,7 +57,7 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or df.sparkSession
     folder = _new_folder(spark)
     path = f"{folder.location}/rows"
-    row_count = write_measured(df, path)["row_count"]
+    row_count = write_measured(df, path, compression=None)["row_count"]
     stored = with_known_size(spark.read.schema(df.schema).parquet(path), row_count)
     _folders[stored] = folder
     return stored
